@@ -57,6 +57,11 @@ def difference(later: Column | str, earlier: Column | str) -> Column:
     return F.coalesce(F.try_subtract(later, earlier), limit)
 
 
+def shifted(ms: Column | str, by_ms: int) -> Column:
+    """`ms + by_ms`, held at the 64-bit limits."""
+    return difference(ms, F.lit(-by_ms))
+
+
 def timestamp_day() -> Column:
     """The day of an activity's `timestamp_hour`."""
     return truncate("timestamp_hour", DAY_MS).alias("timestamp_day")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clicktide.functions.clock import HOUR_MS, difference, slot
+from clicktide.functions.clock import HOUR_MS, shifted, slot
 from clicktide.storage.scratch import materialize
 
 POSITIONS_PER_BLOCK = 2**20
@@ -132,7 +132,7 @@ def look_back(
         return F.struct(at.alias("_at"), tie.alias("_tie"), F.lit(kind).alias("_kind"))
 
     edges = F.array(
-        edge(difference("event_ms", F.lit(width_ms)), F.lit(None), opening),
+        edge(shifted("event_ms", -width_ms), F.lit(None), opening),
         edge(F.col("event_ms"), tie_break, closing),
     )
     line = probes.select("*", F.inline(edges)).unionByName(marks, allowMissingColumns=True)
