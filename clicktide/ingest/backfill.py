@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.lines import inspect_lines, usable
-from clicktide.operators.joins import attach, hours_filter
 from clicktide.schemas import ACTIVITY, TEXT_FIELDS
 from clicktide.sources import tables
 from clicktide.sources.log_files import read_log_lines, unpack_uploads
-from clicktide.storage.folders import Folder, unique_name
+from clicktide.storage.folders import Folder
 from clicktide.storage.partitioned import PartitionedTable
 from clicktide.storage.scratch import cached, scratch_folder
 
 LOADED_COLUMNS = ("file_name", "timestamp_hour", *TEXT_FIELDS)
+REJECT_COLUMNS = ("file_name", "line", "reason")
 
 
 class Backfill:
@@ -37,19 +37,8 @@ class Backfill:
         with cached(lines):
             inspected = inspect_lines(lines, F.col("line"))
             rejects = inspected.where(F.col("reason").isNotNull())
-            _add_missing(self.activities, usable(inspected).select(*LOADED_COLUMNS))
-            _add_missing(self.quarantine, rejects.select("file_name", "line", "reason"))
-
-
-def _add_missing(table: PartitionedTable, rows: DataFrame) -> None:
-    table.recover()
-    if table.folder.children():
-        stored = table.read()
-        if "timestamp_hour" in table.layout:
-            stored = stored.transform(hours_filter(rows))
-        stored = attach(stored, rows.select("file_name").distinct(), ["file_name"], "left_semi")
-        rows = rows.exceptAll(stored.select(*rows.columns))
-    table.append(rows, token=unique_name())
+            self.activities.append_missing(usable(inspected).select(*LOADED_COLUMNS), ["file_name"])
+            self.quarantine.append_missing(rejects.select(*REJECT_COLUMNS), ["file_name"])
 
 
 def log_file_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

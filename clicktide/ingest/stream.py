@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from clicktide.frames import stack
 from clicktide.functions.lines import parse_messages
 from clicktide.operators.joins import attach, broadcast_if_small
-from clicktide.schemas import MASTER_COLUMNS, MASTER_LAYOUT, PARTITION
+from clicktide.schemas import MASTER_COLUMNS, MASTER_LAYOUT, PARTITION, PLACE
 from clicktide.sources import tables
 from clicktide.sources.messages import MessageSource
-from clicktide.storage.master import SAVED_OFFSETS, MasterDataset, saved_offsets
-from clicktide.storage.scratch import scratch_folder
+from clicktide.storage.master import OFFSET_COLUMNS, SAVED_OFFSETS, MasterDataset, saved_offsets
+from clicktide.storage.scratch import cached, scratch_folder
 from clicktide.streaming.job import StreamJob
 from clicktide.streaming.replay import Replay
 
+INGEST = "ingest"
+
 
 def with_offset_ranges(batch: DataFrame) -> DataFrame:
     """A batch's activities, each with the offsets that the batch read from its partition.
@@ -32,18 +34,27 @@ def unstored_messages(source: MessageSource, master: MasterDataset, job: StreamJ
     That position is kept with the checkpoint. Were it looked up again at a restart, a query that
     lags behind the ingest would lose the messages in between.
     """
-    master.recover()
     position = job.pinned("starting_offsets", lambda: saved_offsets(master.read()))
     return source.stream(job.spark, job.spark.read.schema(SAVED_OFFSETS).parquet(position.path))
 
 
 def append_to_master(messages: DataFrame, master: MasterDataset, job: StreamJob) -> None:
-    """Start appending a message stream. A batch repeated after a failure adds no rows."""
+    """Start appending a message stream.
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        master.append(master.conform(with_offset_ranges(batch)), f"{job.generation}-{batch_id}")
+    The offset ranges make this exactly-once. When Spark repeats a batch after a failure, the rows
+    already stored with that batch's ranges are subtracted from it.
+    """
+    repeated = job.interrupted_batch(INGEST)
 
-    job.start("master", messages, append)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            activities = master.conform(with_offset_ranges(batch))
+            if batch_id == repeated:
+                master.append_missing(activities, [*PARTITION, *OFFSET_COLUMNS])
+            else:
+                master.append(activities)
+
+    job.start(INGEST, messages.select(*PLACE, "msg_value"), append)
 
 
 def ingest_archive(messages: DataFrame, master: MasterDataset) -> None:

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.frames import stack
-from clicktide.functions.clock import DAY_MS, HOUR_MS, slot
+from clicktide.functions.clock import DAY_MS
 from clicktide.functions.measures import INTERNAL, PURCHASE, is_action
 from clicktide.functions.text import filled
 from clicktide.journeys.sessions import RECORD_ORDER, position
 from clicktide.operators.joins import attach, collect_bounded
-from clicktide.operators.running import Running, look_back, with_running
+from clicktide.operators.running import Running, look_back, time_block, with_running
 from clicktide.reports.audiences import outside_sources
 from clicktide.sources import tables
 from clicktide.storage.scratch import materialize
@@ -60,7 +60,7 @@ def journey_steps(records: DataFrame, sources: list[str]) -> DataFrame:
         stack(touches, ends).withColumn("is_end", F.col("event_ms").isNull()),
         ["visitor"],
         order,
-        F.struct("is_end", slot("event_ms", HOUR_MS)),
+        F.struct("is_end", time_block(records, "event_ms")),
         previous=Running(F.max, F.struct(*order, "state"), inclusive=False),
     )
     from_state = F.coalesce("previous.state", F.lit(START)).alias("from_state")

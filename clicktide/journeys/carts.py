@@ -1,10 +1,12 @@
 """From view to cart to purchase."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.frames import stack
-from clicktide.functions.clock import DAY_MS, HOUR_MS, difference, slot, utc_ms
+from clicktide.functions.clock import DAY_MS, difference, utc_ms
 from clicktide.functions.measures import (
     ADD_TO_CART,
     COUNTED_ACTIONS,
@@ -13,9 +15,9 @@ from clicktide.functions.measures import (
     is_action,
 )
 from clicktide.functions.text import filled
-from clicktide.journeys.sessions import RECORD_ORDER, SESSION, in_sessions, position
+from clicktide.journeys.sessions import RECORD_ORDER, SESSION, along_records, in_sessions, position
 from clicktide.operators.joins import attach
-from clicktide.operators.running import Running, with_running
+from clicktide.operators.running import Running
 from clicktide.sources import tables
 from clicktide.storage.scratch import materialize
 
@@ -59,22 +61,21 @@ def funnel(records: DataFrame) -> DataFrame:
     )
 
 
-def carts_with_closing(records: DataFrame, *closing_actions: str) -> DataFrame:
+def carts_with_closing(
+    records: DataFrame, closing_actions: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
     """Every add-to-cart record with `closing`, which is null if nothing closed it within a day.
 
-    `closing` has the time, id and action of the first later record with the same visitor and
-    product and one of the `closing_actions`.
+    `closing` has the time, id and action of the first later record with one of the
+    `closing_actions` and the same visitor, product and `within` columns.
     """
-    relevant = records.where(filled("visitor", "product") & is_action(ADD_TO_CART, *closing_actions))
-    closer = F.when(is_action(*closing_actions), F.struct(*RECORD_ORDER, "action"))
+    closes = is_action(*closing_actions)
+    relevant = records.where(filled("visitor", "product") & (is_action(ADD_TO_CART) | closes))
+    closer = F.when(closes, F.struct(*RECORD_ORDER, "action"))
     in_time = difference("closing.event_ms", "event_ms") <= CART_LIFE_MS
     return (
-        with_running(
-            relevant,
-            ["visitor", "product"],
-            RECORD_ORDER,
-            slot("event_ms", HOUR_MS),
-            closing=Running(F.min, closer, backward=True),
+        along_records(
+            relevant, ["visitor", "product", *within], closing=Running(F.min, closer, backward=True)
         )
         .where(is_action(ADD_TO_CART))
         .withColumn("closing", F.when(in_time, F.col("closing")))
@@ -90,7 +91,7 @@ def cart_outcomes(records: DataFrame, as_of_ms: int) -> DataFrame:
         .when(F.col("event_ms") > as_of_ms - CART_LIFE_MS, "open")
         .otherwise("abandoned")
     )
-    return carts_with_closing(records, PURCHASE, REMOVE_FROM_CART).select(
+    return carts_with_closing(records, [PURCHASE, REMOVE_FROM_CART]).select(
         "record_id",
         "visitor",
         "product",

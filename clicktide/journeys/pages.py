@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.frames import stack
-from clicktide.functions.clock import HOUR_MS, difference, slot
+from clicktide.functions.clock import difference
 from clicktide.functions.measures import PAGE_VIEW, PURCHASE, is_action, sums
 from clicktide.functions.text import filled
-from clicktide.journeys.sessions import RECORD_ORDER, SESSION, in_sessions, position
+from clicktide.journeys.sessions import RECORD_ORDER, SESSION, along_records, in_sessions, position
 from clicktide.operators.joins import attach
 from clicktide.operators.ranking import top_per_group
-from clicktide.operators.running import Running, with_running
+from clicktide.operators.running import Running
 from clicktide.operators.sessions import SESSION_GAP_MS
 from clicktide.sources import tables
 from clicktide.storage.scratch import materialize
@@ -59,11 +59,9 @@ def entries_and_exits(records: DataFrame) -> DataFrame:
 
 def dwell_times(records: DataFrame) -> DataFrame:
     """Per page, approximate quantiles of the time from a view of it to its session's next hit."""
-    followed = with_running(
+    followed = along_records(
         records.where(filled("visitor")).select("visitor", *RECORD_ORDER, "action", "page"),
         ["visitor"],
-        RECORD_ORDER,
-        slot("event_ms", HOUR_MS),
         next_ms=Running(F.min, F.col("event_ms"), backward=True, inclusive=False),
     )
     dwell = difference("next_ms", "event_ms")
@@ -90,11 +88,9 @@ def purchase_paths(records: DataFrame, length: int = 4) -> DataFrame:
     buying = materialize(purchases.agg(F.min(position()).alias("purchase")), "buying")
 
     leading_up = attach(hits.where(filled("page")), buying, SESSION, "inner")
-    steps = with_running(
+    steps = along_records(
         leading_up.where(position() < F.col("purchase")).select(*SESSION, *RECORD_ORDER, "page"),
         SESSION,
-        RECORD_ORDER,
-        slot("event_ms", HOUR_MS),
         previous=Running(F.max, F.struct(*RECORD_ORDER, "page"), inclusive=False),
     ).where(~F.col("previous.page").eqNullSafe(F.col("page")))
     last_steps = top_per_group(steps, SESSION, list(map(F.desc, RECORD_ORDER)), length)

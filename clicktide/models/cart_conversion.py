@@ -5,13 +5,13 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.clock import HOUR_MS, slot, utc_ms
+from clicktide.functions.clock import utc_ms
 from clicktide.functions.measures import ADD_TO_CART, INTERNAL, PURCHASE, is_action
 from clicktide.functions.text import filled
 from clicktide.journeys.carts import CART_LIFE_MS, carts_with_closing
-from clicktide.journeys.sessions import RECORD_ORDER
+from clicktide.journeys.sessions import RECORD_ORDER, along_records
 from clicktide.models.classifier import train_classifier, with_probability
-from clicktide.operators.running import Running, with_running
+from clicktide.operators.running import Running
 from clicktide.sources import tables
 from clicktide.storage.scratch import materialize, scratch_folder
 
@@ -43,25 +43,20 @@ def cart_examples(records: DataFrame) -> DataFrame:
     """
     from_outside = filled("referrer") & (F.col("referrer") != INTERNAL)
     shopping = is_action(ADD_TO_CART, PURCHASE)
-    hour = slot("event_ms", HOUR_MS)
-    by_visitor = with_running(
+    by_visitor = along_records(
         records.where(filled("visitor") & (shopping | from_outside)).drop("page", "prev_page"),
         ["visitor"],
-        RECORD_ORDER,
-        hour,
         visitor_carts=_so_far(ADD_TO_CART),
         visitor_purchases=_so_far(PURCHASE),
         touch=Running(F.max, F.when(from_outside, F.struct(*RECORD_ORDER, "referrer"))),
     )
-    by_product = with_running(
+    by_product = along_records(
         by_visitor.where(filled("product") & shopping),
         ["product"],
-        RECORD_ORDER,
-        hour,
         product_carts=_so_far(ADD_TO_CART),
         product_purchases=_so_far(PURCHASE),
     )
-    outcomes = carts_with_closing(records, PURCHASE).select(
+    outcomes = carts_with_closing(records, [PURCHASE]).select(
         "record_id", F.col("closing").isNotNull().alias("converted")
     )
     inputs = _track_record("visitor") | _track_record("product") | {"source": F.col("touch.referrer")}

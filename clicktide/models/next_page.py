@@ -47,9 +47,7 @@ def score_clicks(messages: DataFrame, job: StreamJob, model_path: str) -> Stream
 
     clicks = parse_messages(messages).where(is_click())
     clicks = job.once_each(clicks.select(*PLACE, "broker_ts", "prev_page", "page"))
-    table = job.table(NEXT_PAGES, predict(clicks).schema).publish(NEXT_PAGES)
-    job.start(NEXT_PAGES, clicks, lambda batch, batch_id: table.write(predict(batch), batch_id))
-    return table
+    return job.append_to(NEXT_PAGES, clicks, per_batch=predict)
 
 
 def stream_next_page_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

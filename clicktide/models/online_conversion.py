@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.frames import stack
-from clicktide.functions.clock import broker_ms
+from clicktide.functions.clock import HOUR_MS, broker_ms, duration
 from clicktide.functions.lines import parse_messages
 from clicktide.functions.measures import ADD_TO_CART, PURCHASE, is_action, sums
 from clicktide.functions.text import filled
@@ -18,16 +18,18 @@ from clicktide.journeys.carts import CART_LIFE_MS, carts_with_closing
 from clicktide.operators.joins import attach
 from clicktide.schemas import PLACE
 from clicktide.sources import tables
-from clicktide.storage.scratch import cached, materialize
+from clicktide.storage.scratch import materialize
 from clicktide.streaming.bootstrap import continue_from_master
-from clicktide.streaming.job import StreamJob
+from clicktide.streaming.job import StreamJob, computed_once
 from clicktide.streaming.replay import replay
-from clicktide.streaming.sessions import CLOCK_TOLERANCE_MS, complete_until
+from clicktide.streaming.sessions import CLOCK_TOLERANCE_MS, on_event_clock
 
 CART_SCORES = "cart_scores"
 FEATURES = ("visitor", "product")
 SHOP = "shop"
 PRIOR_PRECISION = 3.0
+# The carts of a period this long are learned together.
+LESSON_MS = 4 * HOUR_MS
 
 MODEL = "feature string, value string, evidence double, precision double"
 CART = "topic string, kafka_partition bigint, msg_offset bigint, visitor string, product string"
@@ -39,10 +41,11 @@ def _add_up(model: DataFrame) -> DataFrame:
     return model.groupBy("feature", "value").agg(*sums(["evidence", "precision"]))
 
 
-def _with_outcome(hits: DataFrame) -> DataFrame:
+def _with_outcome(hits: DataFrame, *within: str) -> DataFrame:
     """The carts among `hits`, with `converted`. Of equal times, the purchase counts as later."""
     ordered = hits.withColumn("record_id", is_action(PURCHASE).cast("bigint"))
-    return carts_with_closing(ordered, PURCHASE).withColumn("converted", F.col("closing").isNotNull())
+    carts = carts_with_closing(ordered, [PURCHASE], within)
+    return carts.withColumn("converted", F.col("closing").isNotNull())
 
 
 def _base_log_odds(model: DataFrame) -> Column:
@@ -66,9 +69,9 @@ def _predict(carts: DataFrame, model: DataFrame, base: Column) -> DataFrame:
 def _lessons(predicted: DataFrame) -> DataFrame:
     """What carts with a prediction and an outcome add to the model."""
     outcome, chance = F.col("converted").cast("double"), F.col("probability")
-    curvature = chance * (1 - chance)
+    surprise, curvature = outcome - chance, chance * (1 - chance)
     additions = [F.struct(F.lit(SHOP), F.lit(""), outcome, F.lit(1.0))] + [
-        F.struct(F.lit(name), name, outcome - chance + curvature * F.col(f"{name}_weight"), curvature)
+        F.struct(F.lit(name), name, surprise + curvature * F.col(f"{name}_weight"), curvature)
         for name in FEATURES
     ]
     rows = F.array(*(addition.cast(f"struct<{MODEL}>") for addition in additions))
@@ -84,6 +87,28 @@ def initial_model(master: DataFrame) -> DataFrame:
     return _lessons(carts.withColumns(untrained | {"probability": F.lit(rate)}))
 
 
+def _shopping_hits(messages: DataFrame, job: StreamJob) -> DataFrame:
+    """Carts and purchases. A time far from the arrival is moved toward it, so none waits long."""
+    shopping = parse_messages(messages).where(filled(*FEATURES) & is_action(ADD_TO_CART, PURCHASE))
+    earliest, latest = broker_ms() - CLOCK_TOLERANCE_MS, broker_ms() + CLOCK_TOLERANCE_MS
+    event_ms = F.least(F.greatest("event_ms", earliest), latest).alias("event_ms")
+    return on_event_clock(shopping.select(*PLACE, *FEATURES, "action", event_ms), job)
+
+
+def _held_for_a_day(hits: DataFrame) -> DataFrame:
+    """Each `lesson`'s carts and the purchases that may follow them, emitted once all are in."""
+    windows = F.window("event_ts", duration(LESSON_MS + CART_LIFE_MS), duration(LESSON_MS))
+    hit = (*PLACE, *FEATURES, "action", "event_ms")
+    return (
+        hits.select(windows, *hit)
+        .withColumn("lesson", F.unix_millis("window.start"))
+        .where(is_action(PURCHASE) | (F.col("event_ms") < F.col("lesson") + LESSON_MS))
+        .groupBy("window", "lesson", *hit)
+        .count()
+        .select("lesson", *hit)
+    )
+
+
 class OnlineConversionModel:
     """Scores each cart into `cart_scores` as it arrives, and learns from it a day later.
 
@@ -93,34 +118,27 @@ class OnlineConversionModel:
 
     def __init__(self, messages: DataFrame, job: StreamJob, master: DataFrame):
         self.model = job.table("conversion_model", MODEL, _add_up)
-        later = continue_from_master(messages, job, master, self.model, initial_model)
-        shopping = parse_messages(later).where(filled(*FEATURES) & is_action(ADD_TO_CART, PURCHASE))
-        # A time far from the arrival is moved toward it, so that no cart waits on a wrong clock.
-        earliest, latest = broker_ms() - CLOCK_TOLERANCE_MS, broker_ms() + CLOCK_TOLERANCE_MS
-        event_ms = F.least(F.greatest("event_ms", earliest), latest).alias("event_ms")
-        hits = job.once_each(shopping.select(*PLACE, "broker_ts", *FEATURES, "action", event_ms))
-
-        self.job = job
-        self.waiting = job.table("waiting_carts", hits.schema)
         self.scores = job.table(CART_SCORES, SCORE).publish(CART_SCORES)
         self.outcomes = job.table("cart_outcomes", OUTCOME)
-        job.start(CART_SCORES, hits, self._advance)
+
+        later = continue_from_master(messages, job, master, self.model, initial_model)
+        hits = _shopping_hits(later, job)
+        new_carts = hits.where(is_action(ADD_TO_CART)).dropDuplicates([*PLACE, "event_ts"])
+        work = stack(new_carts.drop("event_ts"), _held_for_a_day(hits))
+        job.start(CART_SCORES, work, self._advance)
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         model = self.model.read(before=batch_id)
         base = _base_log_odds(model)
-        with cached(batch):
-            scored = _predict(batch.where(is_action(ADD_TO_CART)), model, base)
+        with computed_once(batch):
+            scored = _predict(batch.where(F.col("lesson").isNull()), model, base)
             number = F.lit(batch_id).cast("bigint").alias("batch_id")
             self.scores.write(scored.select(*PLACE, *FEATURES, number, "probability"), batch_id)
 
-            hits = stack(batch, self.waiting.read(before=batch_id))
-            is_due = F.col("event_ms") < complete_until(hits, self.job) - CART_LIFE_MS
-            due = _with_outcome(hits).where(is_due).select(*PLACE, *FEATURES, "converted")
-            self.outcomes.write(due, batch_id)
-            learned = _predict(self.outcomes.written_by(batch_id), model, base)
-            self.model.write(_lessons(learned), batch_id)
-            self.waiting.overwrite(hits.where(~is_due), batch_id)
+            due = _with_outcome(batch.where(F.col("lesson").isNotNull()), "lesson")
+            self.outcomes.write(due.select(*PLACE, *FEATURES, "converted"), batch_id)
+        learned = _predict(self.outcomes.written_by(batch_id), model, base)
+        self.model.write(_lessons(learned), batch_id)
 
     def results(self) -> DataFrame:
         """Each cart's score, and whether it `converted`, which is null while its day lasts."""

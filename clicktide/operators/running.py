@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clicktide.functions.clock import HOUR_MS, shifted, slot
+from clicktide.functions.clock import DAY_MS, shifted, slot
+from clicktide.session import shuffle_tasks
 from clicktide.storage.scratch import materialize
 
 POSITIONS_PER_BLOCK = 2**20
@@ -67,6 +68,11 @@ def with_running(
     )
 
 
+def time_block(rows: DataFrame, ms: str) -> Column:
+    """Blocks of time so short that a key which is busy for a day spreads over the whole shuffle."""
+    return slot(ms, max(DAY_MS // shuffle_tasks(rows.sparkSession), 1))
+
+
 def with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add `block`, which cuts an order that has no natural blocks into even parts.
 
@@ -140,7 +146,7 @@ def look_back(
         line,
         keys,
         ["_at", "_tie", "_kind"],
-        slot("_at", HOUR_MS),
+        time_block(line, "_at"),
         _seen=Running(F.sum, (F.col("_kind") == event).cast("bigint")),
         _next=Running(F.min, F.col("_event"), backward=True),
         _previous=Running(F.max, F.col("_event")),

@@ -11,10 +11,17 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line behind every column expression slows the planning of each batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A streaming job runs the same plans again and again; keep all of them compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-# Opening files, not writing bytes, is the cost of a write to many folders: keep all cores at it.
-MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Without its native library, Hadoop starts a process for each local file; VFORK does so cheaply.
+LOCAL_JVM_OPTIONS = (
+    "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:MetaspaceSize=512m"
+)
 
 
 def build_session(
@@ -25,11 +32,28 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
+    """Settings for `build_session` that run Spark inside this process, on a Linux machine."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's executors run on this machine."""
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is cut into, which deployments size by their data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def listing_settings(spark: SparkSession) -> dict[str, int]:
     """Settings that list many folders with a task per core instead of a task per folder."""
     tasks = spark.sparkContext.defaultParallelism

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.session import MANY_FILES_SETTINGS, default_settings, listing_settings
+from clicktide.session import default_settings, listing_settings
+from clicktide.storage.folders import Folder
+from clicktide.storage.partitioned import write_folders
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 LINE_END = r"\r\n|\r|\n"
@@ -29,8 +31,7 @@ def unpack_uploads(uploads: DataFrame, landing: str) -> None:
     `file_name=<name>`.
     """
     texts = latest_uploads(uploads).where(F.col("body") != "").select("file_name", "body")
-    with default_settings(uploads.sparkSession, MANY_FILES_SETTINGS):
-        texts.write.partitionBy("file_name").text(landing)
+    write_folders(texts, Folder(uploads.sparkSession, landing), ["file_name"], format="text")
 
 
 def read_log_lines(spark: SparkSession, landing: str) -> DataFrame:

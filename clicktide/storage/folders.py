@@ -18,12 +18,13 @@ def unique_name() -> str:
 class Folder:
     """A location that can be listed, marked and written to, but not deleted."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: "Folder | None" = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
 
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
@@ -43,8 +44,13 @@ class Folder:
 
     @cached_property
     def _fs(self):
+        if self._parent is not None:
+            return self._parent._fs
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def is_on_local_disk(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
@@ -91,7 +97,7 @@ class OwnFolder(Folder):
     """A folder that this run named and made. It is the only kind that can be deleted."""
 
     def __init__(self, parent: Folder, label: str):
-        super().__init__(parent.spark, f"{parent.path}/{label}_{unique_name()}")
+        super().__init__(parent.spark, f"{parent.path}/{label}_{unique_name()}", parent)
 
     def discard(self) -> None:
         self._fs.delete(self._hadoop_path, True)

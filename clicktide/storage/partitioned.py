@@ -1,24 +1,40 @@
-"""A Parquet dataset in `column=value` folders, which any Parquet reader can open."""
+"""Datasets in `column=value` folders, which any reader of Parquet can open."""
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.frames import empty_frame
-from clicktide.operators.joins import attach
-from clicktide.session import MANY_FILES_SETTINGS, default_settings, listing_settings
+from clicktide.operators.joins import attach, hours_filter
+from clicktide.session import default_settings, listing_settings
 from clicktide.storage.folders import Folder
 
 ROWS_PER_FILE = 10_000_000
+APPLIED = "_APPLIED"
 
+# Opening files, not writing bytes, is the cost of a write to many folders: keep all cores at it.
+MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# On a local disk, Hadoop would double the number of files with one checksum file for each.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
-class PartitionedTable:
-    """Reads, appends and folder replacements, for one writer at a time.
 
-    A change that cannot be recomputed is first written aside in full, under a name that readers
-    skip, and leaves a receipt once it is in place. `recover` completes what a crash cut short.
-    """
+def write_folders(rows: DataFrame, target: Folder, layout: Sequence[str], **options) -> None:
+    """Save `rows` in a folder for each value of the `layout` columns; `options` as for `save`."""
+    # A folder of its own for pending files, so that this write never commits those of a dead one.
+    options["mapreduce.job.application.attempt.id"] = random.SystemRandom().randrange(1, 2**31)
+    if target.is_on_local_disk():
+        options |= NO_CHECKSUM_FILES
+    with default_settings(rows.sparkSession, MANY_FILES_SETTINGS):
+        rows.write.save(target.path, partitionBy=list(layout), **options)
+
+
+class PartitionedTable:
+    """Reads, appends and folder replacements on a Parquet dataset, for one writer at a time."""
 
     def __init__(
         self, folder: Folder, schema: str, layout: Sequence[str], rows_per_file: int = ROWS_PER_FILE
@@ -28,9 +44,7 @@ class PartitionedTable:
         self.layout = list(layout)
         self.rows_per_file = rows_per_file
         self.spark = folder.spark
-        self._appends = folder / "_appends"
         self._rewrites = folder / "_rewrites"
-        self._receipts = folder / "_receipts"
 
     def scan(self) -> DataFrame:
         """The rows in the table's files, with the declared types and Spark's `_metadata` column."""
@@ -46,67 +60,71 @@ class PartitionedTable:
         if not self.folder.exists():
             return empty_frame(self.spark, self.schema)
         rows = self.scan()
-        for staged in self._unfinished(self._rewrites):
-            saved = self._load(staged)
+        for saved in map(self._load, self._unfinished_rewrites()):
             folders = saved.select(*self.layout).distinct()
             rows = attach(rows, folders, self.layout, "left_anti").unionByName(saved)
         return rows
 
     def create(self, rows: DataFrame) -> None:
         """Write the table to a location that does not exist yet."""
-        self._write(self._balanced(rows), self.folder)
+        self._write(self._balanced(rows), "errorifexists")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` in new files."""
+        self.recover()
+        self._write(self._balanced(rows), "append")
+
+    def append_missing(self, rows: DataFrame, origin: Sequence[str]) -> None:
+        """Repeat an append that may have gone through before, whole or in part.
+
+        The `origin` columns tell where a row came from. Only the stored rows of the same origins
+        are compared, and a row that occurs several times is brought up to that number.
+        """
+        self.recover()
+        if self.folder.children():
+            stored = self.read()
+            if "timestamp_hour" in self.layout:
+                stored = stored.transform(hours_filter(rows))
+            stored = attach(stored, rows.select(*origin).distinct(), origin, "left_semi")
+            rows = rows.exceptAll(stored.select(*rows.columns))
+        self.append(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the folders they fall in; the others stay untouched.
 
         This is for derived data, which an interrupted job can compute again.
         """
-        self._write(self._balanced(rows), self.folder, mode="overwrite")
+        self._write(self._balanced(rows), "overwrite")
 
     def rewrite(self, rows: DataFrame) -> None:
-        """`replace` for rows that come from the table itself, in as few files as they need."""
-        staged = self._rewrites.fresh("rewrite")
-        rows.write.parquet(staged.path)
-        staged.mark_complete()
-        self._finish_rewrite(staged)
-        staged.discard()
-
-    def append(self, rows: DataFrame, token: str) -> None:
-        """Add `rows`, unless an append with the same `token` went through before."""
-        self.recover()
-        if (self._receipts / token).exists():
-            return
-        staged = self._appends.fresh(token)
-        self._write(self._balanced(rows), staged)
-        staged.mark_complete()
-        self._finish_append(staged)
-        staged.discard()
+        """`replace` for rows that come from the table itself, in as few files as they need.
+
+        They are saved aside first, under a name that readers skip, so a crash cannot lose them.
+        """
+        saved = self._rewrites.fresh("rewrite")
+        rows.write.parquet(saved.path)
+        saved.mark_complete()
+        self._apply(saved)
+        saved.discard()
 
     def recover(self) -> None:
-        """Put in place the changes that an earlier run wrote in full but did not finish."""
-        for staged in self._unfinished(self._rewrites):
-            self._finish_rewrite(staged)
-        for staged in self._unfinished(self._appends):
-            self._finish_append(staged)
+        """Finish a rewrite that a crash cut short."""
+        for saved in self._unfinished_rewrites():
+            self._apply(saved)
 
     def files_needed(self, row_count: Column) -> Column:
         """How many files a folder of so many rows should have."""
         return F.ceil(row_count / self.rows_per_file)
 
-    def _receipt(self, staged: Folder) -> Folder:
-        is_append = staged.path.startswith(self._appends.path)
-        return self._receipts / (staged.name.rpartition("_")[0] if is_append else staged.name)
-
-    def _unfinished(self, area: Folder) -> list[Folder]:
-        complete = filter(Folder.is_complete, area.children())
-        return [staged for staged in complete if not self._receipt(staged).exists()]
+    def _unfinished_rewrites(self) -> list[Folder]:
+        complete = filter(Folder.is_complete, self._rewrites.children())
+        return [saved for saved in complete if not self._receipt(saved).exists()]
 
-    def _finish_append(self, staged: Folder) -> None:
-        _merge_into(staged, self.folder)
-        self._receipt(staged).touch()
+    def _receipt(self, saved: Folder) -> Folder:
+        return self._rewrites / f"{APPLIED}_{saved.name}"
 
-    def _finish_rewrite(self, staged: Folder) -> None:
-        rows = self._load(staged)
+    def _apply(self, saved: Folder) -> None:
+        rows = self._load(saved)
         sizes = rows.groupBy(*self.layout).agg(self.files_needed(F.count("*")).alias("_files"))
         spread = rows.withColumn("_hash", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
         arranged = (
@@ -114,8 +132,8 @@ class PartitionedTable:
             .repartition(*self.layout, F.pmod("_hash", "_files"))
             .drop("_hash", "_files")
         )
-        self._write(arranged, self.folder, mode="overwrite")
-        self._receipt(staged).touch()
+        self._write(arranged, "overwrite")
+        self._receipt(saved).touch()
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together, but spread a hot folder over several tasks."""
@@ -124,19 +142,13 @@ class PartitionedTable:
     def _load(self, folder: Folder) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder.path)
 
-    def _write(self, rows: DataFrame, target: Folder, mode: str = "errorifexists") -> None:
-        writer = rows.write.options(
-            partitionOverwriteMode="dynamic", maxRecordsPerFile=2 * self.rows_per_file
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        write_folders(
+            rows,
+            self.folder,
+            self.layout,
+            format="parquet",
+            mode=mode,
+            partitionOverwriteMode="dynamic",
+            maxRecordsPerFile=2 * self.rows_per_file,
         )
-        with default_settings(rows.sparkSession, MANY_FILES_SETTINGS):
-            writer.parquet(target.path, mode=mode, partitionBy=self.layout)
-
-
-def _merge_into(source: Folder, target: Folder) -> None:
-    """Move the files of `source` to the same places under `target`, by folder where possible."""
-    for entry in source.children():
-        destination = target / entry.name
-        if destination.exists():
-            _merge_into(entry, destination)
-        else:
-            entry.move_to(destination)

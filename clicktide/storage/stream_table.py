@@ -1,7 +1,7 @@
 """The table behind a streaming job's output: an idempotent upsert on plain Parquet.
 
-Each micro-batch writes only its own rows, as one segment, and readers merge the rows of a key. A
-batch therefore costs what it changes, however large the table is. Small segments are folded
+Each micro-batch writes only its own rows, to a folder named for it, and readers merge the rows of a
+key. A batch therefore costs what it changes, however large the table is. Small folders are folded
 together from time to time, which keeps reads cheap.
 """
 
@@ -45,7 +45,6 @@ class StreamTable:
         self.max_segments = max_segments
         self._views: dict[str, Transform] = {}
         self._written: list[OwnFolder] = []
-        self._retired: list[OwnFolder] = []
 
     def publish(self, name: str, present: Transform = as_is) -> "StreamTable":
         """Keep `present(table)` queryable in the session as `name`, renewed after every batch."""
@@ -75,22 +74,14 @@ class StreamTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert or append a batch's rows. A batch that is repeated leaves the table as it is."""
-        earlier = self._segments(before=batch_id)
-        if len(earlier) >= self.max_segments:
-            self._fold(earlier)
-        self._commit(rows, batch_id, batch_id)
-
-    def overwrite(self, rows: DataFrame, batch_id: int) -> None:
-        """Make `rows` the whole table as of this batch."""
-        self._retire_all_but(self._segments(before=batch_id) + self._segments())
-        self._commit(rows, INITIAL_LOAD, batch_id)
-
-    def _commit(self, rows: DataFrame, first: int, batch_id: int) -> None:
-        if any(segment.last >= batch_id for segment in self._segments()):
+        segments = self._segments()
+        if segments and segments[-1].last >= batch_id:
             # Stateful operators save their state only when their output is consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            self._add_segment(rows, first, batch_id)
+            if len(segments) >= self.max_segments:
+                self._fold(segments)
+            self._add_segment(rows, batch_id, batch_id)
         self._renew_views()
 
     def _renew_views(self) -> None:
@@ -126,18 +117,18 @@ class StreamTable:
 
     def _fold(self, segments: list[Segment]) -> None:
         """Merge the newer segments, sparing old ones that are larger than all of those together."""
+        self._discard_superseded(segments)
         sizes = [segment.folder.size() for segment in segments]
         spared = 0
         while spared < len(segments) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
             spared += 1
         folded = segments[spared:]
         self._add_segment(self.merge(self._scan(folded)), folded[0].first, folded[-1].last)
-        self._retire_all_but(self._segments())
-
-    def _retire_all_but(self, needed: list[Segment]) -> None:
-        """Drop superseded segments that this run wrote, one turn late for the sake of readers."""
-        for folder in self._retired:
-            folder.discard()
-        paths = {segment.folder.path for segment in needed}
-        self._retired = [folder for folder in self._written if folder.path not in paths]
+
+    def _discard_superseded(self, live: list[Segment]) -> None:
+        """Drop what this run wrote and folded last time; readers have had until now to finish."""
+        paths = {segment.folder.path for segment in live}
+        for folder in self._written:
+            if folder.path not in paths:
+                folder.discard()
         self._written = [folder for folder in self._written if folder.path in paths]

@@ -1,16 +1,18 @@
 """A streaming application: its queries, their checkpoints and their output tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from clicktide.frames import Transform, as_is
+from clicktide.frames import Transform, as_is, empty_frame
 from clicktide.functions.clock import MINUTE_MS, SECOND_MS, duration
 from clicktide.schemas import PLACE
 from clicktide.session import default_settings, is_local
 from clicktide.storage.folders import Folder, unique_name
+from clicktide.storage.scratch import cached
 from clicktide.storage.stream_table import StreamTable
 
 BATCH_INTERVAL_MS = 4 * SECOND_MS
@@ -25,6 +27,25 @@ STATE_SETTINGS = {
     # Merges a busy key's hits into sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# A local disk renames atomically and keeps checksums as it is, so checkpoints need neither twice.
+LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[None]:
+    """Compute a stateful query's batch in full, and keep it for the length of a block.
+
+    Reading a batch is what updates the state, so it must be read neither twice nor only in part.
+    """
+    with cached(batch):
+        batch.write.format("noop").mode("append").save()
+        yield
 
 
 class StreamJob:
@@ -52,6 +73,8 @@ class StreamJob:
         self.queries: dict[str, StreamingQuery] = {}
         self.generation = self._generation()
         self._settings = {**STATE_SETTINGS, **(settings or {})}
+        if self.checkpoint.is_on_local_disk():
+            self._settings |= LOCAL_CHECKPOINT_SETTINGS
         if is_local(spark):
             self._settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
 
@@ -110,10 +133,21 @@ class StreamJob:
         with default_settings(self.spark, self._settings):
             self.queries[name] = writer.start()
 
-    def append_to(self, name: str, rows: DataFrame, mode: str = "append") -> StreamTable:
-        """Start appending `rows`, once each, to a table that is published as `name`."""
-        table = self.table(name, rows.schema).publish(name)
-        self.start(name, rows, table.write, mode)
+    def append_to(
+        self, name: str, rows: DataFrame, mode: str = "append", per_batch: Transform = as_is
+    ) -> StreamTable:
+        """Start appending `rows`, once each, to a table that is published as `name`.
+
+        `per_batch` turns each batch into the rows to append, with all the freedom of a static plan.
+        """
+        table = self.table(name, per_batch(empty_frame(self.spark, rows.schema)).schema)
+
+        def append_derived(batch: DataFrame, batch_id: int) -> None:
+            with computed_once(batch):
+                table.write(per_batch(batch), batch_id)
+
+        table.publish(name)
+        self.start(name, rows, table.write if per_batch is as_is else append_derived, mode)
         return table
 
     def next_batch_id(self, name: str) -> int:
@@ -121,6 +155,11 @@ class StreamJob:
         commits = (self.checkpoint / name / "commits").children()
         return max((int(each.name) + 1 for each in commits if each.name.isdigit()), default=0)
 
+    def interrupted_batch(self, name: str) -> int | None:
+        """The batch that the named query began but did not commit, and will run again."""
+        batch_id = self.next_batch_id(name)
+        return batch_id if (self.checkpoint / name / "offsets" / str(batch_id)).exists() else None
+
     def drain(self) -> None:
         """Wait until everything that the source holds now has been processed."""
         for query in self.queries.values():

@@ -59,7 +59,8 @@ def count_uploads(uploads: DataFrame, job: StreamJob) -> StreamTable:
                 .groupBy("file_name", *PRODUCT_HOUR)
                 .agg(F.count("*").alias("lines"), *action_counts())
             )
-            replaced = ledger.read(before=batch_id, keys=newer.select("file_name"))
+            uploaded_again = newer.where(counted.isNotNull()).select("file_name")
+            replaced = ledger.read(before=batch_id, keys=uploaded_again)
             withdrawn = replaced.withColumns({name: -F.col(name) for name in TALLIES})
             ledger.write(stack(added, withdrawn), batch_id)
             counts.write(_net_by_key(ledger.written_by(batch_id)), batch_id)

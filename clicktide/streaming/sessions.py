@@ -24,22 +24,20 @@ def timely_hits(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).where(filled("visitor") & timely)
 
 
-def complete_until(hits: DataFrame, job: StreamJob) -> int:
-    """The event time before which no more timely hits can arrive, now that `hits` have."""
-    clock_ms = hits.agg(F.max(broker_ms())).first()[0] or 0
-    return clock_ms - job.slack_ms - CLOCK_TOLERANCE_MS
-
-
-def build_sessions(messages: DataFrame, job: StreamJob) -> ClosingGroups:
-    """Start appending to `live_sessions` each session that no late hit can extend or bridge.
+def on_event_clock(hits: DataFrame, job: StreamJob) -> DataFrame:
+    """Timely `hits` with their time as `event_ts`, under a watermark that none can fall behind.
 
     The newest time seen may be two hours ahead of the broker and the next hit two hours behind it,
     so the watermark trails by both.
     """
+    timed = hits.withColumn("event_ts", F.timestamp_millis("event_ms"))
+    return timed.withWatermark("event_ts", duration(2 * CLOCK_TOLERANCE_MS + job.slack_ms))
+
+
+def build_sessions(messages: DataFrame, job: StreamJob) -> ClosingGroups:
+    """Start appending to `live_sessions` each session that no late hit can extend or bridge."""
     sessions = (
-        timely_hits(messages)
-        .withColumn("event_ts", F.timestamp_millis("event_ms"))
-        .withWatermark("event_ts", duration(2 * CLOCK_TOLERANCE_MS + job.slack_ms))
+        on_event_clock(timely_hits(messages), job)
         .groupBy(F.session_window("event_ts", duration(SESSION_GAP_MS)), "visitor")
         .agg(
             F.min("event_ms").alias("start_ms"),

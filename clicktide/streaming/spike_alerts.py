@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clicktide.frames import stack
 from clicktide.functions.clock import DAY_MS, broker_ms, hour_of_day, hours_within, quotient, utc_ms
 from clicktide.functions.lines import parse_messages
-from clicktide.functions.measures import PAGE_VIEW, is_action, sums
+from clicktide.functions.measures import PAGE_VIEW, is_action
 from clicktide.operators.joins import attach
 from clicktide.schemas import PRODUCT_HOUR
 from clicktide.sources import tables
-from clicktide.storage.scratch import cached
 from clicktide.storage.stream_table import StreamTable
 from clicktide.streaming.job import StreamJob
 from clicktide.streaming.replay import replay
@@ -20,8 +20,6 @@ SPIKE_FACTOR = 4
 MIN_VIEWS = 5
 
 BASELINE = "product string, hour_of_day bigint, usual_views double, threshold bigint"
-VIEW_COUNTS = "product string, timestamp_hour bigint, views bigint"
-ALERT = "product string, timestamp_hour bigint, usual_views double, alert_ms bigint"
 
 
 def usual_levels(master: DataFrame, until_ms: int, days: int = BASELINE_DAYS) -> DataFrame:
@@ -35,26 +33,47 @@ def usual_levels(master: DataFrame, until_ms: int, days: int = BASELINE_DAYS) ->
     )
 
 
-def _add_up(views: DataFrame) -> DataFrame:
-    return views.groupBy(*PRODUCT_HOUR).agg(*sums(["views"]))
+def raise_spike_alerts(messages: DataFrame, job: StreamJob, usual: DataFrame) -> StreamTable:
+    """Start appending to `spike_alerts` each key once, in the batch that takes it over the top.
 
+    The state is one count per key, never released because a view counts however late it is. Each
+    batch gets its own views together with the new totals of their keys.
 
-def _crossings(arrivals: DataFrame, earlier: DataFrame, baseline: DataFrame) -> DataFrame:
-    """The keys that a batch's `arrivals` take past their threshold, and the moment they do.
+    `usual` comes from `usual_levels`. It is kept with the checkpoint, because a threshold that
+    moved at a restart could be crossed twice.
+    """
+    baseline = job.spark.read.schema(BASELINE).parquet(job.pinned("baseline", lambda: usual).path)
+    views = parse_messages(messages).where(is_action(PAGE_VIEW)).select(*PRODUCT_HOUR, broker_ms())
+    totals = views.groupBy(*PRODUCT_HOUR).agg(F.count("*").alias("total"))
+    return job.append_to(
+        SPIKE_ALERTS,
+        stack(totals.where(F.col("total") >= MIN_VIEWS), views),
+        mode="update",
+        per_batch=lambda batch: _crossings(batch, baseline),
+    )
+
+
+def _crossings(batch: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The keys that a batch takes past their threshold, and the moment at which it does.
 
     Only those keys are ordered by time, and they have at most one row per millisecond.
     """
-    before, threshold = F.col("before"), F.col("threshold")
-    keys = attach(_add_up(arrivals), earlier.withColumnRenamed("views", "before"), PRODUCT_HOUR)
+    total, threshold = F.col("total"), F.col("threshold")
+    keys = batch.groupBy(*PRODUCT_HOUR).agg(
+        F.max(total).alias("total"), (F.max(total) - F.count("broker_ms")).alias("before")
+    )
+    busy = keys.where(total.isNotNull()).select("*", hour_of_day())
     crossing = (
-        attach(keys.select("*", hour_of_day()), baseline, ["product", "hour_of_day"])
-        .fillna({"before": 0, "usual_views": 0.0, "threshold": MIN_VIEWS})
-        .where((before < threshold) & (before + F.col("views") >= threshold))
-        .select(*PRODUCT_HOUR, "usual_views", (threshold - before).alias("missing"))
+        attach(busy, baseline, ["product", "hour_of_day"])
+        .fillna({"usual_views": 0.0, "threshold": MIN_VIEWS})
+        .where((F.col("before") < threshold) & (total >= threshold))
+        .select(*PRODUCT_HOUR, "usual_views", (threshold - F.col("before")).alias("missing"))
     )
-    so_far = F.sum("views").over(Window.partitionBy(*PRODUCT_HOUR).orderBy("broker_ms"))
+    so_far = F.sum("count").over(Window.partitionBy(*PRODUCT_HOUR).orderBy("broker_ms"))
     return (
-        attach(arrivals, crossing, PRODUCT_HOUR, "inner")
+        attach(batch.where(total.isNull()), crossing, PRODUCT_HOUR, "inner")
+        .groupBy(*crossing.columns, "broker_ms")
+        .count()
         .withColumn("so_far", so_far)
         .where(F.col("so_far") >= F.col("missing"))
         .groupBy(*PRODUCT_HOUR, "usual_views")
@@ -62,28 +81,6 @@ def _crossings(arrivals: DataFrame, earlier: DataFrame, baseline: DataFrame) ->
     )
 
 
-def raise_spike_alerts(messages: DataFrame, job: StreamJob, usual: DataFrame) -> StreamTable:
-    """Start appending to `spike_alerts` each key once, in the batch that takes it over the top.
-
-    `usual` comes from `usual_levels`. It is kept with the checkpoint, because a threshold that
-    moved at a restart could be crossed twice.
-    """
-    baseline = job.spark.read.schema(BASELINE).parquet(job.pinned("baseline", lambda: usual).path)
-    counts = job.table("page_view_counts", VIEW_COUNTS, _add_up)
-    alerts = job.table(SPIKE_ALERTS, ALERT).publish(SPIKE_ALERTS)
-
-    def check(batch: DataFrame, batch_id: int) -> None:
-        tallied = batch.groupBy(*PRODUCT_HOUR, "broker_ms").agg(F.count("*").alias("views"))
-        with cached(tallied) as arrivals:
-            earlier = counts.read(before=batch_id, keys=arrivals.select(*PRODUCT_HOUR).distinct())
-            alerts.write(_crossings(arrivals, earlier, baseline), batch_id)
-            counts.write(_add_up(arrivals), batch_id)
-
-    views = parse_messages(messages).where(is_action(PAGE_VIEW))
-    job.start(SPIKE_ALERTS, views.select(*PRODUCT_HOUR, broker_ms()), check)
-    return alerts
-
-
 def stream_spike_alerts(
     spark: SparkSession, data_dir: str, history_until: str = "2025-03-17"
 ) -> DataFrame:

@@ -3,34 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.clock import HOUR_MS
+from clicktide.functions.clock import HOUR_MS, duration
 from clicktide.functions.measures import PAGE_VIEW, PURCHASE, is_action
 from clicktide.operators.joins import attach
 from clicktide.operators.running import look_back
 from clicktide.schemas import PLACE
 from clicktide.sources import tables
-from clicktide.storage.scratch import cached
+from clicktide.streaming.closing import ClosingGroups
 from clicktide.streaming.job import StreamJob
 from clicktide.streaming.replay import replay
-from clicktide.streaming.sessions import complete_until, timely_hits
+from clicktide.streaming.sessions import on_event_clock, timely_hits
 
 PURCHASE_VIEWS = "purchase_views"
 VIEW_WINDOW_MS = HOUR_MS
 SHOPPER = ("visitor", "product")
-MATCH = (
-    "topic string, kafka_partition bigint, msg_offset bigint, visitor string, product string, "
-    "purchase_ms bigint, prior_views bigint, first_view_ms bigint"
-)
 
 
-def with_prior_views(purchases: DataFrame, views: DataFrame) -> DataFrame:
-    """Each purchase with the number of matching views up to an hour before it, and the first."""
-    probes = purchases.select(*PLACE, *SHOPPER, "event_ms")
-    relevant = attach(views, probes.select(*SHOPPER).distinct(), SHOPPER, "left_semi")
-    matched = look_back(
-        probes, relevant.select(*SHOPPER, "event_ms"), SHOPPER, VIEW_WINDOW_MS, tie_break=F.lit(0)
+def match_purchases(messages: DataFrame, job: StreamJob) -> ClosingGroups:
+    """Start appending each purchase to `purchase_views`, once all views that could match are in.
+
+    A stream-stream join would form every pair of a purchase and a view, all in one task for a busy
+    visitor. Here the state keeps one row per hit instead, in windows that hold an hour's purchases
+    and the views of that hour and the one before. When the watermark closes a window, its hits
+    leave the state and are matched by a linear scan.
+    """
+    hits = on_event_clock(timely_hits(messages).where(is_action(PAGE_VIEW, PURCHASE)), job)
+    windows = F.window("event_ts", duration(2 * VIEW_WINDOW_MS), duration(VIEW_WINDOW_MS))
+    in_last_hour = F.col("event_ms") >= F.col("window_ms") + VIEW_WINDOW_MS
+    hit = (*PLACE, *SHOPPER, "action", "event_ms")
+    waiting = (
+        hits.select(windows, *hit)
+        .withColumn("window_ms", F.unix_millis("window.start"))
+        .where(is_action(PAGE_VIEW) | in_last_hour)
+        .groupBy("window", "window_ms", *hit)
+        .agg(F.count("*").alias("deliveries"))
     )
-    return matched.select(
+    return ClosingGroups(job, PURCHASE_VIEWS, waiting, _with_prior_views)
+
+
+def _with_prior_views(hits: DataFrame) -> DataFrame:
+    """Each window's purchases with the number of views up to an hour before, and the first."""
+    keys = ("window_ms", *SHOPPER)
+    purchases = hits.where(is_action(PURCHASE)).select(*PLACE, *keys, "event_ms")
+    views = hits.where(is_action(PAGE_VIEW)).select(*keys, "event_ms")
+    of_buyers = attach(views, purchases.select(*keys).distinct(), keys, "left_semi")
+    return look_back(purchases, of_buyers, keys, VIEW_WINDOW_MS, tie_break=F.lit(0)).select(
         *PLACE,
         *SHOPPER,
         F.col("event_ms").alias("purchase_ms"),
@@ -39,43 +56,6 @@ def with_prior_views(purchases: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
-class PurchaseMatcher:
-    """Appends each purchase to `purchase_views` once all views that could precede it are in.
-
-    A stream-stream join would form every pair of a purchase and a view, all in one task for a busy
-    visitor. Instead the hits that may still be needed wait in a table, and each batch settles the
-    purchases that are due with a linear scan and releases what nothing can match any more. Results
-    trail the feed by two hours, so batches of several minutes lose nothing and cost far less.
-    """
-
-    def __init__(self, messages: DataFrame, job: StreamJob):
-        relevant = timely_hits(messages).where(is_action(PAGE_VIEW, PURCHASE))
-        hits = job.once_each(relevant.select(*PLACE, "broker_ts", *SHOPPER, "action", "event_ms"))
-        self.job = job
-        self.waiting = job.table("waiting_hits", hits.schema)
-        self.matches = job.table(PURCHASE_VIEWS, MATCH).publish(PURCHASE_VIEWS)
-        job.start(PURCHASE_VIEWS, hits, self._advance)
-
-    def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            hits = batch.unionByName(self.waiting.read(before=batch_id))
-            complete_ms = complete_until(hits, self.job)
-            self._settle(hits.where(F.col("event_ms") < complete_ms), batch_id)
-            reach_ms = F.when(is_action(PAGE_VIEW), VIEW_WINDOW_MS).otherwise(0)
-            self.waiting.overwrite(hits.where(F.col("event_ms") + reach_ms >= complete_ms), batch_id)
-
-    def _settle(self, hits: DataFrame, batch_id: int) -> None:
-        purchases, views = hits.where(is_action(PURCHASE)), hits.where(is_action(PAGE_VIEW))
-        self.matches.write(with_prior_views(purchases, views), batch_id)
-
-    def close(self) -> DataFrame:
-        """End the input for good: settle the purchases still waiting, and return all matches."""
-        self.job.stop()
-        batch_id = self.job.next_batch_id(PURCHASE_VIEWS)
-        self._settle(self.waiting.read(before=batch_id), batch_id)
-        return self.matches.read()
-
-
 def stream_view_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase in the retained messages with the views that led up to it."""
-    return replay(tables.weblog_messages(spark, data_dir), PurchaseMatcher).close()
+    return replay(tables.weblog_messages(spark, data_dir), match_purchases).close()
