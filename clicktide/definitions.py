@@ -26,6 +26,11 @@ def _text(name: str) -> str:
     return path.read_text(encoding="utf-8")
 
 
+def has_definition(name: str) -> bool:
+    """Whether there is a statement called `name`. Estimates and models have none."""
+    return any(PACKAGE.glob(f"*/sql/{name}.sql"))
+
+
 def definition(name: str) -> str:
     """The statement called `name`, complete with the shared inputs that it uses."""
     statement, inputs = f"SELECT * FROM (\n{_text(name)})", []

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def record(**fields: object) -> Column:
+    """A struct of the named columns or constants."""
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
 def both_ways(pairs: DataFrame, left: str, right: str) -> DataFrame:
     """Each row as it is and with the two columns swapped."""
     swapped = F.struct(F.col(right).alias(left), F.col(left).alias(right))

@@ -1,5 +1,6 @@
 """Arithmetic on epoch milliseconds. Nothing here depends on the session's time zone."""
 
+import time
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
@@ -20,6 +21,10 @@ def utc_ms(iso_time: str) -> int:
     return round(moment.replace(tzinfo=moment.tzinfo or UTC).timestamp() * SECOND_MS)
 
 
+def now_ms() -> int:
+    return int(time.time() * SECOND_MS)
+
+
 def duration(ms: int) -> str:
     """A length of time in the form that Spark's windows and watermarks take."""
     return f"{ms} milliseconds"

@@ -18,10 +18,13 @@ def inspect_lines(rows: DataFrame, line: Column) -> DataFrame:
     'too_many_fields' or 'bad_timestamp'. Trailing tabs do not count as fields, so a line with an
     empty product is one field short.
     """
-    trimmed = F.rtrim(F.coalesce(line, F.lit("")), F.lit(SEPARATOR))
+    text = F.col("_line")
+    trimmed = F.when(text.endswith(SEPARATOR), F.rtrim(text, F.lit(SEPARATOR))).otherwise(text)
     # A one-row generator splits each line once; with a projection, every filter pushed below it
     # would split the line again.
-    split = rows.select("*", F.explode(F.array(F.split(trimmed, SEPARATOR))).alias("_fields"))
+    split = rows.withColumn("_line", F.coalesce(line, F.lit(""))).withColumn(
+        "_fields", F.explode(F.array(F.split(trimmed, SEPARATOR)))
+    )
     first, size = F.get("_fields", 0), F.size("_fields")
     fields = {name: F.get("_fields", position) for position, name in enumerate(LINE_FIELDS)}
     fields["event_ms"] = parse_integer(first)
@@ -37,7 +40,7 @@ def inspect_lines(rows: DataFrame, line: Column) -> DataFrame:
     return (
         split.withColumns(fields)
         .withColumns({"timestamp_hour": truncate("event_ms", HOUR_MS), "reason": reason})
-        .drop("_fields")
+        .drop("_line", "_fields")
     )
 
 

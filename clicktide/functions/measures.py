@@ -66,3 +66,9 @@ def estimated_visitors() -> Column:
 def views_per_purchase(page_views: Column, purchases: Column) -> Column:
     """The under-exposed ratio: whole page views per purchase, and 0 without purchases."""
     return F.when(purchases > 0, quotient(page_views, purchases)).otherwise(0)
+
+
+def under_exposed() -> Column:
+    """`views_per_purchase` of a row of action counts."""
+    ratio = views_per_purchase(F.col("page_view_count"), F.col("purchase_count"))
+    return ratio.alias("under_exposed")

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.lines import LINE_FIELDS, join_fields
+from clicktide.frames import stack
+from clicktide.functions.clock import HOUR_MS, truncate
+from clicktide.functions.lines import LINE_FIELDS, inspect_lines, join_fields, usable
 from clicktide.functions.text import filled, without_final_newline
 from clicktide.schemas import TEXT_FIELDS
 from clicktide.sources import tables
+from clicktide.sources.log_files import read_log_lines
 from clicktide.sources.messages import KAFKA_SCHEME
 from clicktide.storage.scratch import scratch_folder
 
@@ -49,8 +52,41 @@ def publish_records(records: DataFrame, destination: str, refused: str) -> DataF
     return encoded.select("record_id", "line", "refusal")
 
 
+def audit_delivery(records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per hour: the records, those refused, and the published `lines` that the parser accepts.
+
+    `intact` tells whether the parsed lines are exactly the records that were not refused. Both
+    sides are reduced to a sum of hashes per hour, so neither is shuffled.
+    """
+    hour = truncate("event_ms", HOUR_MS).alias("timestamp_hour")
+    checksum = F.xxhash64(join_fields()).cast("decimal(28,0)")
+    accepted = F.col("refusal").isNull()
+    sent = encode_records(records).select(
+        hour, accepted.alias("accepted"), F.when(accepted, checksum).otherwise(0).alias("checksum")
+    )
+    parsed = usable(inspect_lines(lines, F.col("line"))).select(hour, (-checksum).alias("checksum"))
+    return (
+        stack(sent, parsed)
+        .groupBy("timestamp_hour")
+        .agg(
+            F.count("accepted").alias("records"),
+            F.count_if(~F.col("accepted")).alias("refused"),
+            F.count_if(F.col("accepted").isNull()).alias("delivered"),
+            (F.sum("checksum") == 0).alias("intact"),
+        )
+    )
+
+
 def weblog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the typed log as text files; every record with its line or the reason for none."""
     output = scratch_folder(spark, "published")
     records = tables.weblog_records(spark, data_dir)
     return publish_records(records, (output / "lines").path, (output / "refused").path)
+
+
+def publish_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the typed log, parse the files again and check per hour that nothing went astray."""
+    output = scratch_folder(spark, "published")
+    records, destination = tables.weblog_records(spark, data_dir), (output / "lines").path
+    publish_records(records, destination, (output / "refused").path)
+    return audit_delivery(records, read_log_lines(spark, destination))

@@ -59,11 +59,9 @@ def append_to_master(messages: DataFrame, master: MasterDataset, job: StreamJob)
 
 def ingest_archive(messages: DataFrame, master: MasterDataset) -> None:
     """Stream archived messages into a dataset from where it ends, without needing a checkpoint."""
-    recording = Replay(messages)
-    with recording.job() as job:
+    with Replay(messages) as recording, recording.job() as job:
         append_to_master(unstored_messages(recording.source, master, job), master, job)
         recording.play(job)
-    recording.folder.discard()
 
 
 def stream_ingest_master(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ BOUGHT, LOST, START, FIRST_SOURCE = range(4)
 
 
 def first_and_last_touch(records: DataFrame, window_ms: int = ATTRIBUTION_WINDOW_MS) -> DataFrame:
-    """For each purchase, its visitor's hits from outside in the window: how many, first and last."""
+    """Each purchase with its visitor's hits from outside in the window: number, first and last."""
     purchases = records.where(is_action(PURCHASE)).select("visitor", *RECORD_ORDER)
     touches = records.where(filled("visitor", "referrer") & (F.col("referrer") != INTERNAL))
     credited = look_back(
@@ -54,7 +54,8 @@ def journey_steps(records: DataFrame, sources: list[str]) -> DataFrame:
         .where(purchase.isNull() | (position() <= purchase))
         .select("visitor", *RECORD_ORDER, (number - 1 + FIRST_SOURCE).alias("state"))
     )
-    ends = visitors.select("visitor", F.when(purchase.isNull(), LOST).otherwise(BOUGHT).alias("state"))
+    end_state = F.when(purchase.isNull(), LOST).otherwise(BOUGHT)
+    ends = visitors.select("visitor", end_state.alias("state"))
     order = ("is_end", *RECORD_ORDER)
     chained = with_running(
         stack(touches, ends).withColumn("is_end", F.col("event_ms").isNull()),

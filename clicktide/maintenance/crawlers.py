@@ -40,8 +40,8 @@ def find_crawlers(activities: DataFrame, min_hours: int = CRAWLER_HOURS) -> Data
 def purge_crawlers(activities: DataFrame, destination: Folder, versions: Versions) -> DataFrame:
     """Write the dataset without crawlers to `destination`, and put corrected views in service.
 
-    Only the keys that lost rows are recomputed; those left without rows leave the views. Returns
-    these keys with their new values.
+    Only the keys that lost rows change; those left without rows leave the views. Returns these keys
+    with their new values.
     """
     crawlers = materialize(find_crawlers(activities), "crawlers").withColumn("crawler", F.lit(True))
     marked = attach(activities, crawlers, ["visitor"])

@@ -7,17 +7,35 @@ from clicktide.functions.clock import slot
 from clicktide.functions.text import without_final_newline
 from clicktide.operators.joins import attach
 from clicktide.operators.running import POSITIONS_PER_BLOCK, Running, with_running
-from clicktide.schemas import MASTER_COLUMNS, PARTITION
+from clicktide.schemas import MASTER_COLUMNS, PARTITION, master_schema
 from clicktide.sources import tables
 from clicktide.storage.batch_views import Versions
+from clicktide.storage.folders import Folder
 from clicktide.storage.master import MasterDataset, batch_ends, until_number
 from clicktide.storage.scratch import scratch_folder
 
+# The columns that the oldest datasets spell differently.
+CAMEL_CASE_COLUMNS = {
+    "prevPage": "prev_page",
+    "kafkaPartition": "kafka_partition",
+    "fromOffset": "from_offset",
+    "untilOffset": "until_offset",
+}
+
 
 class RowCountMismatch(RuntimeError):
     """A migrated dataset does not hold as many rows as its source."""
 
 
+def read_camel_case(folder: Folder) -> DataFrame:
+    """The activities of a dataset with camel-case columns, under today's names."""
+    schema = master_schema("string")
+    for old, new in CAMEL_CASE_COLUMNS.items():
+        schema = schema.replace(new, old)
+    activities = folder.spark.read.schema(schema).parquet(folder.path)
+    return activities.withColumnsRenamed(CAMEL_CASE_COLUMNS)
+
+
 def upgraded_rows(activities: DataFrame) -> DataFrame:
     """The rows with numeric offsets and without the line end that early products kept.
 

@@ -59,9 +59,12 @@ def cart_examples(records: DataFrame) -> DataFrame:
     outcomes = carts_with_closing(records, [PURCHASE]).select(
         "record_id", F.col("closing").isNotNull().alias("converted")
     )
-    inputs = _track_record("visitor") | _track_record("product") | {"source": F.col("touch.referrer")}
+    inputs = _track_record("visitor") | _track_record("product")
+    inputs["source"] = F.col("touch.referrer")
     carts = by_product.join(outcomes, "record_id").withColumns(inputs)
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     return hasher.transform(carts).select(*RECORD_ORDER, "converted", "features")
 
 
@@ -71,7 +74,8 @@ def score_later_carts(records: DataFrame, split_ms: int, model_path: str) -> Dat
     Carts of the last day before the split are not trained on, as their outcome may lie beyond it.
     """
     examples = materialize(cart_examples(records), "carts")
-    model = train_classifier(examples.where(F.col("event_ms") < split_ms - CART_LIFE_MS), "converted")
+    settled = examples.where(F.col("event_ms") < split_ms - CART_LIFE_MS)
+    model = train_classifier(settled, "converted")
     if model is not None:
         model.save(model_path)
         model = LogisticRegressionModel.load(model_path)
@@ -79,7 +83,9 @@ def score_later_carts(records: DataFrame, split_ms: int, model_path: str) -> Dat
     return scored.select("record_id", "converted", "probability")
 
 
-def cart_conversion_model(spark: SparkSession, data_dir: str, split: str = "2025-02-25") -> DataFrame:
+def cart_conversion_model(
+    spark: SparkSession, data_dir: str, split: str = "2025-02-25"
+) -> DataFrame:
     """Each cart from `split` on, with its outcome and the chance that the model gave it."""
     model_path = scratch_folder(spark, "cart_model").path
     return score_later_carts(tables.weblog_records(spark, data_dir), utc_ms(split), model_path)

@@ -89,11 +89,10 @@ def _beta_prior(products: DataFrame) -> tuple[float, float]:
 
 
 def smoothed_rates(activities: DataFrame, end_ms: int) -> DataFrame:
-    """Each product's share of purchases before `end_ms`, drawn toward the shop's if it has few hits."""
+    """Each product's share of purchases before `end_ms`; the fewer hits, the nearer the shop's."""
     hits, purchases = F.col("hits"), F.col("purchase_count")
-    history = activities.where(
-        F.col("product").isNotNull() & is_action(*COUNTED_ACTIONS) & (F.col("timestamp_hour") < end_ms)
-    )
+    counted = activities.where(F.col("product").isNotNull() & is_action(*COUNTED_ACTIONS))
+    history = counted.where(F.col("timestamp_hour") < end_ms)
     tallies = history.groupBy("product").agg(
         F.count("*").alias("hits"), F.count_if(is_action(PURCHASE)).alias("purchase_count")
     )
@@ -109,6 +108,8 @@ def product_demand_forecast(
     return forecast_views(tables.master_activity(spark, data_dir), utc_ms(start), utc_ms(day))
 
 
-def smoothed_conversion_rates(spark: SparkSession, data_dir: str, end: str = "2025-03-14") -> DataFrame:
+def smoothed_conversion_rates(
+    spark: SparkSession, data_dir: str, end: str = "2025-03-14"
+) -> DataFrame:
     """A purchase rate for every product that can be trusted even where traffic is thin."""
     return smoothed_rates(tables.master_activity(spark, data_dir), utc_ms(end))

@@ -52,7 +52,8 @@ def score_clicks(messages: DataFrame, job: StreamJob, model_path: str) -> Stream
 
 def stream_next_page_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the master dataset's clicks, and predict those in the messages that follow it."""
-    master, model_path = tables.master_activity(spark, data_dir), scratch_folder(spark, "model").path
+    master = tables.master_activity(spark, data_dir)
+    model_path = scratch_folder(spark, "model").path
     train_next_page(master, model_path)
     new_messages = unread(tables.weblog_messages(spark, data_dir), saved_offsets(master))
     return replay(new_messages, score_clicks, model_path=model_path).read()

@@ -18,7 +18,7 @@ from clicktide.operators.running import numbered
 from clicktide.sources import tables
 from clicktide.storage.scratch import materialize, scratch_folder
 
-# Products are met together if at most this many others lie between a visitor's first sights of them.
+# Products are met together if a visitor's first sights of them are at most this many steps apart.
 CONTEXT_STEPS = 3
 # An affinity counts as zero unless it is seen twice and makes up this share of a product's context.
 MIN_AFFINITY = 0.015
@@ -47,7 +47,8 @@ def _affinities(met: DataFrame) -> DataFrame:
     """How much of the context of the product `rank` the product `other` makes up."""
     # The history of a visitor who has seen much of the catalogue is dealt out to several tasks.
     hand = F.pmod(F.hash("rank"), F.ceil(F.col("products") / PRODUCTS_PER_TASK))
-    in_order = Window.partitionBy("visitor", hand).orderBy("first_hour", F.xxhash64("visitor", "rank"))
+    within_hour = F.xxhash64("visitor", "rank")
+    in_order = Window.partitionBy("visitor", hand).orderBy("first_hour", within_hour)
     following = F.array(*(F.lead("rank", step + 1).over(in_order) for step in range(CONTEXT_STEPS)))
     together = (
         met.withColumn("following", following)
@@ -89,13 +90,16 @@ def recommend(activities: DataFrame, places: int = 10) -> DataFrame:
         .fillna({"pull": 0.0})
     )
     score = AFFINITY_WEIGHT * F.col("pull") + (1 - AFFINITY_WEIGHT) * F.col("popularity")
-    scored = attach(candidates, catalogue.drop("product"), ["rank"]).withColumn("score", score)
+    listed = attach(candidates, catalogue.drop("product"), ["rank"], "inner")
+    scored = listed.withColumn("score", score)
     best = top_per_group(scored, ["visitor"], [F.desc("score"), "rank"], places)
     named = attach(best, catalogue.drop("popularity"), ["rank"])
     return named.select("visitor", "place", "product", "score")
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, end: str = "2025-03-14") -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, end: str = "2025-03-14"
+) -> DataFrame:
     """Ten unmet products for every visitor seen before `end`, read back from their table."""
     history = tables.master_activity(spark, data_dir).where(F.col("timestamp_hour") < utc_ms(end))
     return write_table(recommend(history), scratch_folder(spark, "recommendations").path)

@@ -55,7 +55,8 @@ def weighted_page_rank(edges: DataFrame, iterations: int, damping: float) -> Dat
     )
     for iteration in range(1, iterations + 1):
         received = F.sum(F.col("score") * F.col("factor")).alias("score")
-        scores = attach(matrix, scores, ["node"]).groupBy(F.col("target").alias("node")).agg(received)
+        passed_on = attach(matrix, scores, ["node"])
+        scores = passed_on.groupBy(F.col("target").alias("node")).agg(received)
         if iteration % STEPS_PER_SAVE == 0:
             scores = materialize(scores, "scores")
     return scores.where(F.col("node").isNotNull())
@@ -68,7 +69,7 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
     )
     frontier, reached = origin, [origin]
     for depth in count(1):
-        leaving = attach(edges, frontier.select(F.col("node").alias("source")), ["source"], "left_semi")
+        leaving = attach(edges, frontier.select("node").toDF("source"), ["source"], "left_semi")
         steps = leaving.groupBy(F.col("target").alias("node")).agg(F.min("source").alias("via"))
         new = steps.join(stack(*reached), "node", "left_anti").withColumn("depth", F.lit(depth))
         frontier = materialize(new, "level")
@@ -89,15 +90,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = materialize(edges.select("source", "target").where("source != target"), "edges")
     merges = []
     while not (merges and remaining.isEmpty()):
-        ends = F.array("source", "target")
-        around = remaining.select(F.explode(ends).alias("node"), ends.alias("ends"))
-        ranked = F.transform("ends", lambda end: F.struct(F.xxhash64(end, F.lit(len(merges))), end.alias("end")))
-        first = F.min(F.array_min(ranked))["end"].alias("component")
-        merges.append(materialize(around.groupBy("node").agg(first), "merges"))
-
+        merges.append(materialize(_first_neighbours(remaining, seed=len(merges)), "merges"))
         contracted = _relabel(_relabel(remaining, "source", merges[-1]), "target", merges[-1])
         undirected = contracted.where("source != target").select(
-            F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+            F.least("source", "target").alias("source"),
+            F.greatest("source", "target").alias("target"),
         )
         remaining = materialize(undirected.distinct(), "edges")
 
@@ -107,6 +104,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """As each node's `component`, the first of it and its neighbours in the seed's order."""
+    ends = ("source", "target")
+    ranked = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ends)
+    around = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*ranked).alias("first"))
+    return around.groupBy("node").agg(F.min("first")["node"].alias("component"))
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their component, where `labels` has one."""
     relabelled = attach(rows, labels.toDF(column, "_label"), [column])

@@ -28,8 +28,8 @@ class Overlaps:
         memberships = materialize(memberships.select("group", "item").distinct(), "memberships")
         counted = memberships.groupBy("item").agg(F.count("*").alias("groups"))
         # Ids rise with popularity, so sets grow from their rarest item and a hot one comes last.
-        numbered = counted.orderBy("groups", "item").withColumn("id", F.monotonically_increasing_id())
-        self.items = materialize(numbered, "items")
+        in_order = counted.orderBy("groups", "item")
+        self.items = materialize(in_order.withColumn("id", F.monotonically_increasing_id()), "ids")
 
         frequent = self.items.where(F.col("groups") >= min_shared).select("item", "id")
         self._sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
@@ -50,10 +50,9 @@ class Overlaps:
         # A group that is still large is tiled, so that its candidates spread over tasks.
         tiles = F.ceil(F.col("size") / ITEMS_PER_TASK)
         side = F.struct("id", "cut", "sat_out")
-        left = taking_part.select("group", F.pmod(F.hash("id"), tiles).alias("tile"), side.alias("x"))
-        right = taking_part.select(
-            "group", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), side.alias("y")
-        )
+        own_tile, every_tile = F.pmod(F.hash("id"), tiles), F.sequence(F.lit(0), tiles - 1)
+        left = taking_part.select("group", own_tile.alias("tile"), side.alias("x"))
+        right = taking_part.select("group", F.explode(every_tile).alias("tile"), side.alias("y"))
         met = left.join(right, ["group", "tile"]).where(F.col("x.id") < F.col("y.id"))
         met = met.withColumns({"a": F.col("x.id"), "b": F.col("y.id")})
 

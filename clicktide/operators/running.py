@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from clicktide.frames import record
 from clicktide.functions.clock import DAY_MS, shifted, slot
 from clicktide.session import shuffle_tasks
 from clicktide.storage.scratch import materialize
@@ -96,10 +97,7 @@ def count_in_ranges(
 
     It is the difference of two running counts, so overlapping or huge ranges cost nothing extra.
     """
-    edges = F.array(
-        F.struct(F.col(start).alias("_at"), F.lit(-1).alias("_sign")),
-        F.struct(F.greatest(start, end).alias("_at"), F.lit(1).alias("_sign")),
-    )
+    edges = F.array(record(_at=F.col(start), _sign=-1), record(_at=F.greatest(start, end), _sign=1))
     line = ranges.select("*", F.inline(edges), F.lit(0).alias("_point")).unionByName(
         points.select(*keys, F.col(position).alias("_at"), F.lit(1).alias("_point")),
         allowMissingColumns=True,
@@ -133,13 +131,9 @@ def look_back(
         F.lit(event).alias("_kind"),
         F.struct("event_ms", tie_break.alias("tie_break"), *details).alias("_event"),
     )
-
-    def edge(at: Column, tie: Column, kind: int) -> Column:
-        return F.struct(at.alias("_at"), tie.alias("_tie"), F.lit(kind).alias("_kind"))
-
     edges = F.array(
-        edge(shifted("event_ms", -width_ms), F.lit(None), opening),
-        edge(F.col("event_ms"), tie_break, closing),
+        record(_at=shifted("event_ms", -width_ms), _tie=None, _kind=opening),
+        record(_at=F.col("event_ms"), _tie=tie_break, _kind=closing),
     )
     line = probes.select("*", F.inline(edges)).unionByName(marks, allowMissingColumns=True)
     scanned = with_running(

@@ -1,11 +1,9 @@
 """The batch layer: exact views per product and hour, recomputed from the master dataset."""
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.clock import HOUR_MS, SECOND_MS, utc_ms
+from clicktide.functions.clock import HOUR_MS, now_ms, utc_ms
 from clicktide.functions.measures import action_counts, exact_visitors
 from clicktide.ingest.stream import ingest_archive
 from clicktide.schemas import PRODUCT_HOUR
@@ -50,8 +48,8 @@ def run_batch_layer(
     The hours covered are replaced in `output`, so that overlapping runs never duplicate a key.
     """
     if as_of_ms is None:
-        as_of_ms = int(time.time() * SECOND_MS)
-    activities = MasterDataset(Folder(spark, master)).read()
+        as_of_ms = now_ms()
+    activities = MasterDataset.existing(Folder(spark, master)).read()
     views = BatchViews(Folder(spark, output))
     views.replace_hours(hourly_views(recent(activities, as_of_ms, look_back_ms)))
     return views

@@ -112,8 +112,7 @@ def serving_activity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up-to-date action counts: the batch view plus the messages that it does not cover."""
     versions = Versions(scratch_folder(spark, "views"))
     store_counts_with_offsets(tables.master_activity(spark, data_dir), versions)
-    recording = Replay(tables.weblog_messages(spark, data_dir))
-    with recording.job() as job:
+    with Replay(tables.weblog_messages(spark, data_dir)) as recording, recording.job() as job:
         speed_view = serve_activity(recording.source, job, versions)
         recording.play(job)
     return speed_view.view(SERVED_ACTIVITY)

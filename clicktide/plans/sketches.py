@@ -14,6 +14,7 @@ from clicktide.storage.folders import Folder
 from clicktide.storage.partitioned import PartitionedTable
 from clicktide.storage.scratch import scratch_folder
 
+PRECISIONS = (10, 12, 14)
 HOURLY_SKETCH = "product string, timestamp_hour bigint, visitor_sketch binary, timestamp_day bigint"
 
 
@@ -32,14 +33,12 @@ def roll_up_sketches(hourly: DataFrame) -> DataFrame:
     return levels.groupBy("level", "product", "timestamp_day").agg(estimated_visitors())
 
 
-def compare_precisions(activities: DataFrame, precisions: Sequence[int] = (10, 12, 14)) -> DataFrame:
+def compare_precisions(activities: DataFrame, precisions: Sequence[int] = PRECISIONS) -> DataFrame:
     """Each product's exact visitors beside the estimate and summary size at each precision."""
     visits = activities.select("product", "visitor").dropna().distinct()
+    sketches = F.map_from_arrays(F.lit(list(precisions)), F.array(*map(visitor_sketch, precisions)))
     sketched = visits.groupBy("product").agg(
-        F.count("*").alias("exact_visitors"),
-        F.map_from_arrays(F.lit(list(precisions)), F.array(*map(visitor_sketch, precisions))).alias(
-            "sketches"
-        ),
+        F.count("*").alias("exact_visitors"), sketches.alias("sketches")
     )
     return sketched.select("*", F.explode("sketches").alias("precision_bits", "sketch")).select(
         "product",
@@ -57,5 +56,5 @@ def visitor_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sketch_precision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error and size of visitor summaries at 10, 12 and 14 bits, to size the speed layer's state."""
+    """Error and size of visitor summaries at 10, 12 and 14 bits, to size the running state."""
     return compare_precisions(tables.master_activity(spark, data_dir))

@@ -72,8 +72,7 @@ def _side_by_side(*outputs: DataFrame) -> DataFrame:
 
 def speed_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the speed layer over the retained messages and read its three outputs back."""
-    recording = Replay(tables.weblog_messages(spark, data_dir))
-    with recording.job() as job:
+    with Replay(tables.weblog_messages(spark, data_dir)) as recording, recording.job() as job:
         layer = start_speed_layer(recording.source, job)
         recording.play(job)
     return _side_by_side(layer.stored_rows(), layer.activity(), layer.visitors())
@@ -82,16 +81,16 @@ def speed_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_checkpoint_restart(
     spark: SparkSession, data_dir: str, stop_at: str = "2025-03-18 20:30"
 ) -> DataFrame:
-    """Stop the speed layer at `stop_at` and restart it; page views at the stop, and final values."""
+    """Stop the speed layer at `stop_at` and restart it; page views then, and the final values."""
     messages, stop_ms = tables.weblog_messages(spark, data_dir), utc_ms(stop_at)
-    recording = Replay(messages, cuts_ms=[stop_ms, *even_cuts(messages, min_batches=2)])
-    with recording.job() as job:
-        layer = start_speed_layer(recording.source, job)
-        recording.play(job, until_ms=stop_ms)
     page_views = F.col("page_view_count").alias("page_views_at_stop")
-    at_stop = materialize(layer.activity().select(*PRODUCT_HOUR, page_views), "at_stop")
-
-    with recording.job() as job:
-        layer = start_speed_layer(recording.source, job)
-        recording.play(job)
+    with Replay(messages, cuts_ms=[stop_ms, *even_cuts(messages, min_batches=2)]) as recording:
+        with recording.job() as job:
+            layer = start_speed_layer(recording.source, job)
+            recording.play(job, until_ms=stop_ms)
+        at_stop = materialize(layer.activity().select(*PRODUCT_HOUR, page_views), "at_stop")
+
+        with recording.job() as job:
+            layer = start_speed_layer(recording.source, job)
+            recording.play(job)
     return _side_by_side(at_stop, layer.activity(), layer.stored_rows())

@@ -25,13 +25,14 @@ def bought_together(activities: DataFrame, min_buyers: int = 2) -> DataFrame:
     overlaps = Overlaps(_memberships(activities, F.col("visitor"), PURCHASE), min_buyers)
     pairs = overlaps.pairs().toDF("product_a", "product_b", "buyers_a", "buyers_b", "common_buyers")
     observed = F.col("common_buyers").cast("double") * overlaps.group_count()
-    return pairs.withColumn("lift", observed / (F.col("buyers_a").cast("double") * F.col("buyers_b")))
+    by_chance = F.col("buyers_a").cast("double") * F.col("buyers_b")
+    return pairs.withColumn("lift", observed / by_chance)
 
 
 def families(activities: DataFrame, min_shoppers: int = 2) -> DataFrame:
     """Each carted or bought product's family: all that chains of links connect it to.
 
-    Two products are linked if their common shoppers are at least a tenth of those of either.
+    Two products are linked if their common shoppers are at least a tenth of all their shoppers.
     """
     shoppers = _memberships(activities, F.col("visitor"), ADD_TO_CART, PURCHASE)
     overlaps = Overlaps(shoppers, min_shoppers)

@@ -30,6 +30,7 @@ def brand_reach(activities: DataFrame, products: DataFrame, days: int = 7) -> Da
     branded = products.where(F.col("brand").isNotNull())
     day = quotient("timestamp_day", DAY_MS)
     week = Window.partitionBy("brand").orderBy(day).rangeBetween(1 - days, 0)
+    week_sketch = F.hll_union_agg("visitor_sketch").over(week)
     return (
         attach(activities.where(filled("visitor")), branded, ["product"], "inner")
         .groupBy("brand", timestamp_day())
@@ -38,7 +39,7 @@ def brand_reach(activities: DataFrame, products: DataFrame, days: int = 7) -> Da
             "brand",
             "timestamp_day",
             F.hll_sketch_estimate("visitor_sketch").alias("day_visitors"),
-            F.hll_sketch_estimate(F.hll_union_agg("visitor_sketch").over(week)).alias("week_visitors"),
+            F.hll_sketch_estimate(week_sketch).alias("week_visitors"),
         )
     )
 
@@ -52,4 +53,6 @@ def brand_day_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's estimated visitors per day and over the trailing seven days."""
-    return brand_reach(tables.master_activity(spark, data_dir), tables.product_list(spark, data_dir))
+    return brand_reach(
+        tables.master_activity(spark, data_dir), tables.product_list(spark, data_dir)
+    )

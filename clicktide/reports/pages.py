@@ -26,7 +26,7 @@ def click_graph(activities: DataFrame) -> DataFrame:
 
 
 def transitions(activities: DataFrame) -> DataFrame:
-    """Clicks from page to page, their share of the first page's, and those in the other direction."""
+    """Clicks from page to page, their share of the first page's, and those the other way."""
     counted = (
         activities.where(is_click())
         .groupBy("prev_page", "page")

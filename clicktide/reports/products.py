@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clicktide.frames import record
 from clicktide.functions.clock import HOUR_MS, quotient
 from clicktide.functions.measures import (
     COUNTS,
@@ -51,7 +52,9 @@ def exposure(activities: DataFrame) -> DataFrame:
         .select(*level, (through_level - F.col("count") + 1).cast("int").alias("rank"))
     )
     all_hours = Window.partitionBy("product")
-    overall = views_per_purchase(F.sum(page_views).over(all_hours), F.sum(purchases).over(all_hours))
+    overall = views_per_purchase(
+        F.sum(page_views).over(all_hours), F.sum(purchases).over(all_hours)
+    )
     return (
         attach(hourly.withColumn("overall_under_exposed", overall), ranks, level)
         .withColumn("exposure_rank", F.when(purchases > 0, F.col("rank")))
@@ -108,8 +111,8 @@ def rolling_views(activities: DataFrame, look_back_ms: int = LOOK_BACK_MS) -> Da
     next_visit = F.lead(hour).over(Window.partitionBy("product", "visitor").orderBy(hour))
     known = F.col("visitor").isNotNull().cast("int")
     steps = F.array(
-        F.struct(hour, F.lit(True).alias("is_visit"), known.alias("step")),
-        F.struct(F.col("exit").alias("hour"), F.lit(False).alias("is_visit"), (-known).alias("step")),
+        record(hour=hour, is_visit=True, step=known),
+        record(hour=F.col("exit"), is_visit=False, step=-known),
     )
     hourly = (
         _with_product(activities)
@@ -122,8 +125,9 @@ def rolling_views(activities: DataFrame, look_back_ms: int = LOOK_BACK_MS) -> Da
         .agg(*sums([*COUNTS, "step"]), F.bool_or(is_visit).alias("is_visit"))
     )
     so_far = Window.partitionBy("product").orderBy(hour)
+    looking_back = so_far.rangeBetween(-hours_back, 0)
     return (
-        hourly.withColumns({name: F.sum(name).over(so_far.rangeBetween(-hours_back, 0)) for name in COUNTS})
+        hourly.withColumns({name: F.sum(name).over(looking_back) for name in COUNTS})
         .withColumn("unique_visitors", F.sum("step").over(so_far))
         .where(is_visit)
         .select("product", (hour * HOUR_MS).alias("timestamp_hour"), *COUNTS, "unique_visitors")

@@ -6,6 +6,16 @@ from clicktide.schemas import MESSAGE
 from clicktide.storage.folders import Folder
 from clicktide.storage.master import MasterDataset
 
+TABLES = (
+    "master_activity",
+    "weblog_messages",
+    "offset_ranges",
+    "weblog_records",
+    "weblog_files",
+    "product_list",
+    "referrer_list",
+)
+
 OFFSET_RANGE = (
     "batch_ts timestamp, topic string, kafka_partition bigint, from_offset bigint, "
     "until_offset bigint"
@@ -27,7 +37,7 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
 
 def master_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master dataset, partitioned or not. It has no row key: equal rows are separate hits."""
-    return MasterDataset(Folder(spark, table_path(data_dir, "master_activity"))).read()
+    return MasterDataset.existing(Folder(spark, table_path(data_dir, "master_activity"))).read()
 
 
 def weblog_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,13 @@ class MasterDataset(PartitionedTable):
         self.offset_type = offset_type or _stored_offset_type(folder) or "bigint"
         super().__init__(folder, master_schema(self.offset_type), MASTER_LAYOUT)
 
+    @classmethod
+    def existing(cls, folder: Folder) -> "MasterDataset":
+        """The dataset for a job that only reads it, to which a wrong path must not look empty."""
+        if not folder.exists():
+            raise FileNotFoundError(f"no master dataset at {folder.path}")
+        return cls(folder)
+
     @classmethod
     def from_rows(cls, folder: Folder, activities: DataFrame) -> "MasterDataset":
         """Write `activities`, exactly as they are, as a new dataset."""

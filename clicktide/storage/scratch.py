@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from clicktide.storage.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_open_scopes: list[list[OwnFolder]] = []
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
 @cache
@@ -35,8 +36,7 @@ def shared_root(spark: SparkSession) -> Folder:
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder in the shared root."""
     folder = shared_root(spark).fresh(label)
-    if _open_scopes:
-        _open_scopes[-1].append(folder)
+    _scope.get([]).append(folder)
     return folder
 
 
@@ -46,11 +46,13 @@ def scratch_scope() -> Iterator[None]:
 
     Results are lazy and may read from such folders, so they must be consumed inside the block.
     """
-    _open_scopes.append([])
+    made = []
+    token = _scope.set(made)
     try:
         yield
     finally:
-        for folder in _open_scopes.pop():
+        _scope.reset(token)
+        for folder in made:
             folder.discard()
 
 

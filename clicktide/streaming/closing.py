@@ -1,25 +1,25 @@
 """Windowed aggregations whose groups are written once, when they can no longer change."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clicktide.frames import Transform, as_is, empty_frame
+from clicktide.storage.scratch import materialize
 from clicktide.streaming.job import StreamJob
+from clicktide.streaming.state import read_state
 
 
 class ClosingGroups:
     """Runs a watermarked aggregation, appending each finished group to a table called `name`.
 
-    `groups` has the window first, then the other keys, then aggregates whose state is their value
-    (counts, minima, maxima). The table has all these columns but the window, or what `finish` makes
-    of them, which gets all the groups of a window at once.
+    `groups` has the window first, then the other keys, then counts, minima or maxima. The table has
+    all these columns but the window, or what `finish` makes of them, which gets all the groups of a
+    window at once.
     """
 
     def __init__(self, job: StreamJob, name: str, groups: DataFrame, finish: Transform = as_is):
         self.job = job
         self.name = name
-        self._window, self._fields = groups.columns[0], groups.schema.fields
+        self._window, self._schema = groups.columns[0], groups.schema
         self._finish = finish
         self.table = job.append_to(name, groups.drop(self._window), per_batch=finish)
 
@@ -27,18 +27,8 @@ class ClosingGroups:
         """The rows that the unfinished groups would give, as of the last committed batch."""
         if self.job.next_batch_id(self.name) == 0:
             return empty_frame(self.job.spark, self.table.schema)
-        checkpoint = self.job.checkpoint / self.name
-        state = self.job.spark.read.format("statestore").load(checkpoint.path)
-        # The state of a session repeats its key in its value; that of a time window does not.
-        in_value = len(state.schema["value"].dataType)
-        parts = {"key": self._fields[:-in_value], "value": self._fields[-in_value:]}
-        named = {
-            part: F.col(part).cast(StructType(fields).toNullable())
-            for part, fields in parts.items()
-            if fields
-        }
-        groups = state.withColumns(named).select(*(f"{part}.*" for part in named))
-        return self._finish(groups.drop(self._window))
+        groups = read_state(self.job.checkpoint / self.name, self._schema).drop(self._window)
+        return groups if self._finish is as_is else self._finish(materialize(groups, "open"))
 
     def close(self) -> DataFrame:
         """End the input for good: append the groups still open, and return the whole table."""

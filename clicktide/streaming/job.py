@@ -1,7 +1,9 @@
 """A streaming application: its queries, their checkpoints and their output tables."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,8 @@ from clicktide.storage.folders import Folder, unique_name
 from clicktide.storage.scratch import cached
 from clicktide.storage.stream_table import StreamTable
 
+log = logging.getLogger(__name__)
+
 BATCH_INTERVAL_MS = 4 * SECOND_MS
 ARRIVAL_SLACK_MS = 10 * MINUTE_MS
 
@@ -24,6 +28,10 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Keeps a batch's sketches in a hash table; by default Spark sorts the rows beyond 128 keys.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
     # Merges a busy key's hits into sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -48,6 +56,14 @@ def computed_once(batch: DataFrame) -> Iterator[None]:
         yield
 
 
+def newest_table(output: Folder, name: str) -> Folder:
+    """The folder of the named table that the job with the newest checkpoint writes in `output`."""
+    found = [folder for folder in output.children() if folder.name.rpartition("-")[0] == name]
+    if not found:
+        raise FileNotFoundError(f"no table {name} in {output.path}")
+    return found[-1]
+
+
 class StreamJob:
     """Starts and stops queries that continue from `checkpoint` whenever it exists.
 
@@ -165,10 +181,18 @@ class StreamJob:
         for query in self.queries.values():
             query.processAllAvailable()
 
-    def wait(self) -> None:
-        """Block until a query ends, and raise its error if it failed."""
-        while not any(query.awaitTermination(1) for query in self.queries.values()):
-            continue
+    def wait(self, poll_seconds: float = 10) -> None:
+        """Log progress until a query ends, and raise its error if it failed."""
+        for name, query in cycle(self.queries.items()):
+            if query.awaitTermination(poll_seconds):
+                return
+            if (batch := query.lastProgress) and batch.numInputRows:
+                falls_behind = 0 < self.interval_ms < batch.batchDuration
+                log.log(
+                    logging.WARNING if falls_behind else logging.INFO,
+                    "%s: batch %d took %d ms for %d rows",
+                    *(name, batch.batchId, batch.batchDuration, batch.numInputRows),
+                )
 
     def stop(self) -> None:
         for query in self.queries.values():

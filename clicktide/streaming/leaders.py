@@ -1,4 +1,4 @@
-"""What dominates the feed: the most viewed products of the past hour, and each day's heavy values."""
+"""What dominates the feed: the past hour's most viewed products, and each day's heavy values."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -33,7 +33,8 @@ class Replay:
         self.schema = rows.schema
         self.folder = scratch_folder(self.spark, "replay")
         self.cuts_ms = sorted(set(even_cuts(rows, clock) if cuts_ms is None else cuts_ms))
-        self._inbox = (self.folder / "inbox").make()
+        self._inbox = self.folder.fresh("inbox")
+        self._inbox.make()
 
         waiting = self.folder / "waiting"
         cuts = F.lit(self.cuts_ms).cast("array<bigint>")
@@ -43,6 +44,13 @@ class Replay:
             rows.write.parquet((waiting / "batch=0").path)
         self._waiting = {int(each.name.removeprefix("batch=")): each for each in waiting.children()}
 
+    def __enter__(self) -> "Replay":
+        return self
+
+    def __exit__(self, *error) -> None:
+        """Delete the copy of the table. The jobs' outputs stay."""
+        self._inbox.discard()
+
     @property
     def source(self) -> MessageSource:
         """The inbox as a message source, for a replay of messages."""
@@ -91,8 +99,7 @@ def replay(
     **options,
 ) -> Output:
     """Run `start(stream, job, **options)` over all of `rows`, stop it and return what it gave."""
-    recording = Replay(rows, clock, cuts_ms)
-    with recording.job() as job:
+    with Replay(rows, clock, cuts_ms) as recording, recording.job() as job:
         output = start(recording.stream(), job, **options)
         recording.play(job)
     return output

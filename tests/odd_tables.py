@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from clicktide.functions.clock import DAY_MS, HOUR_MS, LONG_MAX, LONG_MIN, MINUTE_MS, utc_ms
+from clicktide.functions.lines import LINE_FIELDS
 
 STEP_MS = 10 * MINUTE_MS
 TIME = pa.timestamp("ms", tz="UTC")
@@ -52,8 +53,9 @@ class OddShop:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
 
-    def write(self, folder: Path) -> None:
-        texts = dict.fromkeys(("referrer", "action", "prev_page", "visitor", "page", "product"), TEXT)
+    def write(self, folder: Path, empty: bool = False) -> None:
+        """Write one Parquet file per table; with `empty`, their columns only."""
+        texts = dict.fromkeys(LINE_FIELDS[1:], TEXT)
         partition = {"topic": TEXT, "kafka_partition": NUMBER}
         tables = {
             "weblog_messages": partition
@@ -70,7 +72,7 @@ class OddShop:
         for name, columns in tables.items():
             rows = [dict(zip(columns, row, strict=True)) for row in getattr(self, name)()]
             self.random.shuffle(rows)
-            table = pa.Table.from_pylist(rows, pa.schema(columns))
+            table = pa.Table.from_pylist([] if empty else rows, pa.schema(columns))
             pq.write_table(table, folder / f"{name}.parquet", coerce_timestamps="us")
 
     def weblog_messages(self) -> list[tuple]:
@@ -106,12 +108,13 @@ class OddShop:
         for number in range(500):
             (topic, partition), first = self.random.choice(stored)
             end = str(first + self.random.choice([0, 3, 5, 10, 25]) - (number % 2) * 50)
-            end = self.random.choice(["x", "", "9999.0", " 9999", f"+{end}"]) if self._rare() else end
+            if self._rare():
+                end = self.random.choice(["x", "", "9999.0", " 9999", f"+{end}"])
             ms = self._maybe_wild(self._time(self.random.choice(starts), 4))
             fields = self._nullable(self._fields())
             if self.random.random() < 0.5:
                 fields[3] = f"Visitor-{self.random.randrange(12, 60)}"
-            rows.append((_hour(ms), *fields, topic, partition, None, end))
+            rows.append((hour_of(ms), *fields, topic, partition, None, end))
         for visitor, hours in {"Visitor-crawler": 24, "Visitor-almost": 23, "": 24}.items():
             for hour in range(hours):
                 pages = (f"Page-{hour + 5}", visitor, f"Page-{hour + 6 + hour // 4 * 100}")
@@ -121,10 +124,8 @@ class OddShop:
 
     def weblog_records(self) -> list[tuple]:
         starts = ["2025-02-20 22:00", "2025-02-21 22:00", "2025-02-27 22:00", "1969-12-31 22:00"]
-        hits = [
-            (self._maybe_wild(self._time(self.random.choice(starts), 4)), *self._nullable(self._fields()))
-            for _ in range(700)
-        ]
+        times = (self._maybe_wild(self._time(self.random.choice(starts), 4)) for _ in range(700))
+        hits = [(ms, *self._nullable(self._fields())) for ms in times]
         for visitor, every_ms in {"Visitor-fast": 3000, "Visitor-slow": 3158}.items():
             for number in range(30):
                 ms = utc_ms("2025-02-20") + number * every_ms - 45_000
@@ -146,7 +147,8 @@ class OddShop:
         return self._with_copies(rows)
 
     def product_list(self) -> list[tuple]:
-        rows = [(product, product.split(",")[0]) for product in LISTED[:-1] + ["ACME,Tea", "Un,seen"]]
+        branded = LISTED[:-1] + ["ACME,Tea", "Un,seen"]
+        rows = [(product, product.split(",")[0]) for product in branded]
         return rows + rows[:2] + [(LISTED[-1], None)]
 
     def referrer_list(self) -> list[tuple]:
@@ -185,5 +187,6 @@ class OddShop:
         return rows + [row for row in rows if self._rare()]
 
 
-def _hour(ms: int) -> int:
+def hour_of(ms: int) -> int:
+    """`ms` truncated toward zero to the hour."""
     return abs(ms) // HOUR_MS * HOUR_MS * (1 if ms >= 0 else -1)
