@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.catalog import find_queries
+from clicktide.cli.stream_commands import SERVED_VERSIONS
 from clicktide.frames import write_table
 from clicktide.functions.clock import HOUR_MS, now_ms
 from clicktide.ingest.backfill import Backfill
@@ -12,8 +13,9 @@ from clicktide.maintenance.repair import ReplayRepair
 from clicktide.maintenance.retention import RETENTION_DAYS, Tiers
 from clicktide.maintenance.schema_upgrade import read_camel_case, upgrade_master
 from clicktide.plans.batch_layer import LOOK_BACK_MS, rebuild_views, run_batch_layer
-from clicktide.plans.serving import publish_views
+from clicktide.plans.serving import open_served_activity, publish_views
 from clicktide.schemas import MESSAGE
+from clicktide.sources.log_files import read_log_lines
 from clicktide.storage.batch_views import Versions
 from clicktide.storage.folders import Folder
 from clicktide.storage.master import MasterDataset
@@ -58,18 +60,22 @@ def sql(
     *,
     dataset: str | None = None,
     speed_output: str | None = None,
+    serve_output: str | None = None,
     output: str | None = None,
     show: int = SHOWN_ROWS,
 ) -> None:
     """Answer a SQL statement over the published views.
 
     A master dataset gives activity, activity_by_product and visitors_by_product; a speed layer's
-    output gives speed_activity, speed_visitors and speed_exposure.
+    output gives speed_activity, speed_visitors and speed_exposure; that of serve, served_activity.
     """
     if dataset:
         publish_views(_master(spark, dataset).read())
     if speed_output:
         open_running_views(spark, speed_output)
+    if serve_output:
+        served = Folder(spark, serve_output)
+        open_served_activity(served, Versions(served / SERVED_VERSIONS))
     _deliver(spark.sql(statement), show, output)
 
 
@@ -92,7 +98,7 @@ def publish(spark: SparkSession, *, records: str, destination: str, refused: str
 
 def backfill(spark: SparkSession, *, landing: str, output: str) -> None:
     """Load the log files in a folder, setting bad lines aside."""
-    Backfill(Folder(spark, output)).load(landing)
+    Backfill(Folder(spark, output)).load(read_log_lines(Folder(spark, landing)))
 
 
 def compact(spark: SparkSession, *, dataset: str, show: int = 0) -> None:

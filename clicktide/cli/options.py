@@ -39,7 +39,9 @@ OPTIONS = {
     "query_name": {"choices": find_queries(), "metavar": "QUERY", "help": "one of %(choices)s"},
     "records": {"help": "Parquet table of typed web log records"},
     "refused": {"help": "new table for the records that cannot be encoded"},
+    "serve_output": {"help": "output folder of the serve command"},
     "show": {"type": int, "metavar": "ROWS", "help": "print this many rows of the result"},
+    "slack": {"type": int, "help": "minutes by which one partition may be read behind another"},
     "source": {"help": "kafka://host:port[,host:port], or a folder of Parquet messages"},
     "source_options": ASSIGNMENTS | {"help": "settings for Spark's reader, such as rate limits"},
     "speed_output": {"help": "output folder of a speed layer"},

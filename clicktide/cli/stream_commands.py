@@ -5,10 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.functions.clock import DAY_MS, SECOND_MS, now_ms
+from clicktide.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS, now_ms
+from clicktide.models.next_page import score_clicks, train_next_page
 from clicktide.models.online_conversion import OnlineConversionModel
+from clicktide.plans.serving import serve_activity, store_counts_with_offsets
 from clicktide.plans.speed_layer import start_speed_layer
 from clicktide.sources.messages import MessageSource
+from clicktide.storage.batch_views import Versions
 from clicktide.storage.folders import Folder
 from clicktide.storage.master import MasterDataset
 from clicktide.streaming.brands import count_by_brand
@@ -16,7 +19,7 @@ from clicktide.streaming.closed_hours import close_hours
 from clicktide.streaming.feed_health import monitor_feed
 from clicktide.streaming.first_arrivals import drop_retries, find_new_visitors
 from clicktide.streaming.idle_timeout import track_lives
-from clicktide.streaming.job import BATCH_INTERVAL_MS, StreamJob
+from clicktide.streaming.job import ARRIVAL_SLACK_MS, BATCH_INTERVAL_MS, StreamJob
 from clicktide.streaming.leaders import keep_leaderboard, track_heavy_hitters
 from clicktide.streaming.profiles import keep_profiles
 from clicktide.streaming.sessions import build_sessions
@@ -26,12 +29,18 @@ from clicktide.streaming.view_to_purchase import match_purchases
 Assignments = Sequence[tuple[str, str]]
 
 INTERVAL_SECONDS = BATCH_INTERVAL_MS / SECOND_MS
+SLACK_MINUTES = ARRIVAL_SLACK_MS // MINUTE_MS
+SERVED_VERSIONS = "batch_view"
 
 
 def _alert_against_history(messages: DataFrame, job: StreamJob, master: DataFrame) -> None:
     raise_spike_alerts(messages, job, usual_levels(master, now_ms() // DAY_MS * DAY_MS))
 
 
+def _predict_next_pages(messages: DataFrame, job: StreamJob, master: DataFrame) -> None:
+    score_clicks(messages, job, job.pinned("model", lambda: train_next_page(master)).path)
+
+
 # Each job's start, and the option that names the table it needs besides the feed.
 STREAM_JOBS = {
     "brands": (count_by_brand, "products"),
@@ -43,6 +52,7 @@ STREAM_JOBS = {
     "key-lives": (track_lives, None),
     "leaderboard": (keep_leaderboard, None),
     "new-visitors": (find_new_visitors, "dataset"),
+    "next-pages": (_predict_next_pages, "dataset"),
     "profiles": (keep_profiles, "dataset"),
     "purchase-views": (match_purchases, None),
     "sessions": (build_sessions, None),
@@ -50,12 +60,25 @@ STREAM_JOBS = {
 }
 
 
+def _feed(
+    source: str, topics: Sequence[str], options: Assignments, partitions: Assignments = ()
+) -> MessageSource:
+    counts = {topic: int(count) for topic, count in partitions}
+    return MessageSource(source, topics, dict(options), counts)
+
+
 @contextmanager
 def _running(
-    spark: SparkSession, output: str, checkpoint: str, interval: float, once: bool
+    spark: SparkSession,
+    output: str,
+    checkpoint: str,
+    interval: float,
+    once: bool,
+    slack: int = SLACK_MINUTES,
 ) -> Iterator[StreamJob]:
     """A job to start queries on. Leaving the block waits for them."""
-    with StreamJob(spark, output, checkpoint, round(interval * SECOND_MS)) as job:
+    interval_ms = round(interval * SECOND_MS)
+    with StreamJob(spark, output, checkpoint, interval_ms, slack * MINUTE_MS) as job:
         yield job
         if once:
             job.drain()
@@ -77,10 +100,32 @@ def speed(
     once: bool = False,
 ) -> None:
     """Run the speed layer: feed the master dataset, running counts and visitor estimates."""
-    counts = {topic: int(count) for topic, count in partitions}
-    feed = MessageSource(source, topics, dict(source_options), counts)
     with _running(spark, output, checkpoint, interval, once) as job:
-        start_speed_layer(feed, job, dataset)
+        start_speed_layer(_feed(source, topics, source_options, partitions), job, dataset)
+
+
+def serve(
+    spark: SparkSession,
+    *,
+    source: str,
+    output: str,
+    checkpoint: str,
+    dataset: str | None = None,
+    topics: Sequence[str] = (),
+    partitions: Assignments = (),
+    source_options: Assignments = (),
+    interval: float = INTERVAL_SECONDS,
+    once: bool = False,
+) -> None:
+    """Keep served_activity current: a batch view plus the messages that it does not cover.
+
+    Given a dataset, it first stores a new batch view; otherwise it continues from the last one.
+    """
+    versions = Versions(Folder(spark, output) / SERVED_VERSIONS)
+    if dataset:
+        store_counts_with_offsets(MasterDataset.existing(Folder(spark, dataset)).read(), versions)
+    with _running(spark, output, checkpoint, interval, once) as job:
+        serve_activity(_feed(source, topics, source_options, partitions), job, versions)
 
 
 def stream(
@@ -95,6 +140,7 @@ def stream(
     topics: Sequence[str] = (),
     source_options: Assignments = (),
     interval: float = INTERVAL_SECONDS,
+    slack: int = SLACK_MINUTES,
     once: bool = False,
     show: int = 0,
 ) -> None:
@@ -108,12 +154,12 @@ def stream(
         raise SystemExit(f"the job {job_name} needs --{needs}")
     else:
         tables = []
-    messages = MessageSource(source, topics, dict(source_options)).stream(spark)
-    with _running(spark, output, checkpoint, interval, once) as job:
+    messages = _feed(source, topics, source_options).stream(spark)
+    with _running(spark, output, checkpoint, interval, once, slack) as job:
         start(messages, job, *tables)
     if show:
         for name in job.queries:
             spark.table(name).show(show, truncate=False)
 
 
-COMMANDS = (speed, stream)
+COMMANDS = (speed, serve, stream)

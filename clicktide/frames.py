@@ -37,6 +37,12 @@ def both_ways(pairs: DataFrame, left: str, right: str) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(left, right), swapped)), *others)
 
 
+def undirected(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """Each pair of different values in the two columns once, with the lesser value on the left."""
+    ordered = pairs.select(F.least(left, right).alias(left), F.greatest(left, right).alias(right))
+    return ordered.where(F.col(left) != F.col(right)).distinct()
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """The rows of all `parts`, matched by column name, with nulls where one lacks a column."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

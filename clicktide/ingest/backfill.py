@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.lines import inspect_lines, usable
 from clicktide.schemas import ACTIVITY, TEXT_FIELDS
 from clicktide.sources import tables
-from clicktide.sources.log_files import read_log_lines, unpack_uploads
+from clicktide.sources.log_files import restore_uploads
 from clicktide.storage.folders import Folder
 from clicktide.storage.partitioned import PartitionedTable
 from clicktide.storage.scratch import cached, scratch_folder
@@ -19,7 +19,6 @@ class Backfill:
     """The part of the master data that came from files, where a file name stands for offsets."""
 
     def __init__(self, folder: Folder):
-        self.spark = folder.spark
         self.activities = PartitionedTable(
             folder / "activities", f"file_name string, {ACTIVITY}", ["timestamp_hour"]
         )
@@ -27,13 +26,13 @@ class Backfill:
             folder / "quarantine", "file_name string, line string, reason string", ["reason"]
         )
 
-    def load(self, landing: str) -> None:
-        """Load a folder of log files, and quarantine their unusable lines other than empty ones.
+    def load(self, lines: DataFrame) -> None:
+        """Load the `lines` of log files, and quarantine the unusable ones that are not empty.
 
         Only lines not yet stored for their file are added. Loading the same files again thus adds
         nothing, and a file that has grown adds its new lines.
         """
-        lines = read_log_lines(self.spark, landing).where(F.col("line") != "")
+        lines = lines.select("file_name", "line").where(F.col("line") != "")
         with cached(lines):
             inspected = inspect_lines(lines, F.col("line"))
             rejects = inspected.where(F.col("reason").isNotNull())
@@ -44,8 +43,6 @@ class Backfill:
 def log_file_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activities loaded from the newest upload of every log file."""
     folder = scratch_folder(spark, "backfill")
-    landing = (folder / "landing").path
-    unpack_uploads(tables.weblog_files(spark, data_dir), landing)
     backfill = Backfill(folder)
-    backfill.load(landing)
+    backfill.load(restore_uploads(tables.weblog_files(spark, data_dir), folder / "landing"))
     return backfill.activities.read().select(*LOADED_COLUMNS)

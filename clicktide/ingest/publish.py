@@ -87,6 +87,6 @@ def weblog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the typed log, parse the files again and check per hour that nothing went astray."""
     output = scratch_folder(spark, "published")
-    records, destination = tables.weblog_records(spark, data_dir), (output / "lines").path
-    publish_records(records, destination, (output / "refused").path)
-    return audit_delivery(records, read_log_lines(spark, destination))
+    records, destination = tables.weblog_records(spark, data_dir), output / "lines"
+    publish_records(records, destination.path, (output / "refused").path)
+    return audit_delivery(records, read_log_lines(destination))

@@ -6,8 +6,9 @@ SELECT topic, arrival_hour, count(*) AS line_count,
        list_sort(list(delay))[(count(*) * 99 + 99) // 100] AS p99_ms,
        max(delay) AS max_ms
 FROM (
-    SELECT topic, broker_ms // 3600000 * 3600000 AS arrival_hour,
-           least(broker_ms::HUGEINT - ms, 9223372036854775807)::BIGINT AS delay
+    SELECT topic, floor(broker_ms / 3600000)::BIGINT * 3600000 AS arrival_hour,
+           greatest(least(broker_ms::HUGEINT - ms, 9223372036854775807),
+                    -9223372036854775808)::BIGINT AS delay
     FROM used_lines
 )
 GROUP BY topic, arrival_hour

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.clock import DAY_MS, HOUR_MS, hours_within, utc_ms
+from clicktide.functions.clock import DAY_MS, HOUR_MS, WEEK_MS, hours_within, utc_ms
 from clicktide.functions.measures import COUNTED_ACTIONS, PAGE_VIEW, PURCHASE, is_action
 from clicktide.operators.joins import collect_bounded
 from clicktide.schemas import PRODUCT_HOUR
 from clicktide.sources import tables
 from clicktide.storage.scratch import materialize
 
-WEEK_MS = 7 * DAY_MS
 # Bounds, in hits, on the weight of the shop-wide rate in a product's own.
 PRIOR_HITS = (1.0, 100_000.0)
 

@@ -20,8 +20,8 @@ NEXT_PAGES = "next_pages"
 MODEL = "prev_page string, predicted_page string"
 
 
-def train_next_page(activities: DataFrame, model_path: str) -> None:
-    """Save each page's most frequent successor, and under a null page the most clicked of all."""
+def train_next_page(activities: DataFrame) -> DataFrame:
+    """Each page's most frequent successor, and under a null page the most clicked of all."""
 
     def most_clicked() -> Column:
         return F.min(F.struct(-F.col("weight"), "target"))["target"].alias("predicted_page")
@@ -29,7 +29,7 @@ def train_next_page(activities: DataFrame, model_path: str) -> None:
     clicks = click_graph(activities)
     by_page = clicks.groupBy(F.col("source").alias("prev_page")).agg(most_clicked())
     overall = clicks.groupBy("target").agg(F.sum("weight").alias("weight")).agg(most_clicked())
-    stack(by_page, overall).write.parquet(model_path)
+    return stack(by_page, overall)
 
 
 def score_clicks(messages: DataFrame, job: StreamJob, model_path: str) -> StreamTable:
@@ -54,6 +54,6 @@ def stream_next_page_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the master dataset's clicks, and predict those in the messages that follow it."""
     master = tables.master_activity(spark, data_dir)
     model_path = scratch_folder(spark, "model").path
-    train_next_page(master, model_path)
+    train_next_page(master).write.parquet(model_path)
     new_messages = unread(tables.weblog_messages(spark, data_dir), saved_offsets(master))
     return replay(new_messages, score_clicks, model_path=model_path).read()

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.frames import stack
+from clicktide.frames import stack, undirected
 from clicktide.operators.joins import attach
 from clicktide.operators.rollup import with_share
 from clicktide.storage.scratch import materialize
@@ -92,11 +92,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not (merges and remaining.isEmpty()):
         merges.append(materialize(_first_neighbours(remaining, seed=len(merges)), "merges"))
         contracted = _relabel(_relabel(remaining, "source", merges[-1]), "target", merges[-1])
-        undirected = contracted.where("source != target").select(
-            F.least("source", "target").alias("source"),
-            F.greatest("source", "target").alias("target"),
-        )
-        remaining = materialize(undirected.distinct(), "edges")
+        remaining = materialize(undirected(contracted, "source", "target"), "edges")
 
     labels = merges.pop()
     while merges:

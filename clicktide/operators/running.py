@@ -16,7 +16,7 @@ from clicktide.functions.clock import DAY_MS, shifted, slot
 from clicktide.session import shuffle_tasks
 from clicktide.storage.scratch import materialize
 
-POSITIONS_PER_BLOCK = 2**20
+POSITIONS_PER_BLOCK = 2**16
 
 
 @dataclass(frozen=True)

@@ -12,12 +12,13 @@ from clicktide.schemas import PRODUCT_HOUR
 from clicktide.sources import tables
 from clicktide.sources.messages import MessageSource
 from clicktide.storage.batch_views import ACTIVITY_VIEW, VISITORS_VIEW, BatchViews, Versions
+from clicktide.storage.folders import Folder
 from clicktide.storage.master import SAVED_OFFSETS, saved_offsets
 from clicktide.storage.scratch import scratch_folder
 from clicktide.storage.stream_table import StreamTable
 from clicktide.streaming.job import StreamJob
 from clicktide.streaming.replay import Replay, replay
-from clicktide.streaming.running_views import keep_running_views
+from clicktide.streaming.running_views import keep_running_views, stored_running_views
 
 ACTIVITIES = "activity"
 SERVED_ACTIVITY = "served_activity"
@@ -63,14 +64,28 @@ def serve_activity(source: MessageSource, job: StreamJob, versions: Versions) ->
     on both sides. Started again after a new version, the job begins a new, small speed view.
     """
     version = versions.current()
-    batch = BatchViews(version).activity.read()
     offsets = job.spark.read.schema(SAVED_OFFSETS).parquet((version / "offsets").path)
+    messages = source.stream(job.spark, offsets)
+    speed_view = keep_running_views(messages, job, _speed_view_name(version), visitors=False)
+    return _publish_merged(version, speed_view)
+
+
+def open_served_activity(output: Folder, versions: Versions) -> StreamTable:
+    """Publish in any session the `served_activity` of the job that writes to `output`."""
+    version = versions.current()
+    return _publish_merged(version, stored_running_views(output, _speed_view_name(version)))
+
+
+def _speed_view_name(version: Folder) -> str:
+    return f"counts_after_{version.name}"
+
+
+def _publish_merged(version: Folder, speed_view: StreamTable) -> StreamTable:
+    batch = BatchViews(version).activity.read()
 
     def merged(speed: DataFrame) -> DataFrame:
         return _both_layers(batch, speed).groupBy(*PRODUCT_HOUR).agg(*sums(), _source())
 
-    messages = source.stream(job.spark, offsets)
-    speed_view = keep_running_views(messages, job, f"counts_after_{version.name}", visitors=False)
     return speed_view.publish(SERVED_ACTIVITY, merged)
 
 

@@ -17,7 +17,7 @@ from clicktide.storage.master import MasterDataset
 from clicktide.storage.scratch import materialize
 from clicktide.storage.stream_table import StreamTable
 from clicktide.streaming.job import StreamJob
-from clicktide.streaming.replay import Replay, even_cuts
+from clicktide.streaming.replay import Replay
 from clicktide.streaming.running_views import (
     IDLE_MS,
     SPEED_ACTIVITY,
@@ -84,7 +84,7 @@ def speed_checkpoint_restart(
     """Stop the speed layer at `stop_at` and restart it; page views then, and the final values."""
     messages, stop_ms = tables.weblog_messages(spark, data_dir), utc_ms(stop_at)
     page_views = F.col("page_view_count").alias("page_views_at_stop")
-    with Replay(messages, cuts_ms=[stop_ms, *even_cuts(messages, min_batches=2)]) as recording:
+    with Replay(messages, pauses_ms=[stop_ms]) as recording:
         with recording.job() as job:
             layer = start_speed_layer(recording.source, job)
             recording.play(job, until_ms=stop_ms)

@@ -7,8 +7,8 @@ WITH lives AS (
     )
 ),
 hours AS (
-    SELECT unnest(range((min(broker_ms) + 3599999) // 3600000, max(broker_ms) // 3600000 + 1))
-           * 3600000 AS published_ms
+    SELECT unnest(generate_series(ceil(min(broker_ms) / 3600000)::BIGINT,
+                                  floor(max(broker_ms) / 3600000)::BIGINT)) * 3600000 AS published_ms
     FROM inspected_messages
 ),
 snapshots AS (

@@ -1,8 +1,9 @@
 """Log files: in a landing folder, or archived as a table with one row per upload."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.operators.joins import attach
 from clicktide.session import default_settings, listing_settings
 from clicktide.storage.folders import Folder
 from clicktide.storage.partitioned import write_folders
@@ -24,27 +25,29 @@ def body_lines(body: Column) -> Column:
     return F.split(text, LINE_END)
 
 
-def unpack_uploads(uploads: DataFrame, landing: str) -> None:
-    """Restore a landing folder from archived uploads: the newest text of each file.
+def read_log_lines(landing: Folder) -> DataFrame:
+    """`line` and `file_name` for every line of the UTF-8 files in a landing folder.
 
-    Spark cannot choose the names of the files it writes, so each goes in a folder
-    `file_name=<name>`.
+    The text reader ends lines at LF, CRLF or CR, drops a byte order mark and splits large files
+    over tasks.
     """
-    texts = latest_uploads(uploads).where(F.col("body") != "").select("file_name", "body")
-    write_folders(texts, Folder(uploads.sparkSession, landing), ["file_name"], format="text")
+    with default_settings(landing.spark, listing_settings(landing.spark)):
+        lines = landing.spark.read.schema("line string").text(landing.path)
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return lines.withColumn("file_name", name)
 
 
-def read_log_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """`file_name` and `line` for every line of the UTF-8 files in a landing folder.
+def restore_uploads(uploads: DataFrame, landing: Folder) -> DataFrame:
+    """Write the newest text of each archived file to a new landing folder, and read its lines.
 
-    The text reader ends lines at LF, CRLF or CR, drops a byte order mark and splits large files
-    over tasks.
+    Spark cannot choose the names of the files it writes, and not every name would be a valid one.
+    Each text goes in a folder called after a digest of its name, by which its lines get it back.
     """
-    names_as_text = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
-    with default_settings(spark, listing_settings(spark) | names_as_text):
-        lines = spark.read.schema("line string").text(landing)
-    if "file_name" in lines.columns:
-        name = F.coalesce(F.col("file_name").cast("string"), F.lit(""))
-    else:
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return lines.select(name.alias("file_name"), "line")
+    digest = F.concat(F.lit("sha-"), F.sha2("file_name", 256)).alias("upload")
+    texts = latest_uploads(uploads).where(F.col("body") != "").select(digest, "body")
+    write_folders(texts, landing, ["upload"], format="text")
+    lines = read_log_lines(landing)
+    if "upload" not in lines.columns:
+        return lines
+    names = uploads.select("file_name", digest).distinct()
+    return attach(lines.drop("file_name"), names, ["upload"]).drop("upload")

@@ -25,6 +25,7 @@ NO_CHECKSUM_FILES = {
 
 def write_folders(rows: DataFrame, target: Folder, layout: Sequence[str], **options) -> None:
     """Save `rows` in a folder for each value of the `layout` columns; `options` as for `save`."""
+    options.setdefault("format", "parquet")
     # A folder of its own for pending files, so that this write never commits those of a dead one.
     options["mapreduce.job.application.attempt.id"] = random.SystemRandom().randrange(1, 2**31)
     if target.is_on_local_disk():
@@ -147,7 +148,6 @@ class PartitionedTable:
             rows,
             self.folder,
             self.layout,
-            format="parquet",
             mode=mode,
             partitionOverwriteMode="dynamic",
             maxRecordsPerFile=2 * self.rows_per_file,

@@ -7,6 +7,7 @@ from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from clicktide.frames import Transform, as_is, empty_frame
@@ -56,6 +57,11 @@ def computed_once(batch: DataFrame) -> Iterator[None]:
         yield
 
 
+def late_rows(batch: StreamingQueryProgress) -> int:
+    """The rows that a batch left out because they lay behind its watermark."""
+    return sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+
+
 def newest_table(output: Folder, name: str) -> Folder:
     """The folder of the named table that the job with the newest checkpoint writes in `output`."""
     found = [folder for folder in output.children() if folder.name.rpartition("-")[0] == name]
@@ -182,18 +188,24 @@ class StreamJob:
             query.processAllAvailable()
 
     def wait(self, poll_seconds: float = 10) -> None:
-        """Log progress until a query ends, and raise its error if it failed."""
+        """Log every batch until a query ends, and raise its error if it failed."""
+        logged = dict.fromkeys(self.queries, -1)
         for name, query in cycle(self.queries.items()):
             if query.awaitTermination(poll_seconds):
                 return
-            if (batch := query.lastProgress) and batch.numInputRows:
-                falls_behind = 0 < self.interval_ms < batch.batchDuration
-                log.log(
-                    logging.WARNING if falls_behind else logging.INFO,
-                    "%s: batch %d took %d ms for %d rows",
-                    *(name, batch.batchId, batch.batchDuration, batch.numInputRows),
-                )
+            for batch in query.recentProgress:
+                if batch.numInputRows and batch.batchId > logged[name]:
+                    self._log_batch(name, batch)
+                    logged[name] = batch.batchId
 
     def stop(self) -> None:
         for query in self.queries.values():
             query.stop()
+
+    def _log_batch(self, name: str, batch: StreamingQueryProgress) -> None:
+        about = f"{name}, batch {batch.batchId}"
+        log.info("%s: %d rows in %d ms", about, batch.numInputRows, batch.batchDuration)
+        if 0 < self.interval_ms < batch.batchDuration:
+            log.warning("%s took longer than the interval", about)
+        if late := late_rows(batch):
+            log.warning("%s lost %d rows that lagged by more than the slack", about, late)

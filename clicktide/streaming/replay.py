@@ -4,18 +4,29 @@ import math
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.session import default_settings
 from clicktide.sources.messages import MessageSource
+from clicktide.storage.folders import Folder
+from clicktide.storage.partitioned import write_folders
 from clicktide.storage.scratch import scratch_folder
-from clicktide.streaming.job import StreamJob
+from clicktide.streaming.job import StreamJob, late_rows
 
 Output = TypeVar("Output")
 
 MIN_BATCHES = 3
 MAX_BATCHES = 1000
-ROWS_PER_CORE_AND_BATCH = 2_000_000
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 2_000_000
+
+# An archive lies roughly in time order, so a task can write its few batches without sorting.
+CUTTING_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": 8}
+
+
+class LateRowsError(RuntimeError):
+    """A replayed job met rows that lay behind its watermark, so its results would not be whole."""
 
 
 class Replay:
@@ -23,26 +34,23 @@ class Replay:
 
     Spark writes all batches in one pass. Each is then renamed into the stream's inbox when the one
     before is done, so that one batch, of however many files, is one micro-batch. The batches are
-    about equally large, unless `cuts_ms` gives the times at which new ones begin.
+    about equally large, except that one begins at each of the `pauses_ms`.
     """
 
-    def __init__(
-        self, rows: DataFrame, clock: str = "broker_ts", cuts_ms: Sequence[int] | None = None
-    ):
+    def __init__(self, rows: DataFrame, clock: str = "broker_ts", pauses_ms: Sequence[int] = ()):
         self.spark = rows.sparkSession
         self.schema = rows.schema
         self.folder = scratch_folder(self.spark, "replay")
-        self.cuts_ms = sorted(set(even_cuts(rows, clock) if cuts_ms is None else cuts_ms))
         self._inbox = self.folder.fresh("inbox")
         self._inbox.make()
 
-        waiting = self.folder / "waiting"
-        cuts = F.lit(self.cuts_ms).cast("array<bigint>")
-        number = F.size(F.filter(cuts, lambda cut: cut <= F.unix_millis(clock)))
-        rows.withColumn("batch", number).write.partitionBy("batch").parquet(waiting.path)
-        if not waiting.children():
-            rows.write.parquet((waiting / "batch=0").path)
-        self._waiting = {int(each.name.removeprefix("batch=")): each for each in waiting.children()}
+        cores = self.spark.sparkContext.defaultParallelism
+        count, times = _count_and_quantiles(rows, clock)
+        needed = math.ceil(count / (cores * MAX_ROWS_PER_TASK))
+        batches = min(max(needed, MIN_BATCHES - len(pauses_ms), 1), MAX_BATCHES)
+        even_cuts = (times[MAX_BATCHES * step // batches] for step in range(1, batches) if count)
+        self._cuts_ms = sorted({*even_cuts, *pauses_ms})
+        self._waiting = self._cut(rows, clock, max(count // (batches * cores), MIN_ROWS_PER_TASK))
 
     def __enter__(self) -> "Replay":
         return self
@@ -71,35 +79,47 @@ class Replay:
         )
 
     def play(self, job: StreamJob, until_ms: int | None = None) -> None:
-        """Feed `job` the remaining batches, or only those before the cut at `until_ms`."""
-        last = len(self.cuts_ms) if until_ms is None else self.cuts_ms.index(until_ms)
-        for number in sorted(self._waiting):
-            if number <= last:
-                self._waiting.pop(number).move_to(self._inbox / str(number))
-                job.drain()
-
-
-def even_cuts(
-    rows: DataFrame, clock: str = "broker_ts", min_batches: int = MIN_BATCHES
-) -> list[int]:
-    """Times that cut `rows` into batches of similar size, more of them for a larger table."""
-    shares = [step / MAX_BATCHES for step in range(MAX_BATCHES)]
-    quantiles = F.expr(f"percentile_approx(unix_millis({clock}), array{tuple(shares)}, 1000)")
-    count, times = rows.agg(F.count("*"), quantiles).first()
-    batch_rows = rows.sparkSession.sparkContext.defaultParallelism * ROWS_PER_CORE_AND_BATCH
-    batches = min(max(math.ceil(count / batch_rows), min_batches), MAX_BATCHES)
-    return [times[MAX_BATCHES * step // batches] for step in range(1, batches)] if count else []
+        """Feed `job` the remaining batches, or only those before the pause at `until_ms`."""
+        last = len(self._cuts_ms) if until_ms is None else self._cuts_ms.index(until_ms)
+        for number in [number for number in sorted(self._waiting) if number <= last]:
+            self._waiting.pop(number).move_to(self._inbox / str(number))
+            job.drain()
+            for name, query in job.queries.items():
+                if late := sum(map(late_rows, query.recentProgress)):
+                    raise LateRowsError(f"{late} rows lay behind the watermark of {name}")
+
+    def _cut(self, rows: DataFrame, clock: str, rows_per_file: int) -> dict[int, Folder]:
+        """Write the batches and return them by number. An empty table is one empty batch."""
+        waiting = self.folder / "waiting"
+        numbered = rows.withColumn("batch", _cuts_passed(F.unix_millis(clock), self._cuts_ms))
+        with default_settings(self.spark, CUTTING_SETTINGS):
+            write_folders(numbered, waiting, ["batch"], maxRecordsPerFile=rows_per_file)
+        if not waiting.children():
+            rows.write.parquet((waiting / "batch=0").path)
+        return {int(each.name.removeprefix("batch=")): each for each in waiting.children()}
 
 
 def replay(
-    rows: DataFrame,
-    start: Callable[..., Output],
-    clock: str = "broker_ts",
-    cuts_ms: Sequence[int] | None = None,
-    **options,
+    rows: DataFrame, start: Callable[..., Output], clock: str = "broker_ts", **options
 ) -> Output:
     """Run `start(stream, job, **options)` over all of `rows`, stop it and return what it gave."""
-    with Replay(rows, clock, cuts_ms) as recording, recording.job() as job:
+    with Replay(rows, clock) as recording, recording.job() as job:
         output = start(recording.stream(), job, **options)
         recording.play(job)
     return output
+
+
+def _count_and_quantiles(rows: DataFrame, clock: str) -> tuple[int, list[int]]:
+    shares = tuple(step / MAX_BATCHES for step in range(MAX_BATCHES))
+    quantiles = F.expr(f"percentile_approx(unix_millis({clock}), array{shares}, {MAX_BATCHES})")
+    return rows.agg(F.count("*"), quantiles).first()
+
+
+def _cuts_passed(ms: Column, cuts_ms: Sequence[int], earlier: int = 0) -> Column:
+    """How many of the sorted cuts lie at or before `ms`, by bisection."""
+    if not cuts_ms:
+        return F.lit(earlier)
+    middle = len(cuts_ms) // 2
+    before = _cuts_passed(ms, cuts_ms[:middle], earlier)
+    after = _cuts_passed(ms, cuts_ms[middle + 1 :], earlier + middle + 1)
+    return F.when(ms < cuts_ms[middle], before).otherwise(after)

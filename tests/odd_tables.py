@@ -136,7 +136,7 @@ class OddShop:
 
     def weblog_files(self) -> list[tuple]:
         rows = []
-        for name in ["a.tsv", "001", "_hidden", "dir/b c+%41.tsv", "ü[1].tsv", "f.tsv", "g.tsv"]:
+        for name in ["a.tsv", "001", "_hidden", "dir/b c+%41.tsv", "ü[1].tsv", "", "long" * 80]:
             for upload in self.random.sample(range(48), self.random.randint(1, 3)):
                 body = "".join(self._line(self._time("2025-03-01", 3)) for _ in range(12))
                 mark, header = "\N{BYTE ORDER MARK}", "ms\ta\tb\tc\td\te\tf\n"

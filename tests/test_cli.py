@@ -43,6 +43,14 @@ def test_speed_and_batch_layers_agree_through_their_files(spark, feed, run, tmp_
     assert bag(spark.read.parquet(str(tmp_path / "answer"))) == bag_of((2, 2))
 
 
+def test_served_counts_can_be_read_from_another_session(spark, feed, run, tmp_path):
+    activities(spark, {"until_offset": "1"}).write.parquet(str(tmp_path / "master"))
+    feed.send(hit(), hit())
+    run("serve --source ~/inbox --dataset ~/master --output ~/out --checkpoint ~/ck --once")
+    printed = run("sql 'SELECT * FROM served_activity' --serve-output ~/out")
+    assert f"|{TEA}|{NOON}|0|0|2|both|" in printed.replace(" ", "")
+
+
 def test_a_further_streaming_job_asks_for_its_table_and_runs(spark, feed, run, tmp_path):
     feed.send(hit())
     line = "stream brands --source ~/inbox --output ~/out --checkpoint ~/ck --interval 0 --once"

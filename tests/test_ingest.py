@@ -12,6 +12,7 @@ from clicktide.ingest.backfill import Backfill
 from clicktide.ingest.publish import audit_delivery, kafka_sink_options, publish_records
 from clicktide.ingest.quarantine import BadTimestampError, validate_messages
 from clicktide.ingest.stream import append_to_master, unstored_messages
+from clicktide.sources.log_files import read_log_lines
 from clicktide.sources.messages import MessageSource, from_kafka
 from clicktide.sources.tables import RECORD
 from clicktide.storage.master import SAVED_OFFSETS, MasterDataset
@@ -125,7 +126,7 @@ def test_backfill_adds_only_what_a_file_has_gained(folder, tmp_path):
     backfill = Backfill(folder)
     for copies in (1, 3):
         (landing / "growing.log").write_text(line * copies)
-        backfill.load(str(landing))
+        backfill.load(read_log_lines(folder / "landing"))
         loaded = bag(backfill.activities.read(), "file_name", "product")
         assert loaded == {("a b+%41.log", TEA): 1, ("growing.log", TEA): copies}
     assert bag(backfill.quarantine.read()) == bag_of(("a b+%41.log", "header", "too_few_fields"))

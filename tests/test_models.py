@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.clock import DAY_MS, HOUR_MS, utc_ms
 from clicktide.models.cart_conversion import cart_examples
-from clicktide.models.similar_products import learn_vectors, nearest_products
+from clicktide.models.similar_products import learn_vectors, nearest_products, product_moves
 from clicktide.sources import tables
-from tests.support import frame
+from clicktide.storage.scratch import materialize
+from tests.support import bag, frame
 
 START, CUT, LAST_DAY = (utc_ms(f"2025-03-{day:02d}") for day in (3, 14, 16))
 HISTORY = f"(FROM master_activity WHERE timestamp_hour < {CUT} AND visitor <> '' AND product <> '')"
@@ -291,3 +292,14 @@ def test_products_of_one_aisle_are_each_others_nearest_as_by_brute_force(spark):
     order = np.argsort(-np.array(points) @ np.array(points).T, axis=1)
     nearest = {(name, names[other]) for name, row in zip(names, order) for other in row[1:5]}
     assert len(nearest & {(row.product, row.similar_product) for row in found}) >= 0.95 * 4 * 96
+
+
+def test_substitutes_foresee_more_later_moves_than_the_most_popular_products(spark, data_dir):
+    records = tables.weblog_records(spark, data_dir("sf0.01"))
+    early = F.col("event_ms") < utc_ms("2025-02-26")
+    moves = materialize(product_moves(records.where(early)), "moves")
+    found = bag(nearest_products(learn_vectors(moves), moves), "product", "similar_product")
+    popular = dict(bag(moves, "product").most_common(10))
+
+    later = bag(product_moves(records.where(~early)), "product", "other")
+    assert len(found & later) > sum((other,) in popular for _, other in later)

@@ -9,7 +9,8 @@ from clicktide.functions.clock import DAY_MS
 from clicktide.plans.serving import SERVED_ACTIVITY, serve_activity, store_counts_with_offsets
 from clicktide.plans.speed_layer import start_speed_layer
 from clicktide.storage.batch_views import Versions
-from clicktide.streaming.replay import replay
+from clicktide.streaming.feed_health import monitor_feed
+from clicktide.streaming.replay import LateRowsError, replay
 from clicktide.streaming.running_views import (
     RUNNING_VIEWS,
     SPEED_ACTIVITY,
@@ -64,16 +65,17 @@ def test_a_new_batch_version_takes_over_from_the_speed_view_without_doubling(spa
         assert served == bag_of((TEA, 2, source), (SOAP, 1, "speed"))
 
 
-def test_waiting_ends_with_the_error_of_whichever_query_fails(feed):
+def test_waiting_reports_lagging_rows_and_ends_with_the_error_of_any_query(feed, caplog):
     def fail(batch, batch_id):
         raise Crash("disk full")
 
-    feed.send(hit())
     with feed.job() as job, pytest.raises(StreamingQueryException, match="disk full"):
-        job.append_to("healthy", feed.stream())
-        job.drain()
+        monitor_feed(feed.stream(), job)
+        for arrival in (600, 601, 0):
+            feed.send(hit(minute(arrival)), to=job)
         job.start("failing", feed.stream(), fail)
         job.wait(poll_seconds=0.05)
+    assert "feed_health, batch 2 lost 1 rows" in caplog.text
     assert not any(query.isActive for query in job.queries.values())
 
 
@@ -87,3 +89,9 @@ def test_a_replay_delivers_all_rows_in_several_batches_in_time_order(spark, feed
     batches = replay(spark.read.parquet(str(feed.inbox)), record_batches)
     assert len(batches) == 3
     assert [offset for batch in batches for (offset,) in sorted(batch)] == list(range(12))
+
+
+def test_a_replay_fails_rather_than_lose_arrivals_from_before_1970(spark, feed):
+    feed.send(hit(broker_ts=-DAY_MS))
+    with pytest.raises(LateRowsError):
+        replay(spark.read.parquet(str(feed.inbox)), monitor_feed)
