@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clicktide.frames import record
+from clicktide.frames import record, stack
 from clicktide.functions.clock import DAY_MS, shifted, slot
 from clicktide.session import shuffle_tasks
 from clicktide.storage.scratch import materialize
@@ -42,11 +42,11 @@ def with_running(
     """Add running `columns`. `block` must never decrease along `order`."""
 
     def across_blocks(running: Running) -> WindowSpec:
-        window = Window.partitionBy(*keys).orderBy(running.direction("_block"))
+        window = Window.partitionBy("_hash", *keys).orderBy(running.direction("_block"))
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
     def within_block(running: Running) -> WindowSpec:
-        window = Window.partitionBy(*keys, "_block").orderBy(
+        window = Window.partitionBy("_hash", *keys, "_block").orderBy(
             F.desc("_inherited"), *map(running.direction, order)
         )
         return window.rowsBetween(Window.unboundedPreceding, 0 if running.inclusive else -1)
@@ -54,18 +54,20 @@ def with_running(
     def over(window: Callable[[Running], WindowSpec]) -> dict[str, Column]:
         return {name: each.combine(name).over(window(each)) for name, each in columns.items()}
 
-    rows = rows.withColumns({"_block": block} | {name: c.value for name, c in columns.items()})
+    # Spark sorts fastest when keys differ in their first eight bytes, which ids seldom do.
+    helpers = {"_hash": F.xxhash64(F.lit(0), *keys), "_block": block}
+    rows = rows.withColumns(helpers | {name: each.value for name, each in columns.items()})
     inherited = (
-        rows.groupBy(*keys, "_block")
+        rows.groupBy("_hash", *keys, "_block")
         .agg(*(each.combine(name).alias(name) for name, each in columns.items()))
         .withColumns(over(across_blocks) | {"_inherited": F.lit(True)})
+        .dropna(how="all", subset=list(columns))
     )
     return (
-        rows.withColumn("_inherited", F.lit(False))
-        .unionByName(inherited, allowMissingColumns=True)
+        stack(rows.withColumn("_inherited", F.lit(False)), inherited)
         .withColumns(over(within_block))
         .where(~F.col("_inherited"))
-        .drop("_block", "_inherited")
+        .drop(*helpers, "_inherited")
     )
 
 

@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python line behind every column expression slows the planning of each batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A streaming job runs the same plans again and again; keep all of them compiled.
@@ -38,6 +40,7 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
+        "spark.buffer.pageSize": "4m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

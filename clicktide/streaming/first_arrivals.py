@@ -48,7 +48,7 @@ def drop_retries(
         job.on_broker_clock(messages.where(F.col("msg_value").isNotNull()))
         .transform(_stamped, "broker_ts", "kafka_partition", "msg_offset")
         .select(periods, "topic", "msg_value", "broker_ts", "arrival")
-        .groupBy("window", "topic", "msg_value")
+        .groupBy("msg_value", "topic", "window")
         .agg(
             F.min(F.when(in_own_period, F.col("arrival"))).alias("first"),
             F.max(F.when(~in_own_period, broker_ms())).alias("previous_ms"),
