@@ -1 +1,5 @@
-"""Column expressions: time buckets, the log line format, action tallies and visitor sketches."""
+"""Column expressions: time buckets, the log line format, action tallies and visitor sketches.
+
+The most used are written in SQL. That takes one call into the JVM instead of dozens, which counts
+in plans that are built anew for every batch.
+"""

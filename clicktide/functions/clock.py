@@ -48,12 +48,13 @@ def slot(position: Column | str, width: Column | int) -> Column:
 
 def truncate(ms: Column | str, unit: int) -> Column:
     """`ms` moved toward zero to a multiple of `unit`, which is how event times are bucketed."""
-    return _column(ms) - _column(ms) % unit
+    ms = _column(ms)
+    return ms - ms % unit
 
 
 def floor_to(ms: Column | str, unit: int) -> Column:
     """The greatest multiple of `unit` that is not above `ms`."""
-    return _column(ms) - F.pmod(_column(ms), F.lit(unit))
+    return _column(ms) - F.pmod(ms, F.lit(unit))
 
 
 def difference(later: Column | str, earlier: Column | str) -> Column:
@@ -69,18 +70,18 @@ def shifted(ms: Column | str, by_ms: int) -> Column:
 
 
 def timestamp_day() -> Column:
-    """The day of an activity's `timestamp_hour`."""
-    return truncate("timestamp_hour", DAY_MS).alias("timestamp_day")
+    """An activity's `timestamp_hour` truncated to the day."""
+    return F.expr(f"timestamp_hour - timestamp_hour % {DAY_MS} AS timestamp_day")
 
 
 def hour_of_day() -> Column:
     """The UTC hour, 0 to 23, of an activity's `timestamp_hour`."""
-    return F.pmod(slot("timestamp_hour", HOUR_MS), F.lit(24)).alias("hour_of_day")
+    return F.expr(f"pmod(timestamp_hour, {DAY_MS}) div {HOUR_MS} AS hour_of_day")
 
 
 def broker_ms() -> Column:
     """When a message reached the broker."""
-    return F.unix_millis("broker_ts").alias("broker_ms")
+    return F.expr("unix_millis(broker_ts) AS broker_ms")
 
 
 def hours_within(start_ms: int, end_ms: int) -> Column:

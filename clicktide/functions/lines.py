@@ -8,7 +8,16 @@ from clicktide.functions.text import parse_integer, without_final_newline
 
 # The fields of a line, in the order in which senders write them.
 LINE_FIELDS = ("event_ms", "referrer", "action", "prev_page", "visitor", "page", "product")
-SEPARATOR = "\t"
+
+_FIELDS = "split(if(endswith(_line, '\t'), trim(TRAILING '\t' FROM _line), nvl(_line, '')), '\t')"
+_FIELD_COUNT = "if(size(_fields) = 1 AND _fields[0] = '', 0, size(_fields))"
+_REASON = f"""
+    CASE WHEN field_count = 0 THEN 'empty'
+         WHEN field_count < {len(LINE_FIELDS)} THEN 'too_few_fields'
+         WHEN field_count > {len(LINE_FIELDS)} THEN 'too_many_fields'
+         WHEN event_ms IS NULL THEN 'bad_timestamp'
+    END
+"""
 
 
 def inspect_lines(rows: DataFrame, line: Column) -> DataFrame:
@@ -18,28 +27,15 @@ def inspect_lines(rows: DataFrame, line: Column) -> DataFrame:
     'too_many_fields' or 'bad_timestamp'. Trailing tabs do not count as fields, so a line with an
     empty product is one field short.
     """
-    text = F.col("_line")
-    trimmed = F.when(text.endswith(SEPARATOR), F.rtrim(text, F.lit(SEPARATOR))).otherwise(text)
-    # A one-row generator splits each line once; with a projection, every filter pushed below it
-    # would split the line again.
-    split = rows.withColumn("_line", F.coalesce(line, F.lit(""))).withColumn(
-        "_fields", F.explode(F.array(F.split(trimmed, SEPARATOR)))
-    )
-    first, size = F.get("_fields", 0), F.size("_fields")
-    fields = {name: F.get("_fields", position) for position, name in enumerate(LINE_FIELDS)}
-    fields["event_ms"] = parse_integer(first)
-    fields["field_count"] = F.when((size == 1) & (first == ""), 0).otherwise(size)
-
-    count = F.col("field_count")
-    reason = (
-        F.when(count == 0, "empty")
-        .when(count < len(LINE_FIELDS), "too_few_fields")
-        .when(count > len(LINE_FIELDS), "too_many_fields")
-        .when(F.col("event_ms").isNull(), "bad_timestamp")
-    )
+    texts = (f"get(_fields, {at}) AS {name}" for at, name in enumerate(LINE_FIELDS) if at > 0)
     return (
-        split.withColumns(fields)
-        .withColumns({"timestamp_hour": truncate("event_ms", HOUR_MS), "reason": reason})
+        rows.withColumn("_line", line)
+        # A one-row generator splits each line once; with a projection, every filter pushed below
+        # it would split the line again.
+        .selectExpr("*", f"explode(array({_FIELDS})) AS _fields")
+        .withColumn("event_ms", parse_integer(F.expr("_fields[0]")))
+        .selectExpr("*", *texts, f"{_FIELD_COUNT} AS field_count")
+        .withColumns({"timestamp_hour": truncate("event_ms", HOUR_MS), "reason": F.expr(_REASON)})
         .drop("_line", "_fields")
     )
 
@@ -51,7 +47,7 @@ def usable(inspected: DataFrame) -> DataFrame:
 
 def inspect_messages(messages: DataFrame) -> DataFrame:
     """`inspect_lines` for broker messages, whose value normally ends in a newline."""
-    return inspect_lines(messages, without_final_newline(F.col("msg_value")))
+    return inspect_lines(messages, without_final_newline("msg_value"))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -62,5 +58,5 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def join_fields() -> Column:
     """A record's fields as a line without its line end; a null field is written empty."""
     return F.concat_ws(
-        SEPARATOR, *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in LINE_FIELDS)
+        "\t", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in LINE_FIELDS)
     )

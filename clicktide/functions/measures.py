@@ -28,39 +28,37 @@ def is_action(*actions: str) -> Column:
 
 def action_counts() -> list[Column]:
     """Aggregates that tally the counted actions of a group of activities."""
-    return [
-        F.count_if(is_action(action)).alias(name) for action, name in zip(COUNTED_ACTIONS, COUNTS)
-    ]
+    tallies = zip(COUNTED_ACTIONS, COUNTS, strict=True)
+    return [F.expr(f"count_if(action = '{action}') AS {name}") for action, name in tallies]
 
 
 def sums(names: Iterable[str] = COUNTS) -> list[Column]:
     """Aggregates that add up partial tallies under their own names."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def exact_visitors() -> Column:
     """The exact number of distinct visitors. The empty string is one; null is not."""
-    return F.count_distinct("visitor").alias("unique_visitors")
-
-
-def visitor_hash() -> Column:
-    """What sketches are fed in place of the visitor, because they ignore empty strings."""
-    return F.when(F.col("visitor").isNotNull(), F.xxhash64("visitor"))
+    return F.expr("count(DISTINCT visitor) AS unique_visitors")
 
 
 def visitor_sketch(bits: int = SKETCH_BITS) -> Column:
-    """A mergeable HyperLogLog summary of a group's visitors."""
-    return F.hll_sketch_agg(visitor_hash(), bits).alias("visitor_sketch")
+    """A mergeable HyperLogLog summary of a group's visitors.
+
+    It is fed their hashes, because it would ignore the empty string itself.
+    """
+    hashed = "CASE WHEN visitor IS NOT NULL THEN xxhash64(visitor) END"
+    return F.expr(f"hll_sketch_agg({hashed}, {bits}) AS visitor_sketch")
 
 
 def merged_sketch() -> Column:
     """The union of a group's visitor summaries."""
-    return F.hll_union_agg("visitor_sketch").alias("visitor_sketch")
+    return F.expr("hll_union_agg(visitor_sketch) AS visitor_sketch")
 
 
 def estimated_visitors() -> Column:
     """The number of distinct visitors that a group's summaries hold together."""
-    return F.hll_sketch_estimate(F.hll_union_agg("visitor_sketch")).alias("unique_visitors")
+    return F.expr("hll_sketch_estimate(hll_union_agg(visitor_sketch)) AS unique_visitors")
 
 
 def views_per_purchase(page_views: Column, purchases: Column) -> Column:

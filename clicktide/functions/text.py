@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 
 def filled(*names: str) -> Column:
     """Whether all the named columns are neither null nor empty. Never null itself."""
-    condition = F.lit(True)
-    for name in names:
-        condition &= F.col(name).isNotNull() & (F.col(name) != "")
-    return condition
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND {name} != ''" for name in names))
 
 
 def if_filled(name: str) -> Column:
     """The column with its empty strings turned to null, so that aggregates skip them."""
-    return F.when(F.col(name) != "", F.col(name))
+    return F.expr(f"CASE WHEN {name} != '' THEN {name} END")
 
 
 def parse_integer(text: Column) -> Column:
@@ -25,6 +22,6 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
 
-def without_final_newline(text: Column) -> Column:
-    """`text` less one line feed at its end, if it has one."""
-    return F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
+def without_final_newline(name: str) -> Column:
+    """The column less one line feed at its end, if it has one."""
+    return F.expr(f"if(endswith({name}, '\n'), left({name}, length({name}) - 1), {name})")

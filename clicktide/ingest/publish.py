@@ -48,7 +48,7 @@ def publish_records(records: DataFrame, destination: str, refused: str) -> DataF
     if destination.startswith(KAFKA_SCHEME):
         lines.write.format("kafka").options(**kafka_sink_options(destination)).save()
     else:
-        lines.select(without_final_newline(F.col("value"))).write.text(destination, lineSep="\n")
+        lines.select(without_final_newline("value")).write.text(destination, lineSep="\n")
     return encoded.select("record_id", "line", "refusal")
 
 

@@ -49,7 +49,7 @@ def upgraded_rows(activities: DataFrame) -> DataFrame:
         from_offset=Running(F.max, F.col("until_offset"), inclusive=False),
     )
     corrected = activities.drop("from_offset").withColumns(
-        {"until_offset": until_number(), "product": without_final_newline(F.col("product"))}
+        {"until_offset": until_number(), "product": without_final_newline("product")}
     )
     return attach(corrected, ranges, [*PARTITION, "until_offset"])
 

@@ -3,6 +3,7 @@
 import re
 import time
 import uuid
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -57,12 +58,15 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._hadoop_path)
 
+    def entries(self) -> Iterator["Folder"]:
+        """What lies directly inside, except the names that Spark's readers skip."""
+        if self._fs.isDirectory(self._hadoop_path):
+            names = (entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path))
+            yield from (self / name for name in names if not name.startswith(("_", ".")))
+
     def children(self) -> list["Folder"]:
-        """The entries directly inside, by name, without those that Spark's readers skip."""
-        if not self._fs.isDirectory(self._hadoop_path):
-            return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path))
-        return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
+        """The entries in the order of their names."""
+        return sorted(self.entries(), key=lambda entry: entry.name)
 
     def size(self) -> int:
         """The bytes held at any depth."""

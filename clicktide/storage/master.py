@@ -69,7 +69,6 @@ def saved_offsets(activities: DataFrame) -> DataFrame:
 
 def _stored_offset_type(folder: Folder) -> str | None:
     """The type of the offsets in the first data file under `folder`; None without data."""
-    entries = folder.children()
-    if not entries and folder.is_file():
+    if folder.is_file():
         return dict(folder.spark.read.parquet(folder.literal_path).dtypes).get("until_offset")
-    return next(filter(None, map(_stored_offset_type, entries)), None)
+    return next(filter(None, map(_stored_offset_type, folder.entries())), None)

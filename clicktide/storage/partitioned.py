@@ -82,7 +82,7 @@ class PartitionedTable:
         are compared, and a row that occurs several times is brought up to that number.
         """
         self.recover()
-        if self.folder.children():
+        if any(self.folder.entries()):
             stored = self.read()
             if "timestamp_hour" in self.layout:
                 stored = stored.transform(hours_filter(rows))

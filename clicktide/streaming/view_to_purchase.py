@@ -1,12 +1,11 @@
 """Matching each purchase in the feed with the buyer's views of the product in the hour before."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.clock import HOUR_MS, duration
 from clicktide.functions.measures import PAGE_VIEW, PURCHASE, is_action
 from clicktide.operators.joins import attach
-from clicktide.operators.running import look_back
 from clicktide.schemas import PLACE
 from clicktide.sources import tables
 from clicktide.streaming.closing import ClosingGroups
@@ -29,30 +28,45 @@ def match_purchases(messages: DataFrame, job: StreamJob) -> ClosingGroups:
     """
     hits = on_event_clock(timely_hits(messages).where(is_action(PAGE_VIEW, PURCHASE)), job)
     windows = F.window("event_ts", duration(2 * VIEW_WINDOW_MS), duration(VIEW_WINDOW_MS))
-    in_last_hour = F.col("event_ms") >= F.col("window_ms") + VIEW_WINDOW_MS
     hit = (*PLACE, *SHOPPER, "action", "event_ms")
     waiting = (
         hits.select(windows, *hit)
         .withColumn("window_ms", F.unix_millis("window.start"))
-        .where(is_action(PAGE_VIEW) | in_last_hour)
+        .where(is_action(PAGE_VIEW) | _in_last_hour())
         .groupBy("window", "window_ms", *hit)
         .agg(F.count("*").alias("deliveries"))
     )
     return ClosingGroups(job, PURCHASE_VIEWS, waiting, _with_prior_views)
 
 
+def _in_last_hour() -> Column:
+    return F.col("event_ms") >= F.col("window_ms") + VIEW_WINDOW_MS
+
+
 def _with_prior_views(hits: DataFrame) -> DataFrame:
-    """Each window's purchases with the number of views up to an hour before, and the first."""
+    """Each window's purchases with the number of views up to an hour before, and the first.
+
+    Those are the views of the purchase's hour up to its minute, and those of the hour before from
+    that minute on. Both are running totals over at most one row per millisecond.
+    """
     keys = ("window_ms", *SHOPPER)
-    purchases = hits.where(is_action(PURCHASE)).select(*PLACE, *keys, "event_ms")
-    views = hits.where(is_action(PAGE_VIEW)).select(*keys, "event_ms")
-    of_buyers = attach(views, purchases.select(*keys).distinct(), keys, "left_semi")
-    return look_back(purchases, of_buyers, keys, VIEW_WINDOW_MS, tie_break=F.lit(0)).select(
-        *PLACE,
-        *SHOPPER,
-        F.col("event_ms").alias("purchase_ms"),
-        F.col("events").alias("prior_views"),
-        F.col("first_event.event_ms").alias("first_view_ms"),
+    purchases = hits.where(is_action(PURCHASE))
+    past_the_hour = F.pmod("event_ms", F.lit(VIEW_WINDOW_MS))
+    halves = (
+        (_in_last_hour(), Window.partitionBy(*keys).orderBy(past_the_hour)),
+        (~_in_last_hour(), Window.partitionBy(*keys).orderBy(past_the_hour.desc())),
+    )
+    views = [F.sum(F.when(half, F.col("views")).otherwise(0)).over(run) for half, run in halves]
+    firsts = [F.min(F.when(half, F.col("view_ms"))).over(run) for half, run in halves]
+    view_ms = F.when(is_action(PAGE_VIEW), F.col("event_ms"))
+    moments = (
+        attach(hits, purchases.select(*keys).distinct(), keys, "left_semi")
+        .groupBy(*keys, "event_ms")
+        .agg(F.count(view_ms).alias("views"), F.min(view_ms).alias("view_ms"))
+        .withColumns({"prior_views": sum(views), "first_view_ms": F.least(*firsts)})
+    )
+    return attach(purchases, moments, [*keys, "event_ms"]).select(
+        *PLACE, *SHOPPER, F.col("event_ms").alias("purchase_ms"), "prior_views", "first_view_ms"
     )
 
 

@@ -1,9 +1,12 @@
 """The command line, from raw messages to printed answers."""
 
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
+from clicktide.catalog import find_queries
 from clicktide.cli import COMMANDS, main
 from clicktide.maintenance.schema_upgrade import CAMEL_CASE_COLUMNS
 from clicktide.sources.tables import RECORD
@@ -91,3 +94,8 @@ def test_a_camel_case_dataset_is_upgraded_and_can_then_be_maintained(spark, feed
 def test_a_ready_made_query_prints_its_first_rows(run, data_dir):
     printed = run(f"query cohort_retention --data-dir {data_dir('odd')} --show 2")
     assert "cohort_size" in printed and "only showing top 2 rows" in printed
+
+
+def test_the_manual_lists_exactly_the_ready_made_queries():
+    manual = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| \[`(\w+)`\]", manual, re.MULTILINE)) == set(find_queries())
