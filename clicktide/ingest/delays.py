@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.clock import HOUR_MS, MINUTE_MS, broker_ms, difference, floor_to, slot
 from clicktide.functions.lines import parse_messages
-from clicktide.operators.running import Running, with_running
+from clicktide.operators.running import Running, running_in_blocks
 from clicktide.sources import tables
 
 
@@ -25,7 +25,7 @@ def delay_profile(messages: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("lines"))
     )
-    cumulative = with_running(
+    cumulative = running_in_blocks(
         histogram,
         keys,
         ["delay"],

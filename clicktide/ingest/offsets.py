@@ -7,7 +7,7 @@ from clicktide.frames import stack
 from clicktide.functions.clock import DAY_MS, broker_ms, slot
 from clicktide.functions.lines import parse_messages
 from clicktide.operators.joins import attach, broadcast_if_small, join_ranges
-from clicktide.operators.running import Running, count_in_ranges, with_running
+from clicktide.operators.running import Running, count_in_ranges, running_in_blocks
 from clicktide.schemas import PARTITION, PLACE
 from clicktide.sources import tables
 from clicktide.storage.master import saved_offsets
@@ -38,7 +38,7 @@ def range_faults(ranges: DataFrame, messages: DataFrame) -> DataFrame:
     again. `messages` counts the retained messages among them.
     """
     start, end, reached = F.col("from_offset"), F.col("until_offset"), F.col("reached")
-    chained = with_running(
+    chained = running_in_blocks(
         _noted_ranges(ranges),
         PARTITION,
         ["batch_ms"],

@@ -10,7 +10,7 @@ from clicktide.functions.measures import INTERNAL, PURCHASE, is_action
 from clicktide.functions.text import filled
 from clicktide.journeys.sessions import RECORD_ORDER, position
 from clicktide.operators.joins import attach, collect_bounded
-from clicktide.operators.running import Running, look_back, time_block, with_running
+from clicktide.operators.running import Running, look_back, with_running
 from clicktide.reports.audiences import outside_sources
 from clicktide.sources import tables
 from clicktide.storage.scratch import materialize
@@ -30,7 +30,7 @@ def first_and_last_touch(records: DataFrame, window_ms: int = ATTRIBUTION_WINDOW
         touches.select("visitor", *RECORD_ORDER, "referrer"),
         ["visitor"],
         window_ms,
-        tie_break=F.col("record_id"),
+        tie_break="record_id",
     )
     return stack(credited, purchases.where(~filled("visitor"))).select(
         "record_id",
@@ -57,13 +57,9 @@ def journey_steps(records: DataFrame, sources: list[str]) -> DataFrame:
     end_state = F.when(purchase.isNull(), LOST).otherwise(BOUGHT)
     ends = visitors.select("visitor", end_state.alias("state"))
     order = ("is_end", *RECORD_ORDER)
-    chained = with_running(
-        stack(touches, ends).withColumn("is_end", F.col("event_ms").isNull()),
-        ["visitor"],
-        order,
-        F.struct("is_end", time_block(records, "event_ms")),
-        previous=Running(F.max, F.struct(*order, "state"), inclusive=False),
-    )
+    states = stack(touches, ends).withColumn("is_end", F.col("event_ms").isNull())
+    previous = Running(F.max, F.struct(*order, "state"), inclusive=False)
+    chained = with_running(materialize(states, "states"), ["visitor"], order, previous=previous)
     from_state = F.coalesce("previous.state", F.lit(START)).alias("from_state")
     return chained.select("visitor", from_state, "state").where("from_state != state")
 
@@ -83,8 +79,7 @@ def removal_effects(records: DataFrame, referrers: DataFrame) -> DataFrame:
     Spark counts the steps. The chain has one state per listed source, so it is solved directly.
     """
     sources = outside_sources(referrers)
-    steps = journey_steps(records, sources)
-    steps = materialize(steps, "steps")
+    steps = materialize(journey_steps(records, sources), "steps")
     states = FIRST_SOURCE + len(sources)
     step_counts = np.zeros((states, states))
     counted = steps.groupBy("from_state", "state").count()

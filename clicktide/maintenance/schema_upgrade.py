@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.clock import slot
 from clicktide.functions.text import without_final_newline
 from clicktide.operators.joins import attach
-from clicktide.operators.running import POSITIONS_PER_BLOCK, Running, with_running
+from clicktide.operators.running import POSITIONS_PER_BLOCK, Running, running_in_blocks
 from clicktide.schemas import MASTER_COLUMNS, PARTITION, master_schema
 from clicktide.sources import tables
 from clicktide.storage.batch_views import Versions
@@ -41,7 +41,7 @@ def upgraded_rows(activities: DataFrame) -> DataFrame:
 
     The old writer left `from_offset` empty. It becomes the end of the partition's previous batch.
     """
-    ranges = with_running(
+    ranges = running_in_blocks(
         batch_ends(activities).dropna().distinct(),
         PARTITION,
         ["until_offset"],

@@ -51,7 +51,7 @@ def cart_examples(records: DataFrame) -> DataFrame:
         touch=Running(F.max, F.when(from_outside, F.struct(*RECORD_ORDER, "referrer"))),
     )
     by_product = along_records(
-        by_visitor.where(filled("product") & shopping),
+        materialize(by_visitor.where(filled("product") & shopping), "shopping"),
         ["product"],
         product_carts=_so_far(ADD_TO_CART),
         product_purchases=_so_far(PURCHASE),

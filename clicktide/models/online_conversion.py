@@ -6,6 +6,8 @@ under a Gaussian prior. Learning from more carts only adds to the sums, so the m
 one machine, and a batch is learned exactly once like any other upsert.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +43,11 @@ def _add_up(model: DataFrame) -> DataFrame:
     return model.groupBy("feature", "value").agg(*sums(["evidence", "precision"]))
 
 
-def _with_outcome(hits: DataFrame, *within: str) -> DataFrame:
+def _with_outcome(
+    hits: DataFrame, within: Sequence[str] = (), identity: Sequence[str] = ()
+) -> DataFrame:
     """The carts among `hits`, with `converted`. Of equal times, the purchase counts as later."""
-    ordered = hits.withColumn("record_id", is_action(PURCHASE).cast("bigint"))
+    ordered = hits.withColumn("record_id", F.struct(is_action(PURCHASE), *identity))
     carts = carts_with_closing(ordered, [PURCHASE], within)
     return carts.withColumn("converted", F.col("closing").isNotNull())
 
@@ -66,11 +70,11 @@ def _predict(carts: DataFrame, model: DataFrame, base: Column) -> DataFrame:
     return carts.fillna(0.0, names).withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
-def _lessons(predicted: DataFrame) -> DataFrame:
-    """What carts with a prediction and an outcome add to the model."""
+def _lessons(predicted: DataFrame, carts: Column) -> DataFrame:
+    """What rows of so many `carts`, with a prediction and an outcome, add to the model."""
     outcome, chance = F.col("converted").cast("double"), F.col("probability")
-    surprise, curvature = outcome - chance, chance * (1 - chance)
-    additions = [F.struct(F.lit(SHOP), F.lit(""), outcome, F.lit(1.0))] + [
+    surprise, curvature = carts * (outcome - chance), carts * chance * (1 - chance)
+    additions = [F.struct(F.lit(SHOP), F.lit(""), carts * outcome, carts)] + [
         F.struct(F.lit(name), name, surprise + curvature * F.col(f"{name}_weight"), curvature)
         for name in FEATURES
     ]
@@ -80,11 +84,12 @@ def _lessons(predicted: DataFrame) -> DataFrame:
 
 def initial_model(master: DataFrame) -> DataFrame:
     """The model that the master dataset's carts give. It knows their times only to the hour."""
-    hits = master.select(*FEATURES, "action", F.col("timestamp_hour").alias("event_ms"))
-    carts = materialize(_with_outcome(hits).select(*FEATURES, "converted"), "carts")
-    (rate,) = carts.agg((F.count_if("converted") + 1) / (F.count("*") + 2)).first()
+    hits = master.groupBy(*FEATURES, "action", F.col("timestamp_hour").alias("event_ms")).count()
+    carts = materialize(_with_outcome(hits).select(*FEATURES, "converted", "count"), "carts")
+    bought, total = carts.agg(F.expr("sum(count) FILTER (WHERE converted)"), F.sum("count")).first()
+    rate = ((bought or 0) + 1) / ((total or 0) + 2)
     untrained = {f"{feature}_weight": F.lit(0.0) for feature in FEATURES}
-    return _lessons(carts.withColumns(untrained | {"probability": F.lit(rate)}))
+    return _lessons(carts.withColumns(untrained | {"probability": F.lit(rate)}), F.col("count"))
 
 
 def _shopping_hits(messages: DataFrame, job: StreamJob) -> DataFrame:
@@ -135,10 +140,10 @@ class OnlineConversionModel:
             number = F.lit(batch_id).cast("bigint").alias("batch_id")
             self.scores.write(scored.select(*PLACE, *FEATURES, number, "probability"), batch_id)
 
-            due = _with_outcome(batch.where(F.col("lesson").isNotNull()), "lesson")
+            due = _with_outcome(batch.where(F.col("lesson").isNotNull()), ["lesson"], PLACE)
             self.outcomes.write(due.select(*PLACE, *FEATURES, "converted"), batch_id)
         learned = _predict(self.outcomes.written_by(batch_id), model, base)
-        self.model.write(_lessons(learned), batch_id)
+        self.model.write(_lessons(learned, carts=F.lit(1)), batch_id)
 
     def results(self) -> DataFrame:
         """Each cart's score, and whether it `converted`, which is null while its day lasts."""

@@ -1,23 +1,26 @@
-"""Running aggregates along an order, without a whole key in one task.
+"""Running aggregates along an order, without a large key in one task.
 
 A window over a key sorts all the key's rows in one task. Here the order is cut into blocks. Each
 block is summarised by an ordinary aggregation, a window over those few summaries says what every
 block inherits, and the blocks are then scanned side by side.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.frames import record, stack
-from clicktide.functions.clock import DAY_MS, shifted, slot
-from clicktide.session import shuffle_tasks
+from clicktide.functions.clock import shifted, slot
 from clicktide.storage.scratch import materialize
 
 POSITIONS_PER_BLOCK = 2**16
 
+HOT_KEY_SETTING = "spark.clicktide.hotKeyRows"
+HOT_KEY_ROWS = 100_000
+MAX_LISTED_KEYS = 10_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -32,64 +35,54 @@ class Running:
     backward: bool = False
     inclusive: bool = True
 
-    def direction(self, name: str) -> Column:
-        return F.desc(name) if self.backward else F.asc(name)
-
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **columns: Running
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
-    """Add running `columns`. `block` must never decrease along `order`."""
-
-    def across_blocks(running: Running) -> WindowSpec:
-        window = Window.partitionBy("_hash", *keys).orderBy(running.direction("_block"))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
+    """Add running `columns` along an `order` that is unique within each key.
 
-    def within_block(running: Running) -> WindowSpec:
-        window = Window.partitionBy("_hash", *keys, "_block").orderBy(
-            F.desc("_inherited"), *map(running.direction, order)
-        )
-        return window.rowsBetween(Window.unboundedPreceding, 0 if running.inclusive else -1)
+    The keys are counted first. Ordinary ones take a plain window, and the rows of hot ones are cut
+    into even blocks, however closely they crowd in time.
+    """
+    is_hot = _hot_keys(rows, keys)
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    scanned = _scan(_with_values(ordinary, keys, columns), keys, order, columns).drop("_hash")
+    if is_hot is None:
+        return scanned
+    return stack(scanned, running_in_ranges(rows.where(is_hot), keys, order, **columns))
 
-    def over(window: Callable[[Running], WindowSpec]) -> dict[str, Column]:
-        return {name: each.combine(name).over(window(each)) for name, each in columns.items()}
-
-    # Spark sorts fastest when keys differ in their first eight bytes, which ids seldom do.
-    helpers = {"_hash": F.xxhash64(F.lit(0), *keys), "_block": block}
-    rows = rows.withColumns(helpers | {name: each.value for name, each in columns.items()})
-    inherited = (
-        rows.groupBy("_hash", *keys, "_block")
-        .agg(*(each.combine(name).alias(name) for name, each in columns.items()))
-        .withColumns(over(across_blocks) | {"_inherited": F.lit(True)})
-        .dropna(how="all", subset=list(columns))
-    )
-    return (
-        stack(rows.withColumn("_inherited", F.lit(False)), inherited)
-        .withColumns(over(within_block))
-        .where(~F.col("_inherited"))
-        .drop(*helpers, "_inherited")
-    )
 
+def running_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+) -> DataFrame:
+    """`with_running` for keys that are all large, or for no keys at all.
 
-def time_block(rows: DataFrame, ms: str) -> Column:
-    """Blocks of time so short that a key which is busy for a day spreads over the whole shuffle."""
-    return slot(ms, max(DAY_MS // shuffle_tasks(rows.sparkSession), 1))
+    Spark chooses the cuts anew for every plan, so they are saved to be the same for every reader.
+    """
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    saved = materialize(ranges, "ranges")
+    return running_in_blocks(saved, keys, order, F.col("_range"), **columns).drop("_range")
 
 
-def with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `block`, which cuts an order that has no natural blocks into even parts.
+def running_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **columns: Running
+) -> DataFrame:
+    """`with_running` where a `block` of bounded size is known. It never falls along `order`."""
+    rows = _with_values(rows.withColumn("_block", block), keys, columns)
+    totals = (each.combine(name).alias(name) for name, each in columns.items())
+    summaries = rows.groupBy("_hash", *keys, "_block").agg(*totals)
+    of_other_blocks = {name: replace(each, inclusive=False) for name, each in columns.items()}
+    inherited = _scan(summaries, keys, ["_block"], of_other_blocks)
 
-    The cuts come from a sample, so the result is saved to keep them the same for every reader.
-    """
-    blocks = rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
-    return materialize(blocks, "blocks")
+    # What a block inherits goes ahead of its own rows, in whichever direction they are scanned.
+    both = stack(rows.withColumn("_own", F.lit(True)), inherited)
+    scanned = _scan(both, [*keys, "_block"], order, columns, ahead=[F.asc_nulls_first("_own")])
+    return scanned.where("_own").drop("_hash", "_block", "_own")
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add a column that numbers all rows from 1 along a unique `order`."""
-    blocks = with_range_blocks(rows, order)
-    counter = {name: Running(F.sum, F.lit(1))}
-    return with_running(blocks, [], order, F.col("block"), **counter).drop("block")
+    return running_in_ranges(rows, [], order, **{name: Running(F.sum, F.lit(1))})
 
 
 def count_in_ranges(
@@ -100,14 +93,14 @@ def count_in_ranges(
     It is the difference of two running counts, so overlapping or huge ranges cost nothing extra.
     """
     edges = F.array(record(_at=F.col(start), _sign=-1), record(_at=F.greatest(start, end), _sign=1))
-    line = ranges.select("*", F.inline(edges), F.lit(0).alias("_point")).unionByName(
+    line = stack(
+        ranges.select("*", F.inline(edges), F.lit(0).alias("_point")),
         points.select(*keys, F.col(position).alias("_at"), F.lit(1).alias("_point")),
-        allowMissingColumns=True,
     )
     block = slot("_at", POSITIONS_PER_BLOCK)
     below = Running(F.sum, F.col("_point"))
     return (
-        with_running(line, keys, ["_at", "_point"], block, _below=below)
+        running_in_blocks(line, keys, ["_at", "_point"], block, _below=below)
         .where(F.col("_point") == 0)
         .groupBy(*ranges.columns)
         .agg(F.sum(F.col("_sign") * F.col("_below")).alias("points"))
@@ -115,7 +108,7 @@ def count_in_ranges(
 
 
 def look_back(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], width_ms: int, tie_break: Column
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], width_ms: int, tie_break: str
 ) -> DataFrame:
     """Describe, for each distinct probe, the events with its keys in the `width_ms` before it.
 
@@ -124,32 +117,26 @@ def look_back(
     `last_event`, structs of the events' other columns that are null without any. No pairs of probes
     and events are formed, so the work is linear however busy a key is.
     """
-    opening, event, closing = 0, 1, 2
-    details = [name for name in events.columns if name not in (*keys, "event_ms")]
-    marks = events.select(
-        *keys,
-        F.col("event_ms").alias("_at"),
-        tie_break.alias("_tie"),
-        F.lit(event).alias("_kind"),
-        F.struct("event_ms", tie_break.alias("tie_break"), *details).alias("_event"),
-    )
-    edges = F.array(
-        record(_at=shifted("event_ms", -width_ms), _tie=None, _kind=opening),
-        record(_at=F.col("event_ms"), _tie=tie_break, _kind=closing),
-    )
-    line = probes.select("*", F.inline(edges)).unionByName(marks, allowMissingColumns=True)
+    ms = F.col("event_ms")
+    details = (name for name in events.columns if name not in (*keys, "event_ms", tie_break))
+    event = F.struct(ms, tie_break, *details).alias("_event")
+    mark = record(_at=ms, _inside=True, _probe=False)
+    opening = record(_at=shifted(ms, -width_ms), _inside=False, _probe=True)
+    closing = record(_at=ms, _inside=True, _probe=True)
     scanned = with_running(
-        line,
+        stack(
+            probes.select("*", F.inline(F.array(opening, closing))),
+            events.select(*keys, tie_break, event, F.inline(F.array(mark))),
+        ),
         keys,
-        ["_at", "_tie", "_kind"],
-        time_block(line, "_at"),
-        _seen=Running(F.sum, (F.col("_kind") == event).cast("bigint")),
+        ["_at", "_inside", tie_break, "_probe"],
+        _seen=Running(F.sum, (~F.col("_probe")).cast("bigint")),
         _next=Running(F.min, F.col("_event"), backward=True),
         _previous=Running(F.max, F.col("_event")),
     )
     found = F.max("_seen") - F.min("_seen")
     return (
-        scanned.where(F.col("_kind") != event)
+        scanned.where("_probe")
         .groupBy(*probes.columns)
         .agg(
             found.alias("events"),
@@ -157,3 +144,42 @@ def look_back(
             F.when(found > 0, F.max("_previous")).alias("last_event"),
         )
     )
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    columns = ", ".join(f"`{key}`" for key in keys)
+    return f"xxhash64({columns or 0})"
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for all rows of keys too large for one task; None without any."""
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    large = rows.groupBy(F.expr(_key_hash(keys))).count().where(F.col("count") > limit)
+    listed = [f"{row[0]}L" for row in large.limit(MAX_LISTED_KEYS + 1).collect()]
+    if len(listed) > MAX_LISTED_KEYS:
+        return F.lit(True)
+    return F.expr(f"{_key_hash(keys)} IN ({', '.join(listed)})") if listed else None
+
+
+def _with_values(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    # Spark sorts fastest when keys differ in their first eight bytes, which ids seldom do.
+    values = {name: each.value for name, each in columns.items()}
+    return rows.withColumns(values | {"_hash": F.expr(_key_hash(keys))})
+
+
+def _scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Mapping[str, Running],
+    ahead: Sequence[Column] = (),
+) -> DataFrame:
+    """Replace the values in `columns` by their running aggregates, with a plain window."""
+    by_key = Window.partitionBy("_hash", *keys)
+
+    def running(name: str, each: Running) -> Column:
+        in_order = by_key.orderBy(*ahead, *map(F.desc if each.backward else F.asc, order))
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0 if each.inclusive else -1)
+        return each.combine(name).over(so_far)
+
+    return rows.withColumns({name: running(name, each) for name, each in columns.items()})

@@ -15,7 +15,7 @@ from clicktide.functions.measures import (
 )
 from clicktide.operators.joins import attach
 from clicktide.operators.ranking import top_per_group
-from clicktide.operators.running import Running, with_range_blocks, with_running
+from clicktide.operators.running import Running, running_in_ranges
 from clicktide.plans.batch_layer import LOOK_BACK_MS, hourly_counts, hourly_views
 from clicktide.schemas import PRODUCT_HOUR
 from clicktide.sources import tables
@@ -141,12 +141,10 @@ def sales_classes(activities: DataFrame, products: DataFrame) -> DataFrame:
         *action_counts(), F.max("timestamp_hour").alias("last_hour")
     )
     listed = products.select("product").join(totals, "product", "left").fillna(0, list(COUNTS))
-    order = ["best_first", "product"]
-    cumulative = with_running(
-        with_range_blocks(listed.withColumn("best_first", -purchases), order),
+    cumulative = running_in_ranges(
+        listed.withColumn("best_first", -purchases),
         keys=[],
-        order=order,
-        block=F.col("block"),
+        order=["best_first", "product"],
         up_to=Running(F.sum, purchases),
         from_here=Running(F.sum, purchases, backward=True),
     )

@@ -12,6 +12,7 @@ from pathlib import Path
 import pytest
 
 from clicktide.catalog import find_queries
+from clicktide.operators.running import HOT_KEY_SETTING
 from clicktide.session import build_session, local_settings
 from clicktide.storage.folders import Folder
 from clicktide.storage.scratch import SHARED_FOLDER_SETTING, scratch_scope
@@ -32,6 +33,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         # No job may depend on the session's zone, so the tests use one that is half an hour off.
         "spark.sql.session.timeZone": "Asia/Kolkata",
+        # Low enough for the busiest visitors of the small tables to be split.
+        HOT_KEY_SETTING: "40",
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("clicktide tests", settings)

@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from clicktide.functions.clock import DAY_MS, HOUR_MS, LONG_MAX, slot
-from clicktide.operators import graphs, overlap
+from clicktide.operators import graphs, overlap, running
 from clicktide.operators.joins import (
     attach,
     broadcast_if_small,
@@ -34,16 +35,21 @@ def draw():
     return random.Random(7)
 
 
-def test_running_aggregates_carry_over_from_block_to_block(spark, draw):
+@pytest.mark.parametrize("split", ["hot keys", "all keys", "given blocks"])
+def test_running_aggregates_carry_over_from_block_to_block(spark, draw, monkeypatch, split):
+    scan = with_running
+    if split == "all keys":
+        monkeypatch.setattr(running, "MAX_LISTED_KEYS", 0)
+    elif split == "given blocks":
+        scan = partial(running.running_in_blocks, block=slot("at", 16))
     rows = [
         (draw.choice([*KEYS, None]), at, draw.choice([None, -3, 1, 8]))
         for at in draw.sample(range(-200, 200), 150)
     ]
-    scanned = with_running(
+    scanned = scan(
         frame(spark, "key string, at bigint, value bigint", rows),
         ["key"],
         ["at"],
-        slot("at", 16),
         total=Running(F.sum, F.col("value")),
         least_after=Running(F.min, F.col("value"), backward=True, inclusive=False),
     )
@@ -87,7 +93,7 @@ def test_look_back_includes_both_ends_of_its_window(spark, draw):
     probes, events = rows[:50], rows[30:]
     schema = "key string, event_ms bigint, id bigint"
     found = look_back(
-        frame(spark, schema, probes), frame(spark, schema, events), ["key"], DAY_MS, F.col("id")
+        frame(spark, schema, probes), frame(spark, schema, events), ["key"], DAY_MS, "id"
     )
 
     def expected(probe):

@@ -97,8 +97,9 @@ def test_no_step_is_quadratic_in_one_task_broadcast_or_in_python(large, data_dir
     assert not re.search("Cartesian|Broadcast|SinglePartition|Python", plan)
 
 
-def test_a_hot_visitors_running_totals_are_spread_over_tasks(large):
-    records = with_hot_visitor(large, during_ms=3 * DAY_MS)
+@pytest.mark.parametrize("during_ms", [1, 3 * DAY_MS])
+def test_a_hot_visitors_running_totals_are_spread_over_tasks(large, during_ms):
+    records = with_hot_visitor(large, during_ms)
     counted = along_records(records, ["visitor"], number=Running(F.sum, F.lit(1)))
     assert largest_task_share(counted) < 0.2
 
