@@ -16,7 +16,7 @@ from clicktide.plans.batch_layer import LOOK_BACK_MS, rebuild_views, run_batch_l
 from clicktide.plans.serving import open_served_activity, publish_views
 from clicktide.schemas import MESSAGE
 from clicktide.sources.log_files import read_log_lines
-from clicktide.storage.batch_views import Versions
+from clicktide.storage.batch_views import BatchViews, Versions
 from clicktide.storage.folders import Folder
 from clicktide.storage.master import MasterDataset
 from clicktide.streaming.running_views import open_running_views
@@ -59,6 +59,7 @@ def sql(
     statement: str,
     *,
     dataset: str | None = None,
+    batch_output: str | None = None,
     speed_output: str | None = None,
     serve_output: str | None = None,
     output: str | None = None,
@@ -66,11 +67,14 @@ def sql(
 ) -> None:
     """Answer a SQL statement over the published views.
 
-    A master dataset gives activity, activity_by_product and visitors_by_product; a speed layer's
-    output gives speed_activity, speed_visitors and speed_exposure; that of serve, served_activity.
+    A master dataset gives activity, and activity_by_product and visitors_by_product computed from
+    it. The output of batch or rebuild gives those two as stored; that of speed gives
+    speed_activity, speed_visitors and speed_exposure; that of serve gives served_activity.
     """
     if dataset:
         publish_views(_master(spark, dataset).read())
+    if batch_output:
+        BatchViews(Folder(spark, batch_output)).publish()
     if speed_output:
         open_running_views(spark, speed_output)
     if serve_output:

@@ -20,6 +20,7 @@ ASSIGNMENTS = {"type": _assignment, "nargs": "+", "metavar": "NAME=VALUE"}
 
 OPTIONS = {
     "as_of": {"type": utc_ms, "help": "ISO time, UTC unless it names a zone; by default now"},
+    "batch_output": {"help": "folder of the stored batch views"},
     "camel_case": {"action": "store_true", "help": "the dataset's columns are spelt like prevPage"},
     "checkpoint": {"help": "folder for the job's position and state"},
     "data_dir": {"help": "folder that holds the shop's tables"},

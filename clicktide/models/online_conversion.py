@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.frames import stack
+from clicktide.frames import record, stack
 from clicktide.functions.clock import HOUR_MS, broker_ms, duration
 from clicktide.functions.lines import parse_messages
 from clicktide.functions.measures import ADD_TO_CART, PURCHASE, is_action, sums
@@ -20,7 +20,7 @@ from clicktide.journeys.carts import CART_LIFE_MS, carts_with_closing
 from clicktide.operators.joins import attach
 from clicktide.schemas import PLACE
 from clicktide.sources import tables
-from clicktide.storage.scratch import materialize
+from clicktide.storage.scratch import cached, materialize
 from clicktide.streaming.bootstrap import continue_from_master
 from clicktide.streaming.job import StreamJob, computed_once
 from clicktide.streaming.replay import replay
@@ -52,6 +52,12 @@ def _with_outcome(
     return carts.withColumn("converted", F.col("closing").isNotNull())
 
 
+def _model_keys(hits: DataFrame) -> DataFrame:
+    """The rows of the model that predictions for `hits` depend on."""
+    keys = (record(feature=name, value=F.col(name)) for name in FEATURES)
+    return hits.select(F.inline(F.array(record(feature=SHOP, value=""), *keys))).distinct()
+
+
 def _base_log_odds(model: DataFrame) -> Column:
     """The shop's row holds its purchases as `evidence` and its carts as `precision`."""
     shop = model.where(F.col("feature") == SHOP).first()
@@ -133,17 +139,23 @@ class OnlineConversionModel:
         job.start(CART_SCORES, work, self._advance)
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        model = self.model.read(before=batch_id)
-        base = _base_log_odds(model)
         with computed_once(batch):
-            scored = _predict(batch.where(F.col("lesson").isNull()), model, base)
-            number = F.lit(batch_id).cast("bigint").alias("batch_id")
-            self.scores.write(scored.select(*PLACE, *FEATURES, number, "probability"), batch_id)
-
-            due = _with_outcome(batch.where(F.col("lesson").isNotNull()), ["lesson"], PLACE)
-            self.outcomes.write(due.select(*PLACE, *FEATURES, "converted"), batch_id)
-        learned = _predict(self.outcomes.written_by(batch_id), model, base)
-        self.model.write(_lessons(learned, carts=F.lit(1)), batch_id)
+            relevant = self.model.read(before=batch_id, keys=_model_keys(batch))
+            with cached(relevant) as model:
+                base = _base_log_odds(model)
+                self._score(batch.where(F.col("lesson").isNull()), model, base, batch_id)
+                self._learn(batch.where(F.col("lesson").isNotNull()), model, base, batch_id)
+
+    def _score(self, carts: DataFrame, model: DataFrame, base: Column, batch_id: int) -> None:
+        number = F.lit(batch_id).cast("bigint").alias("batch_id")
+        scored = _predict(carts, model, base).select(*PLACE, *FEATURES, number, "probability")
+        self.scores.write(scored, batch_id)
+
+    def _learn(self, hits: DataFrame, model: DataFrame, base: Column, batch_id: int) -> None:
+        carts = _with_outcome(hits, ["lesson"], PLACE)
+        self.outcomes.write(carts.select(*PLACE, *FEATURES, "converted"), batch_id)
+        predicted = _predict(self.outcomes.written_by(batch_id), model, base)
+        self.model.write(_lessons(predicted, carts=F.lit(1)), batch_id)
 
     def results(self) -> DataFrame:
         """Each cart's score, and whether it `converted`, which is null while its day lasts."""

@@ -55,7 +55,7 @@ def weighted_page_rank(edges: DataFrame, iterations: int, damping: float) -> Dat
     )
     for iteration in range(1, iterations + 1):
         received = F.sum(F.col("score") * F.col("factor")).alias("score")
-        passed_on = attach(matrix, scores, ["node"])
+        passed_on = attach(matrix, scores, ["node"], "inner")
         scores = passed_on.groupBy(F.col("target").alias("node")).agg(received)
         if iteration % STEPS_PER_SAVE == 0:
             scores = materialize(scores, "scores")

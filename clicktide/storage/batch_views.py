@@ -34,6 +34,11 @@ class BatchViews:
             self.activity.replace(hourly.select(*PRODUCT_HOUR, *COUNTS))
             self.visitors.replace(hourly.select(*PRODUCT_HOUR, "unique_visitors"))
 
+    def publish(self) -> None:
+        """Make both views, as they are stored now, queryable by name in the session."""
+        self.activity.read().createOrReplaceTempView(ACTIVITY_VIEW)
+        self.visitors.read().createOrReplaceTempView(VISITORS_VIEW)
+
     def read(self, keep: Transform = as_is) -> DataFrame:
         """Both views, or what `keep` leaves of them, side by side. A null product is a key too."""
         both = attach(keep(self.activity.read()), keep(self.visitors.read()), PRODUCT_HOUR)

@@ -42,7 +42,7 @@ def test_speed_and_batch_layers_agree_through_their_files(spark, feed, run, tmp_
         SELECT under_exposed, unique_visitors FROM activity_by_product
         NATURAL JOIN visitors_by_product NATURAL JOIN speed_exposure NATURAL JOIN speed_visitors
     """
-    run(f"sql '{question}' --dataset ~/out/master --speed-output ~/out --output ~/answer")
+    run(f"sql '{question}' --batch-output ~/views --speed-output ~/out --output ~/answer")
     assert bag(spark.read.parquet(str(tmp_path / "answer"))) == bag_of((2, 2))
 
 
