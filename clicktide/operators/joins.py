@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from clicktide.frames import Transform
 from clicktide.functions.clock import difference
+from clicktide.session import shuffle_partitions
 
 BROADCAST_ROWS = 100_000
+NARROW_BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 16 * 1024 * 1024
 
 # `join_ranges` uses cells of 2**4 positions, then 2**12, 2**20 and so on.
@@ -28,6 +30,29 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def attach_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Like `attach`, but a hot key is spread over all tasks even without adaptive execution.
+
+    The rows of a key are salted by their `spread_by` columns, and its lookup row is copied only
+    for the salts that occur, so a rare key costs one copy. `rows` is read twice.
+    """
+    salts = F.lit(shuffle_partitions(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copies = attach(salted.select(*keys, "_salt").distinct(), lookup, keys, "inner")
+    return attach(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_few(rows: DataFrame, max_rows: int = NARROW_BROADCAST_ROWS) -> DataFrame:
+    """Saved rows of a small fixed width, marked for broadcast if a count shows them to be few."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """`rows` computed once and marked for broadcast if they prove small; unchanged otherwise."""
     head = rows.limit(max_rows + 1).toArrow()

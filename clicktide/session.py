@@ -52,6 +52,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the deployment wants a shuffle to feed."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def listing_settings(spark: SparkSession) -> dict[str, int]:
     """Settings that list many folders with a task per core instead of a task per folder."""
     tasks = spark.sparkContext.defaultParallelism

@@ -80,6 +80,14 @@ class Folder:
         """Put an empty file at this path. That is atomic on object stores too, unlike a rename."""
         self._fs.createNewFile(self._hadoop_path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Put a new, small file at this path."""
+        stream = self._fs.create(self._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def mark_complete(self) -> None:
         """Declare that everything meant to be written here has been."""
         (self / COMPLETE).touch()
