@@ -16,6 +16,7 @@ from math import log, log10, pi
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -146,10 +147,11 @@ def _parents(children: DataFrame, depth: int) -> DataFrame:
     )
     own, split = F.col("log_own"), F.coalesce("log_split", "log_own")
     log_mean = F.greatest(own, split) + F.log1p(F.exp(-F.abs(own - split))) - log(2)
+    own_share = 1 / (1 + F.exp(F.col("log_split") - own))
     return (
         sums.withColumn("log_own", _log_estimate(F.col("zeros"), F.col("ones")))
         .withColumn("log_weighted", log_mean)
-        .withColumn("own_share", 1 / (1 + F.exp(split - own)))
+        .withColumn("own_share", F.coalesce(own_share, F.lit(1.0)))
         .drop("log_own", "log_split")
     )
 
