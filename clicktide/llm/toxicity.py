@@ -7,22 +7,21 @@ significantly more common in toxic texts, have counts of their own. A rarer expr
 counts of its stem, or else those of one symbol for all other words. No word list is built in.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.frames import stack
 from clicktide.llm.batches import Batches, map_batches, slices_by_size
+from clicktide.llm.calibration import Calibration
 from clicktide.llm.corpus import whole_text
 from clicktide.llm.kneser_ney import START, Contrast, Tally, gram_codes
 from clicktide.storage.scratch import materialize
-from clicktide.storage.shipping import ship_package
 
 # The model learns from at most this many documents of each class, picked by a hash of their ids.
 EXAMPLES_PER_CLASS = 10_000
@@ -64,39 +63,14 @@ class Alphabet:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The two language models, and the logistic curve that turns their contrast into a chance."""
+class ClassModels:
+    """The toxic and the ordinary language model, over a common alphabet."""
 
     alphabet: Alphabet
     contrast: Contrast
-    slope: float = 1.0
-    intercept: float = 0.0
-
-    @classmethod
-    def fit(
-        cls, documents: DataFrame, labels: DataFrame, examples_per_class: int = EXAMPLES_PER_CLASS
-    ) -> "ToxicityModel":
-        """Learn from the whole texts of the documents that `labels` marks with `toxic` 1 or 0.
-
-        Null labels and ids are passed over, a document labelled both ways is toxic, and copies of a
-        text count once. The curve is fitted on scores that each example gets from a model that has
-        not seen it. Without any example, every text with words scores 0.5.
-        """
-        examples, weights = _examples(documents, labels, examples_per_class)
-        usage = _usage(examples)
-        unseen = []
-        for fold in range(CALIBRATION_FOLDS):
-            others = F.col("folds") != 1 << fold
-            model = cls._uncalibrated(examples.where(others), usage.where(others))
-            ratio = model._log_ratio(documents.sparkSession, F.col("words")).alias("ratio")
-            unseen.append(examples.where(~others).select("toxic", ratio))
-        scored = stack(*unseen).toArrow()
-        toxic = scored["toxic"].to_numpy()
-        slope, intercept = _fit_curve(scored["ratio"].to_numpy(), toxic, weights[toxic])
-        return replace(cls._uncalibrated(examples, usage), slope=slope, intercept=intercept)
 
     @classmethod
-    def _uncalibrated(cls, examples: DataFrame, usage: DataFrame) -> "ToxicityModel":
+    def fit(cls, examples: DataFrame, usage: DataFrame) -> "ClassModels":
         alphabet = Alphabet(_cues(usage).toArrow()["cue"].combine_chunks())
         tally = partial(_count_grams, alphabet=alphabet)
         grams = (
@@ -111,25 +85,18 @@ class ToxicityModel:
         tallies = (Tally.of(codes[toxic == label], counts[toxic == label]) for label in (1, 0))
         return cls(alphabet, Contrast(*tallies, alphabet.size))
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """Per input row: `doc_id`, the `log_ratio` per word, and the chance `score` of toxicity.
-
-        Equal texts get equal scores. A text that is null or has no words has no ratio and the score
-        0. An empty table gives no rows.
-        """
-        ratio = self._log_ratio(documents.sparkSession, _words()).alias("log_ratio")
-        chance = 1 / (1 + F.exp(-(self.slope * F.col("log_ratio") + self.intercept)))
-        return documents.select("doc_id", ratio).withColumn("score", F.zeroifnull(chance))
-
-    def _log_ratio(self, spark: SparkSession, words: Column) -> Column:
-        ship_package(spark)
-        model: Broadcast[ToxicityModel] = spark.sparkContext.broadcast(self)
+    def log_ratios(self, texts: DataFrame, key: str) -> DataFrame:
+        """The bigint `key` of each row, and the `log_ratio` per word of its `words`, if any."""
+        models = texts.sparkSession.sparkContext.broadcast(self)
 
-        def per_word(texts: pa.Array) -> pa.Array:
-            parts = slices_by_size(texts.value_lengths().to_numpy(), SLICE_WORDS)
-            return pa.concat_arrays([model.value.mean_log_ratios(texts[part]) for part in parts])
+        def compare(batches: Batches) -> Batches:
+            for batch in batches:
+                for part in slices_by_size(batch["words"].value_lengths().to_numpy(), SLICE_WORDS):
+                    ratios = models.value.mean_log_ratios(batch["words"][part])
+                    yield pa.record_batch({key: batch[key][part], "log_ratio": ratios})
 
-        return F.arrow_udf(per_word, "double")(words)
+        rows = texts.select(F.col(key).cast("bigint"), "words")
+        return map_batches(rows, compare, f"{key} bigint, log_ratio double")
 
     def mean_log_ratios(self, texts: pa.ListArray) -> pa.Array:
         """Toxic less ordinary log-likelihood per word, for a batch of lists of words."""
@@ -139,6 +106,49 @@ class ToxicityModel:
         return pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The two language models, and the curve that turns their contrast into a chance."""
+
+    models: ClassModels
+    calibration: Calibration
+
+    @classmethod
+    def fit(
+        cls, documents: DataFrame, labels: DataFrame, examples_per_class: int = EXAMPLES_PER_CLASS
+    ) -> "ToxicityModel":
+        """Learn from the whole texts of the documents that `labels` marks with `toxic` 1 or 0.
+
+        Null labels and ids are passed over, a document labelled both ways is toxic, and copies of a
+        text count once. The curve is fitted on ratios that each example gets from models that have
+        not seen it. Without any example, every text with words scores 0.5.
+        """
+        examples, weights = _examples(documents, labels, examples_per_class)
+        usage = _usage(examples)
+        unseen = []
+        for fold in range(CALIBRATION_FOLDS):
+            others = F.col("folds") != 1 << fold
+            models = ClassModels.fit(examples.where(others), usage.where(others))
+            unseen.append(models.log_ratios(examples.where(~others), "toxic"))
+        toxic, ratios = (column.to_numpy() for column in stack(*unseen).toArrow().columns)
+        return cls(ClassModels.fit(examples, usage), Calibration.fit(ratios, toxic, weights[toxic]))
+
+    def score(self, documents: DataFrame) -> DataFrame:
+        """Per input row: `doc_id`, the `log_ratio` per word, and the chance `score` of toxicity.
+
+        Equal texts get equal scores. A text that is null or has no words has no ratio and the score
+        0. An empty table gives no rows.
+        """
+        calibration = self.calibration
+
+        @F.arrow_udf("double")
+        def chance(ratios: pa.Array) -> pa.Array:
+            return pa.array(np.nan_to_num(calibration(ratios.to_numpy(zero_copy_only=False))))
+
+        texts = documents.select("doc_id", _words().alias("words"))
+        return self.models.log_ratios(texts, "doc_id").withColumn("score", chance("log_ratio"))
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0)
 
@@ -204,22 +214,3 @@ def _count_grams(batches: Batches, alphabet: Alphabet) -> Batches:
                 codes, counts = np.unique(alphabet.codes(texts[part]), return_counts=True)
                 labels = np.full(len(codes), label, np.int32)
                 yield pa.record_batch([labels, codes, counts], names=["toxic", "code", "count"])
-
-
-def _fit_curve(ratios: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: the slope and intercept of a logistic curve, by damped Newton steps."""
-    positives = toxic.sum()
-    targets = np.where(toxic, 1 - 1 / (positives + 2), 1 / (len(toxic) - positives + 2))
-    features = np.column_stack([ratios, np.ones(len(ratios))])
-
-    def loss(curve: np.ndarray) -> float:
-        logits = features @ curve
-        return weights @ (np.logaddexp(0, logits) - targets * logits)
-
-    curve = np.zeros(2)
-    for _ in range(50):
-        chances = (1 + np.tanh(features @ curve / 2)) / 2
-        curvature = (features.T * weights * chances * (1 - chances)) @ features + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, features.T @ (weights * (targets - chances)))
-        curve = min((curve + step * length for length in (0, 1, 0.5, 0.1, 0.01)), key=loss)
-    return float(curve[0]), float(curve[1])
