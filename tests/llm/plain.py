@@ -1,6 +1,7 @@
 """What the operators compute, stated in the most direct Python and with no regard for scale."""
 
 import re
+import zlib
 from collections import Counter, defaultdict
 from math import lgamma, log, log10, pi
 
@@ -8,6 +9,10 @@ import numpy as np
 from xxhash import xxh64_intdigest
 
 
+def held_out(doc_id: int | None, folds: int) -> bool:
+    return doc_id is not None and zlib.crc32(str(doc_id).encode()) % folds == 1
+
+
 def lower(text: str | None) -> str:
     return re.sub("[A-Z]+", lambda match: match[0].lower(), text or "")
 
