@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.joins import attach, hours_filter
+from clicktide.operators.joins import attach
 from clicktide.schemas import MASTER_LAYOUT
 from clicktide.storage.master import MasterDataset
 from clicktide.storage.scratch import materialize
@@ -14,7 +14,7 @@ def compact(master: MasterDataset) -> DataFrame:
 
     Rows, schema and layout stay as they are, and compact folders are not touched. The rows are
     saved aside before any folder is replaced, so an interruption loses and doubles none. Ingest
-    must not append to the dataset meanwhile.
+    may go on meanwhile: its rows are kept, and it waits while the folders are replaced.
     """
     master.recover()
     files = F.count_distinct("_metadata.file_name").cast("int")
@@ -24,8 +24,8 @@ def compact(master: MasterDataset) -> DataFrame:
     before = materialize(inventory, "inventory")
     folders = before.where("files_before > files_needed").select(*MASTER_LAYOUT)
     if not folders.isEmpty():
-        rows = master.read().transform(hours_filter(folders))
-        master.rewrite(attach(rows, folders, MASTER_LAYOUT, "left_semi"))
+        source = master.scan(master.hours_of(folders))
+        master.rewrite(attach(source, folders, MASTER_LAYOUT, "left_semi"), source)
 
     after = master.scan().groupBy(*MASTER_LAYOUT).agg(
         F.count("*").alias("row_count"),

@@ -49,6 +49,7 @@ class ReplayRepair:
     """
 
     def __init__(self, master: DataFrame, messages: DataFrame):
+        self._master = master
         spans = broadcast_if_small(_replayable_spans(master, messages))
         offset_type = dict(master.dtypes)["until_offset"]
         offset = F.col("msg_offset")
@@ -93,7 +94,7 @@ class ReplayRepair:
         rows = attach(self._in_changed_hours(self._repaired), folders, MASTER_LAYOUT, "left_semi")
         if rows.select(*MASTER_LAYOUT).distinct().count() < folders.count():
             raise ValueError("the repair would have to delete a folder; apply it to a copy instead")
-        dataset.rewrite(rows)
+        dataset.rewrite(rows, self._in_changed_hours(self._master))
         return self._report(dataset)
 
     def _report(self, dataset: MasterDataset) -> DataFrame:
@@ -102,6 +103,17 @@ class ReplayRepair:
         return attach(self._changes, after, MASTER_LAYOUT).fillna({"rows_after": 0})
 
 
+def repair_working_copy(master: DataFrame, messages: DataFrame, copy: Folder) -> DataFrame:
+    """Write a repaired copy of `master`, or mend just the changed folders of one that exists."""
+    if not copy.is_complete():
+        report = ReplayRepair(master, messages).apply_to_copy(copy)
+        copy.mark_complete()
+        return report
+    dataset = MasterDataset(copy)
+    dataset.recover()
+    return ReplayRepair(dataset.scan(), messages).apply_in_place(dataset)
+
+
 def _replayable_spans(master: DataFrame, messages: DataFrame) -> DataFrame:
     retained = messages.groupBy(*PARTITION).agg(F.min("msg_offset").alias("earliest"))
     return (

@@ -3,7 +3,7 @@
 import re
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -16,6 +16,25 @@ def unique_name() -> str:
     return f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
 
 
+def numbers_from(least: int) -> str:
+    """A wildcard pattern that fits every integer from `least` on, and no smaller positive one."""
+    if least <= 0:
+        return "*"
+    digits = str(least)
+    greater = (
+        f"{digits[:place]}[{int(digit) + 1}-9]{'?' * (len(digits) - place - 1)}"
+        for place, digit in enumerate(digits)
+        if digit != "9"
+    )
+    longer = f"[1-9]{'?' * len(digits)}*"
+    return any_of([digits, *greater, longer])
+
+
+def any_of(patterns: Iterable[object]) -> str:
+    """A wildcard pattern that fits what any of these fits."""
+    return f"{{{','.join(map(str, patterns))}}}"
+
+
 class Folder:
     """A location that can be listed, marked and written to, but not deleted."""
 
@@ -64,6 +83,11 @@ class Folder:
             names = (entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path))
             yield from (self / name for name in names if not name.startswith(("_", ".")))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything inside fits a path with wildcards."""
+        inside = Folder(self.spark, f"{self.literal_path}/{pattern}")
+        return bool(self._fs.globStatus(inside._hadoop_path))
+
     def children(self) -> list["Folder"]:
         """The entries in the order of their names."""
         return sorted(self.entries(), key=lambda entry: entry.name)
@@ -88,6 +112,14 @@ class Folder:
         finally:
             stream.close()
 
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        stream = self._fs.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def mark_complete(self) -> None:
         """Declare that everything meant to be written here has been."""
         (self / COMPLETE).touch()
@@ -113,3 +145,6 @@ class OwnFolder(Folder):
 
     def discard(self) -> None:
         self._fs.delete(self._hadoop_path, True)
+
+    def discard_entry(self, name: str) -> None:
+        self._fs.delete((self / name)._hadoop_path, True)

@@ -38,9 +38,9 @@ class MasterDataset(PartitionedTable):
         offsets = {name: F.col(name).cast(self.offset_type) for name in OFFSET_COLUMNS}
         return activities.withColumns(offsets).select(*MASTER_COLUMNS)
 
-    def _load(self, folder: Folder) -> DataFrame:
+    def _load(self, folder: Folder, chosen: str | None = None) -> DataFrame:
         # A folder name cannot tell empty text from null, and a topic is never null.
-        return super()._load(folder).withColumn("topic", F.coalesce("topic", F.lit("")))
+        return super()._load(folder, chosen).withColumn("topic", F.coalesce("topic", F.lit("")))
 
 
 def until_number() -> Column:

@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.frames import empty_frame
-from clicktide.operators.joins import attach, hours_filter
+from clicktide.operators.joins import attach
 from clicktide.session import default_settings, listing_settings
-from clicktide.storage.folders import Folder
+from clicktide.storage.folders import Folder, any_of
+from clicktide.storage.lock import ConcurrentWriteError, sole_writer
+from clicktide.storage.scratch import materialize, scratch_folder
 
 ROWS_PER_FILE = 10_000_000
 APPLIED = "_APPLIED"
+ALL_HOURS = "*"
+MAX_NAMED_HOURS = 2000
 
 # Opening files, not writing bytes, is the cost of a write to many folders: keep all cores at it.
 MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -35,7 +39,10 @@ def write_folders(rows: DataFrame, target: Folder, layout: Sequence[str], **opti
 
 
 class PartitionedTable:
-    """Reads, appends and folder replacements on a Parquet dataset, for one writer at a time."""
+    """Reads, appends and folder replacements on a Parquet dataset.
+
+    Appends and rewrites may come from different jobs at once; they take turns.
+    """
 
     def __init__(
         self, folder: Folder, schema: str, layout: Sequence[str], rows_per_file: int = ROWS_PER_FILE
@@ -47,20 +54,36 @@ class PartitionedTable:
         self.spark = folder.spark
         self._rewrites = folder / "_rewrites"
 
-    def scan(self) -> DataFrame:
-        """The rows in the table's files, with the declared types and Spark's `_metadata` column."""
+    def scan(self, hours: str = ALL_HOURS) -> DataFrame:
+        """The rows in the table's files, with the declared types and Spark's `_metadata` column.
+
+        In a table with a folder per hour, only the folders whose hour fits the wildcard pattern
+        `hours` are listed and read. Any other table is read whole, so the caller still filters.
+        """
+        above = None if hours == ALL_HOURS else _levels_above_hours(self.folder)
+        chosen = None if above is None else f"{above}timestamp_hour={hours}"
+        if chosen and not self.folder.has_match(chosen):
+            return self._load(scratch_folder(self.spark, "no_hours").make())
         with default_settings(self.spark, listing_settings(self.spark)):
-            return self._load(self.folder)
+            return self._load(self.folder, chosen)
 
-    def read(self) -> DataFrame:
-        """All rows; none if the table has not been written yet.
+    def hours_of(self, rows: DataFrame) -> str:
+        """A pattern for `scan` or `read` that covers the hours of `rows`."""
+        if "timestamp_hour" not in self.layout:
+            return ALL_HOURS
+        found = rows.select("timestamp_hour").distinct().limit(MAX_NAMED_HOURS + 1).collect()
+        hours = [hour for (hour,) in found]
+        return any_of(hours) if len(hours) <= MAX_NAMED_HOURS and None not in hours else ALL_HOURS
+
+    def read(self, hours: str = ALL_HOURS) -> DataFrame:
+        """The rows, or at least those of `hours`; none if the table has not been written yet.
 
         Filters on the layout columns prune folders. An unpartitioned file or folder with the same
         columns reads the same. Folders caught in an interrupted rewrite come from its saved copy.
         """
         if not self.folder.exists():
             return empty_frame(self.spark, self.schema)
-        rows = self.scan()
+        rows = self.scan(hours)
         for saved in map(self._load, self._unfinished_rewrites()):
             folders = saved.select(*self.layout).distinct()
             rows = attach(rows, folders, self.layout, "left_anti").unionByName(saved)
@@ -72,8 +95,9 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` in new files."""
-        self.recover()
-        self._write(self._balanced(rows), "append")
+        with sole_writer(self.folder):
+            self._finish_rewrites()
+            self._write(self._balanced(rows), "append")
 
     def append_missing(self, rows: DataFrame, origin: Sequence[str]) -> None:
         """Repeat an append that may have gone through before, whole or in part.
@@ -81,14 +105,13 @@ class PartitionedTable:
         The `origin` columns tell where a row came from. Only the stored rows of the same origins
         are compared, and a row that occurs several times is brought up to that number.
         """
-        self.recover()
-        if any(self.folder.entries()):
-            stored = self.read()
-            if "timestamp_hour" in self.layout:
-                stored = stored.transform(hours_filter(rows))
-            stored = attach(stored, rows.select(*origin).distinct(), origin, "left_semi")
-            rows = rows.exceptAll(stored.select(*rows.columns))
-        self.append(rows)
+        with sole_writer(self.folder):
+            self._finish_rewrites()
+            if any(self.folder.entries()):
+                stored = self.read(self.hours_of(rows))
+                stored = attach(stored, rows.select(*origin).distinct(), origin, "left_semi")
+                rows = rows.exceptAll(stored.select(*rows.columns))
+            self._write(self._balanced(rows), "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the folders they fall in; the others stay untouched.
@@ -97,26 +120,49 @@ class PartitionedTable:
         """
         self._write(self._balanced(rows), "overwrite")
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """`replace` for rows that come from the table itself, in as few files as they need.
+    def rewrite(self, rows: DataFrame, source: DataFrame) -> None:
+        """`replace` for rows made from `source`, a scan of this table, in as few files as needed.
 
         They are saved aside first, under a name that readers skip, so a crash cannot lose them.
+        Other writers wait only from then on, and what they have appended to the same folders since
+        `source` was listed is carried over.
         """
         saved = self._rewrites.fresh("rewrite")
         rows.write.parquet(saved.path)
-        saved.mark_complete()
-        self._apply(saved)
+        folders = materialize(self._load(saved).select(*self.layout).distinct(), "folders")
+        file = [*self.layout, "_file"]
+
+        def in_folders(scan: DataFrame) -> DataFrame:
+            named = scan.withColumn("_file", F.col("_metadata.file_name"))
+            return attach(named, folders, self.layout, "left_semi")
+
+        seen = materialize(in_folders(source).select(*file).distinct(), "files")
+        with sole_writer(self.folder):
+            self._finish_rewrites()
+            present = in_folders(self.scan(self.hours_of(folders)))
+            if not attach(seen, present.select(*file).distinct(), file, "left_anti").isEmpty():
+                saved.discard()
+                raise ConcurrentWriteError(f"another job has rewritten {self.folder.path}")
+            appended = attach(present, seen, file, "left_anti").drop("_file")
+            appended.write.mode("append").parquet(saved.path)
+            saved.mark_complete()
+            self._apply(saved)
         saved.discard()
 
     def recover(self) -> None:
         """Finish a rewrite that a crash cut short."""
-        for saved in self._unfinished_rewrites():
-            self._apply(saved)
+        if self._unfinished_rewrites():
+            with sole_writer(self.folder):
+                self._finish_rewrites()
 
     def files_needed(self, row_count: Column) -> Column:
         """How many files a folder of so many rows should have."""
         return F.ceil(row_count / self.rows_per_file)
 
+    def _finish_rewrites(self) -> None:
+        for saved in self._unfinished_rewrites():
+            self._apply(saved)
+
     def _unfinished_rewrites(self) -> list[Folder]:
         complete = filter(Folder.is_complete, self._rewrites.children())
         return [saved for saved in complete if not self._receipt(saved).exists()]
@@ -140,8 +186,11 @@ class PartitionedTable:
         """Bring each folder's rows together, but spread a hot folder over several tasks."""
         return rows.hint("rebalance", *self.layout)
 
-    def _load(self, folder: Folder) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder.path)
+    def _load(self, folder: Folder, chosen: str | None = None) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        if chosen is None:
+            return reader.parquet(folder.path)
+        return reader.option("basePath", folder.path).parquet(f"{folder.literal_path}/{chosen}")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         write_folders(
@@ -152,3 +201,16 @@ class PartitionedTable:
             partitionOverwriteMode="dynamic",
             maxRecordsPerFile=2 * self.rows_per_file,
         )
+
+
+def _levels_above_hours(folder: Folder) -> str | None:
+    """A pattern for the way from `folder` to its hours' folders; None if it has none."""
+    for entry in folder.entries():
+        column, is_partition, _ = entry.name.partition("=")
+        if not is_partition:
+            return None
+        if column == "timestamp_hour":
+            return ""
+        if (below := _levels_above_hours(entry)) is not None:
+            return f"{column}=*/{below}"
+    return None
