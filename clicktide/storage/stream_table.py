@@ -1,35 +1,59 @@
 """The table behind a streaming job's output: an idempotent upsert on plain Parquet.
 
 Each micro-batch writes only its own rows, to a folder named for it, and readers merge the rows of a
-key. A batch therefore costs what it changes, however large the table is. Small folders are folded
-together from time to time, which keeps reads cheap.
+key. From time to time the batches are folded into the table's parts: its hours, or buckets of its
+keys. A fold writes only the parts that those batches touch, and a reader opens only the parts that
+it asks for.
 """
 
+import json
+from collections import deque
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicktide.frames import Transform, as_is, empty_frame
+from clicktide.frames import Transform, as_is, empty_frame, stack
+from clicktide.functions.clock import MINUTE_MS, now_ms
+from clicktide.operators.joins import collect_bounded
+from clicktide.session import default_settings, listing_settings
 from clicktide.storage.folders import Folder, OwnFolder
+from clicktide.storage.partitioned import write_folders
 
 INITIAL_LOAD = -1
-MAX_SEGMENTS = 24
+BATCHES_PER_FOLD = 24
+BUCKETS_PER_CORE = 4
+MAX_PARTS = 1_000_000
+PART_LIST = "_parts.json"
 
+# Rows that are only ever appended gain nothing from being merged into folders larger than this.
+SETTLED_BYTES = 256 * 1024 * 1024
 
-class Segment(NamedTuple):
-    """The rows of the batches `first` to `last`."""
+# How long files that a fold has replaced are kept for readers that started before it.
+KEEP_SETTING = "spark.clicktide.keepReplacedMinutes"
+KEEP_MINUTES = 60
 
-    first: int
-    last: int
-    folder: Folder
+
+class Contents(NamedTuple):
+    """The folds that hold each part as of the batch `folded_through`, and the batches since."""
+
+    buckets: int
+    folded_through: int
+    parts: dict[str, list[str]]
+    folded_rows: list[DataFrame]
+    batches: dict[int, Folder]
 
 
 class StreamTable:
     """A table fed by one streaming query.
 
     `merge` reduces the rows that different batches wrote for a key to one, and must give the same
-    result when applied in stages. Without it the table is append-only.
+    result when applied in stages. Without it the table is append-only. Its parts are the values of
+    the bigint column `split_by`, or else hash buckets of the `bucket_by` columns; either way, the
+    rows that `merge` combines must lie in one part.
     """
 
     def __init__(
@@ -37,14 +61,22 @@ class StreamTable:
         folder: Folder,
         schema: StructType | str,
         merge: Transform = as_is,
-        max_segments: int = MAX_SEGMENTS,
+        split_by: str | None = None,
+        bucket_by: Sequence[str] = (),
+        batches_per_fold: int = BATCHES_PER_FOLD,
     ):
         self.folder = folder
-        self.schema = schema
+        self.spark = folder.spark
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.merge = merge
-        self.max_segments = max_segments
+        self.split_by, self.bucket_by = split_by, bucket_by
+        self.batches_per_fold = batches_per_fold
+        self._batches, self._folds = folder / "batches", folder / "folds"
         self._views: dict[str, Transform] = {}
-        self._written: list[OwnFolder] = []
+        # The writer keeps track of the contents itself; any other instance looks them up each time.
+        self._written: Contents | None = None
+        self._own: dict[str, OwnFolder] = {}
+        self._replaced: deque[tuple[int, Callable[[], None]]] = deque()
 
     def publish(self, name: str, present: Transform = as_is) -> "StreamTable":
         """Keep `present(table)` queryable in the session as `name`, renewed after every batch."""
@@ -58,30 +90,43 @@ class StreamTable:
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was `before` the batch in progress; all of it or only `keys`."""
-        rows = self._scan(self._segments(before))
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return self.merge(rows)
+        contents = self._contents()
+        folded = contents.folded_rows
+        if keys is not None and folded:
+            touched = contents.parts.keys() & self._parts_of(keys, contents)
+            folded = self._scan_parts({part: contents.parts[part] for part in touched})
+        batches = [each for n, each in contents.batches.items() if before is None or n < before]
+        rows = stack(*folded + self._scan(batches) or [empty_frame(self.spark, self.schema)])
+        return self.merge(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that the batch in progress wrote, read back instead of computed again."""
-        return self._scan([each for each in self._segments() if each.last == batch_id])
+        return stack(*self._scan([self._contents().batches[batch_id]]))
+
+    def holds(self, batch_id: int = INITIAL_LOAD) -> bool:
+        """Whether the table has got as far as a batch; by default, whether it has been loaded."""
+        contents = self._contents()
+        return max(contents.batches, default=contents.folded_through) >= batch_id
 
     def load(self, rows: DataFrame) -> None:
         """Set what the table holds before its first batch, in place of any earlier such load."""
-        self._add_segment(rows, INITIAL_LOAD, INITIAL_LOAD)
+        self._written = self._write_fold(rows, INITIAL_LOAD, self._contents()._replace(parts={}))
         self._renew_views()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert or append a batch's rows. A batch that is repeated leaves the table as it is."""
-        segments = self._segments()
-        if segments and segments[-1].last >= batch_id:
+        self._written = self._contents()
+        if self.holds(batch_id):
             # Stateful operators save their state only when their output is consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            if len(segments) >= self.max_segments:
-                self._fold(segments)
-            self._add_segment(rows, batch_id, batch_id)
+            if len(self._written.batches) >= self.batches_per_fold:
+                self._fold(self._written)
+            folder = self._fresh(self._batches, f"batch_{batch_id}")
+            rows.write.parquet(folder.path)
+            folder.mark_complete()
+            batches = self._written.batches | {batch_id: folder}
+            self._written = self._written._replace(batches=batches)
         self._renew_views()
 
     def _renew_views(self) -> None:
@@ -90,45 +135,90 @@ class StreamTable:
             for name, present in self._views.items():
                 present(table).createOrReplaceTempView(name)
 
-    def _add_segment(self, rows: DataFrame, first: int, last: int) -> None:
-        folder = self.folder.fresh(f"batches_{first}_{last}")
-        rows.write.parquet(folder.path)
-        folder.mark_complete()
-        self._written.append(folder)
-
-    def _segments(self, before: int | None = None) -> list[Segment]:
-        """The fewest complete segments that hold each batch once, oldest first."""
-        found = [
-            Segment(*map(int, folder.name.split("_")[1:3]), folder)
-            for folder in reversed(self.folder.children())
-        ]
-        live = []
-        for segment in sorted(found, key=lambda segment: (-segment.last, segment.first)):
-            if (before is None or segment.last < before) and segment.folder.is_complete():
-                live.append(segment)
-                before = segment.first
-        return live[::-1]
-
-    def _scan(self, segments: list[Segment]) -> DataFrame:
-        spark = self.folder.spark
-        if not segments:
-            return empty_frame(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*(each.folder.path for each in segments))
-
-    def _fold(self, segments: list[Segment]) -> None:
-        """Merge the newer segments, sparing old ones that are larger than all of those together."""
-        self._discard_superseded(segments)
-        sizes = [segment.folder.size() for segment in segments]
-        spared = 0
-        while spared < len(segments) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
-            spared += 1
-        folded = segments[spared:]
-        self._add_segment(self.merge(self._scan(folded)), folded[0].first, folded[-1].last)
-
-    def _discard_superseded(self, live: list[Segment]) -> None:
-        """Drop what this run wrote and folded last time; readers have had until now to finish."""
-        paths = {segment.folder.path for segment in live}
-        for folder in self._written:
-            if folder.path not in paths:
-                folder.discard()
-        self._written = [folder for folder in self._written if folder.path in paths]
+    def _contents(self) -> Contents:
+        if self._written:
+            return self._written
+        buckets = BUCKETS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        through, parts = INITIAL_LOAD - 1, {}
+        if newest := next(filter(Folder.is_complete, reversed(self._folds.children())), None):
+            buckets, through, parts = json.loads((newest / PART_LIST).read_bytes())
+        numbered = ((int(each.name.split("_")[1]), each) for each in self._batches.children())
+        batches = {n: each for n, each in numbered if n > through and each.is_complete()}
+        return Contents(buckets, through, parts, self._scan_parts(parts), batches)
+
+    def _scan(self, folders: Sequence[Folder], **options: str) -> list[DataFrame]:
+        """One scan of the folders, or none if there are none."""
+        if not folders:
+            return []
+        reader = self.spark.read.schema(self.schema).options(**options)
+        return [reader.parquet(*(each.path for each in folders))]
+
+    def _scan_parts(self, parts: dict[str, list[str]]) -> list[DataFrame]:
+        folders = [self._folds / fold / part for part, folds in parts.items() for fold in folds]
+        with default_settings(self.spark, listing_settings(self.spark) if folders else {}):
+            scans = self._scan(folders, basePath=self._folds.path)
+        return [scan.select(*self.schema.names) for scan in scans]
+
+    def _part(self, contents: Contents) -> tuple[str, Column]:
+        if self.split_by:
+            return self.split_by, F.col(self.split_by)
+        return "bucket", F.pmod(F.xxhash64(*self.bucket_by or [F.lit(0)]), F.lit(contents.buckets))
+
+    def _parts_of(self, rows: DataFrame, contents: Contents) -> list[str]:
+        name, value = self._part(contents)
+        found = collect_bounded(rows.select(value).distinct(), MAX_PARTS, "parts")
+        return [f"{name}={row[0]}" for row in found]
+
+    def _fold(self, contents: Contents) -> None:
+        """Move the batches into their parts, merged with the smaller folds that those have."""
+        rows = stack(*self._scan(list(contents.batches.values())))
+        touched = contents.parts.keys() & self._parts_of(rows, contents)
+        merged = {part: self._outgrown(part, contents.parts[part]) for part in touched}
+        spared = {
+            part: [fold for fold in folds if fold not in merged.get(part, ())]
+            for part, folds in contents.parts.items()
+        }
+        rows = self.merge(stack(rows, *self._scan_parts(merged)))
+        through = max(contents.batches)
+        self._written = self._write_fold(rows, through, contents._replace(parts=spared))
+        self._retire(merged)
+
+    def _outgrown(self, part: str, folds: list[str]) -> list[str]:
+        """A part's folds from the first on that is no larger than all later ones together."""
+        sizes = [(self._folds / fold / part).size() for fold in folds]
+        for number, size in enumerate(sizes):
+            settled = self.merge is as_is and max(sizes[number:]) >= SETTLED_BYTES
+            if size <= sum(sizes[number + 1 :]) and not settled:
+                return folds[number:]
+        return []
+
+    def _write_fold(self, rows: DataFrame, through: int, spared: Contents) -> Contents:
+        name, value = self._part(spared)
+        fold = self._fresh(self._folds, f"fold={through - INITIAL_LOAD:012d}")
+        write_folders(rows.withColumn(name, value).hint("rebalance", name), fold, [name])
+        parts = {part: folds for part, folds in spared.parts.items() if folds}
+        for written in fold.entries():
+            parts[written.name] = [*parts.get(written.name, ()), fold.name]
+        (fold / PART_LIST).write_bytes(json.dumps([spared.buckets, through, parts]).encode())
+        fold.mark_complete()
+        return Contents(spared.buckets, through, parts, self._scan_parts(parts), {})
+
+    def _fresh(self, parent: Folder, label: str) -> OwnFolder:
+        folder = parent.fresh(label)
+        self._own[folder.name] = folder
+        return folder
+
+    def _retire(self, merged: dict[str, list[str]]) -> None:
+        """Note what this run wrote and has now replaced, and delete what was replaced long ago."""
+        newest = next(reversed(self._own))
+        in_use = {newest, *(fold for folds in self._written.parts.values() for fold in folds)}
+        for name in self._own.keys() - in_use:
+            self._replaced.append((now_ms(), self._own.pop(name).discard))
+        for part, folds in merged.items():
+            for fold in self._own.keys() & folds:
+                self._replaced.append((now_ms(), partial(self._own[fold].discard_entry, part)))
+
+        keep_ms = float(self.spark.conf.get(KEEP_SETTING, str(KEEP_MINUTES))) * MINUTE_MS
+        while self._replaced and self._replaced[0][0] + keep_ms <= now_ms():
+            _, discard = self._replaced.popleft()
+            discard()

@@ -1,18 +1,21 @@
 """Outputs under repetition and interruption."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from clicktide.functions.clock import now_ms
 from clicktide.storage.batch_views import Versions
-from clicktide.storage.folders import Folder
+from clicktide.storage.folders import Folder, numbers_from
+from clicktide.storage.lock import LAPSE_MS, ConcurrentWriteError, sole_writer
 from clicktide.storage.master import MasterDataset, saved_offsets
 from clicktide.storage.partitioned import PartitionedTable
 from clicktide.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_root
-from clicktide.storage.stream_table import StreamTable
+from clicktide.storage.stream_table import KEEP_SETTING, StreamTable
 from tests.support import Crash, activities, bag, bag_of, crashing_at, data_files, frame
 
 SCHEMA = "value bigint, key string"
@@ -59,7 +62,7 @@ def test_a_rewrite_that_dies_between_folders_loses_nothing(table, rows):
     table.create(rows((1, "a"), (2, "b"), (3, "c")))
     before = bag(table.read())
     with crashing_at(PartitionedTable, "_write"):
-        table.rewrite(table.read().where("key < 'c'"))
+        table.rewrite(table.read().where("key < 'c'"), table.scan())
     shutil.rmtree(Path(table.folder.path, "key=a"))
     assert bag(table.read()) == before
 
@@ -68,6 +71,38 @@ def test_a_rewrite_that_dies_between_folders_loses_nothing(table, rows):
     assert bag(table.scan()) == before + bag_of((4, "a"))
 
 
+def test_rows_appended_before_or_during_the_swap_of_a_rewrite_survive(table, rows):
+    table.create(rows((1, "a")))
+    source, swap = table.scan(), PartitionedTable._apply
+    table.append(rows((2, "a")))
+    with ThreadPoolExecutor(1) as ingest:
+
+        def append_and_swap(*arguments):
+            appending = ingest.submit(table.append, rows((3, "a")))
+            assert wait([appending], timeout=1).not_done
+            swap(*arguments)
+
+        with patch.object(PartitionedTable, "_apply", append_and_swap):
+            table.rewrite(source, source)
+    assert bag(table.read()) == bag_of((1, "a"), (2, "a"), (3, "a"))
+    assert len(data_files(table.folder.path)) == 2
+
+
+def test_a_writer_gives_way_to_a_live_claim_but_not_to_a_lapsed_one(folder):
+    (folder / "_writers").fresh(f"dead_{now_ms() - LAPSE_MS - 1}").make()
+    with sole_writer(folder, patience_ms=0):
+        (folder / "_writers").fresh(f"other_{now_ms()}").make()
+    with pytest.raises(ConcurrentWriteError), sole_writer(folder, patience_ms=0):
+        pass
+
+
+@pytest.mark.parametrize("least", [1, 9, 10, 89, 190, 999])
+def test_a_pattern_of_numbers_fits_those_from_the_least_on(folder, tmp_path, least):
+    for number in (-least, 0, least // 10, least - 1, least, least + 1, least + 10, least * 10):
+        (tmp_path / f"{number}_only" / str(number)).mkdir(parents=True, exist_ok=True)
+        assert (folder / f"{number}_only").has_match(numbers_from(least)) == (number >= least)
+
+
 def test_master_keeps_odd_topics_and_tells_null_from_empty(spark, folder):
     written = activities(
         spark,
@@ -124,18 +159,55 @@ def test_stream_table_applies_each_batch_once(spark, folder, rows):
     assert bag(table.read(before=2)) == bag_of((101, "a"), (1, "b"))
 
 
-def test_folding_keeps_reads_small_and_deletes_nothing_of_an_earlier_run(folder, rows):
+def test_folding_keeps_reads_small_and_deletes_nothing_of_an_earlier_run(spark, tmp_path, rows):
+    hasty = spark.newSession()
+    hasty.conf.set(KEEP_SETTING, 0)
+    folder = Folder(hasty, tmp_path)
     StreamTable(folder, SCHEMA, add_up).write(rows((1, "a")), 0)
     earlier_files = data_files(folder.path)
-    table = StreamTable(folder, SCHEMA, add_up, max_segments=3)
+    table = StreamTable(folder, SCHEMA, add_up, batches_per_fold=2)
     for batch_id in range(1, 9):
-        reader = table.read()
         table.write(rows((1, "a")), batch_id)
-    assert bag(reader) == bag_of((8, "a"))
-    assert bag(table.read()) == bag_of((9, "a"))
-    assert len(table.read().inputFiles()) <= 3
-    assert len(folder.children()) < 9
+    for reader in (table, StreamTable(folder, SCHEMA, add_up)):
+        assert bag(reader.read()) == bag_of((9, "a"))
+        assert len(reader.read().inputFiles()) <= 3
     assert earlier_files <= data_files(folder.path)
+    assert len(data_files(folder.path)) <= 4
+
+
+def test_over_a_hundred_batches_early_readers_finish_and_idle_hours_are_left_alone(spark, folder):
+    def by_hour(changes):
+        return changes.groupBy("hour").agg(F.sum("value").alias("value"))
+
+    def files_of_first_hour():
+        return {file for file in data_files(folder.path) if "/hour=0/" in file}
+
+    schema = "hour bigint, value bigint"
+    table = StreamTable(folder, schema, by_hour, split_by="hour")
+    for batch_id in range(101):
+        table.write(frame(spark, schema, [(int(batch_id >= 10), 1)]), batch_id)
+        if batch_id == 5:
+            early_reader = table.read()
+        if batch_id == 24:
+            folded_once = files_of_first_hour()
+    assert bag(early_reader) == bag_of((0, 6))
+    assert bag(table.read()) == bag_of((0, 10), (1, 91))
+    assert folded_once and files_of_first_hour() == folded_once
+
+    # Made-up damage to the first hour: a reader of the second must not open those files.
+    for file in folded_once:
+        Path(folder.path, file).write_bytes(b"not Parquet")
+    assert bag(table.read().where("hour = 1")) == bag_of((1, 91))
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(folder, rows):
+    table = StreamTable(folder, SCHEMA, add_up, bucket_by=["key"])
+    table.load(rows((1, "stale")))
+    table.load(rows(*((number, str(number)) for number in range(60))))
+    found = table.read(keys=rows((0, "7")).select("key"))
+    assert bag(found) == bag_of((7, "7"))
+    assert len(found.inputFiles()) == 1 < len(table.read().inputFiles())
+    assert StreamTable(folder, SCHEMA).read().count() == 60
 
 
 def test_scratch_data_lies_in_the_shared_folder_until_its_scope_ends(spark):
