@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.frames import stack
+from clicktide.functions.clock import HOUR_MS, broker_ms, floor_to
 from clicktide.functions.lines import parse_messages
-from clicktide.operators.joins import attach, broadcast_if_small
+from clicktide.operators.joins import attach_salted, broadcast_if_small
 from clicktide.reports.pages import HOME_PAGE, click_graph, is_click
 from clicktide.schemas import PLACE
 from clicktide.sources import tables
 from clicktide.sources.messages import unread
 from clicktide.storage.master import saved_offsets
-from clicktide.storage.scratch import scratch_folder
+from clicktide.storage.scratch import cached, scratch_folder
 from clicktide.storage.stream_table import StreamTable
 from clicktide.streaming.job import StreamJob
 from clicktide.streaming.replay import replay
@@ -33,21 +34,28 @@ def train_next_page(activities: DataFrame) -> DataFrame:
 
 
 def score_clicks(messages: DataFrame, job: StreamJob, model_path: str) -> StreamTable:
-    """Start appending to `next_pages` each click, once, with the page predicted for it.
+    """Start publishing `next_pages`: each click, once, with the page predicted for it.
 
-    The model is joined batch by batch, where adaptive execution can split a busy page.
+    A redelivered click gets the same row again, and the table merges equal rows. There is no state,
+    so messages may come in any order.
     """
     model = job.spark.read.schema(MODEL).parquet(model_path)
     fallback = model.where(F.col("prev_page").isNull()).first().predicted_page or HOME_PAGE
     successors = broadcast_if_small(model.dropna())
 
-    def predict(clicks: DataFrame) -> DataFrame:
-        predicted = attach(clicks, successors, ["prev_page"]).fillna({"predicted_page": fallback})
-        return predicted.select(*PLACE, "prev_page", "page", "predicted_page")
+    hour = floor_to(broker_ms(), HOUR_MS).alias("arrival_hour")
+    clicks = parse_messages(messages).where(is_click()).select(hour, *PLACE, "prev_page", "page")
+    schema = clicks.withColumn("predicted_page", F.col("page")).schema
+    table = job.table(NEXT_PAGES, schema, lambda rows: rows.distinct(), split_by="arrival_hour")
+    table.publish(NEXT_PAGES, lambda rows: rows.drop("arrival_hour"))
 
-    clicks = parse_messages(messages).where(is_click())
-    clicks = job.once_each(clicks.select(*PLACE, "broker_ts", "prev_page", "page"))
-    return job.append_to(NEXT_PAGES, clicks, per_batch=predict)
+    def predict(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            predicted = attach_salted(batch, successors, ["prev_page"], spread_by=PLACE)
+            table.write(predicted.fillna({"predicted_page": fallback}), batch_id)
+
+    job.start(NEXT_PAGES, clicks, predict)
+    return table
 
 
 def stream_next_page_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +64,4 @@ def stream_next_page_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = scratch_folder(spark, "model").path
     train_next_page(master).write.parquet(model_path)
     new_messages = unread(tables.weblog_messages(spark, data_dir), saved_offsets(master))
-    return replay(new_messages, score_clicks, model_path=model_path).read()
+    return replay(new_messages, score_clicks, model_path=model_path).view(NEXT_PAGES)

@@ -27,7 +27,8 @@ def count_by_brand(messages: DataFrame, job: StreamJob, products: DataFrame) ->
         return rows.groupBy("brand", "timestamp_hour").agg(*sums(["hits", *COUNTS]))
 
     schema = f"brand string, timestamp_hour bigint, hits bigint, {ACTION_COUNTS}"
-    table = job.table(BRAND_ACTIVITY, schema, add_up).publish(BRAND_ACTIVITY)
+    table = job.table(BRAND_ACTIVITY, schema, add_up, split_by="timestamp_hour")
+    table.publish(BRAND_ACTIVITY)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         tallies = batch.groupBy(*PRODUCT_HOUR).agg(F.count("*").alias("hits"), *action_counts())

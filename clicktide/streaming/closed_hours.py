@@ -14,6 +14,7 @@ from clicktide.sources import tables
 from clicktide.storage.stream_table import StreamTable
 from clicktide.streaming.closing import ClosingGroups
 from clicktide.streaming.job import StreamJob
+from clicktide.streaming.lagging import with_deadline
 from clicktide.streaming.replay import replay
 
 GRACE_MS = 2 * HOUR_MS
@@ -36,11 +37,12 @@ def close_hours(messages: DataFrame, job: StreamJob) -> ClosedHours:
     late = F.col("timestamp_hour") <= broker_ms() - closes_after_ms
     early = F.col("event_ms") > broker_ms() + GRACE_MS
     lines = parse_messages(messages).withColumn("reason", F.when(late, "late").when(early, "early"))
+    timely = lines.where(F.col("reason").isNull())
 
     # Of the sliding windows that hold a line's arrival, one ends just when its hour closes.
     arrivals = F.window("broker_ts", duration(2 * closes_after_ms), duration(HOUR_MS))
     hours = (
-        job.on_broker_clock(lines.where(F.col("reason").isNull()))
+        job.on_broker_clock(timely)
         .select(arrivals, *PRODUCT_HOUR, "action")
         .where(F.unix_millis("window.end") - closes_after_ms == F.col("timestamp_hour"))
         .groupBy("window", *PRODUCT_HOUR)
@@ -49,9 +51,9 @@ def close_hours(messages: DataFrame, job: StreamJob) -> ClosedHours:
     strays = lines.where(F.col("reason").isNotNull()).select(
         *PLACE, broker_ms(), *LINE_FIELDS, "timestamp_hour", "reason"
     )
-    return ClosedHours(
-        ClosingGroups(job, "closed_hours", hours), job.append_to("set_aside_lines", strays)
-    )
+    deadlines = with_deadline(timely, F.col("timestamp_hour") + closes_after_ms)
+    counts = ClosingGroups(job, "closed_hours", hours, deadlines)
+    return ClosedHours(counts, job.append_to("set_aside_lines", strays))
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:

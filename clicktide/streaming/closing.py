@@ -13,15 +13,23 @@ class ClosingGroups:
 
     `groups` has the window first, then the other keys, then counts, minima or maxima. The table has
     all these columns but the window, or what `finish` makes of them, which gets all the groups of a
-    window at once.
+    window at once. `deadlines` is the aggregation's input, as `StreamJob.start` takes it.
     """
 
-    def __init__(self, job: StreamJob, name: str, groups: DataFrame, finish: Transform = as_is):
+    def __init__(
+        self,
+        job: StreamJob,
+        name: str,
+        groups: DataFrame,
+        deadlines: DataFrame,
+        finish: Transform = as_is,
+    ):
         self.job = job
         self.name = name
         self._window, self._schema = groups.columns[0], groups.schema
         self._finish = finish
-        self.table = job.append_to(name, groups.drop(self._window), per_batch=finish)
+        finished = groups.drop(self._window)
+        self.table = job.append_to(name, finished, per_batch=finish, deadlines=deadlines)
 
     def still_open(self) -> DataFrame:
         """The rows that the unfinished groups would give, as of the last committed batch."""

@@ -1,9 +1,11 @@
 """Health metrics for each partition of the live feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.clock import HOUR_MS, duration
+from clicktide.functions.clock import HOUR_MS, broker_ms, floor_to
 from clicktide.functions.lines import inspect_messages
 from clicktide.functions.measures import sums
 from clicktide.schemas import PARTITION
@@ -19,41 +21,41 @@ VOLUMES = ("row_count", "valid_rows", "value_bytes")
 def monitor_feed(messages: DataFrame, job: StreamJob) -> StreamTable:
     """Start publishing `feed_health`, with one row per partition and hour of arrival.
 
-    Distinct offsets are counted exactly, at one bit each: the state has a bitmap per block of
-    32,768 offsets, and the blocks also spread a busy partition over tasks.
+    Distinct offsets are counted exactly, at one bit each, in a bitmap per block of 32,768 offsets.
+    The blocks also spread a busy partition over tasks. Each batch writes blocks of its own and the
+    table merges them, so there is no state, and messages may come in any order.
     """
-    seen = F.bitmap_construct_agg(F.bitmap_bit_position("msg_offset"))
-    changes = (
-        job.on_broker_clock(inspect_messages(messages))
-        .groupBy(
-            F.window("broker_ts", duration(HOUR_MS)),
-            *PARTITION,
-            F.bitmap_bucket_number("msg_offset").alias("block"),
-        )
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("reason").isNull()).alias("valid_rows"),
-            F.sum(F.coalesce(F.octet_length("msg_value"), F.lit(0))).alias("value_bytes"),
-            F.bitmap_count(seen).alias("offsets"),
-            F.max("msg_offset").alias("highest"),
-            F.min("msg_offset").alias("lowest"),
-        )
-        .withColumn("arrival_hour", F.unix_millis("window.start"))
-        .drop("window")
+    offset = F.col("msg_offset")
+    rows = inspect_messages(messages).select(
+        *PARTITION,
+        floor_to(broker_ms(), HOUR_MS).alias("arrival_hour"),
+        F.bitmap_bucket_number(offset).alias("block"),
+        F.bitmap_bit_position(offset).alias("bit"),
+        F.lit(1).alias("row_count"),
+        F.col("reason").isNull().cast("int").alias("valid_rows"),
+        F.zeroifnull(F.octet_length("msg_value")).alias("value_bytes"),
+        offset.alias("lowest"),
+        offset.alias("highest"),
     )
-    table = job.table(FEED_HEALTH, changes.schema, _latest_blocks).publish(FEED_HEALTH, _metrics)
-    job.start(FEED_HEALTH, changes, table.write, mode="update")
+    summarize = partial(_blocks, seen=F.bitmap_construct_agg("bit"))
+    merge = partial(_blocks, seen=F.bitmap_or_agg("seen"))
+    table = job.table(FEED_HEALTH, summarize(rows).schema, merge, split_by="arrival_hour")
+    table.publish(FEED_HEALTH, _metrics)
+    job.start(FEED_HEALTH, rows, lambda batch, number: table.write(summarize(batch), number))
     return table
 
 
-def _latest_blocks(changes: DataFrame) -> DataFrame:
-    growing = (F.max(name).alias(name) for name in (*VOLUMES, "offsets", "highest"))
-    blocks = changes.groupBy(*PARTITION, "arrival_hour", "block")
-    return blocks.agg(*growing, F.min("lowest").alias("lowest"))
+def _blocks(rows: DataFrame, seen: Column) -> DataFrame:
+    return rows.groupBy(*PARTITION, "arrival_hour", "block").agg(
+        *sums(VOLUMES),
+        F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"),
+        seen.alias("seen"),
+    )
 
 
 def _metrics(blocks: DataFrame) -> DataFrame:
-    offsets = F.sum("offsets")
+    offsets = F.sum(F.bitmap_count("seen"))
     topic_rows = F.sum("row_count").over(Window.partitionBy("topic", "arrival_hour"))
     return (
         blocks.groupBy(*PARTITION, "arrival_hour")

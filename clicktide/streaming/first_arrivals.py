@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.frames import stack
-from clicktide.functions.clock import MINUTE_MS, broker_ms, duration
+from clicktide.functions.clock import MINUTE_MS, broker_ms, duration, floor_to
 from clicktide.functions.lines import parse_messages
 from clicktide.functions.text import filled
 from clicktide.schemas import PLACE
 from clicktide.sources import tables
 from clicktide.storage.stream_table import StreamTable
 from clicktide.streaming.job import StreamJob
+from clicktide.streaming.lagging import with_deadline
 from clicktide.streaming.replay import replay
 
 RETRY_HORIZON_MS = 120 * MINUTE_MS
@@ -44,8 +45,9 @@ def drop_retries(
     periods = F.window("broker_ts", duration(2 * horizon_ms), duration(horizon_ms))
     in_own_period = broker_ms() >= F.unix_millis("window.start") + horizon_ms
     first_ms, previous_ms = F.unix_millis("first.broker_ts"), F.col("previous_ms")
+    valued = messages.where(F.col("msg_value").isNotNull())
     unique = (
-        job.on_broker_clock(messages.where(F.col("msg_value").isNotNull()))
+        job.on_broker_clock(valued)
         .transform(_stamped, "broker_ts", "kafka_partition", "msg_offset")
         .select(periods, "topic", "msg_value", "broker_ts", "arrival")
         .groupBy("msg_value", "topic", "window")
@@ -62,7 +64,8 @@ def drop_retries(
             "msg_value",
         )
     )
-    return job.append_to("unique_messages", unique, mode="update")
+    deadlines = with_deadline(valued, floor_to(broker_ms(), horizon_ms) + horizon_ms)
+    return job.append_to("unique_messages", unique, mode="update", deadlines=deadlines)
 
 
 def find_new_visitors(messages: DataFrame, job: StreamJob, master: DataFrame) -> StreamTable:

@@ -10,6 +10,7 @@ from clicktide.schemas import PRODUCT_HOUR
 from clicktide.sources import tables
 from clicktide.streaming.closing import ClosingGroups
 from clicktide.streaming.job import StreamJob
+from clicktide.streaming.lagging import with_deadline
 from clicktide.streaming.replay import replay
 from clicktide.streaming.running_views import IDLE_MS
 
@@ -20,8 +21,9 @@ def track_lives(messages: DataFrame, job: StreamJob, idle_ms: int = IDLE_MS) ->
     A life is a session on the broker's clock: any line keeps it going, and a gap over `idle_ms`
     ends it.
     """
+    lines = parse_messages(messages)
     lives = (
-        job.on_broker_clock(parse_messages(messages))
+        job.on_broker_clock(lines)
         .groupBy(F.session_window("broker_ts", duration(idle_ms)), *PRODUCT_HOUR)
         .agg(
             F.min(broker_ms()).alias("first_ms"),
@@ -29,7 +31,7 @@ def track_lives(messages: DataFrame, job: StreamJob, idle_ms: int = IDLE_MS) ->
             *action_counts(),
         )
     )
-    return ClosingGroups(job, "key_lives", lives)
+    return ClosingGroups(job, "key_lives", lives, with_deadline(lines, broker_ms() + idle_ms))
 
 
 def speed_idle_timeout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
-from clicktide.frames import Transform, as_is, empty_frame
+from clicktide.frames import Transform, as_is, empty_frame, stack
 from clicktide.functions.clock import MINUTE_MS, SECOND_MS, duration
-from clicktide.schemas import PLACE
+from clicktide.schemas import MESSAGE
 from clicktide.session import default_settings, is_local
 from clicktide.storage.folders import Folder, unique_name
 from clicktide.storage.scratch import cached
 from clicktide.storage.stream_table import StreamTable
+from clicktide.streaming.lagging import LagGuard, Sink
 
 log = logging.getLogger(__name__)
 
@@ -57,11 +58,6 @@ def computed_once(batch: DataFrame) -> Iterator[None]:
         yield
 
 
-def late_rows(batch: StreamingQueryProgress) -> int:
-    """The rows that a batch left out because they lay behind its watermark."""
-    return sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
-
-
 def newest_table(output: Folder, name: str) -> Folder:
     """The folder of the named table that the job with the newest checkpoint writes in `output`."""
     found = [folder for folder in output.children() if folder.name.rpartition("-")[0] == name]
@@ -74,8 +70,8 @@ class StreamJob:
     """Starts and stops queries that continue from `checkpoint` whenever it exists.
 
     `slack_ms` is how far one partition may be read behind another, by the broker's clock. Jobs that
-    release state by that clock wait so much longer. Use the job as a context manager to be sure
-    that its queries stop.
+    release state by that clock wait so much longer, and keep what lags even more in `lagging`. Use
+    the job as a context manager to be sure that its queries stop.
     """
 
     def __init__(
@@ -93,6 +89,7 @@ class StreamJob:
         self.interval_ms = interval_ms
         self.slack_ms = slack_ms
         self.queries: dict[str, StreamingQuery] = {}
+        self.lagging: dict[str, LagGuard] = {}
         self.generation = self._generation()
         self._settings = {**STATE_SETTINGS, **(settings or {})}
         if self.checkpoint.is_on_local_disk():
@@ -113,9 +110,11 @@ class StreamJob:
             (folder / unique_name()).touch()
         return folder.children()[0].name
 
-    def table(self, name: str, schema: StructType | str, merge: Transform = as_is) -> StreamTable:
+    def table(
+        self, name: str, schema: StructType | str, merge: Transform = as_is, **layout
+    ) -> StreamTable:
         """An output table. A new checkpoint gets a new one, beside those of earlier ones."""
-        return StreamTable(self.output / f"{name}-{self.generation}", schema, merge)
+        return StreamTable(self.output / f"{name}-{self.generation}", schema, merge, **layout)
 
     def pinned(self, name: str, compute: Callable[[], DataFrame]) -> Folder:
         """A Parquet folder that is computed at the first start and kept with the checkpoint."""
@@ -132,44 +131,56 @@ class StreamJob:
         """`messages` with a watermark on their arrival time, which no sender's clock can move."""
         return messages.withWatermark("broker_ts", duration(self.slack_ms))
 
-    def once_each(self, messages: DataFrame) -> DataFrame:
-        """`messages` without redeliveries, which have the place and arrival time of the first."""
-        return self.on_broker_clock(messages).dropDuplicates([*PLACE, "broker_ts"])
-
     def start(
         self,
         name: str,
         rows: DataFrame,
-        sink: Callable[[DataFrame, int], None],
+        sink: Sink,
         mode: str = "append",
+        deadlines: DataFrame | None = None,
     ) -> None:
-        """Start a query that hands each batch of `rows`, with its number, to `sink`."""
-        checkpoint = (self.checkpoint / name).path
+        """Start a query that hands each batch of `rows`, with its number, to `sink`.
+
+        A query with a watermark passes its input as `deadlines`, from `with_deadline`. The messages
+        that come too late for it are then logged and published as `<name>_lagging`.
+        """
+        checkpoint = self.checkpoint / name
+        if deadlines is not None:
+            kept = self.table(f"{name}_lagging", MESSAGE).publish(f"{name}_lagging")
+            self.lagging[name] = LagGuard(checkpoint, kept, sink)
+            rows, sink = stack(rows, deadlines), self.lagging[name]
         writer = (
             rows.writeStream.queryName(f"{name}_{self.generation}")
             .outputMode(mode)
             .trigger(processingTime=duration(self.interval_ms))
-            .option("checkpointLocation", checkpoint)
+            .option("checkpointLocation", checkpoint.path)
             .foreachBatch(sink)
         )
         with default_settings(self.spark, self._settings):
             self.queries[name] = writer.start()
 
     def append_to(
-        self, name: str, rows: DataFrame, mode: str = "append", per_batch: Transform = as_is
+        self,
+        name: str,
+        rows: DataFrame,
+        mode: str = "append",
+        per_batch: Transform = as_is,
+        deadlines: DataFrame | None = None,
     ) -> StreamTable:
         """Start appending `rows`, once each, to a table that is published as `name`.
 
         `per_batch` turns each batch into the rows to append, with all the freedom of a static plan.
         """
-        table = self.table(name, per_batch(empty_frame(self.spark, rows.schema)).schema)
+        schema = per_batch(empty_frame(self.spark, rows.schema)).schema
+        hour = "timestamp_hour" if "timestamp_hour" in schema.names else None
+        table = self.table(name, schema, split_by=hour).publish(name)
+        needs_cache = per_batch is not as_is and deadlines is None
 
-        def append_derived(batch: DataFrame, batch_id: int) -> None:
-            with computed_once(batch):
+        def append(batch: DataFrame, batch_id: int) -> None:
+            with computed_once(batch) if needs_cache else nullcontext():
                 table.write(per_batch(batch), batch_id)
 
-        table.publish(name)
-        self.start(name, rows, table.write if per_batch is as_is else append_derived, mode)
+        self.start(name, rows, append, mode, deadlines)
         return table
 
     def next_batch_id(self, name: str) -> int:
@@ -207,5 +218,3 @@ class StreamJob:
         log.info("%s: %d rows in %d ms", about, batch.numInputRows, batch.batchDuration)
         if 0 < self.interval_ms < batch.batchDuration:
             log.warning("%s took longer than the interval", about)
-        if late := late_rows(batch):
-            log.warning("%s lost %d rows that lagged by more than the slack", about, late)

@@ -1,15 +1,18 @@
 """What dominates the feed: the past hour's most viewed products, and each day's heavy values."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, duration
+from clicktide.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, broker_ms, duration, floor_to
 from clicktide.functions.lines import parse_messages
 from clicktide.functions.measures import PAGE_VIEW, is_action
 from clicktide.operators.ranking import top_per_group
 from clicktide.sources import tables
 from clicktide.storage.stream_table import StreamTable
 from clicktide.streaming.job import StreamJob
+from clicktide.streaming.lagging import with_deadline
 from clicktide.streaming.replay import replay
 
 LEADERBOARD = "leaderboard"
@@ -45,57 +48,53 @@ def keep_leaderboard(
         latest = F.max("page_view_count").alias("page_view_count")
         return leading(contenders.groupBy("window_start_ms", "product").agg(latest))
 
+    views = parse_messages(messages).where(is_action(PAGE_VIEW))
     changes = (
-        job.on_broker_clock(parse_messages(messages).where(is_action(PAGE_VIEW)))
+        job.on_broker_clock(views)
         .groupBy(F.window("broker_ts", duration(window_ms), duration(slide_ms)), "product")
         .agg(F.count("*").alias("page_view_count"))
         .withColumn("window_start_ms", F.unix_millis("window.start"))
     )
     schema = "window_start_ms bigint, place int, product string, page_view_count bigint"
-    table = job.table(LEADERBOARD, schema, merge).publish(LEADERBOARD)
+    table = job.table(LEADERBOARD, schema, merge, split_by="window_start_ms").publish(LEADERBOARD)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.write(leading(batch), batch_id)
 
-    job.start(LEADERBOARD, changes, upsert, mode="update")
+    first_end_ms = floor_to(broker_ms() - window_ms, slide_ms) + slide_ms + window_ms
+    job.start(LEADERBOARD, changes, upsert, "update", with_deadline(views, first_end_ms))
     return table
 
 
 def track_heavy_hitters(messages: DataFrame, job: StreamJob) -> StreamTable:
     """Start publishing `heavy_hitters`: the products and visitors with 1% of a day's lines.
 
-    A day's state is one frequent-items sketch per field, whose size does not depend on the number
-    of distinct values.
+    A day is one frequent-items sketch per field, whose size does not depend on the number of
+    distinct values. Each batch writes sketches of its own and the table merges them, so messages
+    may come in any order.
     """
-    sketches = [
-        F.expr(f"approx_top_k({field}, {HEAVY_PLACES}, {TRACKED_VALUES})") for field in HEAVY_FIELDS
-    ]
-    changes = (
-        job.on_broker_clock(parse_messages(messages))
-        .groupBy(F.window("broker_ts", duration(DAY_MS)))
-        .agg(
-            F.count("*").alias("day_lines"),
-            F.map_from_arrays(F.lit(list(HEAVY_FIELDS)), F.array(*sketches)).alias("frequent"),
-        )
-        .select(F.unix_millis("window.start").alias("arrival_day"), "day_lines", "frequent")
-    )
 
-    def latest(days: DataFrame) -> DataFrame:
-        return days.groupBy("arrival_day").agg(
-            F.max("day_lines").alias("day_lines"),
-            F.max_by("frequent", "day_lines").alias("frequent"),
-        )
+    def by_day(rows: DataFrame, sketch: str) -> DataFrame:
+        fields = (F.expr(f"{sketch}({name}, {TRACKED_VALUES}) AS {name}") for name in HEAVY_FIELDS)
+        return rows.groupBy("arrival_day").agg(F.sum("day_lines").alias("day_lines"), *fields)
 
     def heavy_values(days: DataFrame) -> DataFrame:
+        tops = (F.expr(f"approx_top_k_estimate({name}, {HEAVY_PLACES})") for name in HEAVY_FIELDS)
+        frequent = F.map_from_arrays(F.lit(list(HEAVY_FIELDS)), F.array(*tops))
         return (
-            days.select("*", F.explode("frequent").alias("field", "values"))
+            days.select("arrival_day", "day_lines", F.explode(frequent).alias("field", "values"))
             .select("*", F.inline("values").alias("field_value", "estimated_lines"))
             .where(F.col("estimated_lines") >= F.col("day_lines") * REPORTED_SHARE)
             .select("arrival_day", "field", "field_value", "estimated_lines", "day_lines")
         )
 
-    table = job.table(HEAVY_HITTERS, changes.schema, latest).publish(HEAVY_HITTERS, heavy_values)
-    job.start(HEAVY_HITTERS, changes, table.write, mode="update")
+    summarize = partial(by_day, sketch="approx_top_k_accumulate")
+    merge = partial(by_day, sketch="approx_top_k_combine")
+    day = floor_to(broker_ms(), DAY_MS).alias("arrival_day")
+    lines = parse_messages(messages).select(day, F.lit(1).alias("day_lines"), *HEAVY_FIELDS)
+    table = job.table(HEAVY_HITTERS, summarize(lines).schema, merge, split_by="arrival_day")
+    table.publish(HEAVY_HITTERS, heavy_values)
+    job.start(HEAVY_HITTERS, lines, lambda batch, number: table.write(summarize(batch), number))
     return table
 
 

@@ -18,6 +18,8 @@ from clicktide.streaming.replay import replay
 UPLOADED_ACTIVITY = "uploaded_activity"
 TALLIES = ("lines", *COUNTS)
 TALLY = f"product string, timestamp_hour bigint, lines bigint, {ACTION_COUNTS}"
+CONTRIBUTION = f"file_name string, {TALLY}"
+VERSION = "file_name string, counted_ts timestamp"
 
 
 def _net(rows: DataFrame, *keys: str) -> DataFrame:
@@ -44,14 +46,15 @@ def count_uploads(uploads: DataFrame, job: StreamJob) -> StreamTable:
     The job remembers which upload of a file it counted and what that contributed. A newer upload
     withdraws that contribution and adds its own; a repeated or older one changes nothing.
     """
-    versions = job.table("counted_uploads", "file_name string, counted_ts timestamp", _newest)
-    ledger = job.table("file_contributions", f"file_name string, {TALLY}", _net_by_file)
-    counts = job.table(UPLOADED_ACTIVITY, TALLY, _net_by_key)
+    versions = job.table("counted_uploads", VERSION, _newest, bucket_by=["file_name"])
+    ledger = job.table("file_contributions", CONTRIBUTION, _net_by_file, bucket_by=["file_name"])
+    counts = job.table(UPLOADED_ACTIVITY, TALLY, _net_by_key, split_by="timestamp_hour")
     counts.publish(UPLOADED_ACTIVITY, lambda rows: rows.drop("lines"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         counted = F.col("counted_ts")
-        arrived = attach(latest_uploads(batch), versions.read(before=batch_id), ["file_name"])
+        known = versions.read(before=batch_id, keys=batch.select("file_name").distinct())
+        arrived = attach(latest_uploads(batch), known, ["file_name"])
         with cached(arrived.where(counted.isNull() | (F.col("modified_ts") > counted))) as newer:
             lines = newer.select("file_name", F.explode(body_lines(F.col("body"))).alias("line"))
             added = (

@@ -38,7 +38,8 @@ def merge_profiles(profiles: DataFrame) -> DataFrame:
 def keep_profiles(messages: DataFrame, job: StreamJob, master: DataFrame) -> StreamTable:
     """Start publishing `visitor_profiles`: those of `master`, with later messages merged in."""
     schema = profiles_of(master).schema
-    table = job.table(VISITOR_PROFILES, schema, merge_profiles).publish(VISITOR_PROFILES)
+    table = job.table(VISITOR_PROFILES, schema, merge_profiles, bucket_by=["visitor"])
+    table.publish(VISITOR_PROFILES)
     later = continue_from_master(messages, job, master, table, profiles_of)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

@@ -7,17 +7,20 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.functions.clock import floor_to
+from clicktide.operators.joins import collect_bounded
 from clicktide.session import default_settings
 from clicktide.sources.messages import MessageSource
 from clicktide.storage.folders import Folder
 from clicktide.storage.partitioned import write_folders
 from clicktide.storage.scratch import scratch_folder
-from clicktide.streaming.job import StreamJob, late_rows
+from clicktide.streaming.job import StreamJob
 
 Output = TypeVar("Output")
 
 MIN_BATCHES = 3
 MAX_BATCHES = 1000
+MAX_PERIODS = 100_000
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
 
@@ -34,10 +37,17 @@ class Replay:
 
     Spark writes all batches in one pass. Each is then renamed into the stream's inbox when the one
     before is done, so that one batch, of however many files, is one micro-batch. The batches are
-    about equally large, except that one begins at each of the `pauses_ms`.
+    about equally large, except that one begins at each of the `pauses_ms`. A job whose results
+    depend on where batches end gets one batch per period of `batch_ms` instead, on any cluster.
     """
 
-    def __init__(self, rows: DataFrame, clock: str = "broker_ts", pauses_ms: Sequence[int] = ()):
+    def __init__(
+        self,
+        rows: DataFrame,
+        clock: str = "broker_ts",
+        pauses_ms: Sequence[int] = (),
+        batch_ms: int | None = None,
+    ):
         self.spark = rows.sparkSession
         self.schema = rows.schema
         self.folder = scratch_folder(self.spark, "replay")
@@ -46,10 +56,15 @@ class Replay:
 
         cores = self.spark.sparkContext.defaultParallelism
         count, times = _count_and_quantiles(rows, clock)
-        needed = math.ceil(count / (cores * MAX_ROWS_PER_TASK))
-        batches = min(max(needed, MIN_BATCHES - len(pauses_ms), 1), MAX_BATCHES)
-        even_cuts = (times[MAX_BATCHES * step // batches] for step in range(1, batches) if count)
-        self._cuts_ms = sorted({*even_cuts, *pauses_ms})
+        if batch_ms:
+            periods = rows.select(floor_to(F.unix_millis(clock), batch_ms)).distinct()
+            cuts = [row[0] for row in collect_bounded(periods, MAX_PERIODS, "periods")]
+            batches = max(len(cuts), 1)
+        else:
+            needed = math.ceil(count / (cores * MAX_ROWS_PER_TASK))
+            batches = min(max(needed, MIN_BATCHES - len(pauses_ms), 1), MAX_BATCHES)
+            cuts = [times[MAX_BATCHES * step // batches] for step in range(1, batches) if count]
+        self._cuts_ms = sorted({*cuts, *pauses_ms})
         self._waiting = self._cut(rows, clock, max(count // (batches * cores), MIN_ROWS_PER_TASK))
 
     def __enter__(self) -> "Replay":
@@ -84,9 +99,9 @@ class Replay:
         for number in [number for number in sorted(self._waiting) if number <= last]:
             self._waiting.pop(number).move_to(self._inbox / str(number))
             job.drain()
-            for name, query in job.queries.items():
-                if late := sum(map(late_rows, query.recentProgress)):
-                    raise LateRowsError(f"{late} rows lay behind the watermark of {name}")
+            for name, lagging in job.lagging.items():
+                if lagging.count:
+                    raise LateRowsError(f"{lagging.count} rows lay behind the watermark of {name}")
 
     def _cut(self, rows: DataFrame, clock: str, rows_per_file: int) -> dict[int, Folder]:
         """Write the batches and return them by number. An empty table is one empty batch."""
@@ -100,10 +115,14 @@ class Replay:
 
 
 def replay(
-    rows: DataFrame, start: Callable[..., Output], clock: str = "broker_ts", **options
+    rows: DataFrame,
+    start: Callable[..., Output],
+    clock: str = "broker_ts",
+    batch_ms: int | None = None,
+    **options,
 ) -> Output:
     """Run `start(stream, job, **options)` over all of `rows`, stop it and return what it gave."""
-    with Replay(rows, clock) as recording, recording.job() as job:
+    with Replay(rows, clock, batch_ms=batch_ms) as recording, recording.job() as job:
         output = start(recording.stream(), job, **options)
         recording.play(job)
     return output

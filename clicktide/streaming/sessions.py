@@ -11,6 +11,7 @@ from clicktide.operators.sessions import SESSION_GAP_MS
 from clicktide.sources import tables
 from clicktide.streaming.closing import ClosingGroups
 from clicktide.streaming.job import StreamJob
+from clicktide.streaming.lagging import with_deadline
 from clicktide.streaming.replay import replay
 
 CLOCK_TOLERANCE_MS = 2 * HOUR_MS
@@ -36,8 +37,9 @@ def on_event_clock(hits: DataFrame, job: StreamJob) -> DataFrame:
 
 def build_sessions(messages: DataFrame, job: StreamJob) -> ClosingGroups:
     """Start appending to `live_sessions` each session that no late hit can extend or bridge."""
+    hits = timely_hits(messages)
     sessions = (
-        on_event_clock(timely_hits(messages), job)
+        on_event_clock(hits, job)
         .groupBy(F.session_window("event_ts", duration(SESSION_GAP_MS)), "visitor")
         .agg(
             F.min("event_ms").alias("start_ms"),
@@ -46,7 +48,8 @@ def build_sessions(messages: DataFrame, job: StreamJob) -> ClosingGroups:
             *action_counts(),
         )
     )
-    return ClosingGroups(job, "live_sessions", sessions)
+    deadlines = with_deadline(hits, F.col("event_ms") + SESSION_GAP_MS)
+    return ClosingGroups(job, "live_sessions", sessions, deadlines)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

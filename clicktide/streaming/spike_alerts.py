@@ -20,6 +20,7 @@ SPIKE_FACTOR = 4
 MIN_VIEWS = 5
 
 BASELINE = "product string, hour_of_day bigint, usual_views double, threshold bigint"
+BASELINE_KEY = ("product", "hour_of_day")
 
 
 def usual_levels(master: DataFrame, until_ms: int, days: int = BASELINE_DAYS) -> DataFrame:
@@ -42,7 +43,9 @@ def raise_spike_alerts(messages: DataFrame, job: StreamJob, usual: DataFrame) ->
     `usual` comes from `usual_levels`. It is kept with the checkpoint, because a threshold that
     moved at a restart could be crossed twice.
     """
-    baseline = job.spark.read.schema(BASELINE).parquet(job.pinned("baseline", lambda: usual).path)
+    baseline = StreamTable(job.checkpoint / "usual_levels", BASELINE, bucket_by=BASELINE_KEY)
+    if not baseline.holds():
+        baseline.load(usual)
     views = parse_messages(messages).where(is_action(PAGE_VIEW)).select(*PRODUCT_HOUR, broker_ms())
     totals = views.groupBy(*PRODUCT_HOUR).agg(F.count("*").alias("total"))
     return job.append_to(
@@ -53,10 +56,11 @@ def raise_spike_alerts(messages: DataFrame, job: StreamJob, usual: DataFrame) ->
     )
 
 
-def _crossings(batch: DataFrame, baseline: DataFrame) -> DataFrame:
+def _crossings(batch: DataFrame, baseline: StreamTable) -> DataFrame:
     """The keys that a batch takes past their threshold, and the moment at which it does.
 
-    Only those keys are ordered by time, and they have at most one row per millisecond.
+    Only those keys are ordered by time. Their views are counted per millisecond before any join,
+    so a hot product brings no more rows than that to one task.
     """
     total, threshold = F.col("total"), F.col("threshold")
     keys = batch.groupBy(*PRODUCT_HOUR).agg(
@@ -64,16 +68,15 @@ def _crossings(batch: DataFrame, baseline: DataFrame) -> DataFrame:
     )
     busy = keys.where(total.isNotNull()).select("*", hour_of_day())
     crossing = (
-        attach(busy, baseline, ["product", "hour_of_day"])
+        attach(busy, baseline.read(keys=busy.select(*BASELINE_KEY)), BASELINE_KEY)
         .fillna({"usual_views": 0.0, "threshold": MIN_VIEWS})
         .where((F.col("before") < threshold) & (total >= threshold))
         .select(*PRODUCT_HOUR, "usual_views", (threshold - F.col("before")).alias("missing"))
     )
     so_far = F.sum("count").over(Window.partitionBy(*PRODUCT_HOUR).orderBy("broker_ms"))
+    moments = batch.where(total.isNull()).groupBy(*PRODUCT_HOUR, "broker_ms").count()
     return (
-        attach(batch.where(total.isNull()), crossing, PRODUCT_HOUR, "inner")
-        .groupBy(*crossing.columns, "broker_ms")
-        .count()
+        attach(moments, crossing, PRODUCT_HOUR, "inner")
         .withColumn("so_far", so_far)
         .where(F.col("so_far") >= F.col("missing"))
         .groupBy(*PRODUCT_HOUR, "usual_views")

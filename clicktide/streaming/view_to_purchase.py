@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.clock import HOUR_MS, duration
+from clicktide.functions.clock import HOUR_MS, duration, floor_to
 from clicktide.functions.measures import PAGE_VIEW, PURCHASE, is_action
-from clicktide.operators.joins import attach
+from clicktide.operators.joins import attach, attach_salted
 from clicktide.schemas import PLACE
 from clicktide.sources import tables
 from clicktide.streaming.closing import ClosingGroups
 from clicktide.streaming.job import StreamJob
+from clicktide.streaming.lagging import with_deadline
 from clicktide.streaming.replay import replay
 from clicktide.streaming.sessions import on_event_clock, timely_hits
 
@@ -26,17 +27,19 @@ def match_purchases(messages: DataFrame, job: StreamJob) -> ClosingGroups:
     and the views of that hour and the one before. When the watermark closes a window, its hits
     leave the state and are matched by a linear scan.
     """
-    hits = on_event_clock(timely_hits(messages).where(is_action(PAGE_VIEW, PURCHASE)), job)
+    hits = timely_hits(messages).where(is_action(PAGE_VIEW, PURCHASE))
     windows = F.window("event_ts", duration(2 * VIEW_WINDOW_MS), duration(VIEW_WINDOW_MS))
     hit = (*PLACE, *SHOPPER, "action", "event_ms")
     waiting = (
-        hits.select(windows, *hit)
+        on_event_clock(hits, job)
+        .select(windows, *hit)
         .withColumn("window_ms", F.unix_millis("window.start"))
         .where(is_action(PAGE_VIEW) | _in_last_hour())
         .groupBy("window", "window_ms", *hit)
         .agg(F.count("*").alias("deliveries"))
     )
-    return ClosingGroups(job, PURCHASE_VIEWS, waiting, _with_prior_views)
+    deadlines = with_deadline(hits, floor_to("event_ms", VIEW_WINDOW_MS) + VIEW_WINDOW_MS)
+    return ClosingGroups(job, PURCHASE_VIEWS, waiting, deadlines, _with_prior_views)
 
 
 def _in_last_hour() -> Column:
@@ -47,7 +50,8 @@ def _with_prior_views(hits: DataFrame) -> DataFrame:
     """Each window's purchases with the number of views up to an hour before, and the first.
 
     Those are the views of the purchase's hour up to its minute, and those of the hour before from
-    that minute on. Both are running totals over at most one row per millisecond.
+    that minute on. Both are running totals over at most one row per millisecond. Hits are reduced
+    to those rows before any join, since adaptive execution is off in a stateful query's batches.
     """
     keys = ("window_ms", *SHOPPER)
     purchases = hits.where(is_action(PURCHASE))
@@ -59,13 +63,12 @@ def _with_prior_views(hits: DataFrame) -> DataFrame:
     views = [F.sum(F.when(half, F.col("views")).otherwise(0)).over(run) for half, run in halves]
     firsts = [F.min(F.when(half, F.col("view_ms"))).over(run) for half, run in halves]
     view_ms = F.when(is_action(PAGE_VIEW), F.col("event_ms"))
-    moments = (
-        attach(hits, purchases.select(*keys).distinct(), keys, "left_semi")
-        .groupBy(*keys, "event_ms")
-        .agg(F.count(view_ms).alias("views"), F.min(view_ms).alias("view_ms"))
-        .withColumns({"prior_views": sum(views), "first_view_ms": F.least(*firsts)})
+    moments = hits.groupBy(*keys, "event_ms").agg(
+        F.count(view_ms).alias("views"), F.min(view_ms).alias("view_ms")
     )
-    return attach(purchases, moments, [*keys, "event_ms"]).select(
+    of_buyers = attach(moments, purchases.select(*keys).distinct(), keys, "left_semi")
+    totals = of_buyers.withColumns({"prior_views": sum(views), "first_view_ms": F.least(*firsts)})
+    return attach_salted(purchases, totals, [*keys, "event_ms"], spread_by=PLACE).select(
         *PLACE, *SHOPPER, F.col("event_ms").alias("purchase_ms"), "prior_views", "first_view_ms"
     )
 

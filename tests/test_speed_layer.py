@@ -5,11 +5,11 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clicktide.functions.clock import DAY_MS
+from clicktide.functions.clock import DAY_MS, now_ms
 from clicktide.plans.serving import SERVED_ACTIVITY, serve_activity, store_counts_with_offsets
 from clicktide.plans.speed_layer import start_speed_layer
 from clicktide.storage.batch_views import Versions
-from clicktide.streaming.feed_health import monitor_feed
+from clicktide.streaming.idle_timeout import track_lives
 from clicktide.streaming.replay import LateRowsError, replay
 from clicktide.streaming.running_views import (
     RUNNING_VIEWS,
@@ -44,14 +44,26 @@ def test_idle_keys_leave_the_state_but_keep_their_published_values(spark, feed):
     with feed.job(idle_batches=True) as job:
         table = keep_running_views(feed.stream(), job, idle_ms=200)
         feed.send(hit(), to=job)
-        time.sleep(0.2)
+        time.sleep(0.25)
+        as_of_ms = now_ms()
         feed.send(hit(product=SOAP), to=job)
-        assert bag(state_snapshot(spark, job.checkpoint.path)) == bag_of((SOAP, NOON, 0, 0, 1, 1))
+        assert feed.state_rows(RUNNING_VIEWS) == 1
+        assert bag(state_snapshot(job, 200, as_of_ms)) == bag_of((SOAP, NOON, 0, 0, 1, 1))
         feed.send(hit(), to=job)
     assert bag(table.view(SPEED_ACTIVITY)) == bag_of((TEA, NOON, 0, 0, 2), (SOAP, NOON, 0, 0, 1))
     assert bag(table.view(SPEED_VISITORS)) == bag_of((TEA, NOON, 1), (SOAP, NOON, 1))
 
 
+def test_a_key_that_stays_busy_over_several_periods_has_its_full_totals_in_a_snapshot(feed):
+    with feed.job(idle_batches=True) as job:
+        keep_running_views(feed.stream(), job, idle_ms=10)
+        for number in range(3):
+            as_of_ms = now_ms()
+            feed.send(hit(), hit(visitor=f"Visitor-{number}"), to=job)
+    assert feed.state_rows(RUNNING_VIEWS) == 1
+    assert bag(state_snapshot(job, 10, as_of_ms)) == bag_of((TEA, NOON, 0, 0, 6, 3))
+
+
 def test_a_new_batch_version_takes_over_from_the_speed_view_without_doubling(spark, feed, folder):
     versions = Versions(folder / "views")
     feed.send(hit(), hit(), hit(product=SOAP))
@@ -70,12 +82,12 @@ def test_waiting_reports_lagging_rows_and_ends_with_the_error_of_any_query(feed,
         raise Crash("disk full")
 
     with feed.job() as job, pytest.raises(StreamingQueryException, match="disk full"):
-        monitor_feed(feed.stream(), job)
+        track_lives(feed.stream(), job)
         for arrival in (600, 601, 0):
             feed.send(hit(minute(arrival)), to=job)
         job.start("failing", feed.stream(), fail)
         job.wait(poll_seconds=0.05)
-    assert "feed_health, batch 2 lost 1 rows" in caplog.text
+    assert "key_lives, batch 2: 1 lagging rows" in caplog.text
     assert not any(query.isActive for query in job.queries.values())
 
 
@@ -90,8 +102,11 @@ def test_a_replay_delivers_all_rows_in_several_batches_in_time_order(spark, feed
     assert len(batches) == 3
     assert [offset for batch in batches for (offset,) in sorted(batch)] == list(range(12))
 
+    batches = replay(spark.read.parquet(str(feed.inbox)), record_batches, batch_ms=5 * 60_000)
+    assert [batch.total() for batch in batches] == [5, 5, 2]
+
 
 def test_a_replay_fails_rather_than_lose_arrivals_from_before_1970(spark, feed):
     feed.send(hit(broker_ts=-DAY_MS))
     with pytest.raises(LateRowsError):
-        replay(spark.read.parquet(str(feed.inbox)), monitor_feed)
+        replay(spark.read.parquet(str(feed.inbox)), track_lives)
