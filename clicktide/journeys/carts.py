@@ -61,22 +61,18 @@ def funnel(records: DataFrame) -> DataFrame:
     )
 
 
-def carts_with_closing(
-    records: DataFrame, closing_actions: Sequence[str], within: Sequence[str] = ()
-) -> DataFrame:
+def carts_with_closing(records: DataFrame, closing_actions: Sequence[str]) -> DataFrame:
     """Every add-to-cart record with `closing`, which is null if nothing closed it within a day.
 
     `closing` has the time, id and action of the first later record with one of the
-    `closing_actions` and the same visitor, product and `within` columns.
+    `closing_actions` and the same visitor and product.
     """
     closes = is_action(*closing_actions)
     relevant = records.where(filled("visitor", "product") & (is_action(ADD_TO_CART) | closes))
-    closer = F.when(closes, F.struct(*RECORD_ORDER, "action"))
+    next_closer = Running(F.min, F.when(closes, F.struct(*RECORD_ORDER, "action")), backward=True)
     in_time = difference("closing.event_ms", "event_ms") <= CART_LIFE_MS
     return (
-        along_records(
-            relevant, ["visitor", "product", *within], closing=Running(F.min, closer, backward=True)
-        )
+        along_records(relevant, ["visitor", "product"], closing=next_closer)
         .where(is_action(ADD_TO_CART))
         .withColumn("closing", F.when(in_time, F.col("closing")))
     )

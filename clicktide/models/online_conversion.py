@@ -6,56 +6,72 @@ under a Gaussian prior. Learning from more carts only adds to the sums, so the m
 one machine, and a batch is learned exactly once like any other upsert.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.frames import record, stack
-from clicktide.functions.clock import HOUR_MS, broker_ms, duration
+from clicktide.functions.clock import HOUR_MS, broker_ms, shifted, slot
 from clicktide.functions.lines import parse_messages
 from clicktide.functions.measures import ADD_TO_CART, PURCHASE, is_action, sums
 from clicktide.functions.text import filled
 from clicktide.journeys.carts import CART_LIFE_MS, carts_with_closing
-from clicktide.operators.joins import attach
+from clicktide.operators.joins import attach_salted, collect_bounded
 from clicktide.schemas import PLACE
 from clicktide.sources import tables
-from clicktide.storage.scratch import cached, materialize
+from clicktide.storage.scratch import cached, materialize, scratch_scope
+from clicktide.storage.stream_table import MAX_PARTS
 from clicktide.streaming.bootstrap import continue_from_master
-from clicktide.streaming.job import StreamJob, computed_once
+from clicktide.streaming.job import StreamJob
 from clicktide.streaming.replay import replay
-from clicktide.streaming.sessions import CLOCK_TOLERANCE_MS, on_event_clock
 
 CART_SCORES = "cart_scores"
 FEATURES = ("visitor", "product")
 SHOP = "shop"
 PRIOR_PRECISION = 3.0
-# The carts of a period this long are learned together.
-LESSON_MS = 4 * HOUR_MS
+# The model learns whenever the broker's clock enters a new period of this length.
+LESSON_MS = 6 * HOUR_MS
+# Sums of doubles differ in their last places with the number of tasks; scores should not.
+SCORE_PLACES = 9
 
+MODEL_KEY = ("feature", "value")
 MODEL = "feature string, value string, evidence double, precision double"
-CART = "topic string, kafka_partition bigint, msg_offset bigint, visitor string, product string"
-SCORE = f"{CART}, batch_id bigint, probability double"
-OUTCOME = f"{CART}, converted boolean"
+HIT = "visitor string, product string, event_ms bigint"
+SCORE = (
+    f"topic string, kafka_partition bigint, msg_offset bigint, {HIT}, broker_ms bigint, "
+    "lesson bigint, batch_id bigint, probability double"
+)
 
 
 def _add_up(model: DataFrame) -> DataFrame:
-    return model.groupBy("feature", "value").agg(*sums(["evidence", "precision"]))
+    return model.groupBy(*MODEL_KEY).agg(*sums(["evidence", "precision"]))
+
+
+def _latest(arrivals: DataFrame) -> DataFrame:
+    return arrivals.agg(F.max("broker_ms").alias("broker_ms"))
 
 
-def _with_outcome(
-    hits: DataFrame, within: Sequence[str] = (), identity: Sequence[str] = ()
-) -> DataFrame:
+def _with_outcome(hits: DataFrame, *identity: str) -> DataFrame:
     """The carts among `hits`, with `converted`. Of equal times, the purchase counts as later."""
     ordered = hits.withColumn("record_id", F.struct(is_action(PURCHASE), *identity))
-    carts = carts_with_closing(ordered, [PURCHASE], within)
+    carts = carts_with_closing(ordered, [PURCHASE])
     return carts.withColumn("converted", F.col("closing").isNotNull())
 
 
-def _model_keys(hits: DataFrame) -> DataFrame:
-    """The rows of the model that predictions for `hits` depend on."""
-    keys = (record(feature=name, value=F.col(name)) for name in FEATURES)
-    return hits.select(F.inline(F.array(record(feature=SHOP, value=""), *keys))).distinct()
+def _labelled(carts: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Add whether a purchase followed within a day, by the lines' own times."""
+    bought = purchases.select(*FEATURES, "event_ms", F.lit(PURCHASE).alias("action")).distinct()
+    hits = stack(carts.withColumn("action", F.lit(ADD_TO_CART)), bought)
+    return _with_outcome(hits, *PLACE).select(*carts.columns, "converted")
+
+
+def _feature_keys() -> list[Column]:
+    return [record(feature=name, value=F.col(name)) for name in FEATURES]
+
+
+def _model_keys(carts: DataFrame) -> DataFrame:
+    """The rows of the model that predictions for `carts` depend on."""
+    keys = F.array(record(feature=SHOP, value=""), *_feature_keys())
+    return carts.select(F.inline(keys)).distinct()
 
 
 def _base_log_odds(model: DataFrame) -> Column:
@@ -65,15 +81,21 @@ def _base_log_odds(model: DataFrame) -> Column:
     return F.log(F.lit((purchases + 1) / (carts - purchases + 1)))
 
 
-def _predict(carts: DataFrame, model: DataFrame, base: Column) -> DataFrame:
-    """Add the weight of each feature and the `probability` that they give."""
+def _predict(carts: DataFrame, model: DataFrame) -> DataFrame:
+    """Add to distinct carts the weight of each feature, and the `probability` that they give."""
+    features = carts.select("*", F.inline(F.array(*_feature_keys())))
     weight = F.col("evidence") / (F.col("precision") + PRIOR_PRECISION)
-    for feature in FEATURES:
-        weights = model.where(F.col("feature") == feature).select("value", weight)
-        carts = attach(carts, weights.toDF(feature, f"{feature}_weight"), [feature])
-    names = [f"{feature}_weight" for feature in FEATURES]
-    log_odds = base + sum(map(F.col, names))
-    return carts.fillna(0.0, names).withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+    weights = (
+        F.zeroifnull(F.max(F.when(F.col("feature") == name, weight))).alias(f"{name}_weight")
+        for name in FEATURES
+    )
+    log_odds = _base_log_odds(model) + sum(F.col(f"{name}_weight") for name in FEATURES)
+    return (
+        attach_salted(features, model, MODEL_KEY, spread_by=PLACE)
+        .groupBy(*carts.columns)
+        .agg(*weights)
+        .withColumn("probability", F.round(1 / (1 + F.exp(-log_odds)), SCORE_PLACES))
+    )
 
 
 def _lessons(predicted: DataFrame, carts: Column) -> DataFrame:
@@ -98,73 +120,86 @@ def initial_model(master: DataFrame) -> DataFrame:
     return _lessons(carts.withColumns(untrained | {"probability": F.lit(rate)}), F.col("count"))
 
 
-def _shopping_hits(messages: DataFrame, job: StreamJob) -> DataFrame:
-    """Carts and purchases. A time far from the arrival is moved toward it, so none waits long."""
-    shopping = parse_messages(messages).where(filled(*FEATURES) & is_action(ADD_TO_CART, PURCHASE))
-    earliest, latest = broker_ms() - CLOCK_TOLERANCE_MS, broker_ms() + CLOCK_TOLERANCE_MS
-    event_ms = F.least(F.greatest("event_ms", earliest), latest).alias("event_ms")
-    return on_event_clock(shopping.select(*PLACE, *FEATURES, "action", event_ms), job)
-
-
-def _held_for_a_day(hits: DataFrame) -> DataFrame:
-    """Each `lesson`'s carts and the purchases that may follow them, emitted once all are in."""
-    windows = F.window("event_ts", duration(LESSON_MS + CART_LIFE_MS), duration(LESSON_MS))
-    hit = (*PLACE, *FEATURES, "action", "event_ms")
-    return (
-        hits.select(windows, *hit)
-        .withColumn("lesson", F.unix_millis("window.start"))
-        .where(is_action(PURCHASE) | (F.col("event_ms") < F.col("lesson") + LESSON_MS))
-        .groupBy("window", "lesson", *hit)
-        .count()
-        .select("lesson", *hit)
-    )
-
-
 class OnlineConversionModel:
-    """Scores each cart into `cart_scores` as it arrives, and learns from it a day later.
+    """Scores each cart into `cart_scores` as it arrives, and learns from it when its day is over.
 
     Waiting out the whole day, also for carts that sell at once, keeps early purchases from biasing
-    the model. Model, waiting carts and scores all advance with the checkpoint.
+    the model. Carts wait in their table, filed under the `lesson` that will learn them, so the job
+    needs no watermark: a cart that comes after its day simply joins the next lesson. A purchase
+    that comes after the lesson counts in `results`, but is not learned.
     """
 
     def __init__(self, messages: DataFrame, job: StreamJob, master: DataFrame):
-        self.model = job.table("conversion_model", MODEL, _add_up)
-        self.scores = job.table(CART_SCORES, SCORE).publish(CART_SCORES)
-        self.outcomes = job.table("cart_outcomes", OUTCOME)
+        self.model = job.table("conversion_model", MODEL, _add_up, bucket_by=MODEL_KEY)
+        self.scores = job.table(CART_SCORES, SCORE, split_by="lesson").publish(CART_SCORES)
+        self.purchases = job.table("purchases", f"{HIT}, period bigint", split_by="period")
+        self.clock = job.table("broker_clock", "broker_ms bigint", _latest)
 
         later = continue_from_master(messages, job, master, self.model, initial_model)
-        hits = _shopping_hits(later, job)
-        new_carts = hits.where(is_action(ADD_TO_CART)).dropDuplicates([*PLACE, "event_ts"])
-        work = stack(new_carts.drop("event_ts"), _held_for_a_day(hits))
-        job.start(CART_SCORES, work, self._advance)
+        job.start(CART_SCORES, later.select(*PLACE, broker_ms(), "msg_value"), self._advance)
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch):
-            relevant = self.model.read(before=batch_id, keys=_model_keys(batch))
-            with cached(relevant) as model:
-                base = _base_log_odds(model)
-                self._score(batch.where(F.col("lesson").isNull()), model, base, batch_id)
-                self._learn(batch.where(F.col("lesson").isNotNull()), model, base, batch_id)
-
-    def _score(self, carts: DataFrame, model: DataFrame, base: Column, batch_id: int) -> None:
-        number = F.lit(batch_id).cast("bigint").alias("batch_id")
-        scored = _predict(carts, model, base).select(*PLACE, *FEATURES, number, "probability")
-        self.scores.write(scored, batch_id)
-
-    def _learn(self, hits: DataFrame, model: DataFrame, base: Column, batch_id: int) -> None:
-        carts = _with_outcome(hits, ["lesson"], PLACE)
-        self.outcomes.write(carts.select(*PLACE, *FEATURES, "converted"), batch_id)
-        predicted = _predict(self.outcomes.written_by(batch_id), model, base)
-        self.model.write(_lessons(predicted, carts=F.lit(1)), batch_id)
+        first_ms, last_ms = batch.agg(F.min("broker_ms"), F.max("broker_ms")).first()
+        if last_ms is None:
+            return
+        (before_ms,) = self.clock.read(before=batch_id).first()
+        before_ms = last_ms if before_ms is None else before_ms
+        due = range(before_ms // LESSON_MS, max(before_ms, last_ms) // LESSON_MS)
+
+        shopping = parse_messages(batch).where(filled(*FEATURES) & is_action(ADD_TO_CART, PURCHASE))
+        hits = shopping.select(*PLACE, *FEATURES, "event_ms", "broker_ms", "action")
+        with cached(hits), scratch_scope():
+            purchases = hits.where(is_action(PURCHASE)).select(*FEATURES, "event_ms", _period())
+            self.purchases.write(purchases, batch_id)
+            if due:
+                self._learn(due, batch_id)
+            carts = hits.where(is_action(ADD_TO_CART)).drop("action").distinct()
+            scored = self.scores.read(before=batch_id).where(
+                (F.col("lesson") >= first_ms // LESSON_MS) & (F.col("broker_ms") >= first_ms)
+            )
+            self._score(carts.join(scored, list(PLACE), "left_anti"), due.stop, batch_id)
+        now = batch.sparkSession.range(last_ms, last_ms + 1, numPartitions=1).toDF("broker_ms")
+        self.clock.write(now, batch_id)
+
+    def _learn(self, lessons: range, batch_id: int) -> None:
+        carts = self.scores.read().where(F.col("lesson").between(lessons[0], lessons[-1]))
+        carts = carts.select(*PLACE, *FEATURES, "event_ms")
+        periods = collect_bounded(carts.select(_period()).distinct(), MAX_PARTS, "periods")
+        if not periods:
+            return
+        ahead = range(CART_LIFE_MS // LESSON_MS + 1)
+        following = sorted({period + step for (period,) in periods for step in ahead})
+        purchases = self.purchases.read().where(F.col("period").isin(following))
+        relevant = self.model.read(before=batch_id, keys=_model_keys(carts))
+        with cached(_labelled(carts, purchases)) as labelled, cached(relevant) as model:
+            self.model.write(_lessons(_predict(labelled, model), carts=F.lit(1)), batch_id)
+
+    def _score(self, carts: DataFrame, next_lesson: int, batch_id: int) -> None:
+        lesson = F.greatest(slot(shifted("event_ms", CART_LIFE_MS), LESSON_MS), F.lit(next_lesson))
+        marks = {"lesson": lesson, "batch_id": F.lit(batch_id).cast("bigint")}
+        with cached(carts), cached(self.model.read(keys=_model_keys(carts))) as model:
+            scored = _predict(carts, model).withColumns(marks)
+            self.scores.write(scored.select(*self.scores.schema.names), batch_id)
 
     def results(self) -> DataFrame:
         """Each cart's score, and whether it `converted`, which is null while its day lasts."""
-        outcomes = self.outcomes.read().select(*PLACE, "converted")
-        return self.scores.read().join(outcomes, list(PLACE), "left")
+        (now_ms,) = self.clock.read().first()
+        day_is_over = shifted("event_ms", CART_LIFE_MS) <= F.lit(now_ms)
+        return _labelled(self.scores.read(), self.purchases.read()).select(
+            *PLACE,
+            *FEATURES,
+            "batch_id",
+            "probability",
+            F.when(day_is_over, F.col("converted")).alias("converted"),
+        )
+
+
+def _period() -> Column:
+    return slot("event_ms", LESSON_MS).alias("period")
 
 
 def online_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new cart in the retained messages: its score on arrival and its later outcome."""
     master = tables.master_activity(spark, data_dir)
     messages = tables.weblog_messages(spark, data_dir)
-    return replay(messages, OnlineConversionModel, master=master).results()
+    return replay(messages, OnlineConversionModel, batch_ms=LESSON_MS, master=master).results()

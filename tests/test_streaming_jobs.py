@@ -148,15 +148,26 @@ def test_the_online_model_learns_each_outcome_once_and_then_tells_visitors_apart
         return [hit(ms, "add_to_cart", visitor) for visitor in ("Buyer", "Browser")]
 
     first_day = [*carts(NOON), hit(NOON + DAY_MS, "purchase", "Buyer")]
-    for batch in (first_day + carts(NOON + 2 * DAY_MS), carts(NOON + 2 * DAY_MS + 1)):
+    for batch in (first_day, carts(NOON + 2 * DAY_MS), carts(NOON + 2 * DAY_MS + 1)):
         feed.lose_last_commits()
-        with feed.job(idle_batches=True) as job:
+        with feed.job() as job:
             online = OnlineConversionModel(feed.stream(), job, activities(spark))
             feed.send(*batch, to=job)
 
     results = online.results().orderBy("msg_offset").collect()
     assert [row.converted for row in results] == [True, False, None, None, None, None]
-    assert [row.probability for row in results[:4]] == pytest.approx([0.5] * 4)
-    assert results[4].probability > 0.5 > results[5].probability
+    assert [row.probability for row in results[:2]] == pytest.approx([0.5] * 2)
+    assert results[4].probability == results[2].probability > 0.5 > results[5].probability
     shop = online.model.read().where("feature = 'shop'")
     assert bag(shop, "evidence", "precision") == bag_of((1.0, 2.0))
+
+
+def test_a_cart_that_arrives_long_after_its_purchase_is_scored_once_and_learned(spark, feed):
+    cart = hit(NOON, "add_to_cart", broker_ts=minute(30 * 60), msg_offset=50)
+    with feed.job() as job:
+        online = OnlineConversionModel(feed.stream(), job, activities(spark))
+        feed.send(hit(minute(5), "purchase"), hit(NOON + 3 * DAY_MS), to=job)
+        feed.send(cart, to=job)
+        feed.send(cart, hit(NOON + 4 * DAY_MS), to=job)
+    assert bag(online.results(), "msg_offset", "converted") == bag_of((50, True))
+    assert bag(online.model.read().where("feature = 'shop'"), "evidence") == bag_of((1.0,))
