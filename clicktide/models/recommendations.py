@@ -5,7 +5,7 @@ visitor has met. Affinities are sparse, so the best products of the whole catalo
 without scoring it: they are among those with an affinity and the most popular ones.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.frames import both_ways, stack, write_table
@@ -14,17 +14,17 @@ from clicktide.functions.measures import ADD_TO_CART, PURCHASE, is_action
 from clicktide.functions.text import filled
 from clicktide.operators.joins import attach
 from clicktide.operators.ranking import top_per_group
-from clicktide.operators.running import numbered
+from clicktide.operators.running import Running, numbered, with_running
 from clicktide.sources import tables
 from clicktide.storage.scratch import materialize, scratch_folder
 
 # Products are met together if a visitor's first sights of them are at most this many steps apart.
 CONTEXT_STEPS = 3
 # An affinity counts as zero unless it is seen twice and makes up this share of a product's context.
+# That regularises the model, and leaves a product at most 66 affinities however popular it is.
 MIN_AFFINITY = 0.015
 CONTEXT_PRIOR = 10
 AFFINITY_WEIGHT = 0.7
-PRODUCTS_PER_TASK = 10_000
 
 
 def _interests(activities: DataFrame) -> DataFrame:
@@ -43,20 +43,30 @@ def _catalogue(interests: DataFrame) -> DataFrame:
     return ranked.select("product", "rank", popularity.alias("popularity"))
 
 
-def _affinities(met: DataFrame) -> DataFrame:
-    """How much of the context of the product `rank` the product `other` makes up."""
-    # The history of a visitor who has seen much of the catalogue is dealt out to several tasks.
-    hand = F.pmod(F.hash("rank"), F.ceil(F.col("products") / PRODUCTS_PER_TASK))
-    within_hour = F.xxhash64("visitor", "rank")
-    in_order = Window.partitionBy("visitor", hand).orderBy("first_hour", within_hour)
-    following = F.array(*(F.lead("rank", step + 1).over(in_order) for step in range(CONTEXT_STEPS)))
-    together = (
-        met.withColumn("following", following)
-        .select("rank", F.explode(F.array_compact("following")).alias("other"))
+def met_together(met: DataFrame) -> DataFrame:
+    """How often, as `count`, visitors first met the products `rank` and `other` close together.
+
+    The master dataset has no times within an hour, so those sights take a pseudo-random order.
+    Each is numbered and joined to the next ones, which is the same for a history of any length.
+    """
+    sights = met.select("visitor", "first_hour", F.xxhash64("visitor", "rank").alias("tie"), "rank")
+    order = ["first_hour", "tie", "rank"]
+    steps = with_running(sights, ["visitor"], order, step=Running(F.sum, F.lit(1)))
+    steps = materialize(steps.select("visitor", "step", "rank"), "steps")
+    ahead = F.explode(F.sequence(F.col("step") + 1, F.col("step") + CONTEXT_STEPS))
+    return (
+        steps.withColumn("step", ahead)
+        .join(steps.withColumnRenamed("rank", "other"), ["visitor", "step"])
+        .select("rank", "other")
         .transform(both_ways, "rank", "other")
         .groupBy("rank", "other")
         .count()
     )
+
+
+def _affinities(met: DataFrame) -> DataFrame:
+    """How much of the context of the product `rank` the product `other` makes up."""
+    together = met_together(met)
     contexts = together.groupBy("rank").agg(F.sum("count").alias("context"))
     affinity = F.col("count") / (F.col("context") + CONTEXT_PRIOR)
     return (

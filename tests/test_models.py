@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.clock import DAY_MS, HOUR_MS, utc_ms
 from clicktide.models.cart_conversion import cart_examples
+from clicktide.models.recommendations import met_together
 from clicktide.models.similar_products import learn_vectors, nearest_products, product_moves
 from clicktide.sources import tables
 from clicktide.storage.scratch import materialize
@@ -87,10 +88,16 @@ def test_return_model_predicts_the_next_three_days(database):
 
 
 @pytest.mark.query("online_conversion_model", "odd")
-def test_every_new_cart_is_scored_once(database):
-    database.assert_result_is("""
-        SELECT DISTINCT topic, kafka_partition, msg_offset, visitor, product FROM new_lines
-        WHERE action = 'add_to_cart' AND visitor <> ''
+def test_every_new_cart_is_scored_once_and_labelled_by_the_lines_own_times(database):
+    database.assert_result_is(f"""
+        SELECT DISTINCT topic, kafka_partition, msg_offset, visitor, product,
+            CASE WHEN event_ms <= (SELECT epoch_ms(max(broker_ts)) - {DAY_MS} FROM weblog_messages)
+            THEN EXISTS (
+                FROM new_lines p
+                WHERE p.action = 'purchase' AND p.visitor = c.visitor AND p.product = c.product
+                  AND p.event_ms::HUGEINT - c.event_ms BETWEEN 0 AND {DAY_MS}
+            ) END AS converted
+        FROM new_lines c WHERE action = 'add_to_cart' AND visitor <> ''
     """)
     assert_all(database, "probability BETWEEN 0 AND 1")
 
@@ -100,6 +107,22 @@ def test_online_model_predicts_carts_before_it_learns_them(database):
     assert_predicts(database, "converted", min_auc=0.58)
 
 
+@pytest.mark.query("online_conversion_model", "sf0.1")
+def test_the_same_cart_is_scored_differently_after_the_model_has_learned(database):
+    changed = database.rows("""
+        SELECT count(DISTINCT probability) > 1 FROM result
+        GROUP BY visitor, product HAVING max(batch_id) - min(batch_id) > 6
+    """)
+    assert changed and set(changed) == {(True,)}
+
+
+@pytest.mark.parametrize("products", [30, 10_001])
+def test_only_true_neighbours_are_met_together_in_a_history_of_any_length(spark, products):
+    met = spark.range(products).selectExpr("'V' AS visitor", "id AS first_hour", "id AS rank")
+    steps = met_together(met).select(F.abs(F.col("rank") - F.col("other")), "count")
+    assert bag(steps) == {(step, 1): 2 * (products - step) for step in (1, 2, 3)}
+
+
 @pytest.mark.query("product_recommendations", "odd")
 def test_recommendations_are_all_unmet_products_up_to_ten_in_order(database):
     database.assert_result_is(f"""
@@ -294,6 +317,19 @@ def test_products_of_one_aisle_are_each_others_nearest_as_by_brute_force(spark):
     assert len(nearest & {(row.product, row.similar_product) for row in found}) >= 0.95 * 4 * 96
 
 
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
+def test_every_product_with_a_neighbour_gets_nearly_its_true_ten_nearest(spark, data_dir, sample):
+    moves = materialize(product_moves(tables.weblog_records(spark, data_dir(sample))), "moves")
+    vectors = materialize(learn_vectors(moves), "vectors")
+    found = bag(nearest_products(vectors, moves), "product", "similar_product")
+    assert Counter(pair[:1] for pair in found) == dict.fromkeys(bag(moves, "product"), 10)
+
+    names, points = zip(*vectors.collect())
+    order = np.argsort(-np.array(points) @ np.array(points).T, axis=1)
+    nearest = {(name, names[other]) for name, row in zip(names, order) for other in row[:11]}
+    assert len(nearest & found.keys()) >= 0.95 * len(found)
+
+
 def test_substitutes_foresee_more_later_moves_than_the_most_popular_products(spark, data_dir):
     records = tables.weblog_records(spark, data_dir("sf0.01"))
     early = F.col("event_ms") < utc_ms("2025-02-26")
