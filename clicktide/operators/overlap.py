@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clicktide.frames import stack
 from clicktide.operators.joins import attach
-from clicktide.operators.ranking import top_per_group
+from clicktide.operators.running import Running, with_running
 from clicktide.storage.scratch import materialize
 
 ITEMS_PER_TASK = 500
@@ -19,55 +19,75 @@ class Overlaps:
     Each item sits out its `min_shared - 1` largest groups. A pair that qualifies still meets in its
     smallest common group, whereas the largest groups propose no pairs at all. The groups that were
     sat out are then looked up for the candidates only.
+
+    With `min_percent`, a pair must also share that much of the groups that hold either item. An
+    item then needs that much of its own groups, and sits out correspondingly more.
     """
 
-    def __init__(self, memberships: DataFrame, min_shared: int = 2):
+    def __init__(self, memberships: DataFrame, min_shared: int = 2, min_percent: int = 0):
         if min_shared < 2:
             raise ValueError("min_shared must be at least 2")
-        self.min_shared = min_shared
+        self.min_shared, self.min_percent = min_shared, min_percent
         memberships = materialize(memberships.select("group", "item").distinct(), "memberships")
         counted = memberships.groupBy("item").agg(F.count("*").alias("groups"))
         # Ids rise with popularity, so sets grow from their rarest item and a hot one comes last.
         in_order = counted.orderBy("groups", "item")
         self.items = materialize(in_order.withColumn("id", F.monotonically_increasing_id()), "ids")
 
-        frequent = self.items.where(F.col("groups") >= min_shared).select("item", "id")
+        frequent = self.items.where(F.col("groups") >= min_shared)
         self._sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
         members = attach(attach(memberships, frequent, ["item"], "inner"), self._sizes, ["group"])
-        members = members.where(F.col("size") > 1).select("id", "group", "size")
-        self._meetings = self._find_meetings(materialize(members, "members"))
-
-    def _find_meetings(self, members: DataFrame) -> DataFrame:
-        """Each common `group` of the candidate pairs `a < b`."""
-        rank = F.struct("size", "group")
-        sat_out = (
-            top_per_group(members, ["id"], [F.desc("size"), F.desc("group")], self.min_shared - 1)
+        members = materialize(members.where(F.col("size") > 1).drop("item"), "members")
+        from_largest = Running(F.sum, F.lit(1), backward=True)
+        needed = F.expr(f"greatest({min_shared}, (groups * {min_percent} + 99) div 100)")
+        ranked = with_running(members, ["id"], ["size", "group"], place=from_largest)
+        self._members = materialize(ranked.withColumn("sits_out", F.col("place") < needed), "ranks")
+
+    def candidates(self) -> DataFrame:
+        """The pairs `a < b`, with a row for each `group` in which both take part."""
+        cuts = (
+            self._members.where("sits_out")
             .groupBy("id")
-            .agg(F.min(rank).alias("cut"), F.collect_list("group").alias("sat_out"))
+            .agg(F.min(F.struct("size", "group")).alias("cut"), F.count("*").alias("sat_out"))
         )
-        taking_part = attach(members, sat_out, ["id"]).where(rank < F.col("cut"))
+        taking_part = attach(self._members.where(~F.col("sits_out")), cuts, ["id"])
 
         # A group that is still large is tiled, so that its candidates spread over tasks.
         tiles = F.ceil(F.col("size") / ITEMS_PER_TASK)
-        side = F.struct("id", "cut", "sat_out")
+        side = F.struct("cut", "id", "sat_out", "groups")
         own_tile, every_tile = F.pmod(F.hash("id"), tiles), F.sequence(F.lit(0), tiles - 1)
         left = taking_part.select("group", own_tile.alias("tile"), side.alias("x"))
         right = taking_part.select("group", F.explode(every_tile).alias("tile"), side.alias("y"))
-        met = left.join(right, ["group", "tile"]).where(F.col("x.id") < F.col("y.id"))
-        met = met.withColumns({"a": F.col("x.id"), "b": F.col("y.id")})
+        comparable = f"x.id < y.id AND x.groups * 100 >= y.groups * {self.min_percent}"
+        return (
+            left.join(right, ["group", "tile"])
+            .where(comparable)
+            .selectExpr(
+                "x.id AS a",
+                "y.id AS b",
+                "group",
+                "x.groups + y.groups AS both_groups",
+                "least(x, y).id AS lower",
+                "least(x, y).sat_out AS sat_out",
+            )
+        )
+
+    def _meetings(self) -> DataFrame:
+        """Each common `group` of the candidate pairs `a < b` that may qualify."""
+        met = materialize(self.candidates(), "candidates")
 
         # Any common group not met so far is one that the item with the lower cut sat out.
-        x_is_lower = F.col("x.cut") <= F.col("y.cut")
-        questions = met.select(
-            "a",
-            "b",
-            F.when(x_is_lower, F.col("b")).otherwise(F.col("a")).alias("id"),
-            F.explode(F.when(x_is_lower, F.col("x.sat_out")).otherwise(F.col("y.sat_out"))).alias(
-                "group"
-            ),
+        counted = met.groupBy("a", "b", "both_groups", "lower", "sat_out").count()
+        hopeful = counted.where(self._is_enough("count + sat_out", "both_groups"))
+        sat_out = self._members.where("sits_out").select(F.col("id").alias("lower"), "group")
+        questions = attach(hopeful, sat_out, ["lower"], "inner").selectExpr(
+            "a", "b", "group", "if(lower = a, b, a) AS id"
         )
-        confirmed = questions.join(members, ["id", "group"], "left_semi").drop("id").distinct()
-        return stack(met.select("a", "b", "group"), confirmed)
+        confirmed = questions.join(self._members, ["id", "group"], "left_semi")
+        return stack(met, confirmed).select("a", "b", "group")
+
+    def _is_enough(self, shared: str, both_groups: str) -> str:
+        return f"({shared}) * {100 + self.min_percent} >= ({both_groups}) * {self.min_percent}"
 
     def group_count(self) -> int:
         """The number of all groups, of whatever size."""
@@ -75,13 +95,13 @@ class Overlaps:
 
     def pairs(self) -> DataFrame:
         """`item_a < item_b` with the number of groups of each and the number `shared`."""
-        counted = self._meetings.groupBy("a", "b").agg(F.count("*").alias("shared"))
+        counted = self._meetings().groupBy("a", "b").agg(F.count("*").alias("shared"))
         pairs = counted.where(F.col("shared") >= self.min_shared)
         for end in ("a", "b"):
             about = F.struct("item", "groups").alias(f"about_{end}")
             pairs = attach(pairs, self.items.select(F.col("id").alias(end), about), [end])
         first, second = F.least("about_a", "about_b"), F.greatest("about_a", "about_b")
-        return pairs.select(
+        return pairs.where(self._is_enough("shared", "about_a.groups + about_b.groups")).select(
             first["item"].alias("item_a"),
             second["item"].alias("item_b"),
             first["groups"].alias("groups_a"),
@@ -95,7 +115,9 @@ class Overlaps:
         Two frequent sets that differ in their last item and occur in the same group make an
         occurrence of a set one larger, so only frequent sets are ever extended.
         """
-        levels = [self._frequent(self._meetings.select(F.array("a", "b").alias("ids"), "group"))]
+        if self.min_percent:
+            raise ValueError("min_percent applies to pairs only")
+        levels = [self._frequent(self._meetings().select(F.array("a", "b").alias("ids"), "group"))]
         while not levels[-1].isEmpty():
             stem = F.slice("ids", 1, F.size("ids") - 1).alias("stem")
             ends = levels[-1].select("group", stem, F.element_at("ids", -1).alias("a"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.clock import DAY_MS, quotient, timestamp_day
 from clicktide.functions.measures import INTERNAL, PURCHASE, is_action
 from clicktide.functions.text import filled, if_filled
-from clicktide.operators.joins import collect_bounded
+from clicktide.operators.joins import attach, broadcast_if_small, collect_bounded
 from clicktide.sources import tables
 
 MAX_SOURCES = 1000
@@ -24,19 +24,17 @@ def channel_report(activities: DataFrame, referrers: DataFrame) -> DataFrame:
     """Hits, visitors and buyers that each outside channel brought per day.
 
     A buyer is a visitor with a purchase anywhere on that day, and counts in each of their channels.
+    `referrers` lists each known source once.
     """
-    referrer = F.col("referrer")
-    channel = (
-        F.when(~filled("referrer"), "(none)")
-        .when(referrer.isin(outside_sources(referrers)), referrer)
-        .when(referrer != INTERNAL, "(unlisted)")
+    listed = broadcast_if_small(referrers.select("referrer", F.col("referrer").alias("listed")))
+    channel = F.when(~filled("referrer"), "(none)").when(
+        F.col("referrer") != INTERNAL, F.coalesce("listed", F.lit("(unlisted)"))
     )
     visitor_day = Window.partitionBy("timestamp_day", "visitor")
     day_hits = F.sum("hits").over(Window.partitionBy("timestamp_day"))
     return (
-        activities.groupBy(
-            timestamp_day(), if_filled("visitor").alias("visitor"), channel.alias("channel")
-        )
+        attach(activities, listed, ["referrer"])
+        .groupBy(timestamp_day(), if_filled("visitor").alias("visitor"), channel.alias("channel"))
         .agg(F.count("*").alias("hits"), F.count_if(is_action(PURCHASE)).alias("purchases"))
         .withColumn("bought", F.sum("purchases").over(visitor_day) > 0)
         .where(F.col("channel").isNotNull())

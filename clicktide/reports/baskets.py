@@ -35,10 +35,9 @@ def families(activities: DataFrame, min_shoppers: int = 2) -> DataFrame:
     Two products are linked if their common shoppers are at least a tenth of all their shoppers.
     """
     shoppers = _memberships(activities, F.col("visitor"), ADD_TO_CART, PURCHASE)
-    overlaps = Overlaps(shoppers, min_shoppers)
-    union = F.col("groups_a") + F.col("groups_b") - F.col("shared")
-    linked = overlaps.pairs().where(F.col("shared") * 100 >= union * FAMILY_OVERLAP_PERCENT)
-    links = materialize(linked.select("item_a", "item_b").toDF("source", "target"), "links")
+    overlaps = Overlaps(shoppers, min_shoppers, FAMILY_OVERLAP_PERCENT)
+    linked = overlaps.pairs().select("item_a", "item_b")
+    links = materialize(linked.toDF("source", "target"), "links")
 
     ends = links.select(F.explode(F.array("source", "target")).alias("node"))
     degrees = ends.groupBy("node").agg(F.count("*").alias("links"))

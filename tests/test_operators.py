@@ -153,6 +153,27 @@ def test_overlaps_are_exact_beside_groups_that_hold_nearly_everything(
     )
 
 
+def test_pairs_that_must_share_a_part_of_their_groups_match_brute_force(spark, draw):
+    groups = [set(draw.choices(range(12), range(1, 13), k=draw.randint(1, 6))) for _ in range(120)]
+    rows = [(number, item) for number, group in enumerate(groups) for item in group]
+    overlaps = overlap.Overlaps(frame(spark, "group int, item int", rows), min_percent=20)
+
+    expected = Counter()
+    for pair in combinations(range(12), 2):
+        held = Counter(len(group.intersection(pair)) for group in groups)
+        if held[2] >= 2 and held[2] * 5 >= held[1] + held[2]:
+            expected[*pair, held[2]] = 1
+    assert 0 < len(expected) < 40
+    assert bag(overlaps.pairs(), "item_a", "item_b", "shared") == expected
+
+
+def test_bulk_shoppers_propose_no_pairs_among_products_with_shoppers_of_their_own(spark):
+    item, number = F.expr("id div 22").alias("item"), F.col("id") % 22
+    shopper = F.when(number < 2, -1 - number).otherwise(F.col("id")).alias("group")
+    overlaps = overlap.Overlaps(spark.range(22 * 1000).select(shopper, item), min_percent=10)
+    assert overlaps.candidates().isEmpty()
+
+
 def test_components_join_a_chain_and_keep_a_star_apart(spark):
     chain = [(node, node + 1) for node in range(25)]
     star = [(leaf, 100) for leaf in range(101, 130)]
