@@ -9,11 +9,16 @@ from clicktide.functions.clock import HOUR_MS, now_ms
 from clicktide.ingest.backfill import Backfill
 from clicktide.ingest.publish import publish_records
 from clicktide.maintenance import compaction, crawlers
-from clicktide.maintenance.repair import ReplayRepair
+from clicktide.maintenance.repair import repair_working_copy
 from clicktide.maintenance.retention import RETENTION_DAYS, Tiers
 from clicktide.maintenance.schema_upgrade import read_camel_case, upgrade_master
-from clicktide.plans.batch_layer import LOOK_BACK_MS, rebuild_views, run_batch_layer
-from clicktide.plans.serving import open_served_activity, publish_views
+from clicktide.plans.batch_layer import (
+    LOOK_BACK_MS,
+    rebuild_views,
+    run_batch_layer,
+    stored_activities,
+)
+from clicktide.plans.serving import ACTIVITIES, open_served_activity, publish_views
 from clicktide.schemas import MESSAGE
 from clicktide.sources.log_files import read_log_lines
 from clicktide.storage.batch_views import BatchViews, Versions
@@ -42,16 +47,20 @@ def batch(
     output: str,
     as_of: int | None = None,
     look_back: int = LOOK_BACK_MS // HOUR_MS,
+    backfilled: str | None = None,
     show: int = 0,
 ) -> None:
     """Run the batch layer: recompute both exact views for the last hours."""
-    views = run_batch_layer(spark, dataset, output, as_of, look_back * HOUR_MS)
+    views = run_batch_layer(spark, dataset, output, as_of, look_back * HOUR_MS, backfilled)
     _deliver(views.read(), show)
 
 
-def rebuild(spark: SparkSession, *, dataset: str, views: str) -> None:
+def rebuild(
+    spark: SparkSession, *, dataset: str, views: str, backfilled: str | None = None
+) -> None:
     """Recompute both views from the whole master dataset, and switch to the new version."""
-    print(rebuild_views(_master(spark, dataset).read(), Versions(Folder(spark, views))).folder.path)
+    activities = stored_activities(spark, dataset, backfilled)
+    print(rebuild_views(activities, Versions(Folder(spark, views))).folder.path)
 
 
 def sql(
@@ -59,6 +68,7 @@ def sql(
     statement: str,
     *,
     dataset: str | None = None,
+    backfilled: str | None = None,
     batch_output: str | None = None,
     speed_output: str | None = None,
     serve_output: str | None = None,
@@ -71,10 +81,12 @@ def sql(
     it. The output of batch or rebuild gives those two as stored; that of speed gives
     speed_activity, speed_visitors and speed_exposure; that of serve gives served_activity.
     """
-    if dataset:
-        publish_views(_master(spark, dataset).read())
+    if dataset and batch_output:
+        stored_activities(spark, dataset, backfilled).createOrReplaceTempView(ACTIVITIES)
+    elif dataset:
+        publish_views(stored_activities(spark, dataset, backfilled))
     if batch_output:
-        BatchViews(Folder(spark, batch_output)).publish()
+        BatchViews.in_service(Folder(spark, batch_output)).publish()
     if speed_output:
         open_running_views(spark, speed_output)
     if serve_output:
@@ -106,7 +118,7 @@ def backfill(spark: SparkSession, *, landing: str, output: str) -> None:
 
 
 def compact(spark: SparkSession, *, dataset: str, show: int = 0) -> None:
-    """Merge the master dataset's small files. Ingest must be stopped meanwhile."""
+    """Merge the master dataset's small files. Ingest may go on meanwhile."""
     _deliver(compaction.compact(_master(spark, dataset)), show)
 
 
@@ -127,17 +139,23 @@ def expire(
     as_of: int | None = None,
     days: int = RETENTION_DAYS,
 ) -> None:
-    """Archive old days as counts, and write a master dataset that holds only the recent ones."""
+    """Archive old days as counts, and write a master dataset that holds only the recent ones.
+
+    Run again on the same output, it goes on with the dataset there and expires further days.
+    """
     archive = Tiers(Folder(spark, earlier)).archive.read() if earlier else None
     as_of_ms = now_ms() if as_of is None else as_of
     Tiers(Folder(spark, output)).expire(_master(spark, dataset).read(), as_of_ms, archive, days)
 
 
 def repair(spark: SparkSession, *, dataset: str, messages: str, output: str, show: int = 0) -> None:
-    """Write a master dataset whose recent batches are read afresh from the retained messages."""
+    """Write a master dataset whose recent batches are read afresh from the retained messages.
+
+    Run again on the same output, it mends the dataset there and rewrites only what changes.
+    """
     retained = spark.read.schema(MESSAGE).parquet(messages)
-    mended = ReplayRepair(_master(spark, dataset).read(), retained)
-    _deliver(mended.apply_to_copy(Folder(spark, output)), show)
+    original = _master(spark, dataset).read()
+    _deliver(repair_working_copy(original, retained, Folder(spark, output)), show)
 
 
 def purge(spark: SparkSession, *, dataset: str, views: str, output: str, show: int = 0) -> None:

@@ -20,7 +20,8 @@ ASSIGNMENTS = {"type": _assignment, "nargs": "+", "metavar": "NAME=VALUE"}
 
 OPTIONS = {
     "as_of": {"type": utc_ms, "help": "ISO time, UTC unless it names a zone; by default now"},
-    "batch_output": {"help": "folder of the stored batch views"},
+    "backfilled": {"help": "output of the backfill command, whose activities count too"},
+    "batch_output": {"help": "folder of the stored batch views, or of their versions"},
     "camel_case": {"action": "store_true", "help": "the dataset's columns are spelt like prevPage"},
     "checkpoint": {"help": "folder for the job's position and state"},
     "data_dir": {"help": "folder that holds the shop's tables"},
@@ -35,7 +36,7 @@ OPTIONS = {
     "messages": {"help": "Parquet table of the messages that the broker holds"},
     "once": {"action": "store_true", "help": "stop when the source has been read to its end"},
     "output": {"help": "folder to write to"},
-    "partitions": ASSIGNMENTS | {"help": "partitions per topic, so that a resumed job can seek"},
+    "partitions": ASSIGNMENTS | {"help": "partitions per topic; by default the broker is asked"},
     "products": {"help": "Parquet table of the listed products and their brands"},
     "query_name": {"choices": find_queries(), "metavar": "QUERY", "help": "one of %(choices)s"},
     "records": {"help": "Parquet table of typed web log records"},

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS, now_ms
+from clicktide.ingest.stream import unstored_messages
 from clicktide.models.next_page import score_clicks, train_next_page
 from clicktide.models.online_conversion import OnlineConversionModel
 from clicktide.plans.serving import serve_activity, store_counts_with_offsets
@@ -58,6 +59,8 @@ STREAM_JOBS = {
     "sessions": (build_sessions, None),
     "spike-alerts": (_alert_against_history, "dataset"),
 }
+# These start from what the master dataset holds, and read the feed from where it ends.
+CONTINUING_JOBS = ("cart-scores", "next-pages", "profiles")
 
 
 def _feed(
@@ -138,25 +141,35 @@ def stream(
     dataset: str | None = None,
     products: str | None = None,
     topics: Sequence[str] = (),
+    partitions: Assignments = (),
     source_options: Assignments = (),
     interval: float = INTERVAL_SECONDS,
     slack: int = SLACK_MINUTES,
     once: bool = False,
     show: int = 0,
 ) -> None:
-    """Run one of the further streaming jobs on the feed."""
+    """Run one of the further streaming jobs on the feed.
+
+    Messages that lag by more than the slack are reported, and kept in a table beside the output.
+    """
     start, needs = STREAM_JOBS[job_name]
-    if needs == "dataset" and dataset:
-        tables = [MasterDataset.existing(Folder(spark, dataset)).read()]
-    elif needs == "products" and products:
-        tables = [spark.read.parquet(products).select("product", "brand").distinct()]
-    elif needs:
+    if needs and not {"dataset": dataset, "products": products}[needs]:
         raise SystemExit(f"the job {job_name} needs --{needs}")
-    else:
-        tables = []
-    messages = _feed(source, topics, source_options).stream(spark)
+    feed = _feed(source, topics, source_options, partitions)
+    master = MasterDataset.existing(Folder(spark, dataset)) if needs == "dataset" else None
+
     with _running(spark, output, checkpoint, interval, once, slack) as job:
-        start(messages, job, *tables)
+        continues = job_name in CONTINUING_JOBS
+        messages = unstored_messages(feed, master, job) if continues else feed.stream(spark)
+        if master:
+            start(messages, job, master.read())
+        elif needs:
+            start(messages, job, spark.read.parquet(products).select("product", "brand").distinct())
+        else:
+            start(messages, job)
+    for name, lagging in job.lagging.items():
+        if lagging.count:
+            print(f"{name} lacks {lagging.count} lagging rows, kept in {lagging.table.folder.path}")
     if show:
         for name in job.queries:
             spark.table(name).show(show, truncate=False)

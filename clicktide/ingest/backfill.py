@@ -3,41 +3,81 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.functions.clock import now_ms
 from clicktide.functions.lines import inspect_lines, usable
+from clicktide.operators.joins import attach
 from clicktide.schemas import ACTIVITY, TEXT_FIELDS
 from clicktide.sources import tables
 from clicktide.sources.log_files import restore_uploads
 from clicktide.storage.folders import Folder
-from clicktide.storage.partitioned import PartitionedTable
-from clicktide.storage.scratch import cached, scratch_folder
+from clicktide.storage.partitioned import ALL_HOURS, PartitionedTable
+from clicktide.storage.scratch import cached, materialize, scratch_folder
 
 LOADED_COLUMNS = ("file_name", "timestamp_hour", *TEXT_FIELDS)
 REJECT_COLUMNS = ("file_name", "line", "reason")
+# An upload is a file's name with a digest of its lines.
+UPLOAD_KEY = ("file_name", "upload")
+UPLOAD = "file_name string, upload bigint"
 
 
 class Backfill:
-    """The part of the master data that came from files, where a file name stands for offsets."""
+    """The part of the master data that came from files, where an upload stands for offsets.
+
+    Rows are only ever appended. A ledger names each file's current upload, and `activities` and
+    `quarantine` show the rows of those alone.
+    """
 
     def __init__(self, folder: Folder):
-        self.activities = PartitionedTable(
-            folder / "activities", f"file_name string, {ACTIVITY}", ["timestamp_hour"]
+        self._activities = PartitionedTable(
+            folder / "activities", f"{UPLOAD}, {ACTIVITY}", ["timestamp_hour"]
         )
-        self.quarantine = PartitionedTable(
-            folder / "quarantine", "file_name string, line string, reason string", ["reason"]
+        self._quarantine = PartitionedTable(
+            folder / "quarantine", f"{UPLOAD}, line string, reason string", ["reason"]
         )
+        self._ledger = PartitionedTable(folder / "uploads", f"{UPLOAD}, loaded_ms bigint", [])
+
+    @classmethod
+    def existing(cls, folder: Folder) -> "Backfill":
+        """The backfill for a job that only reads it, to which a wrong path must not look empty."""
+        if not (folder / "uploads").exists():
+            raise FileNotFoundError(f"no backfill at {folder.path}")
+        return cls(folder)
 
     def load(self, lines: DataFrame) -> None:
-        """Load the `lines` of log files, and quarantine the unusable ones that are not empty.
+        """Load the `lines` of whole log files, and quarantine the unusable ones that are not empty.
 
-        Only lines not yet stored for their file are added. Loading the same files again thus adds
-        nothing, and a file that has grown adds its new lines.
+        A file whose lines are as before adds nothing. One that has changed, as when a half-written
+        upload is completed, replaces all its earlier rows at once when the load ends.
         """
-        lines = lines.select("file_name", "line").where(F.col("line") != "")
+        lines = lines.select("file_name", "line")
         with cached(lines):
-            inspected = inspect_lines(lines, F.col("line"))
-            rejects = inspected.where(F.col("reason").isNotNull())
-            self.activities.append_missing(usable(inspected).select(*LOADED_COLUMNS), ["file_name"])
-            self.quarantine.append_missing(rejects.select(*REJECT_COLUMNS), ["file_name"])
+            digest = F.xxhash64(F.sum(F.xxhash64("line").cast("decimal(28)"))).alias("upload")
+            uploads = lines.groupBy("file_name").agg(digest)
+            changed = attach(uploads, self._current(), UPLOAD_KEY, "left_anti")
+            changed = materialize(changed, "uploads")
+            if changed.isEmpty() and self._ledger.folder.exists():
+                return
+            new = attach(lines.where(F.col("line") != ""), changed, ["file_name"], "inner")
+            inspected = inspect_lines(new, F.col("line"))
+            accepted, rejects = usable(inspected), inspected.where(F.col("reason").isNotNull())
+            self._activities.append_missing(accepted.select(*LOADED_COLUMNS, "upload"), UPLOAD_KEY)
+            self._quarantine.append_missing(rejects.select(*REJECT_COLUMNS, "upload"), UPLOAD_KEY)
+        self._ledger.append(changed.withColumn("loaded_ms", F.lit(now_ms())))
+
+    def activities(self, hours: str = ALL_HOURS) -> DataFrame:
+        """The usable lines of each file's current upload; `hours` as for `PartitionedTable`."""
+        return self._only_current(self._activities.read(hours)).select(*LOADED_COLUMNS)
+
+    def quarantine(self) -> DataFrame:
+        """The unusable lines of each file's current upload."""
+        return self._only_current(self._quarantine.read()).select(*REJECT_COLUMNS)
+
+    def _current(self) -> DataFrame:
+        latest = F.max_by("upload", "loaded_ms").alias("upload")
+        return self._ledger.read().groupBy("file_name").agg(latest)
+
+    def _only_current(self, rows: DataFrame) -> DataFrame:
+        return attach(rows, self._current(), UPLOAD_KEY, "left_semi")
 
 
 def log_file_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +85,4 @@ def log_file_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "backfill")
     backfill = Backfill(folder)
     backfill.load(restore_uploads(tables.weblog_files(spark, data_dir), folder / "landing"))
-    return backfill.activities.read().select(*LOADED_COLUMNS)
+    return backfill.activities()

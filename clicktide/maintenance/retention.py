@@ -9,6 +9,7 @@ from clicktide.functions.measures import COUNTS, action_counts, sums
 from clicktide.schemas import ACTION_COUNTS
 from clicktide.sources import tables
 from clicktide.storage.folders import Folder
+from clicktide.storage.lock import sole_writer
 from clicktide.storage.master import MasterDataset
 from clicktide.storage.partitioned import PartitionedTable
 from clicktide.storage.scratch import scratch_folder
@@ -24,11 +25,18 @@ def daily_counts(activities: DataFrame) -> DataFrame:
 
 
 class Tiers:
-    """A working copy of the master dataset, and the archive of the days that it no longer holds."""
+    """A working copy of the master dataset, and the archive of the days that it no longer holds.
+
+    The archive has a row per product, day and the `cutoff_ms` of the run that expired them, so rows
+    that arrive late for an archived day are added to it by a later run.
+    """
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self.archive = PartitionedTable(folder / "archive", DAILY_COUNTS, ["timestamp_day"])
+        self.archive = PartitionedTable(
+            folder / "archive", f"{DAILY_COUNTS}, cutoff_ms bigint", ["timestamp_day", "cutoff_ms"]
+        )
+        self._runs = folder / "expired"
 
     @property
     def master(self) -> MasterDataset:
@@ -41,33 +49,65 @@ class Tiers:
         earlier_archive: DataFrame | None = None,
         days: int = RETENTION_DAYS,
     ) -> None:
-        """Archive the whole days that are over `days` old, then fill the copy with the rest.
+        """Archive the whole days that are over `days` old, then take them out of the copy.
 
-        `earlier_archive` is that of the previous run; late rows for its days are added to it.
-        A finished run is not repeated, and an interrupted one replaces what it had written.
+        The first run makes the copy from `activities`, and carries `earlier_archive` over. From
+        then on the copy is the dataset: a run with a later cutoff moves only the newly expired
+        folders to `expired/<cutoff>`, where they are kept. A finished run is not repeated, and an
+        interrupted one is completed first.
         """
-        if self.folder.is_complete():
-            return
-        expired = F.col("timestamp_hour") < (as_of_ms // DAY_MS - days) * DAY_MS
-        archived = daily_counts(activities.where(expired))
-        if earlier_archive is not None:
-            both = stack(archived, earlier_archive).groupBy("product", "timestamp_day")
-            archived = both.agg(*sums(["row_count", *COUNTS]))
-        self.archive.replace(archived)
+        cutoff_ms = (as_of_ms // DAY_MS - days) * DAY_MS
+        begun = sorted(int(run.name) for run in self._runs.entries())
+        if not begun or cutoff_ms > begun[-1]:
+            begun.append(cutoff_ms)
+        for cutoff in begun:
+            run = self._runs / str(cutoff)
+            if run.is_complete():
+                continue
+            run.make()
+            if cutoff == begun[0]:
+                self._make_copy(activities, cutoff, earlier_archive)
+            else:
+                self._trim_copy(cutoff, run)
+            run.mark_complete()
 
+    def _make_copy(self, activities: DataFrame, cutoff_ms: int, earlier: DataFrame | None) -> None:
+        expired = F.col("timestamp_hour") < cutoff_ms
+        archived = daily_counts(activities.where(expired))
+        self._archive(archived if earlier is None else _by_day(stack(archived, earlier)), cutoff_ms)
         copy = MasterDataset(self.folder / "master", dict(activities.dtypes)["until_offset"])
         copy.replace(copy.conform(activities.where(~expired)))
-        self.folder.mark_complete()
+
+    def _trim_copy(self, cutoff_ms: int, run: Folder) -> None:
+        copy, archived = self.master, run / "_ARCHIVED"
+        copy.recover()
+        with sole_writer(copy.folder):
+            if not archived.exists():
+                expired = copy.read().where(F.col("timestamp_hour") < cutoff_ms)
+                self._archive(daily_counts(expired), cutoff_ms)
+                archived.touch()
+            for topic in copy.folder.children():
+                for partition in topic.children():
+                    for hour in partition.children():
+                        if int(hour.name.partition("=")[2]) < cutoff_ms:
+                            hour.move_to((run / topic.name / partition.name).make() / hour.name)
+
+    def _archive(self, counts: DataFrame, cutoff_ms: int) -> None:
+        self.archive.replace(counts.withColumn("cutoff_ms", F.lit(cutoff_ms)))
 
     def history(self) -> DataFrame:
         """The daily counts of both tiers."""
         both = stack(
-            self.archive.read().withColumn("tier", F.lit("archive")),
+            _by_day(self.archive.read()).withColumn("tier", F.lit("archive")),
             daily_counts(self.master.read()).withColumn("tier", F.lit("raw")),
         )
         return both.select("product", "timestamp_day", "tier", "row_count", *COUNTS)
 
 
+def _by_day(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("product", "timestamp_day").agg(*sums(["row_count", *COUNTS]))
+
+
 def master_retention(spark: SparkSession, data_dir: str, as_of: str = "2025-03-17") -> DataFrame:
     """Daily counts per product after expiring the activities that are over seven days old."""
     tiers = Tiers(scratch_folder(spark, "retention"))

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.frames import stack
 from clicktide.functions.clock import HOUR_MS, now_ms, utc_ms
 from clicktide.functions.measures import action_counts, exact_visitors
+from clicktide.ingest.backfill import Backfill
 from clicktide.ingest.stream import ingest_archive
 from clicktide.schemas import PRODUCT_HOUR
 from clicktide.sources import tables
 from clicktide.storage.batch_views import BatchViews, Versions
-from clicktide.storage.folders import Folder
+from clicktide.storage.folders import Folder, numbers_from
 from clicktide.storage.master import MasterDataset
+from clicktide.storage.partitioned import ALL_HOURS
 from clicktide.storage.scratch import scratch_folder
 
 LOOK_BACK_MS = 6 * HOUR_MS
@@ -21,13 +24,8 @@ def hourly_counts(activities: DataFrame) -> DataFrame:
     return activities.groupBy(*PRODUCT_HOUR).agg(*action_counts())
 
 
-def hourly_visitors(activities: DataFrame) -> DataFrame:
-    """Exact unique visitors per product and hour."""
-    return activities.groupBy(*PRODUCT_HOUR).agg(exact_visitors())
-
-
 def hourly_views(activities: DataFrame) -> DataFrame:
-    """Both of the above in one pass. A hot product is spread over tasks by its visitors."""
+    """Those counts and exact unique visitors. A hot product spreads over tasks by its visitors."""
     return activities.groupBy(*PRODUCT_HOUR).agg(*action_counts(), exact_visitors())
 
 
@@ -36,20 +34,32 @@ def recent(activities: DataFrame, as_of_ms: int, look_back_ms: int = LOOK_BACK_M
     return activities.where(F.col("timestamp_hour") >= as_of_ms - look_back_ms)
 
 
+def stored_activities(
+    spark: SparkSession, master: str, backfill: str | None = None, hours: str = ALL_HOURS
+) -> DataFrame:
+    """The activities of the master dataset, together with those backfilled from files."""
+    activities = MasterDataset.existing(Folder(spark, master)).read(hours)
+    if backfill is None:
+        return activities
+    return stack(activities, Backfill.existing(Folder(spark, backfill)).activities(hours))
+
+
 def run_batch_layer(
     spark: SparkSession,
     master: str,
     output: str,
     as_of_ms: int | None = None,
     look_back_ms: int = LOOK_BACK_MS,
+    backfill: str | None = None,
 ) -> BatchViews:
     """Recompute both views for the last hours before `as_of_ms`, by default before now.
 
     The hours covered are replaced in `output`, so that overlapping runs never duplicate a key.
+    Their folders are chosen by name, so the files of older hours are not even listed.
     """
     if as_of_ms is None:
         as_of_ms = now_ms()
-    activities = MasterDataset.existing(Folder(spark, master)).read()
+    activities = stored_activities(spark, master, backfill, numbers_from(as_of_ms - look_back_ms))
     views = BatchViews(Folder(spark, output))
     views.replace_hours(hourly_views(recent(activities, as_of_ms, look_back_ms)))
     return views

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from clicktide.frames import stack
 from clicktide.functions.clock import timestamp_day
-from clicktide.functions.measures import estimated_visitors, sums
-from clicktide.plans.batch_layer import hourly_counts, hourly_visitors
+from clicktide.functions.measures import COUNTS, estimated_visitors, sums
+from clicktide.plans.batch_layer import hourly_counts, hourly_views
 from clicktide.plans.sketches import store_hourly_sketches
 from clicktide.schemas import PRODUCT_HOUR
 from clicktide.sources import tables
@@ -14,7 +14,7 @@ from clicktide.sources.messages import MessageSource
 from clicktide.storage.batch_views import ACTIVITY_VIEW, VISITORS_VIEW, BatchViews, Versions
 from clicktide.storage.folders import Folder
 from clicktide.storage.master import SAVED_OFFSETS, saved_offsets
-from clicktide.storage.scratch import scratch_folder
+from clicktide.storage.scratch import materialize, scratch_folder
 from clicktide.storage.stream_table import StreamTable
 from clicktide.streaming.job import StreamJob
 from clicktide.streaming.replay import Replay, replay
@@ -41,10 +41,14 @@ SALES_PER_VISITOR = f"""
 
 
 def publish_views(activities: DataFrame) -> None:
-    """Name the activities and both exact views of them for SQL in their session."""
+    """Name the activities and both exact views of them for SQL in their session.
+
+    The views are computed in one scan and stored, so a statement may use each as often as it likes.
+    """
     activities.createOrReplaceTempView(ACTIVITIES)
-    hourly_counts(activities).createOrReplaceTempView(ACTIVITY_VIEW)
-    hourly_visitors(activities).createOrReplaceTempView(VISITORS_VIEW)
+    hourly = materialize(hourly_views(activities), "hourly_views")
+    hourly.select(*PRODUCT_HOUR, *COUNTS).createOrReplaceTempView(ACTIVITY_VIEW)
+    hourly.select(*PRODUCT_HOUR, "unique_visitors").createOrReplaceTempView(VISITORS_VIEW)
 
 
 def store_counts_with_offsets(master: DataFrame, versions: Versions) -> None:

@@ -1,15 +1,20 @@
 """The message feed: Kafka topics, or a folder in which Parquet files of messages appear."""
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.operators.joins import attach, broadcast_if_small, collect_bounded
 from clicktide.schemas import MESSAGE, PARTITION
 
+log = logging.getLogger(__name__)
+
 KAFKA_SCHEME = "kafka://"
 # What the Kafka source takes for "the earliest retained offset" in a table of starting offsets.
 KAFKA_EARLIEST = -2
@@ -21,9 +26,9 @@ class MessageSource:
     """Where messages come from.
 
     `location` is `kafka://host:port[,host:port]` or a folder. A folder without `topics` yields all
-    of its topics. `options` go to Spark's reader, for credentials or rate limits. With
-    `partition_counts` for all topics, a resumed Kafka stream seeks to its position; without, it
-    reads from the start and skips what is already stored.
+    of its topics. `options` go to Spark's reader, for credentials or rate limits. A resumed Kafka
+    stream seeks to its position. It asks the broker for the `partition_counts` that are not given;
+    if that fails, it warns, reads from the start and skips what is already stored.
     """
 
     location: str
@@ -47,20 +52,35 @@ class MessageSource:
         """The settings of Spark's Kafka source for this feed."""
         if not self.topics:
             raise ValueError("a Kafka source needs at least one topic")
-        can_seek = offsets is not None and set(self.topics) <= set(self.partition_counts)
         return {
             "kafka.bootstrap.servers": self.location.removeprefix(KAFKA_SCHEME),
             "subscribe": ",".join(self.topics),
-            "startingOffsets": self._starting_offsets(offsets) if can_seek else "earliest",
+            "startingOffsets": "earliest" if offsets is None else self._starting_offsets(offsets),
             **self.options,
         }
 
+    def count_partitions(self, spark: SparkSession, topic: str) -> int:
+        """Plan a batch read of the topic, which has a task per partition, without running it."""
+        client = {key: value for key, value in self.kafka_options().items() if "kafka." in key}
+        topic_read = spark.read.format("kafka").options(**client, subscribe=topic).load()
+        return topic_read.rdd.getNumPartitions()
+
     def _starting_offsets(self, offsets: DataFrame) -> str:
         # The Kafka source refuses a table of offsets that leaves out any partition.
-        start = {
-            topic: dict.fromkeys(range(self.partition_counts[topic]), KAFKA_EARLIEST)
-            for topic in self.topics
-        }
+        start = {}
+        for topic in self.topics:
+            try:
+                given = self.partition_counts.get(topic)
+                count = given or self.count_partitions(offsets.sparkSession, topic)
+            except (PySparkException, Py4JJavaError) as error:
+                log.warning(
+                    "cannot count the partitions of %s, so a start without a checkpoint reads all "
+                    "retained messages again; give the counts to seek instead (%s)",
+                    topic,
+                    error,
+                )
+                return "earliest"
+            start[topic] = dict.fromkeys(range(count), KAFKA_EARLIEST)
         known = offsets.where(F.col("topic").isin(*self.topics)).dropna()
         for row in collect_bounded(known, MAX_PARTITIONS, "partitions"):
             start[row.topic][row.kafka_partition] = row.saved_offset

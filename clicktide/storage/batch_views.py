@@ -28,6 +28,16 @@ class BatchViews:
             folder / VISITORS_VIEW, f"{key}, unique_visitors bigint", layout
         )
 
+    @classmethod
+    def in_service(cls, folder: Folder) -> "BatchViews":
+        """The views that readers of `folder` should see: its own, or its current version's."""
+        if (folder / ACTIVITY_VIEW).exists():
+            return cls(folder)
+        version = Versions(folder).current()
+        if not (version / ACTIVITY_VIEW).exists():
+            raise FileNotFoundError(f"no batch views in {folder.path}")
+        return cls(version)
+
     def replace_hours(self, hourly: DataFrame) -> None:
         """Make `hourly` the content of both views for the hours it covers."""
         with cached(hourly):

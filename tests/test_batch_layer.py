@@ -1,5 +1,7 @@
 """The stored batch views under reruns, rebuilds and late data."""
 
+from unittest.mock import patch
+
 from clicktide.functions.clock import DAY_MS, HOUR_MS, now_ms
 from clicktide.plans.batch_layer import hourly_views, rebuild_views, run_batch_layer
 from clicktide.plans.refresh import ScheduledView, recompute_touched_hours
@@ -30,6 +32,15 @@ def test_a_later_run_replaces_its_hours_and_leaves_the_older_ones(spark, folder)
     }
 
 
+def test_only_the_files_of_the_look_back_are_discovered(spark, folder):
+    rows = activities(spark, *({"timestamp_hour": NOON - n * HOUR_MS} for n in range(200)))
+    master = MasterDataset.from_rows(folder / "master", rows)
+    for as_of_ms, files in ((NOON, 7), (NOON + DAY_MS, 0)):
+        with patch.object(BatchViews, "replace_hours") as replace_hours:
+            run_batch_layer(spark, master.folder.path, (folder / "views").path, as_of_ms)
+        assert len(replace_hours.call_args.args[0].inputFiles()) == files
+
+
 def test_the_look_back_ends_now_by_default_and_the_master_may_be_flat(spark, folder):
     this_hour = now_ms() // HOUR_MS * HOUR_MS
     rows = activities(spark, {"timestamp_hour": this_hour}, {"timestamp_hour": this_hour - DAY_MS})

@@ -11,7 +11,7 @@ from clicktide.cli import COMMANDS, main
 from clicktide.maintenance.schema_upgrade import CAMEL_CASE_COLUMNS
 from clicktide.sources.tables import RECORD
 from tests.feed import hit
-from tests.support import NOON, TEA, activities, bag, bag_of, frame
+from tests.support import NOON, TEA, activities, bag, bag_of, frame, minute
 
 
 @pytest.fixture
@@ -73,6 +73,29 @@ def test_published_records_can_be_backfilled(spark, run, tmp_path):
     assert bag(loaded, "timestamp_hour", "referrer", "product") == bag_of((NOON, "", TEA))
 
 
+def test_a_completed_upload_replaces_its_half_in_the_views_that_readers_get(spark, run, tmp_path):
+    activities(spark, {}).write.parquet(str(tmp_path / "master"))
+    (tmp_path / "landing").mkdir()
+    question = "sql 'SELECT product, page_view_count FROM activity_by_product' --batch-output"
+    lines = hit()["msg_value"] * 2
+    for body, expected in ((lines[:-3], {"Acme,T|1", f"{TEA}|2"}), (lines, {f"{TEA}|3"})):
+        (tmp_path / "landing" / "a.log").write_text(body)
+        run("backfill --landing ~/landing --output ~/loaded")
+        run("rebuild --dataset ~/master --backfilled ~/loaded --views ~/views")
+        printed = run(f"{question} ~/views").replace(" ", "")
+        assert set(re.findall(r"Acme,\w+\|\d+", printed)) == expected
+    with pytest.raises(FileNotFoundError):
+        run(f"{question} ~/mistyped")
+
+
+def test_a_job_run_once_tells_of_the_rows_that_lagged(feed, run):
+    line = "stream deduplicate --source ~/inbox --output ~/out --checkpoint ~/c --interval 0 --once"
+    feed.send(hit(minute(600)))
+    assert "lagging" not in run(line)
+    feed.send(hit(kafka_partition=1))
+    assert "unique_messages lacks 1 lagging rows" in run(line)
+
+
 def test_a_camel_case_dataset_is_upgraded_and_can_then_be_maintained(spark, feed, run, tmp_path):
     old = activities(spark, {"until_offset": "9", "product": TEA + "\n"}, {"until_offset": "10"})
     old = old.withColumnsRenamed({new: name for name, new in CAMEL_CASE_COLUMNS.items()})

@@ -3,8 +3,10 @@
 import json
 import shutil
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import PySparkException
 
 from clicktide.functions.clock import HOUR_MS
 from clicktide.functions.lines import parse_messages
@@ -67,6 +69,18 @@ def test_kafka_source_seeks_only_when_it_knows_every_partition(spark):
     assert start == {"site": {"0": 10, "1": -2, "2": -2}}
 
 
+def test_a_resumed_kafka_stream_asks_for_its_partitions_or_says_that_it_cannot(spark, caplog):
+    offsets = frame(spark, SAVED_OFFSETS, [("site", 1, 10)])
+    source = MessageSource("kafka://a:9092", ["site"])
+    with patch.object(MessageSource, "count_partitions", return_value=2):
+        start = json.loads(source.kafka_options(offsets)["startingOffsets"])
+    assert start == {"site": {"0": -2, "1": 10}} and not caplog.text
+
+    with patch.object(MessageSource, "count_partitions", side_effect=PySparkException("no broker")):
+        assert source.kafka_options(offsets)["startingOffsets"] == "earliest"
+    assert "reads all retained messages again" in caplog.text
+
+
 def test_kafka_locations_need_a_topic():
     assert kafka_sink_options("kafka://a:9092/site")["topic"] == "site"
     with pytest.raises(ValueError):
@@ -127,6 +141,6 @@ def test_backfill_adds_only_what_a_file_has_gained(folder, tmp_path):
     for copies in (1, 3):
         (landing / "growing.log").write_text(line * copies)
         backfill.load(read_log_lines(folder / "landing"))
-        loaded = bag(backfill.activities.read(), "file_name", "product")
+        loaded = bag(backfill.activities(), "file_name", "product")
         assert loaded == {("a b+%41.log", TEA): 1, ("growing.log", TEA): copies}
-    assert bag(backfill.quarantine.read()) == bag_of(("a b+%41.log", "header", "too_few_fields"))
+    assert bag(backfill.quarantine()) == bag_of(("a b+%41.log", "header", "too_few_fields"))

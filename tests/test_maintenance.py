@@ -8,10 +8,11 @@ from clicktide.functions.clock import DAY_MS, HOUR_MS
 from clicktide.maintenance import schema_upgrade
 from clicktide.maintenance.compaction import compact
 from clicktide.maintenance.crawlers import find_crawlers, purge_crawlers
-from clicktide.maintenance.repair import ReplayRepair
+from clicktide.maintenance.repair import ReplayRepair, repair_working_copy
 from clicktide.maintenance.retention import Tiers
 from clicktide.plans.batch_layer import rebuild_views
 from clicktide.storage.batch_views import BatchViews, Versions
+from clicktide.storage.folders import Folder
 from clicktide.storage.master import MasterDataset
 from tests.feed import hit
 from tests.support import NOON, TEA, activities, bag, bag_of, crashing_at, data_files, minute
@@ -71,6 +72,35 @@ def test_retention_archives_first_is_not_repeated_and_adds_late_rows(spark, fold
     assert bag(later.archive.read(), "row_count") == bag_of((2,))
 
 
+def test_a_later_retention_run_expires_more_days_and_leaves_the_other_folders(spark, folder):
+    days = (-8, -3, 0)
+    rows = activities(spark, *({"timestamp_hour": NOON + day * DAY_MS} for day in days))
+    tiers = Tiers(folder)
+    tiers.expire(rows, NOON)
+    newest_files = {file for file in data_files(tiers.master.folder.path) if str(NOON) in file}
+    tiers.master.append(rows.limit(1))
+
+    with crashing_at(Folder, "mark_complete"):
+        tiers.expire(rows, NOON + 5 * DAY_MS)
+    tiers.expire(rows, NOON + 6 * DAY_MS)
+    history = tiers.history().orderBy("timestamp_day").select("tier", "row_count").collect()
+    assert list(map(tuple, history)) == [("archive", 2), ("archive", 1), ("raw", 1)]
+    assert data_files(tiers.master.folder.path) == newest_files
+
+
+def test_a_further_repair_of_a_working_copy_touches_only_changed_folders(spark, feed, folder):
+    rows = activities(spark, {"timestamp_hour": NOON - DAY_MS}, {"until_offset": "3"})
+    feed.send(hit(), hit())
+    copy = folder / "copy"
+    repair_working_copy(rows, spark.read.parquet(str(feed.inbox)), copy)
+    old_files = {file for file in data_files(copy.path) if str(NOON - DAY_MS) in file}
+
+    feed.send(hit())
+    report = repair_working_copy(rows, spark.read.parquet(str(feed.inbox)), copy)
+    assert bag(report, "removed_rows", "inserted_rows", "rows_after") == bag_of((1, 2, 2))
+    assert old_files and old_files < data_files(copy.path)
+
+
 def test_a_second_repair_changes_no_row(spark, feed, folder):
     ends = ["1", "2", "2", "4"]
     master = MasterDataset.from_rows(

@@ -9,6 +9,7 @@ from clicktide.catalog import find_queries
 from clicktide.functions.clock import DAY_MS
 from clicktide.functions.lines import parse_messages
 from clicktide.journeys.sessions import along_records, in_sessions
+from clicktide.operators.joins import attach_salted
 from clicktide.operators.running import Running
 from clicktide.plans.batch_layer import hourly_counts, recent
 from clicktide.sources import tables
@@ -106,3 +107,16 @@ def test_a_hot_visitors_running_totals_are_spread_over_tasks(large, during_ms):
 
 def test_a_single_huge_session_is_spread_over_tasks(large):
     assert largest_task_share(in_sessions(with_hot_visitor(large, during_ms=1000))) < 0.2
+
+
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(large):
+    large.conf.set("spark.sql.adaptive.enabled", False)
+    records = with_hot_visitor(large, during_ms=1)
+    joined = attach_salted(records, records.groupBy("visitor").count(), ["visitor"], ["record_id"])
+    assert largest_task_share(joined) < 0.2
+    assert dict(joined.groupBy("count").agg(F.count("*")).collect()) == {1: 30_000, 30_000: 30_000}
+
+
+def test_a_statement_over_the_published_views_does_not_scan_the_master_again(spark, data_dir):
+    answer = find_queries()["published_views_sql"](spark.newSession(), data_dir("odd"))
+    assert not any("master_activity" in file for file in answer.inputFiles())
