@@ -95,7 +95,7 @@ def test_every_new_cart_is_scored_once_and_labelled_by_the_lines_own_times(datab
             THEN EXISTS (
                 FROM new_lines p
                 WHERE p.action = 'purchase' AND p.visitor = c.visitor AND p.product = c.product
-                  AND p.event_ms::HUGEINT - c.event_ms BETWEEN 0 AND {DAY_MS}
+                  AND p.event_ms >= c.event_ms AND p.event_ms::HUGEINT - c.event_ms <= {DAY_MS}
             ) END AS converted
         FROM new_lines c WHERE action = 'add_to_cart' AND visitor <> ''
     """)
