@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.batches import per_text
-from clicktide.llm.pii_parsers import KINDS
+from clicktide.llm.pii_parsers import KINDS, Kind
+
+SPAN_KINDS = [f"{prefix}{kind.name}" for prefix in ("", "adjoining_") for kind in KINDS]
 
 
 class Span(NamedTuple):
@@ -27,7 +29,7 @@ class Span(NamedTuple):
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """`doc_id` and its `spans` for every input row, repeated or not; no rows for an empty table.
 
-    Spans are ordered by kind, as in `KINDS`, and then by start. Those of one kind never overlap:
+    Spans are ordered by kind, as in `SPAN_KINDS`, then by start. Those of one kind never overlap:
     the leftmost candidate takes its characters even if it then fails validation. Spans of different
     kinds may overlap. A null or empty text has none.
     """
@@ -53,8 +55,7 @@ def redact_personal_data(documents: DataFrame) -> DataFrame:
 
 def find_spans(text: str) -> list[Span]:
     """The personal data in one text."""
-    spans = {kind.name: [] for kind in KINDS}
-    floors = dict.fromkeys(spans, 0)
+    spans, floors = [], dict.fromkeys(SPAN_KINDS, 0)
     # Lower-casing bytes touches only A to Z, so every character keeps its position.
     for last, (length, kinds) in _anchors().iter(text.encode().lower().decode()):
         anchor = last + 1 - length
@@ -63,9 +64,15 @@ def find_spans(text: str) -> list[Span]:
             if anchor >= floor and (bounds := kind.parse(text, anchor, floor)):
                 start, end = bounds
                 floors[kind.name] = end
-                if kind.is_valid(text[start:end]):
-                    spans[kind.name].append(Span(kind.name, start, end))
-    return [span for of_kind in spans.values() for span in of_kind]
+                spans += _confirmed(kind, text[start:end], start)
+    return sorted(spans, key=lambda span: SPAN_KINDS.index(span.kind))
+
+
+def _confirmed(kind: Kind, candidate: str, at: int) -> list[Span]:
+    if kind.is_valid(candidate):
+        return [Span(kind.name, at, at + len(candidate))]
+    parts = kind.salvage(candidate)
+    return [Span(f"adjoining_{kind.name}", at + start, at + end) for start, end in parts]
 
 
 def _redacted(text: str) -> str | None:

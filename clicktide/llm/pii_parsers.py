@@ -6,13 +6,16 @@ its kind, which it may not reach back over. It returns the candidate's bounds, o
 
 import ipaddress
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from string import ascii_letters, digits, hexdigits
 
 Bounds = tuple[int, int]
 Parser = Callable[[str, int, int], Bounds | None]
 
+# What an e-mail address may have before its at-sign.
+LOCAL_PART = ascii_letters + digits + "._%+-"
+
 # Words that announce an identifier, and the last words of street names.
 ACCOUNT_CUES = ("account", "acct", "a/c", "konto", "compte", "cuenta", "passport", "routing")
 SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "api-key", "apikey")
@@ -24,12 +27,17 @@ STREET_REACH = 80
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data: the lower-case `anchors` that hint at it, and how to confirm it."""
+    """A kind of personal data: the lower-case `anchors` that hint at it, and how to confirm it.
+
+    A candidate may fail only because it has run on into the next number. `salvage` then gives the
+    valid parts of it, which are reported as `adjoining_<name>`.
+    """
 
     name: str
     anchors: tuple[str, ...]
     parse: Parser
     is_valid: Callable[[str], bool] = bool
+    salvage: Callable[[str], Iterable[Bounds]] = lambda candidate: ()
 
 
 def _rightwards(pattern: str) -> Parser:
@@ -94,6 +102,20 @@ def _is_card(value: str) -> bool:
     return 13 <= len(backwards) <= 19 and luhn_sum % 10 == 0
 
 
+def _cards_within(run: str) -> Iterable[Bounds]:
+    numbers = re.finditer(r"\b(?:[0-9]{13,19}|[3-6][0-9]{3}(?:[ -][0-9]{4}){3})\b", run)
+    return (number.span() for number in numbers if _is_card(number[0]))
+
+
+def _is_phone(value: str) -> bool:
+    return 9 <= len(_digits(value)) <= 15
+
+
+def _leading_phone(run: str) -> Iterable[Bounds]:
+    number = re.match(r"\+(?:[^0-9]*+[0-9]){9,15}(?=\.? )", run)
+    return [number.span()] if number else []
+
+
 def _is_iban(value: str) -> bool:
     compact = value.replace(" ", "")
     number = "".join(str(int(character, 36)) for character in compact[4:] + compact[:4])
@@ -106,23 +128,19 @@ def _is_social_security_number(value: str) -> bool:
 
 
 KINDS = (
-    Kind(
-        "email",
-        ("@",),
-        _outwards(ascii_letters + digits + "._%+-", r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    ),
+    Kind("email", ("@",), _outwards(LOCAL_PART, r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")),
     Kind(
         "ip",
         tuple(f".{digit}" for digit in digits),
         _outwards(digits, r"(?:\.[0-9]+){3}"),
         _is_ipv4,
     ),
-    Kind("card", tuple(digits), _rightwards(r"[0-9](?:[ -]?[0-9])+"), _is_card),
+    Kind("card", tuple(digits), _rightwards(r"[0-9](?:[ -]?[0-9])+"), _is_card, _cards_within),
+    Kind("phone", ("+",), _rightwards(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone, _leading_phone),
     Kind(
-        "phone",
-        ("+",),
-        _rightwards(r"\+[0-9][ ().0-9-]+[0-9]"),
-        lambda value: 9 <= len(_digits(value)) <= 15,
+        "spelt_email",
+        ("[at]", "(at)", " [at]", " (at)"),
+        _outwards(LOCAL_PART, r"(?i) ?[\[(]at[\])] ?[\w-]+(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]+)+"),
     ),
     Kind("ipv6", (":",), _outwards(hexdigits, r"(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!\w)"), _is_ipv6),
     Kind("url_login", ("://",), _rightwards(r"://([^\s/?#@]+)@[\w\[]")),

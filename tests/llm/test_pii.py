@@ -35,6 +35,9 @@ def test_expanding_anchors_finds_what_scanning_the_whole_text_finds(text):
     [
         ("😀 to Ann.Lee+x@mail.example.org.", [("email", "Ann.Lee+x@mail.example.org")]),
         ("from 192.0.2.17, not 192.0.2.256", [("ip", "192.0.2.17")]),
+        ("ann [at] example [dot] org", [("spelt_email", "ann [at] example [dot] org")]),
+        ("4111 1111 1111 1111 12 2031", [("adjoining_card", "4111 1111 1111 1111")]),
+        ("+1 555 010-9999 20250317-0900", [("adjoining_phone", "+1 555 010-9999")]),
         ("host 2001:db8::8a2e:370:7334 is up", [("ipv6", "2001:db8::8a2e:370:7334")]),
         ("ftp://ann:hunter2@localhost/files", [("url_login", "ann:hunter2")]),
         ("<a href=tel:555-010-0199>", [("dialled", "555-010-0199")]),
