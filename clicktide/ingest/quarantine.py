@@ -3,12 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.frames import write_table
+from clicktide.frames import empty_frame, stack, write_table
+from clicktide.functions.clock import HOUR_MS, truncate
 from clicktide.functions.lines import inspect_messages, usable
-from clicktide.schemas import PLACE, TEXT_FIELDS
+from clicktide.functions.text import filled, parse_integer
+from clicktide.schemas import PARTITION, PLACE, TEXT_FIELDS
 from clicktide.sources import tables
+from clicktide.storage.batch_views import Versions
+from clicktide.storage.folders import Folder
+from clicktide.storage.master import OFFSET_COLUMNS, MasterDataset
 from clicktide.storage.scratch import scratch_folder
 
+REJECT = (
+    "topic string, kafka_partition bigint, msg_offset bigint, reason string, field_count int, "
+    "msg_value string"
+)
+ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
+
 
 class BadTimestampError(ValueError):
     """A line has seven fields, but the first is not a 64-bit integer."""
@@ -23,9 +34,7 @@ def validate_messages(
     With `strict`, a bad timestamp raises `BadTimestampError` before anything is written.
     """
     inspected = inspect_messages(messages)
-    rejects = inspected.where(F.col("reason").isNotNull()).select(
-        *PLACE, "reason", "field_count", "msg_value"
-    )
+    rejects = _rejects(inspected)
     if strict and (bad := rejects.where(F.col("reason") == "bad_timestamp").first()):
         raise BadTimestampError(
             f"bad timestamp in {bad.topic}, partition {bad.kafka_partition}, "
@@ -35,8 +44,75 @@ def validate_messages(
     return write_table(rejects.distinct(), quarantine)
 
 
+def _rejects(inspected: DataFrame) -> DataFrame:
+    rejected = inspected.where(F.col("reason").isNotNull())
+    return rejected.select(*PLACE, "reason", "field_count", "msg_value")
+
+
+def mend(rejects: DataFrame) -> DataFrame:
+    """Add whether each reject is `recovered` by repairs whose meaning is clear, and its activity.
+
+    An eighth field is dropped. The time may have spaces around it, end in `.0`, or be a UTC time
+    written like 2025-03-17T08:15:00.250Z. The activity's columns are null for the other rejects.
+    """
+    time = F.regexp_replace(F.trim(F.substring_index("msg_value", "\t", 1)), r"\.0\z", "")
+    iso_ms = F.when(time.rlike(ISO_TIME), F.unix_millis(time.try_cast("timestamp_ltz")))
+    is_whole = F.col("field_count").isin(7, 8) & filled("product")
+    activity = {name: F.col(name) for name in TEXT_FIELDS}
+    activity["timestamp_hour"] = truncate("event_ms", HOUR_MS)
+    return (
+        inspect_messages(rejects.select(*PLACE, "msg_value"))
+        .withColumn("event_ms", F.coalesce(parse_integer(time), iso_ms))
+        .withColumn("recovered", is_whole & F.col("event_ms").isNotNull())
+        .withColumns({name: F.when(F.col("recovered"), activity[name]) for name in activity})
+    )
+
+
+class Quarantine:
+    """The rejected messages that are still to be dealt with. Every change is a new version."""
+
+    def __init__(self, folder: Folder):
+        self._spark, self._versions = folder.spark, Versions(folder)
+
+    def read(self) -> DataFrame:
+        """Each message once, with its value unchanged and the reason for its rejection."""
+        try:
+            return self._spark.read.schema(REJECT).parquet(self._versions.current().path)
+        except FileNotFoundError:
+            return empty_frame(self._spark, REJECT)
+
+    def admit(self, messages: DataFrame) -> None:
+        """Take in those of `messages` that are not usable lines."""
+        self._store(stack(self.read(), _rejects(inspect_messages(messages))).distinct())
+
+    def replay(self, master: MasterDataset) -> DataFrame:
+        """Move what `mend` recovers to the master dataset, and report on every message.
+
+        A recovered row has just its own offset as its range, by which a later attempt knows it. The
+        quarantine gives the messages up only after the dataset has them.
+        """
+        mended, offset = mend(self.read()), F.col("msg_offset")
+        ranged = mended.withColumns({"from_offset": offset, "until_offset": offset + 1})
+        recovered = master.conform(ranged.where("recovered"))
+        master.append_missing(recovered, [*PARTITION, *OFFSET_COLUMNS])
+        self._store(_rejects(mended.where(~F.col("recovered"))))
+        return mended.select(*PLACE, "recovered", "timestamp_hour", *TEXT_FIELDS)
+
+    def _store(self, rejects: DataFrame) -> None:
+        with self._versions.build() as version:
+            rejects.write.parquet(version.path)
+
+
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained messages that are not usable lines, each with the reason."""
     output = scratch_folder(spark, "validated")
     messages = tables.weblog_messages(spark, data_dir)
     return validate_messages(messages, (output / "accepted").path, (output / "quarantine").path)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected messages, and the activities recovered from them into a new master dataset."""
+    output = scratch_folder(spark, "replayed")
+    quarantine = Quarantine(output / "quarantine")
+    quarantine.admit(tables.weblog_messages(spark, data_dir))
+    return quarantine.replay(MasterDataset(output / "master"))

@@ -1,5 +1,7 @@
 """Appending the message stream to the master dataset, exactly once."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,11 @@ from clicktide.sources.messages import MessageSource
 from clicktide.storage.master import OFFSET_COLUMNS, SAVED_OFFSETS, MasterDataset, saved_offsets
 from clicktide.storage.scratch import cached, scratch_folder
 from clicktide.streaming.job import StreamJob
+from clicktide.streaming.lagging import Sink
 from clicktide.streaming.replay import Replay
 
 INGEST = "ingest"
+STARTING_OFFSETS = "starting_offsets"
 
 
 def with_offset_ranges(batch: DataFrame) -> DataFrame:
@@ -34,12 +38,14 @@ def unstored_messages(source: MessageSource, master: MasterDataset, job: StreamJ
     That position is kept with the checkpoint. Were it looked up again at a restart, a query that
     lags behind the ingest would lose the messages in between.
     """
-    position = job.pinned("starting_offsets", lambda: saved_offsets(master.read()))
+    position = job.pinned(STARTING_OFFSETS, lambda: saved_offsets(master.read()))
     return source.stream(job.spark, job.spark.read.schema(SAVED_OFFSETS).parquet(position.path))
 
 
-def append_to_master(messages: DataFrame, master: MasterDataset, job: StreamJob) -> None:
-    """Start appending a message stream.
+def append_to_master(
+    messages: DataFrame, master: MasterDataset, job: StreamJob, then: Sink | None = None
+) -> None:
+    """Start appending a message stream, and hand each batch's activities on to `then`, if given.
 
     The offset ranges make this exactly-once. When Spark repeats a batch after a failure, the rows
     already stored with that batch's ranges are subtracted from it.
@@ -49,10 +55,13 @@ def append_to_master(messages: DataFrame, master: MasterDataset, job: StreamJob)
     def append(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             activities = master.conform(with_offset_ranges(batch))
-            if batch_id == repeated:
-                master.append_missing(activities, [*PARTITION, *OFFSET_COLUMNS])
-            else:
-                master.append(activities)
+            with cached(activities) if then else nullcontext():
+                if batch_id == repeated:
+                    master.append_missing(activities, [*PARTITION, *OFFSET_COLUMNS])
+                else:
+                    master.append(activities)
+                if then:
+                    then(activities, batch_id)
 
     job.start(INGEST, messages.select(*PLACE, "msg_value"), append)
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from threading import get_ident
 from unittest.mock import patch
 
 import duckdb
@@ -41,8 +42,15 @@ class Crash(Exception):
 
 @contextmanager
 def crashing_at(owner: type, method: str):
-    """Expect the block to die when it first calls a method."""
-    with patch.object(owner, method, side_effect=Crash), pytest.raises(Crash):
+    """Expect the block to die when it first calls a method. Other threads are not disturbed."""
+    original, victim = getattr(owner, method), get_ident()
+
+    def crash(*arguments, **options):
+        if get_ident() == victim:
+            raise Crash
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, crash), pytest.raises(Crash):
         yield
 
 

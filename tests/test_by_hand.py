@@ -4,7 +4,8 @@ import pytest
 
 from clicktide.catalog import find_queries
 from clicktide.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
-from clicktide.sources.tables import RECORD, table_path
+from clicktide.sources.tables import OFFSET_RANGE, RECORD, table_path
+from tests.feed import hit
 from tests.support import NOON, activities, bag, bag_of, frame, minute
 
 MIDNIGHT = NOON - 12 * HOUR_MS
@@ -160,3 +161,18 @@ def test_exposure_is_whole_views_per_purchase(spark, answer):
         ("soap", NOON, 1, 0, 0, 0, 1),
         ("tea", NOON + HOUR_MS, 0, 1, 0, 2, None),
     )
+
+
+def test_a_backlog_is_carried_into_an_hour_unless_it_is_passed_as_that_begins(spark, feed, answer):
+    feed.send(*(hit(minute(at)) for at in (10, 20, 70, 130, 140)))
+    batches = [(minute(60) * 1000, "site", 0, 0, 2), (minute(125) * 1000, "site", 0, 2, 4)]
+    found = answer(
+        "consumer_backlog_history",
+        weblog_messages=spark.read.parquet(str(feed.inbox)),
+        offset_ranges=frame(spark, OFFSET_RANGE, batches),
+    )
+    assert found == bag_of(
+        ("site", 0, minute(0), 2, 0, 2, 2, None),
+        ("site", 0, minute(60), 1, 2, 1, 1, 50 * MINUTE_MS),
+        ("site", 0, minute(120), 2, 2, 1, 1, 55 * MINUTE_MS),
+    )

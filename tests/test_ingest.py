@@ -12,14 +12,15 @@ from clicktide.functions.clock import HOUR_MS
 from clicktide.functions.lines import parse_messages
 from clicktide.ingest.backfill import Backfill
 from clicktide.ingest.publish import audit_delivery, kafka_sink_options, publish_records
-from clicktide.ingest.quarantine import BadTimestampError, validate_messages
+from clicktide.ingest.quarantine import BadTimestampError, Quarantine, validate_messages
 from clicktide.ingest.stream import append_to_master, unstored_messages
 from clicktide.sources.log_files import read_log_lines
 from clicktide.sources.messages import MessageSource, from_kafka
 from clicktide.sources.tables import RECORD
+from clicktide.storage.folders import Folder
 from clicktide.storage.master import SAVED_OFFSETS, MasterDataset
 from tests.feed import hit
-from tests.support import NOON, SOAP, TEA, activities, bag, bag_of, data_files, frame
+from tests.support import NOON, SOAP, TEA, activities, bag, bag_of, crashing_at, data_files, frame
 
 RANGE = ("kafka_partition", "from_offset", "until_offset")
 
@@ -113,6 +114,25 @@ def test_every_message_is_accepted_or_quarantined_unless_strict(spark, feed, tmp
     assert bag(spark.read.parquet(accepted), "msg_offset", "product") == bag_of((0, TEA))
 
 
+def test_mended_lines_reach_the_master_once_and_the_others_stay_in_quarantine(spark, feed, folder):
+    clear = [f" {NOON} ", f"{NOON}.0", "2025-03-17T12:59:59.999Z", " 2025-03-17T12:00:00.000Z.0"]
+    unclear = [f"{NOON}.0.0", f"{NOON} .0", "2025-02-30T12:00:00.000Z", "2025-03-17T12:00:00Z"]
+    mendable = [*(hit(time, broker_ts=NOON) for time in clear), hit(product=f"{TEA}\tmore")]
+    hopeless = [*(hit(time, broker_ts=NOON) for time in unclear), hit(msg_value=None)]
+    hopeless += [hit(product="\tmore"), hit(product=f"{TEA}\tmore\tstill")]
+    feed.send(hit(), *mendable, *hopeless)
+
+    quarantine, master = Quarantine(folder / "quarantine"), MasterDataset(folder / "master")
+    quarantine.admit(spark.read.parquet(str(feed.inbox)))
+    with crashing_at(Folder, "mark_complete"):
+        quarantine.replay(master)
+    for recovered in (len(mendable), 0):
+        assert quarantine.replay(master).where("recovered").count() == recovered
+    stored = bag(master.read(), "timestamp_hour", "product", "from_offset", "until_offset")
+    assert stored == bag_of(*((NOON, TEA, offset, offset + 1) for offset in range(1, 6)))
+    assert bag(quarantine.read(), "msg_value") == bag_of(*((m["msg_value"],) for m in hopeless))
+
+
 def test_published_files_hold_one_bare_line_per_accepted_record(spark, tmp_path):
     rows = [(1, -5, None, "é", "", " v", "p", SOAP), (2, 0, "a\rb", "", "", "", "", None)]
     refused = str(tmp_path / "refused")
