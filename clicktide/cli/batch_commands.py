@@ -8,6 +8,7 @@ from clicktide.frames import write_table
 from clicktide.functions.clock import HOUR_MS, now_ms
 from clicktide.ingest.backfill import Backfill
 from clicktide.ingest.publish import publish_records
+from clicktide.ingest.quarantine import Quarantine
 from clicktide.maintenance import compaction, crawlers
 from clicktide.maintenance.repair import repair_working_copy
 from clicktide.maintenance.retention import RETENTION_DAYS, Tiers
@@ -24,6 +25,7 @@ from clicktide.sources.log_files import read_log_lines
 from clicktide.storage.batch_views import BatchViews, Versions
 from clicktide.storage.folders import Folder
 from clicktide.storage.master import MasterDataset
+from clicktide.streaming.live_totals import LiveTotals
 from clicktide.streaming.running_views import open_running_views
 
 SHOWN_ROWS = 20
@@ -71,6 +73,7 @@ def sql(
     backfilled: str | None = None,
     batch_output: str | None = None,
     speed_output: str | None = None,
+    recovered: str | None = None,
     serve_output: str | None = None,
     output: str | None = None,
     show: int = SHOWN_ROWS,
@@ -79,7 +82,8 @@ def sql(
 
     A master dataset gives activity, and activity_by_product and visitors_by_product computed from
     it. The output of batch or rebuild gives those two as stored; that of speed gives
-    speed_activity, speed_visitors and speed_exposure; that of serve gives served_activity.
+    speed_activity, speed_visitors and speed_exposure; that of serve gives served_activity. The
+    checkpoint of recover gives speed_activity and speed_visitors.
     """
     if dataset and batch_output:
         stored_activities(spark, dataset, backfilled).createOrReplaceTempView(ACTIVITIES)
@@ -89,6 +93,8 @@ def sql(
         BatchViews.in_service(Folder(spark, batch_output)).publish()
     if speed_output:
         open_running_views(spark, speed_output)
+    if recovered and not LiveTotals(Folder(spark, recovered)).publish().table.holds():
+        raise FileNotFoundError(f"no recovered speed layer at {recovered}")
     if serve_output:
         served = Folder(spark, serve_output)
         open_served_activity(served, Versions(served / SERVED_VERSIONS))
@@ -117,6 +123,24 @@ def backfill(spark: SparkSession, *, landing: str, output: str) -> None:
     Backfill(Folder(spark, output)).load(read_log_lines(Folder(spark, landing)))
 
 
+def mend(
+    spark: SparkSession,
+    *,
+    quarantine: str,
+    dataset: str,
+    messages: str | None = None,
+    show: int = 0,
+) -> None:
+    """Replay into the master dataset the quarantined lines that can be mended.
+
+    Given messages that ingest has already read, it first quarantines the unusable ones.
+    """
+    rejects = Quarantine(Folder(spark, quarantine))
+    if messages:
+        rejects.admit(spark.read.schema(MESSAGE).parquet(messages))
+    _deliver(rejects.replay(_master(spark, dataset)), show)
+
+
 def compact(spark: SparkSession, *, dataset: str, show: int = 0) -> None:
     """Merge the master dataset's small files. Ingest may go on meanwhile."""
     _deliver(compaction.compact(_master(spark, dataset)), show)
@@ -164,4 +188,8 @@ def purge(spark: SparkSession, *, dataset: str, views: str, output: str, show: i
     _deliver(crawlers.purge_crawlers(activities, Folder(spark, output), versions), show)
 
 
-COMMANDS = (batch, rebuild, sql, query, publish, backfill, compact, upgrade, expire, repair, purge)
+COMMANDS = (
+    *(batch, rebuild, sql, query),
+    *(publish, backfill, mend),
+    *(compact, upgrade, expire, repair, purge),
+)

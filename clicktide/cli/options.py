@@ -38,9 +38,12 @@ OPTIONS = {
     "output": {"help": "folder to write to"},
     "partitions": ASSIGNMENTS | {"help": "partitions per topic; by default the broker is asked"},
     "products": {"help": "Parquet table of the listed products and their brands"},
+    "quarantine": {"help": "folder of the rejected messages"},
     "query_name": {"choices": find_queries(), "metavar": "QUERY", "help": "one of %(choices)s"},
     "records": {"help": "Parquet table of typed web log records"},
+    "recovered": {"help": "checkpoint of the recover command"},
     "refused": {"help": "new table for the records that cannot be encoded"},
+    "renew": {"type": float, "help": "minutes after which a newer batch view takes over"},
     "serve_output": {"help": "output folder of the serve command"},
     "show": {"type": int, "metavar": "ROWS", "help": "print this many rows of the result"},
     "slack": {"type": int, "help": "minutes by which one partition may be read behind another"},

@@ -1,15 +1,18 @@
 """Commands that follow the message feed."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS, now_ms
+from clicktide.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, now_ms
 from clicktide.ingest.stream import unstored_messages
 from clicktide.models.next_page import score_clicks, train_next_page
 from clicktide.models.online_conversion import OnlineConversionModel
-from clicktide.plans.serving import serve_activity, store_counts_with_offsets
+from clicktide.plans.batch_layer import LOOK_BACK_MS
+from clicktide.plans.recovery import recover_speed_layer
+from clicktide.plans.serving import ServedActivity, store_counts_with_offsets
 from clicktide.plans.speed_layer import start_speed_layer
 from clicktide.sources.messages import MessageSource
 from clicktide.storage.batch_views import Versions
@@ -27,6 +30,8 @@ from clicktide.streaming.sessions import build_sessions
 from clicktide.streaming.spike_alerts import raise_spike_alerts, usual_levels
 from clicktide.streaming.view_to_purchase import match_purchases
 
+log = logging.getLogger(__name__)
+
 Assignments = Sequence[tuple[str, str]]
 
 INTERVAL_SECONDS = BATCH_INTERVAL_MS / SECOND_MS
@@ -107,6 +112,27 @@ def speed(
         start_speed_layer(_feed(source, topics, source_options, partitions), job, dataset)
 
 
+def recover(
+    spark: SparkSession,
+    *,
+    source: str,
+    checkpoint: str,
+    dataset: str,
+    as_of: int | None = None,
+    look_back: int = LOOK_BACK_MS // HOUR_MS,
+    topics: Sequence[str] = (),
+    partitions: Assignments = (),
+    source_options: Assignments = (),
+    interval: float = INTERVAL_SECONDS,
+    once: bool = False,
+) -> None:
+    """Run a speed layer on a new checkpoint, its views restored from the dataset's last hours."""
+    feed = _feed(source, topics, source_options, partitions)
+    master = MasterDataset.existing(Folder(spark, dataset))
+    with _running(spark, checkpoint, checkpoint, interval, once) as job:
+        recover_speed_layer(feed, job, master, as_of, look_back * HOUR_MS)
+
+
 def serve(
     spark: SparkSession,
     *,
@@ -118,17 +144,25 @@ def serve(
     partitions: Assignments = (),
     source_options: Assignments = (),
     interval: float = INTERVAL_SECONDS,
+    renew: float | None = None,
     once: bool = False,
 ) -> None:
     """Keep served_activity current: a batch view plus the messages that it does not cover.
 
-    Given a dataset, it first stores a new batch view; otherwise it continues from the last one.
+    Given a dataset, it first stores a new batch view, and can renew that while it runs. Otherwise
+    it continues from the last one.
     """
+    if renew and not dataset:
+        raise SystemExit("--renew needs --dataset")
     versions = Versions(Folder(spark, output) / SERVED_VERSIONS)
-    if dataset:
-        store_counts_with_offsets(MasterDataset.existing(Folder(spark, dataset)).read(), versions)
+    master = MasterDataset.existing(Folder(spark, dataset)) if dataset else None
+    if master:
+        store_counts_with_offsets(master.read(), versions)
     with _running(spark, output, checkpoint, interval, once) as job:
-        serve_activity(_feed(source, topics, source_options, partitions), job, versions)
+        served = ServedActivity(_feed(source, topics, source_options, partitions), job, versions)
+        while renew and not once and job.wait(limit_seconds=renew * MINUTE_MS / SECOND_MS):
+            with served.handover(master.read()):
+                log.info("a newer batch view takes over once its speed view has caught up")
 
 
 def stream(
@@ -175,4 +209,4 @@ def stream(
             spark.table(name).show(show, truncate=False)
 
 
-COMMANDS = (speed, serve, stream)
+COMMANDS = (speed, recover, serve, stream)

@@ -1,5 +1,8 @@
 """The serving layer: views that analysts query by name, and that join batch and speed results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,22 +59,54 @@ def store_counts_with_offsets(master: DataFrame, versions: Versions) -> None:
 
     Both come from the same listing of files, so rows appended meanwhile are in neither.
     """
-    with versions.build() as folder:
-        BatchViews(folder).activity.create(hourly_counts(master))
-        saved_offsets(master).write.parquet((folder / "offsets").path)
+    with versions.build() as version:
+        _store_version(master, version)
+
+
+def _store_version(master: DataFrame, version: Folder) -> None:
+    BatchViews(version).activity.create(hourly_counts(master))
+    saved_offsets(master).write.parquet((version / "offsets").path)
 
 
-def serve_activity(source: MessageSource, job: StreamJob, versions: Versions) -> StreamTable:
-    """Publish `served_activity`: the stored batch counts plus those of all later messages.
+class ServedActivity:
+    """Publishes `served_activity`: the stored batch counts plus those of all later messages.
 
     The speed view belongs to one batch version and starts at its offsets, so no message is counted
-    on both sides. Started again after a new version, the job begins a new, small speed view.
+    on both sides. Each new version thus begins a new, small speed view.
     """
-    version = versions.current()
-    offsets = job.spark.read.schema(SAVED_OFFSETS).parquet((version / "offsets").path)
-    messages = source.stream(job.spark, offsets)
-    speed_view = keep_running_views(messages, job, _speed_view_name(version), visitors=False)
-    return _publish_merged(version, speed_view)
+
+    def __init__(self, source: MessageSource, job: StreamJob, versions: Versions):
+        self._source, self._job, self._versions = source, job, versions
+        self._version = versions.current()
+        self.speed_view = _publish_merged(self._version, self._follow(self._version))
+
+    @contextmanager
+    def handover(self, master: DataFrame) -> Iterator[None]:
+        """Build a newer version from `master` and start its speed view; switch when the block ends.
+
+        Until the new speed view has caught up, the old pair serves and takes in messages. One mark
+        then puts both new views in service, so a handover that fails changes nothing.
+        """
+        with self._versions.build() as version:
+            _store_version(master, version)
+            speed_view = self._follow(version)
+            try:
+                yield
+                self._job.catch_up(_speed_view_name(version))
+            except BaseException:
+                self._stop_following(version)
+                raise
+        self._stop_following(self._version)
+        self._version, self.speed_view = version, _publish_merged(version, speed_view)
+
+    def _follow(self, version: Folder) -> StreamTable:
+        spark, name = self._job.spark, _speed_view_name(version)
+        offsets = spark.read.schema(SAVED_OFFSETS).parquet((version / "offsets").path)
+        messages = self._source.stream(spark, offsets)
+        return keep_running_views(messages, self._job, name, visitors=False, publish=False)
+
+    def _stop_following(self, version: Folder) -> None:
+        self._job.queries.pop(_speed_view_name(version)).stop()
 
 
 def open_served_activity(output: Folder, versions: Versions) -> StreamTable:
@@ -132,9 +167,9 @@ def serving_activity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = Versions(scratch_folder(spark, "views"))
     store_counts_with_offsets(tables.master_activity(spark, data_dir), versions)
     with Replay(tables.weblog_messages(spark, data_dir)) as recording, recording.job() as job:
-        speed_view = serve_activity(recording.source, job, versions)
+        served = ServedActivity(recording.source, job, versions)
         recording.play(job)
-    return speed_view.view(SERVED_ACTIVITY)
+    return served.speed_view.view(SERVED_ACTIVITY)
 
 
 def serving_visitors_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ class StreamTable:
     `merge` reduces the rows that different batches wrote for a key to one, and must give the same
     result when applied in stages. Without it the table is append-only. Its parts are the values of
     the bigint column `split_by`, or else hash buckets of the `bucket_by` columns; either way, the
-    rows that `merge` combines must lie in one part.
+    rows that `merge` combines must lie in one part. With `last_parts`, a fold keeps only so many
+    parts, those with the highest values.
     """
 
     def __init__(
@@ -63,6 +64,7 @@ class StreamTable:
         merge: Transform = as_is,
         split_by: str | None = None,
         bucket_by: Sequence[str] = (),
+        last_parts: int | None = None,
         batches_per_fold: int = BATCHES_PER_FOLD,
     ):
         self.folder = folder
@@ -70,6 +72,7 @@ class StreamTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.merge = merge
         self.split_by, self.bucket_by = split_by, bucket_by
+        self.last_parts = last_parts
         self.batches_per_fold = batches_per_fold
         self._batches, self._folds = folder / "batches", folder / "folds"
         self._views: dict[str, Transform] = {}
@@ -199,6 +202,9 @@ class StreamTable:
         parts = {part: folds for part, folds in spared.parts.items() if folds}
         for written in fold.entries():
             parts[written.name] = [*parts.get(written.name, ()), fold.name]
+        if self.last_parts:
+            in_order = sorted(parts, key=lambda part: int(part.partition("=")[2]))
+            parts = {part: parts[part] for part in in_order[-self.last_parts :]}
         (fold / PART_LIST).write_bytes(json.dumps([spared.buckets, through, parts]).encode())
         fold.mark_complete()
         return Contents(spared.buckets, through, parts, self._scan_parts(parts), {})

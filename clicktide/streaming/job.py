@@ -1,10 +1,14 @@
 """A streaming application: its queries, their checkpoints and their output tables."""
 
 import logging
+import math
+import time
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager, nullcontext, suppress
 from itertools import cycle
+from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -58,6 +62,12 @@ def computed_once(batch: DataFrame) -> Iterator[None]:
         yield
 
 
+def _is_level(batch: StreamingQueryProgress | None) -> bool:
+    """Whether a batch read all that the broker had. A busy topic never has nothing new."""
+    sources = batch.sources if batch else []
+    return {source.metrics.get("maxOffsetsBehindLatest") for source in sources} == {"0"}
+
+
 def newest_table(output: Folder, name: str) -> Folder:
     """The folder of the named table that the job with the newest checkpoint writes in `output`."""
     found = [folder for folder in output.children() if folder.name.rpartition("-")[0] == name]
@@ -198,16 +208,37 @@ class StreamJob:
         for query in self.queries.values():
             query.processAllAvailable()
 
-    def wait(self, poll_seconds: float = 10) -> None:
-        """Log every batch until a query ends, and raise its error if it failed."""
-        logged = dict.fromkeys(self.queries, -1)
+    def catch_up(self, name: str, poll_seconds: float = 1) -> None:
+        """Wait until the named query finds nothing new, or has reached the end of its topics."""
+        query = self.queries[name]
+
+        def drain() -> None:
+            with suppress(StreamingQueryException):
+                query.processAllAvailable()
+
+        drained = Thread(target=drain, daemon=True)
+        drained.start()
+        while drained.is_alive() and not _is_level(query.lastProgress):
+            drained.join(poll_seconds)
+        if error := query.exception():
+            raise error
+
+    def wait(self, poll_seconds: float = 10, limit_seconds: float = math.inf) -> bool:
+        """Log every batch until a query ends, and raise its error if it failed.
+
+        Returns whether all queries are still running, which they are if `limit_seconds` ran out.
+        """
+        logged, deadline = dict.fromkeys(self.queries, -1), time.monotonic() + limit_seconds
         for name, query in cycle(self.queries.items()):
+            if time.monotonic() >= deadline:
+                return True
             if query.awaitTermination(poll_seconds):
-                return
+                break
             for batch in query.recentProgress:
                 if batch.numInputRows and batch.batchId > logged[name]:
                     self._log_batch(name, batch)
                     logged[name] = batch.batchId
+        return False
 
     def stop(self) -> None:
         for query in self.queries.values():

@@ -35,10 +35,17 @@ def test_a_later_run_replaces_its_hours_and_leaves_the_older_ones(spark, folder)
 def test_only_the_files_of_the_look_back_are_discovered(spark, folder):
     rows = activities(spark, *({"timestamp_hour": NOON - n * HOUR_MS} for n in range(200)))
     master = MasterDataset.from_rows(folder / "master", rows)
-    for as_of_ms, files in ((NOON, 7), (NOON + DAY_MS, 0)):
-        with patch.object(BatchViews, "replace_hours") as replace_hours:
-            run_batch_layer(spark, master.folder.path, (folder / "views").path, as_of_ms)
-        assert len(replace_hours.call_args.args[0].inputFiles()) == files
+    output, replace_hours, listed = folder / "views", BatchViews.replace_hours, []
+
+    def watched(views, hourly):
+        if views.folder.path == output.path:
+            listed.append(len(hourly.inputFiles()))
+        replace_hours(views, hourly)
+
+    with patch.object(BatchViews, "replace_hours", watched):
+        for as_of_ms in (NOON, NOON + DAY_MS):
+            run_batch_layer(spark, master.folder.path, output.path, as_of_ms)
+    assert listed == [7, 0]
 
 
 def test_the_look_back_ends_now_by_default_and_the_master_may_be_flat(spark, folder):

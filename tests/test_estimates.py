@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 
 from clicktide.definitions import definition
+from clicktide.functions.clock import utc_ms
 
 DAY = "timestamp_hour - timestamp_hour % 86400000"
 
@@ -59,6 +60,24 @@ def test_the_speed_layer_stores_what_it_counts(name, database):
     )
 
 
+@on_odd_and_sample_tables("speed_layer_recovery", sample="sf0.001")
+def test_recovered_views_cover_the_restored_rows_and_the_new_lines(name, database):
+    both = f"""(
+        SELECT product, timestamp_hour, action, visitor, 0 AS appended FROM master_activity
+        WHERE timestamp_hour >= {utc_ms("2025-03-16 18:00")}
+        UNION ALL SELECT product, timestamp_hour, action, visitor, 1 FROM new_lines
+    )"""
+    database.assert_result_is(f"""
+        SELECT product, timestamp_hour, sum(appended) AS appended_rows,
+               count(*) FILTER (action = 'purchase') AS purchase_count,
+               count(*) FILTER (action = 'add_to_cart') AS add_to_cart_count,
+               count(*) FILTER (action = 'page_view') AS page_view_count
+        FROM {both} GROUP BY ALL
+    """)
+    exact = f"SELECT product, timestamp_hour, count(DISTINCT visitor) AS exact FROM {both}"
+    assert_estimates(database, "unique_visitors", f"{exact} GROUP BY ALL")
+
+
 @on_odd_and_sample_tables("visitor_sketch_rollup")
 def test_rolled_up_sketches_count_a_visitor_once_per_group(name, database):
     exact = f"""

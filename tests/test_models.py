@@ -91,11 +91,11 @@ def test_return_model_predicts_the_next_three_days(database):
 def test_every_new_cart_is_scored_once_and_labelled_by_the_lines_own_times(database):
     database.assert_result_is(f"""
         SELECT DISTINCT topic, kafka_partition, msg_offset, visitor, product,
-            CASE WHEN event_ms <= (SELECT epoch_ms(max(broker_ts)) - {DAY_MS} FROM weblog_messages)
+            CASE WHEN ms <= (SELECT epoch_ms(max(broker_ts)) - {DAY_MS} FROM weblog_messages)
             THEN EXISTS (
                 FROM new_lines p
                 WHERE p.action = 'purchase' AND p.visitor = c.visitor AND p.product = c.product
-                  AND p.event_ms >= c.event_ms AND p.event_ms::HUGEINT - c.event_ms <= {DAY_MS}
+                  AND p.ms::HUGEINT - c.ms BETWEEN 0 AND {DAY_MS}
             ) END AS converted
         FROM new_lines c WHERE action = 'add_to_cart' AND visitor <> ''
     """)

@@ -5,11 +5,15 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clicktide.functions.clock import DAY_MS, now_ms
-from clicktide.plans.serving import SERVED_ACTIVITY, serve_activity, store_counts_with_offsets
+from clicktide.functions.clock import DAY_MS, MINUTE_MS, now_ms
+from clicktide.ingest.stream import INGEST
+from clicktide.plans.recovery import recover_speed_layer
+from clicktide.plans.serving import SERVED_ACTIVITY, ServedActivity, store_counts_with_offsets
 from clicktide.plans.speed_layer import start_speed_layer
 from clicktide.storage.batch_views import Versions
+from clicktide.storage.master import MasterDataset
 from clicktide.streaming.idle_timeout import track_lives
+from clicktide.streaming.live_totals import LiveTotals
 from clicktide.streaming.replay import LateRowsError, replay
 from clicktide.streaming.running_views import (
     RUNNING_VIEWS,
@@ -71,12 +75,58 @@ def test_a_new_batch_version_takes_over_from_the_speed_view_without_doubling(spa
     for covered, source in ((1, "both"), (2, "batch")):
         store_counts_with_offsets(activities(spark, *stored[:covered]), versions)
         with feed.job() as job:
-            serve_activity(feed.source, job, versions)
+            ServedActivity(feed.source, job, versions)
             job.drain()
         served = bag(spark.table(SERVED_ACTIVITY), "product", "page_view_count", "source")
         assert served == bag_of((TEA, 2, source), (SOAP, 1, "speed"))
 
 
+def test_an_interrupted_handover_changes_nothing_and_can_be_repeated(spark, feed, folder):
+    def served_now():
+        return bag(spark.table(SERVED_ACTIVITY), "page_view_count")
+
+    versions = Versions(folder / "views")
+    store_counts_with_offsets(activities(spark), versions)
+    old, newer = versions.current(), activities(spark, *[{"until_offset": "2"}] * 2)
+    with feed.job() as job:
+        served = ServedActivity(feed.source, job, versions)
+        with pytest.raises(Crash), served.handover(newer):
+            feed.send(hit(), hit(), hit(), to=job)
+            raise Crash
+        assert served_now() == bag_of((3,)) and versions.current().path == old.path
+
+        with served.handover(newer):
+            feed.send(hit())
+        assert served_now() == bag_of((4,)) and len(job.queries) == 1
+    assert served.speed_view.read().groupBy().sum("page_view_count").first()[0] == 2
+
+
+def test_recovery_restores_the_last_hours_once_and_reads_each_batch_once(spark, feed, folder):
+    stored = activities(spark, {}, {"product": None}, {"timestamp_hour": NOON - DAY_MS})
+    master = MasterDataset.from_rows(folder / "master", stored)
+    for batch in ([hit(), hit(visitor="Visitor-2")], [hit(NOON - DAY_MS, kafka_partition=7)]):
+        feed.lose_last_commits()
+        with feed.job() as job:
+            layer = recover_speed_layer(feed.source, job, master, as_of_ms=NOON)
+            feed.send(*batch, to=job)
+    assert list(job.queries) == [INGEST] and master.read().count() == 5
+    expected = bag_of((TEA, NOON, 2), (None, NOON, 1), (TEA, NOON - DAY_MS, 1))
+    assert bag(layer.activity(), "product", "timestamp_hour", "page_view_count") == expected
+    assert bag(spark.table(SPEED_VISITORS)) == expected
+
+
+def test_exactly_the_idle_keys_are_released_and_start_again_from_zero(spark, folder):
+    totals = LiveTotals(folder).publish()
+    totals.table.batches_per_fold = 1
+    batches = {470: "ab", 360: "a", 245: "ac", 130: "ad", 11: "abc"}
+    for batch_id, (minutes_ago, products) in enumerate(batches.items()):
+        batch = activities(spark, *({"product": name} for name in products))
+        totals.add(batch, batch_id, at_ms=now_ms() - minutes_ago * MINUTE_MS)
+    live = bag(spark.table(SPEED_ACTIVITY), "product", "page_view_count")
+    assert live == bag_of(("a", 5), ("b", 1), ("c", 1))
+    assert (0,) not in bag(totals.table.read(), "batch_id")
+
+
 def test_waiting_reports_lagging_rows_and_ends_with_the_error_of_any_query(feed, caplog):
     def fail(batch, batch_id):
         raise Crash("disk full")

@@ -73,7 +73,7 @@ def test_a_rewrite_that_dies_between_folders_loses_nothing(table, rows):
 
 def test_rows_appended_before_or_during_the_swap_of_a_rewrite_survive(table, rows):
     table.create(rows((1, "a")))
-    source, swap = table.scan(), PartitionedTable._apply
+    source, swap = table.scan(), table._apply
     table.append(rows((2, "a")))
     with ThreadPoolExecutor(1) as ingest:
 
@@ -82,7 +82,7 @@ def test_rows_appended_before_or_during_the_swap_of_a_rewrite_survive(table, row
             assert wait([appending], timeout=1).not_done
             swap(*arguments)
 
-        with patch.object(PartitionedTable, "_apply", append_and_swap):
+        with patch.object(table, "_apply", append_and_swap):
             table.rewrite(source, source)
     assert bag(table.read()) == bag_of((1, "a"), (2, "a"), (3, "a"))
     assert len(data_files(table.folder.path)) == 2
