@@ -2,12 +2,12 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.frames import both_ways
 from clicktide.llm.corpus import whole_text
-from clicktide.llm.warc import CRLF, format_record, write_records
+from clicktide.llm.warc import CRLF, format_record, read_records, write_records
 from clicktide.operators.joins import attach, attach_salted, broadcast_if_few
 from clicktide.storage.scratch import materialize
 
@@ -67,6 +67,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def archive_pages(
     pages: DataFrame,
     path: str,
+    request: Column | None = None,
     fetched_at: datetime | None = None,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
 ) -> None:
@@ -75,9 +76,15 @@ def archive_pages(
     Of pages with the same payload of at least `min_revisit_bytes`, the one with the least id gets a
     response, and the others revisit it. Null html is empty, a null url is `about:blank`, and a null
     id ranks last. Record ids derive from the three columns, so a repeated row repeats its records
-    and is read back as one capture. `fetched_at` defaults to now.
+    and is read back as one capture. A metadata record holds the page's id. A request record is
+    written where `request`, the text of the HTTP request, is known. `fetched_at` defaults to now.
     """
-    keyed = pages.select("page_id", _target_uri().alias("uri"), whole_text("html").alias("payload"))
+    keyed = pages.select(
+        "page_id",
+        _target_uri().alias("uri"),
+        whole_text("html").alias("payload"),
+        F.lit(request).cast("string").alias("request"),
+    )
     keyed = keyed.withColumn("digest", F.sha2("payload", 256)).withColumn(
         "capture", F.sha2(F.concat_ws(" ", "digest", "uri", "page_id"), 256)
     )
@@ -93,12 +100,13 @@ def archive_pages(
     write_records(attach(keyed, revisits, ["capture"]), _records_of_page(date), path)
 
 
-def page_catalog(captures: DataFrame) -> DataFrame:
+def read_page_catalog(spark: SparkSession, path: str) -> DataFrame:
     """What archives of `archive_pages` hold, with every revisit resolved to its response.
 
     Returns `page_id`, `payload_bytes` and `payload_digest` of the full payload, `record_type`, the
-    page that a revisit `refers_to`, `target_uri` and the `request_line`.
+    page that a revisit `refers_to`, `target_uri` and the `request_line`, if there is one.
     """
+    captures = assemble_captures(read_records(spark, path, with_payloads=False))
     pages = captures.where(F.col("response").isNotNull()).select(
         F.get("metadata", 0)["fields"]["page-id"].try_cast("bigint").alias("page_id"),
         F.coalesce("response.refers_to", "capture_id").alias("stored_in"),
@@ -154,8 +162,6 @@ def _records_of_page(date: str) -> list[Column]:
     }
     concurrent = {"WARC-Concurrent-To": _record_id("capture", "response")}
 
-    host = F.regexp_extract("uri", "//(?:[^/?#@]*@)?([^/?#]*)", 1)
-    request = F.concat(F.lit("GET "), "uri", F.lit(f" HTTP/1.1{CRLF}Host: "), host, F.lit(CRLF * 2))
     response = F.concat(
         F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
         F.octet_length("payload"),
@@ -163,8 +169,9 @@ def _records_of_page(date: str) -> list[Column]:
         F.when(is_revisit, "").otherwise(F.col("payload")),
     )
     metadata = F.concat_ws("", F.lit("page-id: "), "page_id", F.lit(CRLF))
+    request = record("request", "application/http; msgtype=request", F.col("request"), concurrent)
     return [
-        record("request", "application/http; msgtype=request", request, concurrent),
+        F.when(F.col("request").isNotNull(), request),
         record("response", "application/http; msgtype=response", response, outcome),
         record("metadata", "application/warc-fields", metadata, concurrent),
     ]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.llm.captures import archive_pages, assemble_captures, page_catalog
+from clicktide.llm.captures import archive_pages, read_page_catalog
 from clicktide.llm.context_tree import ContextTree
 from clicktide.llm.corpus import held_out, read_table
 from clicktide.llm.decontamination import contamination
@@ -14,7 +14,6 @@ from clicktide.llm.pii import find_personal_data
 from clicktide.llm.simhash import near_duplicate_groups
 from clicktide.llm.toxicity import ToxicityModel
 from clicktide.llm.unigram import UnigramModel
-from clicktide.llm.warc import read_records
 from clicktide.operators.joins import attach
 from clicktide.storage.scratch import scratch_folder
 
@@ -125,7 +124,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the pages as deduplicated WARC archives, and list what is read back from those."""
     folder = scratch_folder(spark, "archives").path
     archive_pages(read_table(spark, data_dir, "pages"), folder)
-    return page_catalog(assemble_captures(read_records(spark, folder, with_payloads=False)))
+    return read_page_catalog(spark, folder)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

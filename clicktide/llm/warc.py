@@ -57,7 +57,7 @@ def format_record(headers: Mapping[str, Column | str], block: Column) -> Column:
 
 
 def write_records(rows: DataFrame, records: Iterable[Column], path: str) -> None:
-    """Write gzipped archives to a new folder. The `records` of a row lie together in one file."""
+    """Write gzipped archives to a new folder. A row's `records`, but nulls, lie together."""
     separator = BLANK_LINE.decode()
     options = {"maxRecordsPerFile": ROWS_PER_FILE, "zlib.compress.level": "BEST_SPEED"}
     writer = rows.select(F.concat_ws(separator, *records)).write.options(**options)

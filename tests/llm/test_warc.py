@@ -5,6 +5,8 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+from pyspark.sql import functions as F
+
 from clicktide.llm.captures import archive_pages, assemble_captures
 from clicktide.llm.queries import archived_pages
 from clicktide.llm.warc import read_records
@@ -94,7 +96,7 @@ def test_captures_are_assembled_across_files_whichever_way_their_records_point(s
 
 def test_written_archives_have_true_lengths_and_store_a_payload_once(spark, tmp_path):
     rows = [(n, "http://example.org/a b\r\nX: y", LOOKALIKE) for n in (1, 2)]
-    archive_pages(pages(spark, rows), str(tmp_path / "out"))
+    archive_pages(pages(spark, rows), str(tmp_path / "out"), F.lit("GET / HTTP/1.1\r\n\r\n"))
     rest = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("out/*.gz"))
     assert rest.count(LOOKALIKE.encode()) == 1
 
