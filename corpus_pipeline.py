@@ -5,6 +5,8 @@ works on all that the stage before it kept. All but the last return the columns
 extra ones included, and every stage turns an empty table into an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.llm.corpus import read_table
@@ -13,7 +15,8 @@ from clicktide.llm.language import LanguageModel
 from clicktide.llm.packing import pack_documents
 from clicktide.llm.pii import redact_personal_data
 from clicktide.llm.simhash import drop_near_duplicates
-from clicktide.storage.scratch import materialize
+from clicktide.session import build_session
+from clicktide.storage.scratch import materialize, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and delete its intermediate tables afterwards."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder that holds the documents and benchmark tables")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    with scratch_scope():
+        run(build_session("corpus pipeline"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
