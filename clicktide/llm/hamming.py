@@ -45,9 +45,9 @@ def spanning_links(
         crowded = materialize(table.groupBy("cell").count().where(too_many).drop("count"), "cells")
         none_crowded, crowded = crowded.isEmpty(), broadcast_if_few(crowded)
 
-        roomy = table.join(crowded, "cell", "left_anti")
+        roomy, asking = (rows.join(crowded, "cell", "left_anti") for rows in (table, probes))
         cells = roomy.groupBy("cell").agg(F.collect_list("fingerprint").alias("members"))
-        found = attach(probes, cells, ["cell"], "inner").select("fingerprint", "members")
+        found = attach(asking, cells, ["cell"], "inner").select("fingerprint", "members")
         fetched.append(found.where(F.col("members") != F.array("fingerprint")))
         if none_crowded:
             break

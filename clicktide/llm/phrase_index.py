@@ -58,8 +58,10 @@ class PositionalIndex:
         slots = self._ranked_slots(phrases)
         rank, length = F.col("rank"), F.col("length")
         start = (F.col("position") - F.col("offset")).alias("start")
+        rarest = slots.where(rank == 1)
         matches = (
-            self.postings.join(broadcast_if_few(slots.where(rank == 1)), "term")
+            _having(self.postings, rarest, "term")
+            .join(broadcast_if_few(rarest), "term")
             .select("phrase", "length", "document_key", start, F.lit(0).alias("distance"))
             .distinct()
         )
