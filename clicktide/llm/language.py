@@ -2,6 +2,7 @@
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.llm.batches import Batches, map_batches, per_text, slices
+from clicktide.llm.batches import SLICE_BYTES, Batches, map_batches, per_text, slices
 from clicktide.llm.corpus import whole_text
 from clicktide.operators.joins import collect_bounded
 
@@ -64,7 +65,12 @@ class LanguageModel:
         return documents.select("doc_id", verdict).select("doc_id", "verdict.*")
 
     def keep_identified(self, documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows, unchanged, that have a language with a score above `min_score`."""
+        """The rows, unchanged, that have a language with a score above `min_score`.
+
+        A model that had nothing to learn from cannot judge, and keeps every text with a letter.
+        """
+        if not self.languages:
+            return documents.where(F.col("text").rlike(r"\p{L}"))
         return documents.where(self._verdict(documents.sparkSession)["score"] > min_score)
 
     def _verdict(self, spark: SparkSession) -> Column:
@@ -76,12 +82,14 @@ class LanguageModel:
         """Score a batch: the product of its sparse matrix of counts and the model's matrix."""
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        cells, counts = np.unique(hashed_grams(texts, np.arange(len(texts))), return_counts=True)
-        row_starts = np.searchsorted(cells, np.arange(len(texts)) * BUCKETS)
-        buckets = cells & (BUCKETS - 1)
-        evidence = np.column_stack(
-            [np.add.reduceat(row[buckets] * counts, row_starts) for row in self.log_probabilities]
-        )
+        evidence = np.zeros((len(texts), len(self.languages)))
+        for grams in hashed_grams(texts, np.arange(len(texts))):
+            cells, counts = np.unique(grams, return_counts=True)
+            rows, buckets = cells >> BUCKET_BITS, cells & (BUCKETS - 1)
+            row_starts = np.flatnonzero(np.diff(rows, prepend=-1))
+            for language, weights in enumerate(self.log_probabilities):
+                sums = np.add.reduceat(weights[buckets] * counts, row_starts)
+                evidence[rows[row_starts], language] += sums
         # Grams of every length tell of the same characters, which must not count that many times.
         log_posteriors = self.log_priors + evidence / LONGEST_GRAM
         scores = 1 / np.exp(log_posteriors - log_posteriors.max(axis=1, keepdims=True)).sum(axis=1)
@@ -91,11 +99,11 @@ class LanguageModel:
         ]
 
 
-def hashed_grams(texts: list[str], rows: np.ndarray) -> np.ndarray:
+def hashed_grams(texts: list[str], rows: np.ndarray) -> Iterator[np.ndarray]:
     """`row * BUCKETS + bucket` for every n-gram of every text, given the matrix row of each text.
 
     Texts are lower-cased and set between spaces, and each run of other characters than letters and
-    marks is one space. Even an empty text thus has a gram.
+    marks is one space. The grams come in arrays of bounded size, however long a text is.
     """
     padded = [f" {text.lower()} " for text in texts]
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), list(map(len, padded)))
@@ -104,14 +112,13 @@ def hashed_grams(texts: list[str], rows: np.ndarray) -> np.ndarray:
     kept = np.append(True, ~repeated)
     symbols, owners = symbols[kept], owners[kept]
 
-    row_offsets = (rows * BUCKETS)[owners]
-    hashes, cells = np.zeros_like(symbols), []
-    for last in range(min(LONGEST_GRAM, len(symbols))):
-        starts = len(symbols) - last
-        hashes = (hashes[:starts] + symbols[last:]) * GOLDEN_RATIO_MULTIPLIER
-        within_text = owners[:starts] == owners[last:]
-        cells.append((row_offsets[:starts] + (hashes >> (32 - BUCKET_BITS)))[within_text])
-    return np.concatenate(cells)
+    for start in range(0, len(symbols), SLICE_BYTES):
+        hashes = np.zeros(SLICE_BYTES, np.uint32)
+        for last in range(start, start + LONGEST_GRAM):
+            ends = slice(last, last + SLICE_BYTES)
+            hashes = (hashes[: len(symbols[ends])] + symbols[ends]) * GOLDEN_RATIO_MULTIPLIER
+            cells = (rows * BUCKETS)[owners[ends]] + (hashes >> (32 - BUCKET_BITS))
+            yield cells[owners[start : start + len(hashes)] == owners[ends]]
 
 
 @cache
@@ -127,6 +134,7 @@ def _count_buckets(batches: Batches, languages: int) -> Batches:
     for batch in batches:
         for part in slices(batch["text"]):
             rows = batch[part]
-            np.add.at(counts, hashed_grams(rows["text"].to_pylist(), rows["label"].to_numpy()), 1)
+            for grams in hashed_grams(rows["text"].to_pylist(), rows["label"].to_numpy()):
+                np.add.at(counts, grams, 1)
     cells = np.flatnonzero(counts)
     yield pa.record_batch([cells, counts[cells]], names=["cell", "count"])

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from clicktide.llm.language import BUCKETS, SMOOTHING, LanguageModel
+from clicktide.llm.language import BUCKETS, SMOOTHING, LanguageModel, hashed_grams
 from clicktide.llm.queries import document_languages
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, PROSE, documents
@@ -45,6 +45,12 @@ def test_posteriors_are_those_of_naive_bayes_without_hashing(model):
         assert score == pytest.approx(odds[language] / sum(odds.values()), rel=1e-4)
 
 
+def test_no_gram_of_a_long_text_is_lost_between_its_slices():
+    texts = ["", PROSE * 15_000, "a"]
+    cells = np.concatenate(list(hashed_grams(texts, np.arange(3))))
+    assert np.bincount(cells // BUCKETS).tolist() == [len(grams(text)) for text in texts]
+
+
 def test_only_texts_without_a_letter_are_undetermined(model, odd, nothing):
     rows = model.identify(odd).collect()
     assert len(rows) == len(ODD_ROWS) and all(0 <= row.score <= 1 for row in rows)
@@ -58,9 +64,10 @@ def test_the_filter_keeps_confident_rows_unchanged(model, odd):
     assert bag(kept) == bag(odd.where("doc_id IN (1, 2)"))
 
 
-def test_a_model_without_lessons_determines_nothing(spark, odd):
+def test_a_model_without_lessons_determines_nothing_and_drops_no_prose(spark, odd):
     model = LanguageModel.fit(documents(spark, UNUSABLE, "lang string"))
     assert bag(model.identify(odd), "lang_pred", "score") == {("und", 0.0): len(ODD_ROWS)}
+    assert model.keep_identified(odd).count() == len(ODD_ROWS) - 5
 
 
 def test_a_tie_goes_to_the_first_language(spark):
