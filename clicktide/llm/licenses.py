@@ -50,13 +50,15 @@ class Template:
         for position, pair in enumerate(pairwise(self.words)):
             self._seeds[pair].append(position)
 
-    def regions(self, words: list[str], present: set[str], min_coverage: float) -> list[range]:
-        """The stretches of a text worth aligning; none if it lacks too many of the words."""
+    def may_match(self, present: set[str], min_coverage: float) -> bool:
+        """Whether a text with these words has enough of the template's to be worth aligning."""
         if any(self.words[position] not in present for position in self.required):
-            return []
-        available = sum(self._counts[word] for word in present & self._counts.keys())
-        if available < min_coverage * len(self.words):
-            return []
+            return False
+        available = sum(count for word, count in self._counts.items() if word in present)
+        return available >= min_coverage * len(self.words)
+
+    def regions(self, words: list[str]) -> list[range]:
+        """The stretches of a text in which its shared pairs of words place the template."""
         slack = len(self.words) // 4 + 1
         steps = {
             (position - offset) // slack
@@ -142,10 +144,13 @@ def _candidates(
 ) -> Iterator[Finding]:
     """Findings that may still overlap, with their bounds in words."""
     present = set(words)
-    for template in templates:
+    for template in (each for each in templates if each.may_match(present, min_coverage)):
         size = len(template.words)
-        for region in template.regions(words, present, min_coverage):
-            pairs = align(template.words, words[region.start : region.stop])
+        for region in template.regions(words):
+            stretch = words[region.start : region.stop]
+            if not template.may_match(set(stretch), min_coverage):
+                continue
+            pairs = align(template.words, stretch)
             if len(pairs) >= min_coverage * size and template.required <= dict(pairs).keys():
                 start, end = region[pairs[0][1]], region[pairs[-1][1]] + 1
                 unmatched = size + end - start - 2 * len(pairs)

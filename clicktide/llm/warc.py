@@ -121,6 +121,8 @@ def _frames(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes, st
         while len(pending) < length + len(BLANK_LINE) and read_more():
             pass
         ended = pending.startswith(BLANK_LINE, length)
+        if not ended and (following := pending.find(BLANK_LINE + b"WARC/")) >= 0:
+            length = following
         yield headers, bytes(pending[:length]), None if ended else "wrong length"
         del pending[:length]
 

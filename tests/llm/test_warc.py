@@ -50,6 +50,7 @@ def test_damaged_records_are_reported_and_their_neighbours_read(spark, tmp_path)
     content = [
         record("response", "unmeasured", HTTP + b"body", length="many"),
         b"stray bytes" + record("response", "sound", HTTP + b"body"),
+        record("response", "overlong", HTTP, length=10**9),
         record("response", "altered", HTTP, extra=[f"WARC-Payload-Digest: sha256:{'0' * 64}"]),
         record("response", "cut", HTTP + b"a longer body")[:-12],
     ]
@@ -57,6 +58,7 @@ def test_damaged_records_are_reported_and_their_neighbours_read(spark, tmp_path)
     assert dict(read_records(spark, str(tmp_path)).select("record_id", "damage").collect()) == {
         "<unmeasured>": "no length",
         "<sound>": None,
+        "<overlong>": "wrong length",
         "<altered>": "wrong digest",
         "<cut>": "wrong length",
     }
