@@ -99,7 +99,8 @@ class StreamTable:
             touched = contents.parts.keys() & self._parts_of(keys, contents)
             folded = self._scan_parts({part: contents.parts[part] for part in touched})
         batches = [each for n, each in contents.batches.items() if before is None or n < before]
-        rows = stack(*folded + self._scan(batches) or [empty_frame(self.spark, self.schema)])
+        scans = folded + self._scan(batches)
+        rows = stack(*scans) if scans else empty_frame(self.spark, self.schema)
         return self.merge(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
 
     def written_by(self, batch_id: int) -> DataFrame:
