@@ -128,10 +128,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main licence and its coverage, its strictest terms, and all its licences."""
+    """Each document's main licence, strictest terms and all licences, and its findings as JSON."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
     names = F.array_join(F.sort_array(F.array_distinct("findings.license")), ",")
-    main = F.get("findings", 0)
-    return scanned.withColumns({"start": main.start, "end": main.end, "licenses": names}).drop(
-        "findings"
-    )
+    return scanned.withColumns({"licenses": names, "findings": F.to_json("findings")})
