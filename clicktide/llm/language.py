@@ -61,19 +61,19 @@ class LanguageModel:
         A text that is null or has no letter is `und` with the score 0, and so is every text if the
         model had nothing to learn from. A tie goes to the first language in alphabetical order.
         """
-        verdict = self._verdict(documents.sparkSession).alias("verdict")
-        return documents.select("doc_id", verdict).select("doc_id", "verdict.*")
+        guess = self._guess(documents.sparkSession).alias("guess")
+        return documents.select("doc_id", guess).select("doc_id", "guess.*")
 
     def keep_identified(self, documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """The rows, unchanged, that have a language with a score above `min_score`.
 
-        A model that had nothing to learn from cannot judge, and keeps every text with a letter.
+        A model that had nothing to learn from cannot tell, and keeps every text with a letter.
         """
         if not self.languages:
             return documents.where(F.col("text").rlike(r"\p{L}"))
-        return documents.where(self._verdict(documents.sparkSession)["score"] > min_score)
+        return documents.where(self._guess(documents.sparkSession)["score"] > min_score)
 
-    def _verdict(self, spark: SparkSession) -> Column:
+    def _guess(self, spark: SparkSession) -> Column:
         model = spark.sparkContext.broadcast(self)
         schema = "lang_pred string, score double"
         return per_text(spark, lambda texts: model.value.predict(texts), schema)

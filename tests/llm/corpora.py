@@ -7,7 +7,7 @@ from tests.support import frame
 
 # Names that the operators use for their own columns. Every corpus here has them too, as text.
 CLASHING = (
-    *("document_key", "fingerprint", "score", "words", "row", "cleaned", "document", "verdict"),
+    *("document_key", "fingerprint", "score", "words", "row", "cleaned", "document", "guess"),
     *("key", "count", "spans", "anchors", "label", "toxic", "length", "findings", "_salt", "a.b"),
 )
 
