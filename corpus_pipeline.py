@@ -22,7 +22,7 @@ from clicktide.storage.scratch import materialize, scratch_scope
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the corpus's languages.
 
-    The model learns from the rows that have a `lang`, and judges every row by its text alone. Null
+    The model learns from the rows that have a `lang`, and tells every row by its text alone. Null
     texts and texts without letters go; if no row has a `lang`, only those do.
     """
     return LanguageModel.fit(docs).keep_identified(docs)
