@@ -7,8 +7,11 @@ from importlib.resources import files
 from importlib.resources.abc import Traversable
 from threading import Lock
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
+from clicktide.session import is_local
+from clicktide.storage.folders import Folder
 from clicktide.storage.scratch import shared_root
 
 _shipped_to: set[str] = set()
@@ -20,13 +23,20 @@ def ship_package(spark: SparkSession) -> None:
     context = spark.sparkContext
     with _lock:
         if context.applicationId not in _shipped_to:
-            folder = shared_root(spark).fresh("package")
+            folder = _lasting_folder(spark).fresh("package")
             archive = folder / f"{folder.name}.zip"
             archive.write_bytes(_zipped_modules())
             context.addPyFile(archive.path)
             _shipped_to.add(context.applicationId)
 
 
+def _lasting_folder(spark: SparkSession) -> Folder:
+    """Spark may fetch the archive again at any time. A local session cleans up its own files."""
+    if is_local(spark):
+        return Folder(spark, f"file://{SparkFiles.getRootDirectory()}")
+    return shared_root(spark)
+
+
 @cache
 def _zipped_modules() -> bytes:
     content = io.BytesIO()

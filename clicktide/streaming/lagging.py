@@ -51,7 +51,7 @@ class LagGuard:
             self._sink(rows.where(is_result).drop("_message", "_closes_ms"), batch_id)
 
     def _watermark_ms(self, batch_id: int) -> int:
-        """Spark judges a batch's rows by the watermark that it logged for the batch before."""
+        """Spark filters a batch's rows by the watermark that it logged for the batch before."""
         if batch_id == 0:
             return 0
         entry = (self._checkpoint / "offsets" / str(batch_id - 1)).read_bytes()
