@@ -61,7 +61,8 @@ class MessageSource:
 
     def count_partitions(self, spark: SparkSession, topic: str) -> int:
         """Plan a batch read of the topic, which has a task per partition, without running it."""
-        client = {key: value for key, value in self.kafka_options().items() if "kafka." in key}
+        settings = self.kafka_options()
+        client = {key: settings[key] for key in settings if key.startswith("kafka.")}
         topic_read = spark.read.format("kafka").options(**client, subscribe=topic).load()
         return topic_read.rdd.getNumPartitions()
 

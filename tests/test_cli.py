@@ -3,15 +3,18 @@
 import re
 import shlex
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from clicktide.catalog import find_queries
-from clicktide.cli import COMMANDS, main
+from clicktide.cli import COMMANDS, main, stream_commands
 from clicktide.maintenance.schema_upgrade import CAMEL_CASE_COLUMNS
 from clicktide.sources.tables import RECORD
+from clicktide.storage.master import MasterDataset
+from clicktide.streaming.job import StreamJob
 from tests.feed import hit
-from tests.support import NOON, TEA, activities, bag, bag_of, frame, minute
+from tests.support import NOON, TEA, Crash, activities, bag, bag_of, frame, minute
 
 
 @pytest.fixture
@@ -54,6 +57,36 @@ def test_served_counts_can_be_read_from_another_session(spark, feed, run, tmp_pa
     assert f"|{TEA}|{NOON}|0|0|2|both|" in printed.replace(" ", "")
 
 
+def test_a_renewed_batch_view_serves_the_same_counts(spark, feed, run, tmp_path):
+    activities(spark, {"until_offset": "1"}).write.parquet(str(tmp_path / "master"))
+    feed.send(hit(), hit())
+    with patch.object(StreamJob, "wait", side_effect=[True, False, False]):
+        run("serve --source ~/inbox --dataset ~/master --output ~/out --checkpoint ~/ck --renew 5")
+    assert len(list(tmp_path.glob("out/batch_view/*/_COMPLETE"))) == 2
+    printed = run("sql 'SELECT * FROM served_activity' --serve-output ~/out")
+    assert f"|{TEA}|{NOON}|0|0|2|both|" in printed.replace(" ", "")
+
+
+def test_a_recovered_speed_layer_is_queried_and_its_rejects_mended(spark, feed, folder, run):
+    master = MasterDataset.from_rows(folder / "master", activities(spark, {"until_offset": "1"}))
+    feed.send(hit(), hit(f"{NOON}.0", broker_ts=NOON), hit())
+    run("recover --source ~/inbox --dataset ~/master --checkpoint ~/ck --as-of 2025-03-17 --once")
+    printed = run("sql 'SELECT * FROM speed_activity' --recovered ~/ck")
+    assert f"|{TEA}|{NOON}|0|0|2|" in printed.replace(" ", "")
+    run("mend --messages ~/inbox --quarantine ~/rejects --dataset ~/master")
+    assert master.read().count() == 3
+
+
+def test_a_job_that_continues_from_the_master_gives_its_source_the_offsets(spark, folder, run):
+    activities(spark, {"until_offset": "7"}).write.parquet((folder / "master").path)
+    with patch.object(stream_commands, "MessageSource") as source:
+        source().stream.side_effect = Crash
+        with pytest.raises(Crash):
+            run("stream profiles --source ~/in --dataset ~/master --output ~/out --checkpoint ~/ck")
+    _, offsets = source().stream.call_args.args
+    assert bag(offsets) == bag_of(("site", 0, 7))
+
+
 def test_a_further_streaming_job_asks_for_its_table_and_runs(spark, feed, run, tmp_path):
     feed.send(hit())
     line = "stream brands --source ~/inbox --output ~/out --checkpoint ~/ck --interval 0 --once"
