@@ -44,7 +44,8 @@ class LanguageModel:
         sizes = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")
         sizes.sort()
         languages = [language for language, _ in sizes]
-        label = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+        listed = F.lit(languages).cast("array<string>")
+        label = F.array_position(listed, F.col("lang").cast("string")) - 1
         examples = labelled.select(label.alias("label"), whole_text().alias("text"))
         tally = partial(_count_buckets, languages=len(languages))
         partials = map_batches(examples, tally, "cell bigint, count bigint")
