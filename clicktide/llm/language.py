@@ -27,6 +27,7 @@ MAX_LANGUAGES = 256
 BUCKETS = 1 << BUCKET_BITS
 GOLDEN_RATIO_MULTIPLIER = np.uint32(0x9E3779B1)
 SPACE = ord(" ")
+SPACE_BUCKET = SPACE * int(GOLDEN_RATIO_MULTIPLIER) % 2**32 >> (32 - BUCKET_BITS)
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,10 @@ class LanguageModel:
         return cls(languages, np.log([size for _, size in sizes]), np.log(shares, dtype=np.float32))
 
     def identify(self, documents: DataFrame) -> DataFrame:
-        """Per input row: `doc_id`, the likeliest language `lang_pred`, and its posterior `score`.
+        """Per input row: `doc_id`, the likeliest language `lang_pred`, and its chance `score`.
+
+        The score is the language's posterior, times the chance that the text's letters are that
+        language's rather than random ones. A text in a script that was never learned scores low.
 
         A text that is null or has no letter is `und` with the score 0, and so is every text if the
         model had nothing to learn from. A tie goes to the first language in alphabetical order.
@@ -83,28 +87,36 @@ class LanguageModel:
         """Score a batch: the product of its sparse matrix of counts and the model's matrix."""
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        evidence = np.zeros((len(texts), len(self.languages)))
-        for grams in hashed_grams(texts, np.arange(len(texts))):
+        evidence, letter_odds = np.zeros((2, len(texts), len(self.languages)))
+        for length, grams in hashed_grams(texts, np.arange(len(texts))):
             cells, counts = np.unique(grams, return_counts=True)
-            rows, buckets = cells >> BUCKET_BITS, cells & (BUCKETS - 1)
-            row_starts = np.flatnonzero(np.diff(rows, prepend=-1))
-            for language, weights in enumerate(self.log_probabilities):
-                sums = np.add.reduceat(weights[buckets] * counts, row_starts)
-                evidence[rows[row_starts], language] += sums
+            self._add_product(evidence, cells, counts)
+            if length == 1:
+                self._add_product(letter_odds, cells, counts * (cells % BUCKETS != SPACE_BUCKET))
+
         # Grams of every length tell of the same characters, which must not count that many times.
-        log_posteriors = self.log_priors + evidence / LONGEST_GRAM
-        scores = 1 / np.exp(log_posteriors - log_posteriors.max(axis=1, keepdims=True)).sum(axis=1)
+        log_odds = self.log_priors + evidence / LONGEST_GRAM
+        log_posteriors = log_odds - np.logaddexp.reduce(log_odds, axis=1, keepdims=True)
+        chances = np.exp(log_posteriors - np.logaddexp(0, -letter_odds))
         return [
-            (self.languages[best], score) if any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)
-            for text, best, score in zip(texts, log_posteriors.argmax(axis=1), scores, strict=True)
+            (self.languages[top], row[top]) if any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)
+            for text, top, row in zip(texts, log_odds.argmax(axis=1), chances, strict=True)
         ]
 
+    def _add_product(self, sums: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> None:
+        """Add how much likelier each language makes sorted, counted cells than chance does."""
+        rows, buckets = cells >> BUCKET_BITS, cells & (BUCKETS - 1)
+        row_starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        for language, weights in enumerate(self.log_probabilities):
+            gains = (weights[buckets] + np.log(BUCKETS)) * counts
+            sums[rows[row_starts], language] += np.add.reduceat(gains, row_starts)
+
 
-def hashed_grams(texts: list[str], rows: np.ndarray) -> Iterator[np.ndarray]:
+def hashed_grams(texts: list[str], rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """`row * BUCKETS + bucket` for every n-gram of every text, given the matrix row of each text.
 
     Texts are lower-cased and set between spaces, and each run of other characters than letters and
-    marks is one space. The grams come in arrays of bounded size, however long a text is.
+    marks is one space. The grams come by their length, in arrays of bounded size.
     """
     padded = [f" {text.lower()} " for text in texts]
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), list(map(len, padded)))
@@ -119,7 +131,7 @@ def hashed_grams(texts: list[str], rows: np.ndarray) -> Iterator[np.ndarray]:
             ends = slice(last, last + SLICE_BYTES)
             hashes = (hashes[: len(symbols[ends])] + symbols[ends]) * GOLDEN_RATIO_MULTIPLIER
             cells = (rows * BUCKETS)[owners[ends]] + (hashes >> (32 - BUCKET_BITS))
-            yield cells[owners[start : start + len(hashes)] == owners[ends]]
+            yield last - start + 1, cells[owners[start : start + len(hashes)] == owners[ends]]
 
 
 @cache
@@ -135,7 +147,7 @@ def _count_buckets(batches: Batches, languages: int) -> Batches:
     for batch in batches:
         for part in slices(batch["text"]):
             rows = batch[part]
-            for grams in hashed_grams(rows["text"].to_pylist(), rows["label"].to_numpy()):
+            for _, grams in hashed_grams(rows["text"].to_pylist(), rows["label"].to_numpy()):
                 np.add.at(counts, grams, 1)
     cells = np.flatnonzero(counts)
     yield pa.record_batch([cells, counts[cells]], names=["cell", "count"])

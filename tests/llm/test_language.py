@@ -34,20 +34,23 @@ def grams(text):
 def test_posteriors_are_those_of_naive_bayes_without_hashing(model):
     texts = ["Hund", "the", "a", "über 9 Füchse", "日本"]
     for text, (language, score) in zip(texts, model.predict(texts), strict=True):
-        odds = {}
+        odds, familiar = {}, {}
         for name in ("de", "en", "ja"):
             lessons = [lesson for _, lesson, lang in LESSONS if lang == name]
             counts = Counter(gram for lesson in lessons for gram in grams(lesson))
             total = counts.total() + SMOOTHING * BUCKETS
-            evidence = np.prod([((counts[g] + SMOOTHING) / total) ** 0.25 for g in grams(text)])
-            odds[name] = len(lessons) * evidence
+            chances = [(gram, (counts[gram] + SMOOTHING) / total) for gram in grams(text)]
+            odds[name] = len(lessons) * np.prod([chance**0.25 for _, chance in chances])
+            lift = np.prod([p * BUCKETS for gram, p in chances if len(gram) == 1 and gram != " "])
+            familiar[name] = lift / (lift + 1)
         assert language == max(odds, key=odds.get)
-        assert score == pytest.approx(odds[language] / sum(odds.values()), rel=1e-4)
+        posterior = odds[language] / sum(odds.values())
+        assert score == pytest.approx(posterior * familiar[language], rel=1e-4)
 
 
 def test_no_gram_of_a_long_text_is_lost_between_its_slices():
     texts = ["", PROSE * 15_000, "a"]
-    cells = np.concatenate(list(hashed_grams(texts, np.arange(3))))
+    cells = np.concatenate([part for _, part in hashed_grams(texts, np.arange(3))])
     assert np.bincount(cells // BUCKETS).tolist() == [len(grams(text)) for text in texts]
 
 
@@ -72,7 +75,7 @@ def test_a_model_without_lessons_determines_nothing_and_drops_no_prose(spark, od
 
 def test_a_tie_goes_to_the_first_language(spark):
     model = LanguageModel.fit(documents(spark, [(1, "so", "nl"), (2, "so", "de")], "lang string"))
-    assert model.predict(["so"]) == [("de", 0.5)]
+    assert model.predict(["so"]) == [("de", pytest.approx(0.5 * 11**2 / (11**2 + 1), rel=1e-4))]
 
 
 def test_held_out_documents_get_their_language(spark, data_dir, sample):
@@ -80,3 +83,12 @@ def test_held_out_documents_get_their_language(spark, data_dir, sample):
     rows = report.join(sample("documents", "sf0.01").drop("text"), "doc_id").collect()
     assert all(row.held_out == plain.held_out(row.doc_id, 3) for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.99
+
+
+def test_a_script_that_was_never_learned_is_rejected_but_unusual_prose_is_not(spark, sample):
+    model = LanguageModel.fit(sample("documents"))
+    texts = [PROSE, "Это выдуманный текст на русском языке.", "这是一段编造的中文文字。"]
+    assert bag(model.keep_identified(documents(spark, list(enumerate(texts)))), "text") == {
+        (PROSE,): 1
+    }
+    assert model.keep_identified(sample("documents")).count() == sample("documents").count()
