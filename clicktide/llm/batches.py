@@ -20,6 +20,10 @@ from clicktide.storage.shipping import ship_package
 
 SLICE_BYTES = 512 * 1024
 
+# A batch is held several times over on its way to Python, so Spark's default of 64 MB is too much.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -41,7 +45,7 @@ def per_text(
 
     `compute` gets a list of texts and returns a value for each, with tuples for structs.
     """
-    ship_package(spark)
+    _prepare(spark)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -56,5 +60,18 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """`mapInArrow` for a function that needs this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+    _prepare(rows.sparkSession)
+
+    def then_release(batches: Batches) -> Batches:
+        yield from transform(batches)
+        # The worker stays alive for later stages, and would hold on to its peak all that time.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(then_release, schema)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and limit the session's batches unless the deployment has done so itself."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)

@@ -22,7 +22,7 @@ from clicktide.storage.scratch import materialize
 
 BROADCAST_KEYS = 500_000
 BROADCAST_KEY_BYTES = 32
-SLICE_BYTES = 3 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 
 # Turns texts into the list of keys of each. No list is empty.
 Splitter = Callable[[pa.Array], pa.ListArray]

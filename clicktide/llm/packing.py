@@ -25,7 +25,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SHARD_BYTES = 32 * 1024 * 1024
 
 # The more text is encoded at once, the more of its words are repeats.
-ENCODE_BYTES = 6 * 1024 * 1024
+ENCODE_BYTES = 4 * 1024 * 1024
 
 PIECE = pa.schema(
     {
