@@ -17,6 +17,7 @@ from clicktide.functions.text import filled
 from clicktide.journeys.carts import CART_LIFE_MS, carts_with_closing
 from clicktide.operators.joins import attach_salted, collect_bounded
 from clicktide.schemas import PLACE
+from clicktide.session import default_settings
 from clicktide.sources import tables
 from clicktide.storage.scratch import cached, materialize, scratch_scope
 from clicktide.storage.stream_table import MAX_PARTS
@@ -32,6 +33,8 @@ PRIOR_PRECISION = 3.0
 LESSON_MS = 6 * HOUR_MS
 # Sums of doubles differ in their last places with the number of tasks; scores should not.
 SCORE_PLACES = 9
+# Lets the few model rows that a batch caches lie in few partitions, however wide shuffles are.
+SMALL_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 MODEL_KEY = ("feature", "value")
 MODEL = "feature string, value string, evidence double, precision double"
@@ -202,4 +205,5 @@ def online_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new cart in the retained messages: its score on arrival and its later outcome."""
     master = tables.master_activity(spark, data_dir)
     messages = tables.weblog_messages(spark, data_dir)
-    return replay(messages, OnlineConversionModel, batch_ms=LESSON_MS, master=master).results()
+    with default_settings(spark, SMALL_CACHE_SETTINGS):
+        return replay(messages, OnlineConversionModel, batch_ms=LESSON_MS, master=master).results()
