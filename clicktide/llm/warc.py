@@ -21,6 +21,7 @@ from clicktide.llm.batches import Batches, map_batches
 
 CRLF = "\r\n"
 BLANK_LINE = b"\r\n\r\n"
+RECORD_START = b"\nWARC/"
 BATCH_BYTES = 8 * 1024 * 1024
 
 # Archives are cut after this many rows, because a compressed file is read by one task.
@@ -70,18 +71,37 @@ def read_records(spark: SparkSession, path: str, with_payloads: bool = True) ->
     `fields` holds the HTTP headers, or the fields of a metadata record, by lower-case name. The
     payload is what follows the HTTP headers, as it was sent, and its digest is a SHA-256 computed
     here. A record that is cut short, has no valid length or fails its own digest says so in
-    `damage`; bytes between records are skipped. Uncompressed files are loaded whole.
+    `damage`; bytes between records are skipped. Files of both kinds are streamed.
     """
-    compressed = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.gz")
-    plain = spark.read.text(path, wholetext=True, pathGlobFilter="*.warc")
-    file, content = F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary")
-    chunks = compressed.select(file, F.concat(content, F.lit(BLANK_LINE)).alias("chunk")).union(
-        plain.select(file, content)
-    )
+    chunks = _compressed_chunks(spark, path).union(_plain_chunks(spark, path))
     parse = partial(_parse_files, with_payloads=with_payloads)
     return map_batches(chunks, parse, from_arrow_schema(RECORD))
 
 
+def _compressed_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """The bytes of each `file` in consecutive rows. Spark never splits a gzipped file."""
+    lines = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.gz")
+    chunk = F.concat(F.col("value").cast("binary"), F.lit(BLANK_LINE))
+    return lines.select("_metadata.file_path", chunk).toDF("file", "chunk")
+
+
+def _plain_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """The same for uncompressed files, whose splits are put back in order by a sort that can spill.
+
+    A split cannot be parsed alone, since a payload may itself look like a record. The separator is
+    one that cannot overlap itself: in a run of blank lines, two splits could disagree on the cuts.
+    """
+    lines = spark.read.text(path, lineSep=RECORD_START.decode(), pathGlobFilter="*.warc")
+    chunks = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.concat(F.lit(RECORD_START), F.col("value").cast("binary")).alias("chunk"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    in_order = chunks.repartition("file").sortWithinPartitions("file", "split", "row")
+    return in_order.select("file", "chunk")
+
+
 def _parse_files(batches: Batches, with_payloads: bool) -> Batches:
     chunks = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
     for file, rows in groupby(chunks, itemgetter(0)):

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from clicktide.llm.captures import archive_pages, assemble_captures
@@ -46,7 +47,22 @@ def test_binary_payloads_survive_in_plain_and_record_by_record_gzipped_files(spa
     assert described == {("HTTP/1.1 200 OK", "made up", None)}
 
 
-def test_damaged_records_are_reported_and_their_neighbours_read(spark, tmp_path):
+def test_plain_files_are_read_right_wherever_their_splits_fall(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 211)
+    payloads = [b"\nWARC/" * 250, b"\r\n" * 450, LOOKALIKE.encode(), record("response", "inner")]
+    records = [record("response", n, HTTP + payload) for n, payload in enumerate(payloads)]
+    for name in ("a.warc", "b.warc"):
+        (tmp_path / name).write_bytes(b"".join(records))
+    (tmp_path / "empty.warc").touch()
+
+    rows = read_records(session, str(tmp_path)).collect()
+    assert Counter(bytes(row.payload) for row in rows) == Counter(payloads * 2)
+    assert {row.damage for row in rows} == {None}
+
+
+@pytest.mark.parametrize(("name", "encode"), [("a.warc.gz", gzip.compress), ("a.warc", bytes)])
+def test_damaged_records_are_reported_and_their_neighbours_read(spark, tmp_path, name, encode):
     content = [
         record("response", "unmeasured", HTTP + b"body", length="many"),
         b"stray bytes" + record("response", "sound", HTTP + b"body"),
@@ -54,7 +70,7 @@ def test_damaged_records_are_reported_and_their_neighbours_read(spark, tmp_path)
         record("response", "altered", HTTP, extra=[f"WARC-Payload-Digest: sha256:{'0' * 64}"]),
         record("response", "cut", HTTP + b"a longer body")[:-12],
     ]
-    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(content)))
+    (tmp_path / name).write_bytes(encode(b"".join(content)))
     assert dict(read_records(spark, str(tmp_path)).select("record_id", "damage").collect()) == {
         "<unmeasured>": "no length",
         "<sound>": None,
