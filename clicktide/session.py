@@ -57,6 +57,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def local_shuffle_settings(spark: SparkSession) -> dict[str, int]:
+    """Settings that give a shuffle a task per core on a single machine; none on a cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
+
+
 def listing_settings(spark: SparkSession) -> dict[str, int]:
     """Settings that list many folders with a task per core instead of a task per folder."""
     tasks = spark.sparkContext.defaultParallelism

@@ -4,7 +4,7 @@ import logging
 import math
 import time
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, nullcontext, suppress
+from contextlib import ExitStack, contextmanager, nullcontext, suppress
 from itertools import cycle
 from threading import Thread
 
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from clicktide.frames import Transform, as_is, empty_frame, stack
 from clicktide.functions.clock import MINUTE_MS, SECOND_MS, duration
 from clicktide.schemas import MESSAGE
-from clicktide.session import default_settings, is_local
+from clicktide.session import default_settings, local_shuffle_settings
 from clicktide.storage.folders import Folder, unique_name
 from clicktide.storage.scratch import cached
 from clicktide.storage.stream_table import StreamTable
@@ -104,14 +104,18 @@ class StreamJob:
         self._settings = {**STATE_SETTINGS, **(settings or {})}
         if self.checkpoint.is_on_local_disk():
             self._settings |= LOCAL_CHECKPOINT_SETTINGS
-        if is_local(spark):
-            self._settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+        self._settings |= local_shuffle_settings(spark)
+        self._on_exit = ExitStack()
 
     def __enter__(self) -> "StreamJob":
+        # Sinks read their stored tables in this session, not in the copy that a query runs in.
+        shuffles = default_settings(self.spark, local_shuffle_settings(self.spark))
+        self._on_exit.enter_context(shuffles)
         return self
 
     def __exit__(self, *error) -> None:
-        self.stop()
+        with self._on_exit:
+            self.stop()
 
     def _generation(self) -> str:
         """The checkpoint's identity. Batch numbers only mean something together with it."""

@@ -14,7 +14,7 @@ from clicktide.streaming.profiles import keep_profiles
 from clicktide.streaming.sessions import build_sessions
 from clicktide.streaming.spike_alerts import raise_spike_alerts, usual_levels
 from clicktide.streaming.view_to_purchase import match_purchases
-from tests.feed import hit
+from tests.feed import Feed, hit
 from tests.odd_tables import TEXT, TIME
 from tests.support import NOON, SOAP, TEA, activities, bag, bag_of, minute
 
@@ -171,3 +171,14 @@ def test_a_cart_that_arrives_long_after_its_purchase_is_scored_once_and_learned(
         feed.send(cart, hit(NOON + 4 * DAY_MS), to=job)
     assert bag(online.results(), "msg_offset", "converted") == bag_of((50, True))
     assert bag(online.model.read().where("feature = 'shop'"), "evidence") == bag_of((1.0,))
+
+
+@pytest.mark.parametrize("chosen", [None, "5"])
+def test_a_local_job_narrows_shuffles_while_it_runs_unless_they_were_set(spark, tmp_path, chosen):
+    setting, session = "spark.sql.shuffle.partitions", spark.newSession()
+    session.conf.unset(setting)
+    if chosen:
+        session.conf.set(setting, chosen)
+    with Feed(session, tmp_path).job():
+        assert session.conf.get(setting) == (chosen or str(spark.sparkContext.defaultParallelism))
+    assert session.conf.get(setting, None) == chosen
