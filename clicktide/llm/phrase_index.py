@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clicktide.llm.bloom import possibly_in
 from clicktide.operators.joins import broadcast_if_few
 from clicktide.storage.scratch import materialize
 
@@ -93,7 +94,7 @@ class PositionalIndex:
         wanted = candidates.join(
             broadcast_if_few(slots.select("phrase", "offset", "term")), "phrase"
         ).withColumn("block", F.explode(blocks))
-        lists = _having(_having(self.postings, slots, "term"), candidates, "document_key")
+        lists = possibly_in(_having(self.postings, slots, "term"), candidates, "document_key")
         lists = lists.withColumn("block", _block(F.col("position")))
 
         off_by = F.abs(F.col("position") - place)

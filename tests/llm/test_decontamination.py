@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from functools import partial
 from hashlib import sha256
 
 import pytest
 
+from clicktide.llm.bloom import BLOCKS, possibly_in
 from clicktide.llm.decontamination import contamination, drop_contaminated, index_documents
 from clicktide.llm.phrase_index import PositionalIndex
 from clicktide.llm.queries import benchmark_overlap
@@ -16,7 +18,12 @@ from tests.support import bag, bag_of, frame
 ITEMS = "item_id bigint, text string"
 
 
-def test_quotes_in_odd_and_repetitive_texts_are_those_of_a_sliding_window(spark):
+@pytest.mark.parametrize("blocks", [BLOCKS, 1], ids=["roomy filter", "full filter"])
+def test_quotes_in_odd_and_repetitive_texts_are_those_of_a_sliding_window(
+    spark, monkeypatch, blocks
+):
+    sized = partial(possibly_in, blocks=blocks)
+    monkeypatch.setattr("clicktide.llm.phrase_index.possibly_in", sized)
     rng = random.Random(1)
 
     def babble(words):
