@@ -33,7 +33,7 @@ PRIOR_PRECISION = 3.0
 LESSON_MS = 6 * HOUR_MS
 # Sums of doubles differ in their last places with the number of tasks; scores should not.
 SCORE_PLACES = 9
-# Lets the few model rows that a batch caches lie in few partitions, however wide shuffles are.
+# Lets the few carts that a batch caches lie in few partitions, however wide shuffles are.
 SMALL_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 MODEL_KEY = ("feature", "value")
@@ -67,36 +67,37 @@ def _labelled(carts: DataFrame, purchases: DataFrame) -> DataFrame:
     return _with_outcome(hits, *PLACE).select(*carts.columns, "converted")
 
 
-def _feature_keys() -> list[Column]:
-    return [record(feature=name, value=F.col(name)) for name in FEATURES]
+def _feature_keys() -> Column:
+    """A row for the shop and one for each feature of a cart, with their keys in the model."""
+    own = (record(feature=name, value=F.col(name)) for name in FEATURES)
+    return F.inline(F.array(record(feature=SHOP, value=""), *own))
 
 
 def _model_keys(carts: DataFrame) -> DataFrame:
     """The rows of the model that predictions for `carts` depend on."""
-    keys = F.array(record(feature=SHOP, value=""), *_feature_keys())
-    return carts.select(F.inline(keys)).distinct()
+    return carts.select(_feature_keys()).distinct()
 
 
-def _base_log_odds(model: DataFrame) -> Column:
-    """The shop's row holds its purchases as `evidence` and its carts as `precision`."""
-    shop = model.where(F.col("feature") == SHOP).first()
-    purchases, carts = (shop.evidence, shop.precision) if shop else (0, 0)
-    return F.log(F.lit((purchases + 1) / (carts - purchases + 1)))
+def _weight(feature: str) -> Column:
+    """What a feature's row of the model adds to the log-odds; zero where there is none yet.
+
+    The shop's row holds its purchases as `evidence` and its carts as `precision`.
+    """
+    if feature == SHOP:
+        weight = F.expr("ln((evidence + 1) / (precision - evidence + 1))")
+    else:
+        weight = F.col("evidence") / (F.col("precision") + PRIOR_PRECISION)
+    return F.zeroifnull(F.max(F.when(F.col("feature") == feature, weight)))
 
 
 def _predict(carts: DataFrame, model: DataFrame) -> DataFrame:
     """Add to distinct carts the weight of each feature, and the `probability` that they give."""
-    features = carts.select("*", F.inline(F.array(*_feature_keys())))
-    weight = F.col("evidence") / (F.col("precision") + PRIOR_PRECISION)
-    weights = (
-        F.zeroifnull(F.max(F.when(F.col("feature") == name, weight))).alias(f"{name}_weight")
-        for name in FEATURES
-    )
-    log_odds = _base_log_odds(model) + sum(F.col(f"{name}_weight") for name in FEATURES)
+    terms = (SHOP, *FEATURES)
+    log_odds = sum(F.col(f"{name}_weight") for name in terms)
     return (
-        attach_salted(features, model, MODEL_KEY, spread_by=PLACE)
+        attach_salted(carts.select("*", _feature_keys()), model, MODEL_KEY, spread_by=PLACE)
         .groupBy(*carts.columns)
-        .agg(*weights)
+        .agg(*(_weight(name).alias(f"{name}_weight") for name in terms))
         .withColumn("probability", F.round(1 / (1 + F.exp(-log_odds)), SCORE_PLACES))
     )
 
@@ -173,15 +174,15 @@ class OnlineConversionModel:
         ahead = range(CART_LIFE_MS // LESSON_MS + 1)
         following = sorted({period + step for (period,) in periods for step in ahead})
         purchases = self.purchases.read().where(F.col("period").isin(following))
-        relevant = self.model.read(before=batch_id, keys=_model_keys(carts))
-        with cached(_labelled(carts, purchases)) as labelled, cached(relevant) as model:
+        model = self.model.read(before=batch_id, keys=_model_keys(carts))
+        with cached(_labelled(carts, purchases)) as labelled:
             self.model.write(_lessons(_predict(labelled, model), carts=F.lit(1)), batch_id)
 
     def _score(self, carts: DataFrame, next_lesson: int, batch_id: int) -> None:
         lesson = F.greatest(slot(shifted("event_ms", CART_LIFE_MS), LESSON_MS), F.lit(next_lesson))
         marks = {"lesson": lesson, "batch_id": F.lit(batch_id).cast("bigint")}
-        with cached(carts), cached(self.model.read(keys=_model_keys(carts))) as model:
-            scored = _predict(carts, model).withColumns(marks)
+        with cached(carts):
+            scored = _predict(carts, self.model.read(keys=_model_keys(carts))).withColumns(marks)
             self.scores.write(scored.select(*self.scores.schema.names), batch_id)
 
     def results(self) -> DataFrame:
