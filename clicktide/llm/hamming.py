@@ -47,7 +47,9 @@ def spanning_links(
 
         roomy, asking = (rows.join(crowded, "cell", "left_anti") for rows in (table, probes))
         cells = roomy.groupBy("cell").agg(F.collect_list("fingerprint").alias("members"))
-        found = attach(asking, cells, ["cell"], "inner").select("fingerprint", "members")
+        # Spark sizes both sides by the saved fingerprints, and would broadcast dozens of rows each.
+        found = attach(asking, cells.hint("merge"), ["cell"], "inner")
+        found = found.select("fingerprint", "members")
         fetched.append(found.where(F.col("members") != F.array("fingerprint")))
         if none_crowded:
             break

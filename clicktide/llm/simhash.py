@@ -83,4 +83,4 @@ def drop_near_duplicates(
         document_key(documents).alias("document_key"), F.struct("*").alias("document")
     )
     once = rows.dropDuplicates(["document_key"])
-    return once.join(keepers, "document_key", "left_semi").select("document.*")
+    return once.join(keepers.hint("merge"), "document_key", "left_semi").select("document.*")
