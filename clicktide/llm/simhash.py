@@ -58,15 +58,19 @@ def near_duplicate_groups(
     rank = F.struct(F.isnull("doc_id"), "doc_id", "document_key")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")), "distinct")
     components = connected_components(spanning_links(distinct, max_distance))
-    linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    linked = materialize(linked, "linked")
+    # These lookups grow with the corpus, and as hash tables take many times their size on disk.
+    components = components.withColumnRenamed("node", "fingerprint").hint("merge")
+    linked = materialize(distinct.join(components, "fingerprint"), "linked")
 
-    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    led = attach_salted(linked.drop("first"), leaders, ["component"], spread_by=["fingerprint"])
-    by_fingerprint = distinct.join(led, "fingerprint", "left").select(
+    leaders = linked.groupBy("component").agg(F.min("first").alias("leader")).hint("merge")
+    members = linked.drop("first").hint("merge")
+    led = attach_salted(members, leaders, ["component"], spread_by=["fingerprint"])
+    by_fingerprint = distinct.join(led.hint("merge"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "first").alias("leader")
     )
-    return attach_salted(rows, by_fingerprint, ["fingerprint"], spread_by=["document_key"]).select(
+    return attach_salted(
+        rows.hint("merge"), by_fingerprint, ["fingerprint"], spread_by=["document_key"]
+    ).select(
         *rows.columns,
         F.col("leader.doc_id").alias("component_id"),
         (F.col("leader.document_key") == F.col("document_key")).alias("keeper"),

@@ -68,3 +68,12 @@ def test_the_report_on_the_sample_is_that_of_all_pairs(spark, data_dir, sample):
     least = plain.groups(prints, plain.near_pairs(prints))
     expected = Counter((doc_id, f"{prints[doc_id]:016x}", least[doc_id]) for doc_id in prints)
     assert bag(simhash_groups(spark, data_dir("sf0.001"))) == expected
+
+
+def test_documents_meet_their_groups_without_a_broadcast(odd, capsys):
+    groups = near_duplicate_groups(odd)
+    groups.collect()
+    groups.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftOuter" in line]
+    assert joins
+    assert not any("Broadcast" in line for line in joins)
