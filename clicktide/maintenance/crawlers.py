@@ -11,7 +11,7 @@ from clicktide.functions.measures import (
     is_action,
 )
 from clicktide.functions.text import filled
-from clicktide.operators.joins import attach
+from clicktide.operators.joins import NARROW_BROADCAST_ROWS, attach
 from clicktide.plans.batch_layer import rebuild_views
 from clicktide.schemas import PRODUCT_HOUR
 from clicktide.sources import tables
@@ -49,7 +49,8 @@ def purge_crawlers(activities: DataFrame, destination: Folder, versions: Version
     MasterDataset.from_rows(destination, marked.where(kept))
 
     corrections = materialize(
-        marked.withColumns({name: F.when(kept, F.col(name)) for name in ("action", "visitor")})
+        rows_of_keys(marked, marked.where(~kept))
+        .withColumns({name: F.when(kept, F.col(name)) for name in ("action", "visitor")})
         .groupBy(*PRODUCT_HOUR)
         .agg(
             F.count("crawler").alias("removed_rows"),
@@ -65,12 +66,20 @@ def purge_crawlers(activities: DataFrame, destination: Folder, versions: Version
     return corrections.drop("purchase_count", "add_to_cart_count")
 
 
+def rows_of_keys(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """All `rows` of the keys in `removed`, and of a few others: a bit set of fixed size decides."""
+    hashed = F.xxhash64(*PRODUCT_HOUR)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(NARROW_BROADCAST_ROWS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    words = removed.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    found = rows.select("*", word).join(F.broadcast(words), "_word")
+    return found.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
 def _correct_views(versions: Versions, corrections: DataFrame) -> None:
-    in_service = BatchViews(versions.current()).read()
-    unaffected = attach(in_service, corrections, PRODUCT_HOUR, "left_anti")
-    updated = corrections.where(~F.col("dropped")).select(*in_service.columns)
+    in_service = BatchViews(versions.current())
     with versions.build() as folder:
-        BatchViews(folder).replace_hours(unaffected.unionByName(updated))
+        in_service.write_corrected(BatchViews(folder), corrections)
 
 
 def crawler_purge_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

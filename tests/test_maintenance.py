@@ -7,7 +7,7 @@ import pytest
 from clicktide.functions.clock import DAY_MS, HOUR_MS
 from clicktide.maintenance import schema_upgrade
 from clicktide.maintenance.compaction import compact
-from clicktide.maintenance.crawlers import find_crawlers, purge_crawlers
+from clicktide.maintenance.crawlers import find_crawlers, purge_crawlers, rows_of_keys
 from clicktide.maintenance.repair import ReplayRepair, repair_working_copy
 from clicktide.maintenance.retention import Tiers
 from clicktide.plans.batch_layer import rebuild_views
@@ -124,3 +124,22 @@ def test_a_migration_that_loses_rows_never_enters_service(spark, folder):
         schema_upgrade.upgrade_master(activities(spark, {}, {}), versions)
     with pytest.raises(FileNotFoundError):
         versions.current()
+
+
+def test_a_purge_recounts_only_the_keys_that_lose_rows(spark):
+    rows = spark.range(3000).selectExpr(
+        "nullif(string(id % 1000), '0') AS product", "0L AS timestamp_hour", "id"
+    )
+    recounted = rows_of_keys(rows, rows.where("id < 2"))
+    assert bag(recounted, "product") == {(None,): 3, ("1",): 3}
+
+
+def test_corrected_views_take_new_values_and_lose_dropped_keys(spark, folder):
+    rows = activities(spark, {}, {"product": None}, {"product": "gone"})
+    views, copy = rebuild_views(rows, Versions(folder / "views")), BatchViews(folder / "copy")
+    changed = views.read().where(f"NOT product <=> '{TEA}'")
+    changed = changed.drop("page_view_count", "unique_visitors").selectExpr(
+        "*", "0L AS page_view_count", "0L AS unique_visitors", "product <=> 'gone' AS dropped"
+    )
+    views.write_corrected(copy, changed)
+    assert bag(copy.read()) == bag_of((TEA, NOON, 0, 0, 1, 1), (None, NOON, 0, 0, 0, 0))
