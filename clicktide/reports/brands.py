@@ -8,20 +8,30 @@ from clicktide.functions.measures import action_counts, exact_visitors, sums, vi
 from clicktide.functions.text import filled
 from clicktide.operators.joins import attach
 from clicktide.operators.rollup import with_day_totals
+from clicktide.operators.spread import attach_evenly, tasks_for
 from clicktide.sources import tables
 
 # There are few brands and days, so their summaries can afford to be finer than the speed layer's.
 REACH_BITS = 14
 
 
+def _with_brands(activities: DataFrame, products: DataFrame, tasks: int, how: str) -> DataFrame:
+    """Add each hit's `brand`. A best-seller's hits would not fit into one task."""
+    return attach_evenly(activities, products, "product", ["visitor", "timestamp_hour"], tasks, how)
+
+
 def brand_totals(activities: DataFrame, products: DataFrame) -> DataFrame:
     """Counts and exact visitors by brand and day, with subtotals. Unlisted products have none."""
+    tasks, visit = tasks_for(activities), ("brand", "timestamp_day", "visitor")
     visits = (
-        attach(activities, products, ["product"])
-        .groupBy("brand", timestamp_day(), "visitor")
+        _with_brands(activities, products, tasks, "left")
+        .select("brand", timestamp_day(), "visitor", "action")
+        .repartition(tasks, *visit)
+        .groupBy(*visit)
         .agg(*action_counts())
     )
-    levels = with_day_totals(visits, "brand")
+    # With a visitor's visits in one task, no level needs a shuffle to count the visitor once.
+    levels = with_day_totals(visits.repartition(tasks, "visitor"), "brand")
     return levels.groupBy("level", "brand", "timestamp_day").agg(*sums(), exact_visitors())
 
 
