@@ -5,7 +5,7 @@ visitor has met. Affinities are sparse, so the best products of the whole catalo
 without scoring it: they are among those with an affinity and the most popular ones.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.frames import both_ways, stack, write_table
@@ -15,6 +15,7 @@ from clicktide.functions.text import filled
 from clicktide.operators.joins import attach
 from clicktide.operators.ranking import top_per_group
 from clicktide.operators.running import Running, numbered, with_running
+from clicktide.operators.spread import tasks_for
 from clicktide.sources import tables
 from clicktide.storage.scratch import materialize, scratch_folder
 
@@ -25,6 +26,10 @@ CONTEXT_STEPS = 3
 MIN_AFFINITY = 0.015
 CONTEXT_PRIOR = 10
 AFFINITY_WEIGHT = 0.7
+# So many of the most popular products are sent to every task. That changes the plan, not the rows.
+HEAD_PRODUCTS = 10_000
+# About how many candidates a product that was met brings; this only sizes the tasks.
+CANDIDATES_PER_PRODUCT = 4
 
 
 def _interests(activities: DataFrame) -> DataFrame:
@@ -36,11 +41,10 @@ def _interests(activities: DataFrame) -> DataFrame:
 
 
 def _catalogue(interests: DataFrame) -> DataFrame:
-    """The products, each with its `popularity` and its `rank` by that, which serves as its id."""
+    """The products, each with its number of `fans` and its `rank` by that, which is its id."""
     counted = interests.groupBy("product").agg((-F.count("*")).alias("most_first"))
     ranked = numbered(counted, ["most_first", "product"], "rank")
-    popularity = -F.col("most_first") / max(interests.count(), 1)
-    return ranked.select("product", "rank", popularity.alias("popularity"))
+    return ranked.select("product", "rank", (-F.col("most_first")).alias("fans"))
 
 
 def met_together(met: DataFrame) -> DataFrame:
@@ -64,19 +68,52 @@ def met_together(met: DataFrame) -> DataFrame:
     )
 
 
-def _affinities(met: DataFrame) -> DataFrame:
-    """How much of the context of the product `rank` the product `other` makes up."""
+def _affinities(met: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per product `rank`: its `others`, their `counts` within its `context`, and their `fans`."""
     together = met_together(met)
     contexts = together.groupBy("rank").agg(F.sum("count").alias("context"))
-    affinity = F.col("count") / (F.col("context") + CONTEXT_PRIOR)
+    repeated = attach(together.where(F.col("count") > 1), contexts, ["rank"])
+    fans = catalogue.select(F.col("rank").alias("other"), "fans")
+    lists = {"other": "others", "count": "counts", "fans": "fans"}
     return (
-        attach(together.where(F.col("count") > 1), contexts, ["rank"])
-        .select("rank", "other", affinity.alias("affinity"))
-        .where(F.col("affinity") >= MIN_AFFINITY)
+        attach(repeated.where(_affinity() >= MIN_AFFINITY), fans, ["other"])
+        .groupBy("rank", "context")
+        .agg(F.sort_array(F.collect_list(F.struct(*lists))).alias("all"))
+        .select("rank", "context", *(F.col("all")[one].alias(many) for one, many in lists.items()))
     )
 
 
-def recommend(activities: DataFrame, places: int = 10) -> DataFrame:
+def _affinity() -> Column:
+    """How much of a product's context another product makes up."""
+    return F.col("count") / (F.col("context") + CONTEXT_PRIOR)
+
+
+def _candidates(leads: DataFrame, places: int) -> DataFrame:
+    """The unmet products that a visitor's leads bring, with their `pull` and, if known, `fans`.
+
+    A lead is a product that was met, with its affinities. One without a `rank` stands for enough of
+    the most popular products to fill all places.
+    """
+    popular = F.sequence(F.lit(1), F.col("products") + places)
+    related = F.concat(F.coalesce("others", F.array()), F.array("rank"))
+    ranks = F.when(F.col("rank").isNull(), popular).otherwise(related)
+    entries = F.arrays_zip(ranks, *(F.coalesce(name, F.array()) for name in ("counts", "fans")))
+    lead = ("visitor", "share", "context", F.col("rank").alias("met"))
+    return (
+        leads.select(*lead, F.inline(entries).alias("rank", "count", "fans"))
+        .groupBy("visitor", "rank")
+        .agg(
+            F.coalesce(F.sum(F.col("share") * _affinity()), F.lit(0.0)).alias("pull"),
+            F.max("fans").alias("fans"),
+            F.count_if(F.col("rank") == F.col("met")).alias("is_met"),
+        )
+        .where(F.col("is_met") == 0)
+    )
+
+
+def recommend(
+    activities: DataFrame, places: int = 10, head_products: int = HEAD_PRODUCTS
+) -> DataFrame:
     """For each visitor in `activities`, the best products in them that the visitor has not met."""
     interests = materialize(_interests(activities.where(filled("visitor", "product"))), "interests")
     catalogue = materialize(_catalogue(interests), "catalogue")
@@ -87,23 +124,27 @@ def recommend(activities: DataFrame, places: int = 10) -> DataFrame:
     share = (F.col("interest") / F.col("all_interest")).alias("share")
     met = materialize(met.select("visitor", "rank", "first_hour", "products", share), "met")
 
-    related = attach(met, _affinities(met), ["rank"], "inner").select(
-        "visitor", F.col("other").alias("rank"), (F.col("share") * F.col("affinity")).alias("pull")
-    )
-    enough = F.sequence(F.lit(1), F.col("products") + places)
-    popular = visitors.select("visitor", F.explode(enough).alias("rank"))
-    candidates = (
-        stack(related, popular, met.select("visitor", "rank", F.lit(True).alias("is_met")))
-        .groupBy("visitor", "rank")
-        .agg(F.sum("pull").alias("pull"), F.count("is_met").alias("is_met"))
-        .where(F.col("is_met") == 0)
-        .fillna({"pull": 0.0})
-    )
-    score = AFFINITY_WEIGHT * F.col("pull") + (1 - AFFINITY_WEIGHT) * F.col("popularity")
-    listed = attach(candidates, catalogue.drop("product"), ["rank"], "inner")
-    scored = listed.withColumn("score", score)
-    best = top_per_group(scored, ["visitor"], [F.desc("score"), "rank"], places)
-    named = attach(best, catalogue.drop("popularity"), ["rank"])
+    affinities = materialize(_affinities(met, catalogue), "affinities")
+    leads = stack(attach(met, affinities, ["rank"]), visitors.select("visitor", "products"))
+    ranks = catalogue.select("rank", F.col("fans").alias("listed_fans"))
+    head = F.broadcast(ranks.where(F.col("rank") <= head_products))
+
+    # An ordinary visitor's leads are brought together before they multiply into candidates, which
+    # are then summed, scored and cut where they are. Those of a very long history are spread out.
+    is_ordinary = F.col("products") + places <= head_products
+    tasks = tasks_for(met, CANDIDATES_PER_PRODUCT)
+    gathered = leads.where(is_ordinary).repartition(tasks, "visitor")
+    ordinary = _candidates(gathered, places).join(head, "rank", "left")
+    spread = attach(_candidates(leads.where(~is_ordinary), places), ranks, ["rank"])
+
+    popularity = F.coalesce("fans", "listed_fans") / max(interests.count(), 1)
+    score = AFFINITY_WEIGHT * F.col("pull") + (1 - AFFINITY_WEIGHT) * popularity
+
+    def best(candidates: DataFrame) -> DataFrame:
+        scored = candidates.select("visitor", "rank", score.alias("score")).dropna()
+        return top_per_group(scored, ["visitor"], [F.desc("score"), "rank"], places)
+
+    named = attach(stack(best(ordinary), best(spread)), catalogue.drop("fans"), ["rank"])
     return named.select("visitor", "place", "product", "score")
 
 
