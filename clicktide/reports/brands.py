@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from clicktide.functions.clock import DAY_MS, quotient, timestamp_day
 from clicktide.functions.measures import action_counts, exact_visitors, sums, visitor_sketch
 from clicktide.functions.text import filled
-from clicktide.operators.joins import attach
 from clicktide.operators.rollup import with_day_totals
 from clicktide.operators.spread import attach_evenly, tasks_for
 from clicktide.sources import tables
@@ -42,7 +41,7 @@ def brand_reach(activities: DataFrame, products: DataFrame, days: int = 7) -> Da
     week = Window.partitionBy("brand").orderBy(day).rangeBetween(1 - days, 0)
     week_sketch = F.hll_union_agg("visitor_sketch").over(week)
     return (
-        attach(activities.where(filled("visitor")), branded, ["product"], "inner")
+        _with_brands(activities.where(filled("visitor")), branded, tasks_for(activities), "inner")
         .groupBy("brand", timestamp_day())
         .agg(visitor_sketch(REACH_BITS))
         .select(

@@ -35,3 +35,11 @@ def test_totals_are_exact_in_as_many_tasks_as_the_hits_need(shop, capsys):
     assert ", 20), REPARTITION_BY_NUM" in capsys.readouterr().out
     total = totals.where("level = 'total'")
     assert bag(total, "page_view_count", "unique_visitors") == bag_of((20_000, 5000))
+
+
+def test_reach_is_estimated_in_as_many_tasks_as_the_hits_need(shop, capsys):
+    reach = brands.brand_reach(*shop)
+    reach.explain()
+    assert ", 20), REPARTITION_BY_NUM" in capsys.readouterr().out
+    estimates = dict(reach.select("brand", "week_visitors").collect())
+    assert estimates == pytest.approx({"Acme": 2500, "Odd": 1}, rel=0.05)
