@@ -52,17 +52,16 @@ def speed_layer_recovery(
     """Recover on a copy of the master dataset and stream on; the views and the rows appended."""
     before = tables.master_activity(spark, data_dir)
     master = MasterDataset.from_rows(scratch_folder(spark, "master"), before)
+    copied = master.file_names()
     with Replay(tables.weblog_messages(spark, data_dir)) as recording, recording.job() as job:
         layer = recover_speed_layer(recording.source, job, master, utc_ms(as_of))
         recording.play(job)
 
-    growth = (
-        rows.select(*PRODUCT_HOUR, F.lit(sign).alias("appended_rows"))
-        for rows, sign in ((master.read(), 1), (before, -1))
-    )
+    appended = master.added_since(copied).select(*PRODUCT_HOUR, F.lit(1).alias("appended_rows"))
     return (
-        stack(layer.activity(), layer.visitors(), *growth)
+        stack(layer.activity(), layer.visitors(), appended)
         .groupBy(*PRODUCT_HOUR)
         .agg(*sums([*COUNTS, "unique_visitors", "appended_rows"]))
         .where(F.col("unique_visitors").isNotNull())
+        .fillna({"appended_rows": 0})
     )

@@ -38,6 +38,14 @@ class MasterDataset(PartitionedTable):
         offsets = {name: F.col(name).cast(self.offset_type) for name in OFFSET_COLUMNS}
         return activities.withColumns(offsets).select(*MASTER_COLUMNS)
 
+    def file_names(self) -> set[str]:
+        """The names of the data files. A task uses one name in all folders, so these are few."""
+        return {path.rpartition("/")[2] for path in self.scan().inputFiles()}
+
+    def added_since(self, file_names: set[str]) -> DataFrame:
+        """The rows written since the dataset had these `file_names`; those files stay unopened."""
+        return self.scan().where(~F.col("_metadata.file_name").isin(sorted(file_names)))
+
     def _load(self, folder: Folder, chosen: str | None = None) -> DataFrame:
         # A folder name cannot tell empty text from null, and a topic is never null.
         return super()._load(folder, chosen).withColumn("topic", F.coalesce("topic", F.lit("")))
