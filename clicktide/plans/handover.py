@@ -8,6 +8,7 @@ from clicktide.functions.clock import broker_ms, utc_ms
 from clicktide.functions.measures import COUNTS, sums
 from clicktide.ingest.stream import append_to_master, unstored_messages
 from clicktide.operators.joins import attach, broadcast_if_small
+from clicktide.operators.spread import tasks_for
 from clicktide.plans.serving import SERVED_ACTIVITY, ServedActivity, store_counts_with_offsets
 from clicktide.schemas import PARTITION, PRODUCT_HOUR
 from clicktide.sources import tables
@@ -61,8 +62,10 @@ def serving_handover(
         recording.play(job)
 
     speed = _page_views(served.speed_view.read(), "speed_page_views")
+    # No part holds a key twice, so adding up before the shuffle would only fill memory.
     return (
         stack(spark.table(SERVED_ACTIVITY), speed, before, after)
+        .repartition(tasks_for(after), *PRODUCT_HOUR)
         .groupBy(*PRODUCT_HOUR)
         .agg(*sums([*COUNTS, "speed_page_views", "page_views_before", "page_views_after"]))
         .fillna({"speed_page_views": 0})

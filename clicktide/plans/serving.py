@@ -27,6 +27,9 @@ ACTIVITIES = "activity"
 SERVED_ACTIVITY = "served_activity"
 SERVED_VISITORS = "served_visitors"
 
+# Hours are told apart by so many hash values, which keeps their list short whatever clocks say.
+HOUR_SLOTS = 2**18
+
 SALES_PER_VISITOR = f"""
     WITH sold AS (
         SELECT product, timestamp_hour, purchase_count FROM {ACTIVITY_VIEW} WHERE purchase_count > 0
@@ -123,7 +126,14 @@ def _publish_merged(version: Folder, speed_view: StreamTable) -> StreamTable:
     batch = BatchViews(version).activity.read()
 
     def merged(speed: DataFrame) -> DataFrame:
-        return _both_layers(batch, speed).groupBy(*PRODUCT_HOUR).agg(*sums(), _source())
+        # History is long and the speed view touches few hours: all others are served as stored.
+        slot = F.pmod(F.xxhash64("timestamp_hour"), F.lit(HOUR_SLOTS))
+        live = F.broadcast(speed.select(slot.alias("slot")).distinct())
+        touched, settled = (
+            batch.join(live, slot == F.col("slot"), how) for how in ("left_semi", "left_anti")
+        )
+        added = _both_layers(touched, speed).groupBy(*PRODUCT_HOUR).agg(*sums(), _source())
+        return stack(added, settled.withColumn("source", F.lit("batch")))
 
     return speed_view.publish(SERVED_ACTIVITY, merged)
 

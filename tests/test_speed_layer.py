@@ -160,3 +160,16 @@ def test_a_replay_fails_rather_than_lose_arrivals_from_before_1970(spark, feed):
     feed.send(hit(broker_ts=-DAY_MS))
     with pytest.raises(LateRowsError):
         replay(spark.read.parquet(str(feed.inbox)), track_lives)
+
+
+def test_hours_without_new_messages_are_served_without_a_shuffle(spark, feed, folder, capsys):
+    versions = Versions(folder / "views")
+    store_counts_with_offsets(activities(spark, {}, {"timestamp_hour": NOON - DAY_MS}), versions)
+    with feed.job() as job:
+        layer = ServedActivity(feed.source, job, versions)
+        feed.send(hit(), hit(), to=job)
+    served = layer.speed_view.view(SERVED_ACTIVITY)
+    counts = bag(served, "timestamp_hour", "page_view_count", "source")
+    assert counts == bag_of((NOON, 2, "both"), (NOON - DAY_MS, 1, "batch"))
+    served.explain()
+    assert "Union" in capsys.readouterr().out.partition("Exchange")[0]
